@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from http.client import HTTPException
 from urllib.error import HTTPError, URLError
 from urllib.request import urlopen
@@ -61,28 +62,35 @@ class WebClient:
         Nothing is retried and no failure raises. Every action on the result fetches anew, so
         write it to a table before doing anything else with it.
         """
-        outcome_schema = to_arrow_schema(HTTP_OUTCOME)
-
-        def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with ThreadPoolExecutor(self.connections) as pool:
-                for batch in batches:
-                    for offset in range(0, batch.num_rows, _BODIES_IN_MEMORY):
-                        asked = batch.slice(offset, _BODIES_IN_MEMORY)
-                        outcomes = list(pool.map(self._attempt, asked["url"].to_pylist()))
-                        answered = pa.RecordBatch.from_pylist(outcomes, outcome_schema)
-                        yield pa.record_batch(
-                            asked.columns + answered.columns, asked.schema.names + answered.schema.names
-                        )
-
+        fetch_batches = partial(
+            _fetch_batches,
+            attempt=partial(_attempt, self.transport, self.timeout_seconds),
+            connections=self.connections,
+        )
         spread = requests.repartition(self.tasks)
         return spread.mapInArrow(fetch_batches, record(requests.schema, HTTP_OUTCOME).toNullable())
 
-    def _attempt(self, url: str) -> dict:
-        try:
-            status, body = self.transport(url, self.timeout_seconds)
-            outcome = {"http_status": status, "body": body}
-        except (OSError, HTTPException) as failure:
-            cause = failure.reason if isinstance(failure, URLError) else failure
-            message = "timeout" if isinstance(cause, TimeoutError) else f"{type(cause).__name__}: {cause}"
-            outcome = {"transport_error": message}
-        return {"fetched_at": datetime.now(UTC), **outcome}
+
+def _fetch_batches(
+    batches: Iterator[pa.RecordBatch], attempt: Callable[[str], dict], connections: int
+) -> Iterator[pa.RecordBatch]:
+    outcome_schema = to_arrow_schema(HTTP_OUTCOME)
+    with ThreadPoolExecutor(connections) as pool:
+        for batch in batches:
+            for offset in range(0, batch.num_rows, _BODIES_IN_MEMORY):
+                asked = batch.slice(offset, _BODIES_IN_MEMORY)
+                outcomes = list(pool.map(attempt, asked["url"].to_pylist()))
+                answered = pa.RecordBatch.from_pylist(outcomes, outcome_schema)
+                names = asked.schema.names + answered.schema.names
+                yield pa.record_batch(asked.columns + answered.columns, names)
+
+
+def _attempt(transport: Transport, timeout: float, url: str) -> dict:
+    try:
+        status, body = transport(url, timeout)
+        outcome = {"http_status": status, "body": body}
+    except (OSError, HTTPException) as failure:
+        cause = failure.reason if isinstance(failure, URLError) else failure
+        message = "timeout" if isinstance(cause, TimeoutError) else f"{type(cause).__name__}: {cause}"
+        outcome = {"transport_error": message}
+    return {"fetched_at": datetime.now(UTC), **outcome}
