@@ -1,6 +1,6 @@
 """Small models learned from the hourly history. Each is fitted by aggregation, in a fixed number of passes."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -62,17 +62,25 @@ def predict_rain_next_hour(readings: DataFrame, score_from: date) -> DataFrame:
     humidity. Rare combinations lean on the plain share for rainy or dry hours. The table has a few
     hundred cells at most, and being built from counts it is exactly repeatable.
     """
-    examples = _rain_examples(readings)
+    # Each side reads its own days only, and the one hour beyond them that its examples refer to.
+    cut, hour, hour_ts = utc_instant(score_from), timedelta(hours=1), F.col("hour_ts")
+    training = _rain_examples(readings.where(hour_ts < cut + hour)).where(hour_ts < cut)
+    scoring = _rain_examples(readings.where(hour_ts >= cut - hour)).where(hour_ts >= cut)
+
     features = ["raining", "rain_band", "earlier_band", "humidity_band"]
-    training = F.col("hour_ts") < utc_instant(score_from)
-    cells = examples.groupBy(*features).agg(
-        F.count_if(training).alias("seen"), F.count_if(training & F.col("rained_next")).alias("rainy")
-    )
     alike = Window.partitionBy("raining")
-    prior = F.coalesce(F.try_divide(F.sum("rainy").over(alike), F.sum("seen").over(alike)), F.col("raining").cast("double"))
-    probability = (F.col("rainy") + _PRIOR_EXAMPLES * prior) / (F.col("seen") + _PRIOR_EXAMPLES)
-    model = cells.select(*features, probability.alias("probability"))
-    return examples.where(~training).join(F.broadcast(model), features).select("city", "hour_ts", "rained_next", "probability")
+    cells = checkpointed(
+        training.groupBy(*features)
+        .agg(F.count("*").alias("seen"), F.count_if("rained_next").alias("rainy"))
+        .withColumn("general", F.sum("rainy").over(alike) / F.sum("seen").over(alike))
+    )
+    specific = (F.col("rainy") + _PRIOR_EXAMPLES * F.col("general")) / (F.col("seen") + _PRIOR_EXAMPLES)
+    probability = F.coalesce("specific", "general", F.col("raining").cast("double"))
+    return (
+        scoring.join(F.broadcast(cells.select(*features, specific.alias("specific"))), features, "left")
+        .join(F.broadcast(cells.select("raining", "general").distinct()), "raining", "left")
+        .select("city", "hour_ts", "rained_next", probability.alias("probability"))
+    )
 
 
 def _where_plausible(readings: DataFrame, *measurements: str) -> DataFrame:

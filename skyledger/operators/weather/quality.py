@@ -20,15 +20,20 @@ def load_check(readings: DataFrame, today: date) -> DataFrame:
     loads = (
         readings.where(F.col("run_date") <= today.isoformat())
         .groupBy("run_date")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("city").alias("cities"))
+        .agg(F.struct(F.count("*").alias("rows"), F.count_distinct("city").alias("cities")).alias("load"))
     )
     first_day = F.coalesce(F.min(F.col("run_date").cast("date")), F.lit(today))
-    calendar = loads.agg(F.sequence(first_day, F.lit(today)).cast("array<string>").alias("days"))
-    return (
-        calendar.select(F.explode("days").alias("run_date"))
-        .join(loads, "run_date", "left")
-        .fillna(0)
-        .withColumn("alert", F.col("row_count") == 0)
+    # With one entry per calendar day, a lookup is small, and unlike a join it needs no second scan.
+    calendar = loads.agg(
+        F.sequence(first_day, F.lit(today)).cast("array<string>").alias("days"),
+        F.map_from_entries(F.collect_list(F.struct("run_date", "load"))).alias("loads"),
+    )
+    load = F.try_element_at("loads", "run_date")
+    return calendar.withColumn("run_date", F.explode("days")).select(
+        "run_date",
+        F.zeroifnull(load["rows"]).alias("row_count"),
+        F.zeroifnull(load["cities"]).alias("cities"),
+        load.isNull().alias("alert"),
     )
 
 

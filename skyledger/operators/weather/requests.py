@@ -60,18 +60,20 @@ def plan_backfill(readings: DataFrame, registry: DataFrame, through: date) -> Da
     hours_by_day = readings.groupBy("city", utc_day("hour_ts").alias("day")).agg(
         F.bit_count(slot_mask(utc_hour("hour_ts"))).alias("hours")
     )
-    first_days = hours_by_day.where(F.col("hours") > 0).groupBy("city").agg(F.min("day").alias("first_day"))
-    first_day = F.coalesce("first_day", F.lit(through - timedelta(days=DAYS_PER_REQUEST - 1)))
+    by_day = Window.partitionBy("city").orderBy("day")
+    until_next = F.sequence("day", F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(through)))
+    hours_present = F.when(F.col("days_since") == 0, F.col("hours"))
     incomplete = (
-        registry.join(first_days, "city", "left")
-        .where(first_day <= through)
-        .select("city", F.explode(F.sequence(first_day, F.lit(through))).alias("day"))
-        .join(hours_by_day, ["city", "day"], "left")
-        .withColumn("missing_hours", 24 - F.coalesce("hours", F.lit(0)))
+        registry.join(hours_by_day, "city", "left")
+        .withColumn("day", F.coalesce("day", F.lit(through - timedelta(days=DAYS_PER_REQUEST - 1))))
+        .where(F.col("day") <= through)
+        .withColumn("until_next", until_next)
+        .select("city", "hours", F.posexplode("until_next").alias("days_since", "day"))
+        .withColumn("missing_hours", 24 - F.zeroifnull(hours_present))
         .where(F.col("missing_hours") > 0)
     )
     # Consecutive days keep the same distance to their row number. A city has one row per day here.
-    stretch = F.date_sub("day", F.row_number().over(Window.partitionBy("city").orderBy("day")))
+    stretch = F.date_sub("day", F.row_number().over(by_day))
     days_in = F.row_number().over(Window.partitionBy("city", "stretch").orderBy("day")) - 1
     return (
         incomplete.withColumn("stretch", stretch)

@@ -83,7 +83,7 @@ def _readings(dice: random.Random) -> list[dict]:
 
 
 def _runs(dice: random.Random) -> list[dict]:
-    names = CITIES + ["", " Orvanthe\t", " Dunmarrow　", "orvanthe", "Orvanth", "POLE", "Pale", "ÉCLUSE 新", "Opel"]
+    names = CITIES + ["", " Orvanthe\t", "\N{NO-BREAK SPACE}Dunmarrow\N{IDEOGRAPHIC SPACE}", "orvanthe", "Orvanth", "POLE", "Pale", "ÉCLUSE 新", "Opel"]
     return [
         run(
             dice.choice([None] + [",".join(dice.choices(names, k=dice.randint(1, 14)))] * 5),
@@ -162,7 +162,7 @@ def _csv_text(dice: random.Random) -> str | None:
     for _ in range(dice.randrange(30)):
         line = ",".join(dice.choice(cells.get(name, counts)) for name in names)
         lines.append(dice.choice([line] * 15 + [line + ",", "", " ", "Total"]))
-    text = dice.choice(["", "﻿"]) + dice.choice(["\n", "\r\n"]).join(lines + dice.choice([[], [""]]))
+    text = dice.choice(["", "\N{BYTE ORDER MARK}"]) + dice.choice(["\n", "\r\n"]).join(lines + dice.choice([[], [""]]))
     return dice.choice([text] * 12 + [None, "", "\n" + text, text.replace(",", ";")])
 
 
