@@ -4,44 +4,77 @@ Spark's own casts are too forgiving for raw input: they read '7f' as 7.0 and '20
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from skyledger.schemas import BOOLEAN, STRING, record
 
 _NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
-_DAY = r"\A\d{4}-\d\d-\d\d\z"
-_CLOCK_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d)?"
+_DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d)?(Z|[+-]\d\d:\d\d)?\z"
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 # A comma, then everything up to the next comma that stands outside quotes.
 _CSV_FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
 
 
-def is_number(text: Column) -> Column:
-    """Whether the text is a decimal number, with or without an exponent."""
-    return text.rlike(_NUMBER)
+def finite(number: Column) -> Column:
+    """The number, or null in place of NaN and the infinities."""
+    # The remainder by infinity leaves a finite number as it is and turns the others into NaN.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_number(text: Column) -> Column:
-    """A finite decimal number as a double."""
-    number = F.when(is_number(text), text.cast("double"))
-    # The remainder by infinity leaves a finite number as it is and turns an overflow into NaN.
-    return F.nanvl(number % math.inf, F.lit(None))
+    """A finite decimal number, with or without an exponent, as a double."""
+    return finite(F.when(text.rlike(_NUMBER), text.cast("double")))
 
 
 def parse_day(text: Column) -> Column:
     """A real day written exactly yyyy-MM-dd."""
-    return F.when(text.rlike(_DAY) & ~text.startswith("0000"), text.try_cast("date"))
+    return F.when(text.rlike(_DAY), text.try_cast("date"))
 
 
 def parse_instant(text: Column) -> Column:
     """A real instant written yyyy-MM-ddTHH:mm, with optional seconds and offset; UTC without an offset."""
-    with_offset = F.when(text.rlike(_CLOCK_TIME + r"\z"), F.concat(text, F.lit("Z"))).when(
-        text.rlike(_CLOCK_TIME + r"(Z|[+-]\d\d:\d\d)\z"), text
-    )
-    return F.try_to_timestamp(
-        F.when(~text.startswith("0000"), with_offset), F.lit("yyyy-MM-dd'T'HH:mm[:ss]XXX")
-    )
+    # The cast is much faster than a format, but reads an offset only after seconds.
+    length = F.octet_length(text)
+    with_seconds = F.when(F.substring(text, 17, 1) == ":", text).otherwise(F.overlay(text, F.lit(":00"), 17, 0))
+    with_offset = F.concat(with_seconds, F.when(length.isin(16, 19), "Z").otherwise(""))
+    return F.when(text.rlike(_INSTANT), with_offset.try_cast("timestamp"))
+
+
+def parse_json_object(
+    text: Column, schema: StructType, on_misfit: Callable[[Column], Column] | None = None
+) -> Column:
+    """The text as a struct; null unless it is exactly one JSON object that fits the schema.
+
+    With ``on_misfit``, an object that does not fit becomes what that function makes of the members
+    that did. Spark stops reading at the end of the first value, so the text is put inside a wrapper,
+    which shows up anything that trails it.
+    """
+    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
+    wrapper = record(documents=ArrayType(schema), complete=BOOLEAN, misfit=STRING)
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "misfit"}
+
+    def sole_document(parsed: Column) -> Column:
+        whole = parsed["complete"] & (F.array_size(parsed["documents"]) == 1)
+        document = F.when(whole, F.get(parsed["documents"], 0))
+        return F.when(parsed["misfit"].isNull(), document).otherwise(on_misfit and on_misfit(document))
+
+    return using_once(F.from_json(wrapped, wrapper, options), sole_document)
+
+
+def is_json(text: Column) -> Column:
+    """Whether the text is well-formed JSON to its very end."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+
+
+def using_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def strip_white_space(text: Column) -> Column:

@@ -34,9 +34,9 @@ def feed_table(spark: SparkSession, path: str, **more_columns: DataType) -> Parq
     return table_by_week(spark, path, record(CHANNEL_FEED, **more_columns), "report_date", "report_date", *PAIR)
 
 
-def merge_pulls(table: ParquetTable, feed: DataFrame) -> None:
-    """Fold pulls into a table with one row per campaign and day. An older pull replaces nothing."""
-    table.merge(feed, lambda stored, batch: latest_pulls(stored.unionByName(batch)))
+def merge_pulls(table: ParquetTable, feed: DataFrame) -> set[str]:
+    """Fold pulls into a table with one row per campaign and day. Returns the weeks touched."""
+    return table.merge(feed, lambda stored: latest_pulls(stored.unionByName(feed)))
 
 
 def pull_platforms(requests: DataFrame, platforms: Platforms, root: str) -> DataFrame:
@@ -63,17 +63,15 @@ class UploadStore:
             spark, f"{root}/campaign_days", record(EXPORT_LINES, versions=BIGINT), "report_date", *PAIR
         )
 
-    def file_lines(self, checked: DataFrame) -> None:
-        """Store the lines of ``validate_exports``: the valid ones typed, the others in quarantine."""
+    def file_lines(self, checked: DataFrame) -> set[str]:
+        """Store the valid lines of ``validate_exports``, quarantine the others, and return the weeks touched."""
         with cached(checked):
             self.quarantine.append_missing(exports.rejected_lines(checked), LINE_KEY)
-            self.lines.append_missing(exports.valid_lines(checked), LINE_KEY)
+            return self.lines.append_missing(exports.valid_lines(checked), LINE_KEY)
 
     def merge(self, checked: DataFrame) -> None:
         """Store the lines, and upsert the campaign days of the weeks that they fall in."""
-        with cached(checked):
-            self.file_lines(checked)
-            weeks = self.lines.partitions_of(exports.valid_lines(checked))
+        weeks = self.file_lines(checked)
         self.campaign_days.overwrite(exports.latest_lines(self.lines.read(weeks)))
 
 
@@ -86,8 +84,7 @@ class FeedStore:
 
     def merge(self, feed: DataFrame) -> None:
         """Upsert a batch of pulls."""
-        weeks = self.latest.partitions_of(feed)
-        self.pulls.append_missing(feed.select(*PULL_LOG.names).distinct(), PULL_LOG.names)
+        weeks = self.pulls.append_missing(feed.select(*PULL_LOG.names).distinct(), PULL_LOG.names)
         history = (
             self.pulls.read(weeks)
             .groupBy(*CAMPAIGN_DAY)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.jobs.layouts import hourly_table, table_by_day
 from skyledger.operators.weather import runs as outcomes
 from skyledger.operators.weather.requests import plan_requests
+from skyledger.operators.weather.responses import validate_responses
 from skyledger.operators.weather.runs import REQUEST
 from skyledger.schemas import (
     BIGINT,
@@ -52,9 +53,12 @@ def land_responses(requests: DataFrame, service: WeatherService, landing: Parque
     landing.append(checkpointed(service.fetch(unfetched)))
 
 
-def quarantine_responses(validated: DataFrame, quarantine: ParquetTable) -> None:
-    """Keep the rejected responses for inspection, each once however often it is validated."""
-    quarantine.append_missing(validated.where(~F.col("accepted")).select(*REJECTED_RESPONSES.names), ["response_id"])
+def screen_responses(responses: DataFrame, quarantine: ParquetTable) -> DataFrame:
+    """The verdict on every response. The rejected ones are quarantined, once however often they are screened."""
+    verdicts = checkpointed(_without_good_bodies(validate_responses(responses)).drop("payload"))
+    rejected = verdicts.where(~F.col("accepted")).select(*REJECTED_RESPONSES.names)
+    quarantine.append_missing(rejected, ["response_id"])
+    return verdicts.select("response_id", "city", "accepted", "reason", "hours_received")
 
 
 @dataclass(frozen=True)
@@ -130,13 +134,15 @@ class ResumableIngest:
     def __init__(self, spark: SparkSession, root: str):
         rows = record(record(REQUEST_KEY, pos=INT), HOURLY_TABLE)
         entries = record(REQUEST_KEY, started_at=TIMESTAMP, state=STRING)
-        self.hourly = ParquetTable(spark, f"{root}/hourly", rows, "date", sort_by=("city", "hour_ts"))
+        self.hourly = table_by_day(spark, f"{root}/hourly", rows, "hour_ts", "city", "hour_ts")
         self.quarantine = request_quarantine(spark, f"{root}/quarantine")
         self.ledger = table_by_day(spark, f"{root}/ledger", entries, "started_at")
 
     def load(self, requests: DataFrame, responses: DataFrame) -> None:
         """Finish the requests that have been answered but not yet finished. The unanswered stay pending."""
-        unfinished = self.ledger.missing(_loadable(requests), REQUEST).join(responses, list(REQUEST), "left_semi")
+        finished = self.ledger.read(self.ledger.partitions_of(requests))
+        answered = _loadable(requests).join(responses, list(REQUEST), "left_semi")
+        unfinished = answered.join(finished, list(REQUEST), "left_anti")
         if unfinished.isEmpty():
             return
         with cached(_without_good_bodies(outcomes.answer_requests(unfinished, responses))) as answers:

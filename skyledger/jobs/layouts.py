@@ -10,7 +10,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from skyledger.functions.clock import utc_day_text
+from skyledger.functions.clock import utc_day
 from skyledger.schemas import HOURLY_READINGS, HOURLY_TABLE, record
 from skyledger.sources.tables import CatalogTable, ParquetTable
 
@@ -19,7 +19,7 @@ _HOUR_ORDER = ("city", "hour_ts")
 
 def table_by_day(spark: SparkSession, path: str, schema: StructType, instant: str, *sort_by: str) -> ParquetTable:
     """A table partitioned by the UTC day of the column ``instant``."""
-    return ParquetTable(spark, path, schema, "date", utc_day_text(instant), sort_by)
+    return ParquetTable(spark, path, schema, "date", utc_day(instant), sort_by)
 
 
 def table_by_week(spark: SparkSession, path: str, schema: StructType, day: Column | str, *sort_by: str) -> ParquetTable:
@@ -40,5 +40,5 @@ def readings_table(spark: SparkSession, path: str, **more_columns: DataType) ->
 def hourly_table(spark: SparkSession, target: str) -> ParquetTable | CatalogTable:
     """The 17-column hourly table. A target with a slash is a folder; any other is a catalog name."""
     if "/" in target:
-        return ParquetTable(spark, target, HOURLY_TABLE, "date", sort_by=_HOUR_ORDER)
+        return table_by_day(spark, target, HOURLY_TABLE, "hour_ts", *_HOUR_ORDER)
     return CatalogTable(spark, target, HOURLY_TABLE, "date", _HOUR_ORDER)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.jobs.layouts import readings_table, table_by_week
-from skyledger.operators.weather.history import HOUR_KEY, PRECEDENCE, current_readings, last_fetched_days, last_fetched_hours
+from skyledger.operators.weather import history
 from skyledger.operators.weather.hourly import as_hourly_table, with_date
 from skyledger.operators.weather.reports import daily_weather
 from skyledger.operators.weather.responses import flatten_hourly, validate_responses
 from skyledger.schemas import BIGINT, DOUBLE, HOURLY_READINGS, STRING, record
+from skyledger.sources.scratch import cached
 from skyledger.sources.tables import ParquetTable
 
 CITY_DAY = ("city", "date")
@@ -31,13 +32,13 @@ def overwrite_days(table: ParquetTable, responses: DataFrame) -> None:
 
     ``table`` has a ``date`` column, and is either the hourly table or a table of bare readings.
     """
-    refetched = as_hourly_table(last_fetched_days(_fetched_rows(responses)))
+    refetched = as_hourly_table(history.last_fetched_days(_fetched_rows(responses)))
     table.upsert(refetched.select(*table.declared.names), CITY_DAY)
 
 
-def merge_current(table: ParquetTable, readings: DataFrame) -> None:
-    """Fold readings into a table with one row per city and hour. An older load replaces nothing."""
-    table.merge(readings, lambda stored, batch: current_readings(stored.unionByName(batch)))
+def merge_current(table: ParquetTable, readings: DataFrame) -> set[str]:
+    """Fold readings into a table with one row per city and hour. Returns the days touched."""
+    return table.merge(readings, lambda stored: history.current_readings(stored.unionByName(readings)))
 
 
 class CurrentHours:
@@ -48,31 +49,12 @@ class CurrentHours:
 
     def seed(self, readings: DataFrame) -> None:
         """Start the table from a history with repeated hours."""
-        self.table.append_missing(current_readings(readings), HOUR_KEY)
+        self.table.append_missing(history.current_readings(readings), history.HOUR_KEY)
 
     def upsert(self, responses: DataFrame, batch: str) -> None:
         """Insert the new hours of the batch so named, update the revised ones and ignore the stale ones."""
-
-        def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            old, new = F.col("old"), F.col("new")
-            sides = stored.select(*HOUR_KEY, "batch", "action", F.struct(*PRECEDENCE).alias("old")).join(
-                incoming.select(*HOUR_KEY, F.struct(*PRECEDENCE).alias("new")), list(HOUR_KEY), "full"
-            )
-            stale = new["run_date"] < old["run_date"]
-            action = (
-                F.when(new.isNull() | (F.col("batch") == batch), F.col("action"))
-                .when(old.isNull(), "inserted")
-                .when(stale, "stale")
-                .otherwise("updated")
-            )
-            return sides.select(
-                *HOUR_KEY,
-                F.when(new.isNull() | stale, old).otherwise(new).alias("row"),
-                F.when(new.isNull(), F.col("batch")).otherwise(batch).alias("batch"),
-                action.alias("action"),
-            ).select(*HOUR_KEY, "row.*", "batch", "action")
-
-        self.table.merge(last_fetched_hours(_fetched_rows(responses)), combine)
+        with cached(history.last_fetched_hours(_fetched_rows(responses))) as incoming:
+            self.table.merge(incoming, lambda stored: history.upsert_hours(stored, incoming, batch))
 
     def after(self, batch: str) -> DataFrame:
         """The readings, each with the ``action`` of the given batch; 'untouched' if it did not bring the hour."""
@@ -91,15 +73,14 @@ class DailyRollup:
         self.hours = readings_table(spark, f"{root}/hours")
         self.days = table_by_week(spark, f"{root}/days", DAILY_WEATHER, "date", "date", "city")
 
-    def apply(self, load: DataFrame) -> None:
-        """Revise the city-days that a load of readings touches."""
-        merge_current(self.hours, load)
-        if self.days.stored_partitions():
-            touched = with_date(load).select(*CITY_DAY).distinct()
-            hours = with_date(self.hours.read(self.hours.partitions_of(load))).join(touched, list(CITY_DAY), "left_semi")
-        else:
-            hours = self.hours.read()
-        self.days.upsert(daily_weather(hours), CITY_DAY)
+    def apply(self, load: DataFrame) -> set[str]:
+        """Revise the city-days that a load of readings touches, and return their partitions."""
+        touched_days = merge_current(self.hours, load)
+        if not self.days.stored_partitions():
+            return self.days.upsert(daily_weather(self.hours.read()), CITY_DAY)
+        touched = with_date(load).select(*CITY_DAY).distinct()
+        hours = with_date(self.hours.read(touched_days)).join(touched, list(CITY_DAY), "left_semi")
+        return self.days.upsert(daily_weather(hours), CITY_DAY)
 
 
 def _fetched_rows(responses: DataFrame) -> DataFrame:

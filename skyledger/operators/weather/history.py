@@ -52,6 +52,33 @@ def last_fetched_days(fetched: DataFrame) -> DataFrame:
     return newest.drop("rank", "fetched_at", "response_id", "pos")
 
 
+def upsert_hours(stored: DataFrame, incoming: DataFrame, batch: str) -> DataFrame:
+    """Merge two sets of hours, noting in ``batch`` and ``action`` what the incoming ones did.
+
+    An incoming hour is 'inserted', 'updated', or 'stale' if its load is older than the stored one.
+    An hour already marked with this batch keeps its action, so that repeating a batch changes nothing.
+    """
+    old, new, row = F.col("old"), F.col("new"), F.struct(*PRECEDENCE)
+    stale = new["run_date"] < old["run_date"]
+    action = (
+        F.when(new.isNull() | (F.col("batch") == batch), F.col("action"))
+        .when(old.isNull(), "inserted")
+        .when(stale, "stale")
+        .otherwise("updated")
+    )
+    return (
+        stored.select(*HOUR_KEY, "batch", "action", row.alias("old"))
+        .join(incoming.select(*HOUR_KEY, row.alias("new")), list(HOUR_KEY), "full")
+        .withColumn("kept", F.when(new.isNull() | stale, old).otherwise(new))
+        .select(
+            *HOUR_KEY,
+            "kept.*",
+            F.when(new.isNull(), F.col("batch")).otherwise(batch).alias("batch"),
+            action.alias("action"),
+        )
+    )
+
+
 def duplicate_inflation(readings: DataFrame) -> DataFrame:
     """Per city, how far repeated hours inflate its row count and rain total, and how many of them disagree."""
     observed = F.struct(*OBSERVED)

@@ -4,42 +4,52 @@ Faults are handled at three levels. A bad measurement blanks one cell, a bad tim
 anything that puts the alignment of the arrays in doubt rejects the whole response.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from skyledger.functions.clock import utc_day, utc_day_text
-from skyledger.functions.parsing import is_number, parse_instant, parse_number
+from skyledger.functions.parsing import finite, is_json, parse_instant, parse_json_object, parse_number, using_once
 from skyledger.functions.weather import MISSING_CODE
 from skyledger.operators.shaping import with_computed_once
-from skyledger.schemas import BOOLEAN, STRING, record
+from skyledger.schemas import DOUBLE, STRING, record
 from skyledger.sources.weather_service import CODE_VARIABLE, HOURLY_VARIABLES, MEASUREMENT_VARIABLES
 from skyledger.sources.web import fetch_failure
 
+_COORDINATES = ("latitude", "longitude")
+
 
 def with_payload(responses: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Add ``payload``, the decoded body; null unless the body is exactly one JSON object.
 
-    Elements are declared as text, because one bad element would null a whole array of numbers.
-    Coordinates are variants, which tell an explicit null from an absent member.
+    Its values are doubles, with NaN for anything that is neither a number nor null. Most bodies
+    decode straight to numbers. One quoted or bad element would cost its whole array that way, so
+    such bodies are decoded again as text, which is several times slower.
     """
-    hourly = record(**dict.fromkeys(("time", *variables), ArrayType(STRING)))
-    payload = record(latitude=VariantType(), longitude=VariantType(), hourly=hourly)
-    envelope = record(documents=ArrayType(payload), complete=BOOLEAN, misfit=STRING)
-    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "misfit"}
 
-    def sole_document(parsed: Column) -> Column:
-        # A misfit is either broken JSON or sound JSON with a member of another type.
-        sound = parsed["misfit"].isNull() | F.try_parse_json(parsed["misfit"]).isNotNull()
-        whole = parsed["complete"] & (F.array_size(parsed["documents"]) == 1)
-        return F.when(whole & sound, F.get(parsed["documents"], 0))
+    def schema(value: DataType) -> StructType:
+        hourly = record(time=ArrayType(STRING), **dict.fromkeys(variables, ArrayType(value)))
+        return record(**dict.fromkeys(_COORDINATES, value), hourly=hourly)
+
+    def number(text: Column) -> Column:
+        return F.when(text.isNotNull(), F.coalesce(parse_number(text), F.lit(math.nan)))
 
-    parsed = F.array(F.from_json(_enveloped_body(), envelope, options))
-    return with_computed_once(responses, "payload", F.transform(parsed, sole_document)[0])
+    def with_numbers(texts: Column) -> Column:
+        hourly = texts["hourly"]
+        arrays = [F.transform(hourly[name], number).alias(name) for name in variables]
+        coordinates = [number(texts[name]).alias(name) for name in _COORDINATES]
+        numbers = F.when(hourly.isNotNull(), F.struct(hourly["time"].alias("time"), *arrays))
+        return F.when(texts.isNotNull(), F.struct(*coordinates, numbers.alias("hourly")))
+
+    body = F.col("body")
+    as_text = parse_json_object(body, schema(STRING), lambda fitting: F.when(is_json(body), fitting))
+    payload = parse_json_object(body, schema(DOUBLE), lambda _: using_once(as_text, with_numbers))
+    return with_computed_once(responses, "payload", payload)
 
 
 def validate_responses(responses: DataFrame, optional_variables: Sequence[str] = ()) -> DataFrame:
@@ -50,7 +60,11 @@ def validate_responses(responses: DataFrame, optional_variables: Sequence[str] =
     hourly = F.col("payload.hourly")
     bad_codes = F.filter(
         hourly[CODE_VARIABLE],
-        lambda code, pos: ~is_number(code) & parse_instant(F.get(hourly["time"], pos)).isNotNull(),
+        lambda code, pos: code.isNotNull() & finite(code).isNull() & parse_instant(F.get(hourly["time"], pos)).isNotNull(),
+    )
+    lacks_latitude, lacks_longitude = (
+        F.col("payload")[name].isNull() & ~F.array_contains(F.json_object_keys("body"), name)
+        for name in _COORDINATES
     )
     reason = (
         fetch_failure()
@@ -59,14 +73,14 @@ def validate_responses(responses: DataFrame, optional_variables: Sequence[str] =
         .when(~_has_arrays(HOURLY_VARIABLES), "missing_array")
         .when(~_arrays_align(HOURLY_VARIABLES), "unequal_lengths")
         .when(F.array_size(bad_codes) > 0, "bad_code")
-        .when(F.col("payload.latitude").isNull() | F.col("payload.longitude").isNull(), "no_coordinate")
+        .when(lacks_latitude | lacks_longitude, "no_coordinate")
     )
     accepted = F.col("reason").isNull()
+    hours_received = F.when(accepted, F.array_size(hourly["time"]).cast("long"))
     return (
         with_payload(responses, (*HOURLY_VARIABLES, *optional_variables))
         .withColumn("reason", reason)
-        .withColumns({"accepted": accepted, "hours_received": F.when(accepted, F.array_size(hourly["time"]))})
-        .withColumn("hours_received", F.col("hours_received").cast("long"))
+        .withColumns({"accepted": accepted, "hours_received": hours_received})
     )
 
 
@@ -85,9 +99,7 @@ def flatten_hourly(
     to optional variables. The coordinates are those of the grid point that the service reported.
     """
     variables = {**MEASUREMENT_VARIABLES, **(extra or {})}
-    coordinates = [
-        parse_number(F.col(f"payload.{name}").try_cast("string")).alias(name) for name in ("latitude", "longitude")
-    ]
+    coordinates = [finite(F.col("payload")[name]).alias(name) for name in _COORDINATES]
     answers = validated.where("accepted").select(
         *keep, "city", *coordinates, utc_day_text("fetched_at").alias("run_date"), "payload"
     )
@@ -99,8 +111,8 @@ def flatten_hourly(
         "city",
         "latitude",
         "longitude",
-        *(parse_number(F.col("cells")[variable]).alias(name) for name, variable in variables.items()),
-        F.coalesce(code.try_cast("double").try_cast("long"), F.lit(MISSING_CODE)).alias("weather_code"),
+        *(finite(F.col("cells")[variable]).alias(name) for name, variable in variables.items()),
+        F.coalesce(code.try_cast("long"), F.lit(MISSING_CODE)).alias("weather_code"),
         "run_date",
     )
 
@@ -109,7 +121,7 @@ def extract_variables(responses: DataFrame, variables: Sequence[str]) -> DataFra
     """The chosen variables in long form, from every answer that has them, whatever else it lacks."""
     usable = with_payload(responses.where(fetch_failure().isNull()), variables).where(_arrays_align(variables))
     values = [
-        F.struct(F.lit(name).alias("variable"), parse_number(F.col("cells")[name]).alias("value"))
+        F.struct(F.lit(name).alias("variable"), finite(F.col("cells")[name]).alias("value"))
         for name in variables
     ]
     return (
@@ -121,15 +133,12 @@ def extract_variables(responses: DataFrame, variables: Sequence[str]) -> DataFra
 
 def payload_schema_drift(responses: DataFrame) -> DataFrame:
     """Per fetch day, which members ``hourly`` had, in how many bodies, and how many were broken."""
-    objects = "struct<documents: array<struct<hourly: map<string, variant>>>, complete: boolean, misfit: string>"
-    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "misfit"}
-    parsed = F.col("parsed")
-    hourly = F.get(parsed["documents"], 0)["hourly"]
-    whole = parsed["complete"] & parsed["misfit"].isNull() & (F.array_size(parsed["documents"]) == 1)
+    payload = parse_json_object(F.col("body"), record(hourly=MapType(STRING, VariantType())))
+    hourly = F.col("payload.hourly")
     elements = F.col("elements")
     members = (
-        with_computed_once(responses, "parsed", F.from_json(_enveloped_body(), objects, options))
-        .where(whole & hourly.isNotNull())
+        with_computed_once(responses, "payload", payload)
+        .where(hourly.isNotNull())
         .select(utc_day("fetched_at").alias("fetch_date"), F.posexplode_outer(hourly).alias("pos", "variable", "value"))
         .withColumn("elements", F.try_variant_get("value", "$", "array<variant>"))
         .groupBy("fetch_date", "variable")
@@ -155,11 +164,6 @@ def payload_schema_drift(responses: DataFrame) -> DataFrame:
     ).where(F.col("variable").isNotNull())
 
 
-def _enveloped_body() -> Column:
-    """The body inside a wrapper. Spark stops at the end of the first value and would overlook trailing text."""
-    return F.concat(F.lit('{"documents":['), "body", F.lit('],"complete":true}'))
-
-
 def _has_arrays(variables: Sequence[str]) -> Column:
     return reduce(and_, (F.col("payload.hourly")[name].isNotNull() for name in ("time", *variables)))
 

@@ -27,7 +27,8 @@ def plan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested names that are not registered, each with the registered name that it resembles."""
-    return requests.unknown_cities(_requests(spark, data_dir), read_table(spark, data_dir, "city_registry"))
+    registry = on_all_cores(read_table(spark, data_dir, "city_registry"))
+    return requests.unknown_cities(_requests(spark, data_dir), registry)
 
 
 def plan_backfill(spark: SparkSession, data_dir: str, through: date = HISTORY_COMPLETE_THROUGH) -> DataFrame:
@@ -44,9 +45,8 @@ def fetch_live_weather(spark: SparkSession, data_dir: str, service: WeatherServi
 
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every landed response. The rejected ones are quarantined."""
-    validated = responses.validate_responses(_responses(spark, data_dir))
-    ingest.quarantine_responses(validated, ingest.response_quarantine(spark, new_folder(spark, "quarantine")))
-    return validated.select("response_id", "city", "accepted", "reason", "hours_received")
+    quarantine = ingest.response_quarantine(spark, new_folder(spark, "quarantine"))
+    return ingest.screen_responses(_responses(spark, data_dir), quarantine)
 
 
 def flatten_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

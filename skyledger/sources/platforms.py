@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from skyledger.functions.lookup import look_up
+from skyledger.functions.parsing import parse_json_object
 from skyledger.schemas import BIGINT, CHANNEL_FEED, FIGURES, STRING, record
 from skyledger.sources.web import WebClient, fetch_failure
 
-_REPORT = record(campaigns=ArrayType(record(FIGURES, campaign_id=BIGINT, city=STRING)), misfit=STRING)
+_REPORT = record(campaigns=ArrayType(record(FIGURES, campaign_id=BIGINT, city=STRING)))
 
 
 def report_requests(channels: DataFrame, before: date, days: int = 7) -> DataFrame:
@@ -41,9 +42,9 @@ class Platforms:
         """
         served = requests.where(F.col("channel").isin(*self.endpoints))
         asked = served.select("brand", "channel", "report_date", self.request_url().alias("url"))
-        report = F.from_json("body", _REPORT, {"columnNameOfCorruptRecord": "misfit"})
+        report = parse_json_object(F.col("body"), _REPORT)
         campaigns = F.col("report.campaigns")
-        readable = F.col("report.misfit").isNull() & F.forall(campaigns, lambda row: row["campaign_id"].isNotNull())
+        readable = F.forall(campaigns, lambda row: row["campaign_id"].isNotNull())
         reason = fetch_failure().when(~readable.eqNullSafe(True), "bad_report")
         answers = self.client.fetch(asked).withColumn("report", report)
         return answers.withColumns({"campaigns": campaigns, "reason": reason}).drop("url", "report")

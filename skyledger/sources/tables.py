@@ -58,7 +58,8 @@ class ParquetTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong in."""
-        return {value for (value,) in rows.select(self._partition_value().cast("string")).distinct().collect()}
+        distinct = rows.select(self._partition_value().alias("value")).distinct()
+        return {value for (value,) in distinct.select(F.col("value").cast("string")).collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only some partitions, without listing the others. An absent table is empty."""
@@ -81,19 +82,18 @@ class ParquetTable:
             # Noting the schema spares every later reader from merging the footers of all files.
             (self._root / _SCHEMAS / f"{len(widened):05}.json").create_text(widened.json())
 
-    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose key is not stored yet."""
-        if not self.stored_partitions():
-            return rows
-        return rows.join(self.read(self.partitions_of(rows)), list(keys), "left_anti")
+    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> set[str]:
+        """Add the rows whose key is not stored yet, and return the partitions of all of them.
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet. Repeating this completes an interrupted append."""
+        Repeating this completes an interrupted append.
+        """
         if not self.stored_partitions():
             self.append(rows)
-            return
+            return self.stored_partitions()
         with cached(rows):
-            self.append(self.missing(rows, keys))
+            touched = self.partitions_of(rows)
+            self.append(rows.join(self.read(touched), list(keys), "left_anti"))
+        return touched
 
     def overwrite(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Replace the partitions that the rows belong in, and empty those of ``partitions`` that get none.
@@ -121,23 +121,26 @@ class ParquetTable:
         self._publish(stage)
         stage.discard()
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that a batch touches as ``combine(their stored rows, batch)``."""
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """Rewrite the partitions that a batch touches as ``combine(their stored rows)``, and return them."""
         self.recover()
         if not self.stored_partitions():
-            self.overwrite(combine(self.read(), batch))
-            return
-        with cached(batch):
-            self.rewrite(self.partitions_of(batch), lambda stored: combine(stored, batch))
-
-    def upsert(self, batch: DataFrame, keys: Sequence[str]) -> None:
-        """Let the batch's rows take the place of all stored rows with the same key."""
-
-        def replace(stored: DataFrame, rows: DataFrame) -> DataFrame:
-            kept = stored.join(rows.select(*keys).distinct(), list(keys), "left_anti")
-            return kept.unionByName(rows, allowMissingColumns=True)
-
-        self.merge(batch, replace)
+            self.overwrite(combine(self.read()))
+            return self.stored_partitions()
+        touched = self.partitions_of(batch)
+        if touched:
+            self.rewrite(touched, combine)
+        return touched
+
+    def upsert(self, batch: DataFrame, keys: Sequence[str]) -> set[str]:
+        """Let the batch's rows replace all stored rows with the same key, and return their partitions."""
+
+        def combine(stored: DataFrame) -> DataFrame:
+            kept = stored.join(batch.select(*keys).distinct(), list(keys), "left_anti")
+            return kept.unionByName(batch, allowMissingColumns=True)
+
+        with cached(batch) if self.stored_partitions() else nullcontext():
+            return self.merge(batch, combine)
 
     def recover(self) -> None:
         """Finish a rewrite that was staged in full but stopped before it was published."""

@@ -86,9 +86,8 @@ def join_campaigns_with_weather(feed: DataFrame, readings: DataFrame, root: str,
     joined = table_by_week(spark, f"{root}/joined", CAMPAIGN_WEATHER, "report_date", "brand", "city")
 
     def apply(batch: DataFrame) -> None:
-        weeks = joined.partitions_of(batch)
-        merge_pulls(figures, batch.where(F.col("pull").isNotNull()).select("pull.*"))
-        weather.apply(batch.where(F.col("reading").isNotNull()).select("reading.*"))
+        weeks = merge_pulls(figures, batch.where(F.col("pull").isNotNull()).select("pull.*"))
+        weeks |= weather.apply(batch.where(F.col("reading").isNotNull()).select("reading.*"))
         days = weather.days.read(weeks).withColumnRenamed("hours", "weather_hours")
         joined.overwrite(with_daily_weather(brand_city_days(figures.read(weeks)), days), weeks)
 

@@ -10,6 +10,7 @@ from skyledger.operators.weather.history import latest_conditions
 from skyledger.operators.weather.hourly import as_hourly_table
 from skyledger.operators.weather.responses import flatten_hourly, validate_responses
 from skyledger.schemas import HOURLY_READINGS
+from skyledger.sources.scratch import cached
 from skyledger.sources.tables import ParquetTable
 from skyledger.streaming.runner import StreamJob, for_each_batch, stream_writer
 
@@ -50,6 +51,7 @@ def track_latest_conditions(readings: DataFrame, root: str, every: str | None =
     cities = ParquetTable(readings.sparkSession, f"{root}/cities", HOURLY_READINGS, "bucket", bucket, ["city"])
 
     def apply(batch: DataFrame) -> None:
-        cities.merge(latest_conditions(batch), lambda stored, latest: latest_conditions(stored.unionByName(latest)))
+        with cached(latest_conditions(batch)) as latest:
+            cities.merge(latest, lambda stored: latest_conditions(stored.unionByName(latest)))
 
     return for_each_batch(readings, root, every, apply, cities.read)
