@@ -127,14 +127,18 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--cities", help=f"comma-separated names; default: {DEFAULT_CITIES}")
     load.add_argument("--start-date", help="first day, yyyy-MM-dd; default: six days ago")
     load.add_argument("--end-date", help="last day, yyyy-MM-dd; default: today")
-    load.add_argument("--registry", help="CSV or Parquet file of city, latitude, longitude; default: the built-in cities")
+    load.add_argument(
+        "--registry", help="CSV or Parquet file of city, latitude, longitude; default: the built-in cities"
+    )
     load.add_argument("--dry-run", action="store_true", help="fetch and transform, show the first rows, store nothing")
 
     add(_report, "--table", "--today", "--rows", "--save").add_argument("name", choices=_REPORTS)
 
     refresh = add(_scorecard, "--output", "--refresh-date")
     refresh.add_argument("--uploads", required=True, help="folder with a BRAND/CHANNEL.csv for every channel")
-    refresh.add_argument("--channels", required=True, help="CSV or Parquet file of brand, channel, metric, lower_is_better")
+    refresh.add_argument(
+        "--channels", required=True, help="CSV or Parquet file of brand, channel, metric, lower_is_better"
+    )
 
     add(_brand, "--output", "--refresh-date", "--rows", "--save").add_argument("name")
     add(_query, "--data-dir", "--rows", "--save").add_argument("name", choices=list(all_queries()), metavar="name")

@@ -24,38 +24,31 @@ def has_figures() -> Column:
     return F.coalesce(*MEASURES).isNotNull()
 
 
-def measure_totals(only: Column | None = None) -> Column:
-    """Aggregate: a struct with the sum of each measure, over the rows where ``only`` holds if given."""
-    figures = {name: F.col(name) if only is None else F.when(only, F.col(name)) for name in MEASURES}
-    return F.struct(*(F.sum(figure).alias(name) for name, figure in figures.items()))
+def measure_totals(only: str = "true") -> Column:
+    """Aggregate: a struct with the sum of each measure, over the rows that meet the SQL condition ``only``."""
+    return F.struct(*(F.expr(f"sum({name}) FILTER (WHERE {only}) AS {name}") for name in MEASURES))
 
 
-def combined_totals(totals: Column) -> Column:
-    """Aggregate: the sum of several ``measure_totals``."""
-    return F.struct(*(F.sum(totals[name]).alias(name) for name in MEASURES))
+def combined_totals(totals: str) -> Column:
+    """Aggregate: the sum of a column of ``measure_totals``."""
+    return F.struct(*(F.expr(f"sum({totals}.{name}) AS {name}") for name in MEASURES))
 
 
-def metric_numerator(metric: Column, totals: Column) -> Column:
-    """What the metric adds up, scaled to the metric's unit; null for an unknown metric."""
-    numerator = F.when(metric.isNull(), None)
-    for name, (measure, _, scale) in RATIO_METRICS.items():
-        numerator = numerator.when(metric == name, totals[measure].cast("double") * scale)
-    for measure in MEASURES:
-        numerator = numerator.when(metric == measure, totals[measure].cast("double"))
-    return numerator
+def metric_numerator(totals: str) -> Column:
+    """What a row's ``metric`` adds up from a column of ``measure_totals``; null for an unknown metric."""
+    terms = {name: f"double({totals}.{measure}) * {scale}" for name, (measure, _, scale) in RATIO_METRICS.items()}
+    return _by_metric(terms | {measure: f"double({totals}.{measure})" for measure in MEASURES}, otherwise="NULL")
 
 
-def metric_divisor(metric: Column, totals: Column) -> Column:
-    """What a ratio metric divides by; 1 for a plain sum."""
-    divisor = F.when(~metric.isin(*RATIO_METRICS), 1.0)
-    for name, (_, measure, _) in RATIO_METRICS.items():
-        divisor = divisor.when(metric == name, totals[measure].cast("double"))
-    return divisor
+def metric_divisor(totals: str) -> Column:
+    """What a row's ``metric`` divides by; 1 for a plain sum."""
+    terms = {name: f"double({totals}.{measure})" for name, (_, measure, _) in RATIO_METRICS.items()}
+    return _by_metric(terms, otherwise="1")
 
 
-def metric_value(metric: Column, totals: Column) -> Column:
-    """The metric from a struct of sums: always a ratio of sums, never a mean of daily ratios."""
-    return F.try_divide(metric_numerator(metric, totals), metric_divisor(metric, totals))
+def metric_value(totals: str) -> Column:
+    """The value of a row's ``metric``: always a ratio of sums, never a mean of daily ratios."""
+    return F.try_divide(metric_numerator(totals), metric_divisor(totals))
 
 
 def ratio(numerator: Column, divisor: Column) -> Column:
@@ -93,3 +86,8 @@ def status_badge(
 def as_gain(change_pct: Column, lower_is_better: Column) -> Column:
     """The change with its sign turned for cost metrics, so that positive always means better."""
     return F.when(lower_is_better, 0 - change_pct).otherwise(change_pct)
+
+
+def _by_metric(terms: dict[str, str], otherwise: str) -> Column:
+    cases = " ".join(f"WHEN '{metric}' THEN {term}" for metric, term in terms.items())
+    return F.expr(f"CASE metric {cases} ELSE {otherwise} END")

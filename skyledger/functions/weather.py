@@ -94,3 +94,8 @@ def plausible(measurement: str) -> Column:
 def rainy_hours() -> Column:
     """Aggregate: the number of readings with any rain."""
     return F.count_if(F.col("precipitation_mm") > 0)
+
+
+def last_run_date() -> Column:
+    """Aggregate: the day of the latest load. Taken over dates, because a maximum of text would force a sort."""
+    return F.max(F.col("run_date").cast("date")).cast("string")

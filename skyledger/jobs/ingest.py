@@ -115,12 +115,15 @@ def ingest(
     except in a dry run, which fetches and transforms all the same but stores nothing.
     """
     started_at = datetime.now(UTC)
-    run = spark.createDataFrame([(int(started_at.timestamp()), started_at, cities, start_date, end_date, dry_run)], INGEST_RUNS)
+    run = spark.createDataFrame(
+        [(int(started_at.timestamp()), started_at, cities, start_date, end_date, dry_run)], INGEST_RUNS
+    )
     requests = checkpointed(plan_requests(run, built_in_registry(spark) if registry is None else registry))
     responses = checkpointed(service.fetch(requests.where("known")))
     if not dry_run:
         landing_table(spark, f"{state_dir}/responses").append(responses)
-    return ingest_requests(requests, responses, hourly_table(spark, table), request_quarantine(spark, f"{state_dir}/quarantine"))
+    quarantine = request_quarantine(spark, f"{state_dir}/quarantine")
+    return ingest_requests(requests, responses, hourly_table(spark, table), quarantine)
 
 
 class ResumableIngest:

@@ -55,12 +55,7 @@ class Publications:
         with cached(exports.validate_exports(exports.read_exports(uploads))) as checked:
             self.quarantine.append_missing(exports.rejected_lines(checked), exports.LINE_KEY)
             results = scorecard.scorecard(exports.latest_lines(exports.valid_lines(checked)), channels, refresh_date)
-            # A brand has one row per expected channel, so the work lies in the number of files, not in bytes.
-            by_folder = results.withColumn("folder", _folder_name(F.col("brand"))).repartition(
-                self.spark.sparkContext.defaultParallelism, "folder"
-            )
-            writer = by_folder.sortWithinPartitions("folder", "channel").write.partitionBy("folder")
-            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._scorecard_path(refresh_date))
+            _write_folder_per_brand(results, self._scorecard_path(refresh_date))
 
     def read_scorecards(self, refresh_date: date, brand: str | None = None) -> DataFrame:
         """The scorecards of one refresh. For a single brand, only its own folder is opened."""
@@ -76,6 +71,10 @@ class Publications:
         snapshots = [snapshot(feed, channels, refresh_date) for refresh_date in sorted(set(refresh_dates))]
         self.snapshots.overwrite(reduce(DataFrame.unionByName, snapshots), [day.isoformat() for day in refresh_dates])
 
+    def read_snapshots(self, brand: str) -> DataFrame:
+        """What every stored refresh showed for one brand."""
+        return scorecard.select_brand(self.snapshots.read(), brand)
+
     def publish_alerts(self, figures: DataFrame, channels: DataFrame, brands: DataFrame, refresh_date: date) -> None:
         """Store this week's drop alerts for whatever delivers them."""
         alerts = scorecard.drop_alerts(compare_weeks(figures, channels, refresh_date), brands)
@@ -106,6 +105,17 @@ def _replace_refresh(table: ParquetTable, rows: DataFrame, refresh_date: date) -
     table.overwrite(rows.withColumn("refresh_date", F.lit(refresh_date)), [refresh_date.isoformat()])
 
 
+def _write_folder_per_brand(results: DataFrame, path: str) -> None:
+    """A brand has one row per expected channel, so the work lies in the number of files and all cores share it."""
+    (
+        results.withColumn("folder", _folder_name(F.col("brand")))
+        .repartition(results.sparkSession.sparkContext.defaultParallelism, "folder")
+        .sortWithinPartitions("folder", "channel")
+        .write.option("partitionOverwriteMode", "static")
+        .parquet(path, mode="overwrite", partitionBy="folder")
+    )
+
+
 def _folder_name(brand: Column) -> Column:
     """The brand itself if that is a safe folder name on any file system; otherwise a digest of it."""
     return F.when(brand.rlike(r"\A[a-z0-9_-]{1,100}\z"), brand).otherwise(F.concat(F.lit("~"), F.sha1(brand)))

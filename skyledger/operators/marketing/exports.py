@@ -76,7 +76,12 @@ def validate_exports(lines: DataFrame) -> DataFrame:
         .when(F.greatest(*malformed), "bad_number")
         .when(F.least(*figures.values()) < 0, "negative")
     )
-    typed = {"report_date": F.col("date").try_cast("date"), "campaign": F.col("campaign"), "city": F.col("city"), **figures}
+    typed = {
+        "report_date": F.col("date").try_cast("date"),
+        "campaign": F.col("campaign"),
+        "city": F.col("city"),
+        **figures,
+    }
     valid = F.col("error").isNull()
     return with_computed_once(lines, "error", error).select(
         *_ORIGIN, "error", *(F.when(valid, value).alias(name) for name, value in typed.items())
@@ -160,7 +165,7 @@ def reconcile(uploaded: DataFrame, pulled: DataFrame, refresh_date: date, weeks:
     return (
         both.where(in_last_weeks(F.col("report_date"), refresh_date, weeks))
         .groupBy("brand", "channel", week_index("report_date", refresh_date).alias("week"))
-        .agg(measure_totals(F.col("uploaded")).alias("exports"), measure_totals(~F.col("uploaded")).alias("feed"))
+        .agg(measure_totals("uploaded").alias("exports"), measure_totals("NOT uploaded").alias("feed"))
         .select("brand", "channel", "week", F.inline(F.array(*measures)))
         .where(exported.isNotNull() | fed.isNotNull())
         .withColumns({"difference": (exported - fed).cast(MONEY_TOTAL), "verdict": verdict})

@@ -66,7 +66,9 @@ def quarterly_performance(figures: DataFrame) -> DataFrame:
     """
     month = F.col("month")
     sums = [F.sum(name).alias(name) for name in MEASURES]
-    periods = F.array(F.substring(month.cast("string"), 1, 7), F.format_string("%04d-Q%d", F.year(month), F.quarter(month)))
+    periods = F.array(
+        F.substring(month.cast("string"), 1, 7), F.format_string("%04d-Q%d", F.year(month), F.quarter(month))
+    )
 
     def days_in(month_of_quarter: int) -> Column:
         return F.bit_count(F.bit_or(F.when(F.month(month) % 3 == month_of_quarter, F.col("day_mask")).otherwise(0)))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import in_last_weeks
+from skyledger.functions.clock import in_last_weeks, week_index
 from skyledger.functions.exact import exact_mean
 from skyledger.functions.metrics import (
     combined_totals,
@@ -34,25 +34,22 @@ def campaign_movers(figures: DataFrame, channels: DataFrame, refresh_date: date,
     A campaign's portion of a week is its own numerator over the channel's whole divisor, so the
     contributions of all campaigns add up to the channel's change, also for a ratio.
     """
-    this_week = in_last_weeks(F.col("report_date"), refresh_date, 1)
     campaigns = (
         figures.where(in_last_weeks(F.col("report_date"), refresh_date, 2))
+        .withColumn("week", week_index("report_date", refresh_date))
         .groupBy(*PAIR, "campaign_id")
-        .agg(measure_totals(this_week).alias("own_now"), measure_totals(~this_week).alias("own_before"))
+        .agg(measure_totals("week = -1").alias("own_latest"), measure_totals("week = -2").alias("own_prior"))
     )
-    metric = F.col("metric")
-    wholes = (
+    divisors = (
         campaigns.groupBy(*PAIR)
-        .agg(combined_totals(F.col("own_now")).alias("now"), combined_totals(F.col("own_before")).alias("before"))
+        .agg(combined_totals("own_latest").alias("latest"), combined_totals("own_prior").alias("prior"))
         .join(channels, list(PAIR))
-        .where(metric_value(metric, F.col("now")).isNotNull() & metric_value(metric, F.col("before")).isNotNull())
+        .where(metric_value("latest").isNotNull() & metric_value("prior").isNotNull())
+        .select(*PAIR, "metric", metric_divisor("latest").alias("latest"), metric_divisor("prior").alias("prior"))
     )
-
-    def portion(week: str) -> Column:
-        return F.zeroifnull(metric_numerator(metric, F.col(f"own_{week}"))) / metric_divisor(metric, F.col(week))
-
-    contributions = join_summary(campaigns, wholes, PAIR).select(
-        *PAIR, "campaign_id", metric, (portion("now") - portion("before")).alias("contribution")
+    latest, prior = (F.zeroifnull(metric_numerator(f"own_{week}")) / F.col(week) for week in ("latest", "prior"))
+    contributions = join_summary(campaigns, divisors, PAIR).select(
+        *PAIR, "campaign_id", "metric", (latest - prior).alias("contribution")
     )
     return top_rows(contributions, PAIR, [F.abs(comparable(F.col("contribution"))).desc(), "campaign_id"], limit)
 
@@ -147,7 +144,9 @@ def _huber_location(values: Column, median: Column, reach: Column) -> Column:
     """
 
     def closer(level: Column, halving: Column) -> Column:
-        pull = F.aggregate(values, F.lit(0.0), lambda total, value: total + F.least(F.greatest(value - level, -reach), reach))
+        pull = F.aggregate(
+            values, F.lit(0.0), lambda total, value: total + F.least(F.greatest(value - level, -reach), reach)
+        )
         return level + F.signum(pull) * reach / F.pow(2, halving)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), median, closer)

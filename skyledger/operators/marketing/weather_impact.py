@@ -101,7 +101,9 @@ def performance_by_condition(figures: DataFrame, readings: DataFrame, brands: Da
     )
 
 
-def rain_lag_correlation(figures: DataFrame, readings: DataFrame, max_lag_days: int = 3, least_pairs: int = 7) -> DataFrame:
+def rain_lag_correlation(
+    figures: DataFrame, readings: DataFrame, max_lag_days: int = 3, least_pairs: int = 7
+) -> DataFrame:
     """Per brand and city, the correlation of daily conversions with the rain 0 to ``max_lag_days`` days earlier."""
     earlier_rain = (
         daily_rain(readings)
@@ -110,7 +112,9 @@ def rain_lag_correlation(figures: DataFrame, readings: DataFrame, max_lag_days:
         .withColumn("date", F.date_add(F.col("date").cast("date"), "lag_days"))
     )
     # Unlike corr, this gives null instead of an error when either series is constant.
-    correlation = F.try_divide(F.covar_pop("rain_mm", "conversions"), F.stddev_pop("rain_mm") * F.stddev_pop("conversions"))
+    correlation = F.try_divide(
+        F.covar_pop("rain_mm", "conversions"), F.stddev_pop("rain_mm") * F.stddev_pop("conversions")
+    )
     return (
         with_daily_weather(brand_city_days(figures).dropna(subset="conversions"), earlier_rain)
         .groupBy("brand", "city", "lag_days")
@@ -144,7 +148,10 @@ def conversion_model(figures: DataFrame, readings: DataFrame, least_observations
     return (
         with_daily_weather(figures.dropna(subset="conversions"), weather)
         .groupBy("brand", "campaign_id")
-        .agg(F.count("*").alias("days"), *((F.covar_pop(*pair) * F.count("*")).alias(name) for name, pair in products.items()))
+        .agg(
+            F.count("*").alias("days"),
+            *((F.covar_pop(*pair) * F.count("*")).alias(name) for name, pair in products.items()),
+        )
         .groupBy("brand")
         .agg(
             F.sum("days").alias("observations"),

@@ -31,7 +31,7 @@ def metric_by(figures: DataFrame, channels: DataFrame, period: Column, *aggregat
         figures.groupBy(*PAIR, period)
         .agg(measure_totals().alias("totals"), *aggregates)
         .join(channels.select(*PAIR, "metric"), list(PAIR))
-        .withColumn("value", metric_value(F.col("metric"), F.col("totals")))
+        .withColumn("value", metric_value("totals"))
         .drop("totals")
     )
 
@@ -63,15 +63,14 @@ def compare_weeks(figures: DataFrame, channels: DataFrame, refresh_date: date, *
     Only those two weeks are read, unless further ``aggregates`` are given, which see all earlier days.
     """
     day = F.col("report_date")
-    week = week_index(day, refresh_date)
     totals = (
         figures.where(day < refresh_date if aggregates else in_last_weeks(day, refresh_date, 2))
+        .withColumn("week", week_index(day, refresh_date))
         .groupBy(*PAIR)
-        .agg(measure_totals(week == -1).alias("this_week"), measure_totals(week == -2).alias("last_week"), *aggregates)
+        .agg(measure_totals("week = -1").alias("latest"), measure_totals("week = -2").alias("prior"), *aggregates)
     )
-    metric = F.col("metric")
-    values = {"value": metric_value(metric, F.col("this_week")), "prior_value": metric_value(metric, F.col("last_week"))}
-    return _with_change(channels.join(totals, list(PAIR), "left").withColumns(values).drop("this_week", "last_week"))
+    values = {"value": metric_value("latest"), "prior_value": metric_value("prior")}
+    return _with_change(channels.join(totals, list(PAIR), "left").withColumns(values).drop("latest", "prior"))
 
 
 def snapshot(feed: DataFrame, channels: DataFrame, refresh_date: date) -> DataFrame:
@@ -88,25 +87,21 @@ def restated_weeks(feed: DataFrame, channels: DataFrame, refresh_date: date) ->
     in_time = F.col("pulled_at") <= at_utc_hour(week_start(week + 1, refresh_date), REFRESH_HOUR)
     pull = F.struct("pulled_at", *PAIR, *MEASURES)
     views = F.create_map(F.lit(True), F.max(F.when(in_time, pull)), F.lit(False), F.max(pull))
-    shown, current, metric = F.col("shown_value"), F.col("current_value"), F.col("metric")
+    shown, current = F.col("shown_value"), F.col("current_value")
+    kind = F.when(shown.isNull(), "arrived_late").when(current.isNull(), "withdrawn").otherwise("restated")
     return (
         feed.where(F.col("report_date") < refresh_date)
         .groupBy(*CAMPAIGN_DAY)
         .agg(views.alias("views"))
-        .select(week.alias("week"), F.explode("views").alias("shown", "pull"))
+        .select(week.alias("week"), F.explode("views").alias("as_shown", "pull"))
         .where(F.col("pull").isNotNull())
-        .select("week", "shown", "pull.*")
+        .select("week", "as_shown", "pull.*")
         .groupBy(*PAIR, "week")
-        .agg(measure_totals(F.col("shown")).alias("then"), measure_totals(~F.col("shown")).alias("now"))
+        .agg(measure_totals("as_shown").alias("shown"), measure_totals("NOT as_shown").alias("now"))
         .join(channels, list(PAIR))
-        .select(
-            *PAIR,
-            "week",
-            metric_value(metric, F.col("then")).alias("shown_value"),
-            metric_value(metric, F.col("now")).alias("current_value"),
-        )
+        .select(*PAIR, "week", metric_value("shown").alias("shown_value"), metric_value("now").alias("current_value"))
         .where(~comparable(shown).eqNullSafe(comparable(current)))
-        .withColumn("kind", F.when(shown.isNull(), "arrived_late").when(current.isNull(), "withdrawn").otherwise("restated"))
+        .withColumn("kind", kind)
     )
 
 

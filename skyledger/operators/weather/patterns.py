@@ -86,15 +86,12 @@ def temperature_anomalies(readings: DataFrame, degrees: float = 12, least_peers:
     )
     usual, limit = F.col("usual"), degrees * MILLION
     # The exact median keeps one count per distinct temperature, not the readings themselves.
+    median = F.median("value")
+    farthest = F.greatest(median - F.min("value"), F.max("value") - median)
     suspect_hours = (
         measured.groupBy("city", "hour_of_day")
-        .agg(
-            F.median("value").alias("usual"),
-            F.count("*").alias("peers"),
-            F.min("value").alias("coldest"),
-            F.max("value").alias("warmest"),
-        )
-        .where((F.col("peers") >= least_peers) & (F.greatest(usual - F.col("coldest"), F.col("warmest") - usual) > limit))
+        .agg(median.alias("usual"), F.count("*").alias("peers"), farthest.alias("farthest"))
+        .where((F.col("peers") >= least_peers) & (F.col("farthest") > limit))
     )
     deviation = F.col("value") - usual
     return (
@@ -205,4 +202,5 @@ def _with_next_anchor(anchors: DataFrame) -> DataFrame:
     linked = anchors.withColumns({"next": F.lead(anchor).over(in_block), "place": F.row_number().over(in_block)})
     at_edge = (F.col("place") == 1) | F.col("next").isNull()
     across_blocks = F.lead(anchor).over(Window.partitionBy("city").orderBy("hour"))
-    return linked.where(~at_edge).unionByName(linked.where(at_edge).withColumn("next", F.coalesce("next", across_blocks)))
+    edges = linked.where(at_edge).withColumn("next", F.coalesce("next", across_blocks))
+    return linked.where(~at_edge).unionByName(edges)

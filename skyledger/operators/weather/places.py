@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.exact import exact_sum
 from skyledger.functions.geo import coordinate_problem, distance_km, on_globe
-from skyledger.functions.weather import plausible
+from skyledger.functions.weather import last_run_date, plausible
 from skyledger.operators.components import with_component
 from skyledger.operators.proximity import linked_cells, with_cell
 from skyledger.operators.shaping import join_summary
@@ -25,16 +25,16 @@ def validate_registry(registry: DataFrame) -> DataFrame:
 def coordinate_drift(readings: DataFrame, registry: DataFrame, far_km: float = 25) -> DataFrame:
     """How far each grid point that the service reported lies from its city's registered position."""
     reported = F.col("latitude"), F.col("longitude")
-    registered = F.col("registered_latitude"), F.col("registered_longitude")
-    distance = F.col("distance_km")
+    registered = F.col("registered.latitude"), F.col("registered.longitude")
+    distance = F.when(on_globe(*reported) & on_globe(*registered), distance_km(*reported, *registered))
+    verdict = F.when(distance.isNull(), "unchecked").when(distance > far_km, "far").otherwise("near")
     return (
         readings.dropna(subset=["latitude", "longitude"])
         .groupBy("city", "latitude", "longitude")
-        .agg(F.count("*").alias("row_count"), F.max(F.col("run_date").cast("date")).cast("string").alias("last_run_date"))
-        .join(registry.select("city", "latitude", "longitude").toDF("city", "registered_latitude", "registered_longitude"), "city", "left")
-        .withColumn("distance_km", F.when(on_globe(*reported) & on_globe(*registered), distance_km(*reported, *registered)))
-        .withColumn("verdict", F.when(distance.isNull(), "unchecked").when(distance > far_km, "far").otherwise("near"))
-        .drop("registered_latitude", "registered_longitude")
+        .agg(F.count("*").alias("row_count"), last_run_date().alias("last_run_date"))
+        .join(registry.select("city", F.struct("latitude", "longitude").alias("registered")), "city", "left")
+        .withColumns({"distance_km": distance, "verdict": verdict})
+        .drop("registered")
     )
 
 

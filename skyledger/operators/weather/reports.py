@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_day, utc_hour, utc_instant
 from skyledger.functions.exact import exact_mean, exact_sum, rounded
-from skyledger.functions.weather import describe_weather, rainy_hours, thermal_delta, wind_category
+from skyledger.functions.weather import describe_weather, last_run_date, rainy_hours, thermal_delta, wind_category
 from skyledger.operators.ranking import in_report_order
 
 
@@ -46,7 +46,7 @@ def daily_weather(readings: DataFrame) -> DataFrame:
         max_temp_c=rounded(F.max(temperature), 1),
         total_rain_mm=exact_sum(F.col("precipitation_mm"), 1),
         rainy_hours=rainy_hours(),
-        last_run_date=F.max(F.col("run_date").cast("date")).cast("string"),
+        last_run_date=last_run_date(),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import slot_mask, utc_day, utc_hour
-from skyledger.functions.parsing import strip_white_space
+from skyledger.functions.parsing import parse_day, strip_white_space
 from skyledger.operators.spelling import closest_names
 from skyledger.sources.cities import DEFAULT_CITIES
 
@@ -51,6 +51,34 @@ def unknown_cities(requests: DataFrame, registry: DataFrame) -> DataFrame:
     return skipped.join(closest_names(skipped, registry.select(F.col("city").alias("name"))), "name", "left")
 
 
+def consolidate_requests(requests: DataFrame) -> DataFrame:
+    """The fewest date ranges per city that cover all pending requests, and the ``days_saved`` by fetching those.
+
+    Overlapping runs are what fills the history with repeated hours. Dry runs, unknown names and
+    impossible ranges are left out. Requests are first reduced to one row per city and start day.
+    """
+    start, end = parse_day(F.col("start_date")), parse_day(F.col("end_date"))
+    starts = (
+        requests.where(F.col("known") & ~F.col("dry_run") & (start <= end))
+        .groupBy("city", start.alias("first"))
+        .agg(F.max(end).alias("last"), F.count("*").alias("requests"), F.sum(F.datediff(end, start) + 1).alias("days"))
+    )
+    in_order = Window.partitionBy("city").orderBy("first")
+    covered_through = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        starts.withColumn("after_a_gap", F.datediff("first", covered_through) > 1)
+        .withColumn("range", F.count_if("after_a_gap").over(in_order))
+        .groupBy("city", "range")
+        .agg(
+            F.min("first").alias("start_date"),
+            F.max("last").alias("end_date"),
+            F.sum("requests").alias("requests"),
+            (F.sum("days") - F.datediff(F.max("last"), F.min("first")) - 1).alias("days_saved"),
+        )
+        .drop("range")
+    )
+
+
 def plan_backfill(readings: DataFrame, registry: DataFrame, through: date) -> DataFrame:
     """Date ranges of at most a week that cover exactly each registered city's incomplete days.
 

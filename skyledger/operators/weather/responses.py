@@ -58,10 +58,10 @@ def validate_responses(responses: DataFrame, optional_variables: Sequence[str] =
     ``optional_variables`` are decoded too, but never reject anything.
     """
     hourly = F.col("payload.hourly")
-    bad_codes = F.filter(
-        hourly[CODE_VARIABLE],
-        lambda code, pos: code.isNotNull() & finite(code).isNull() & parse_instant(F.get(hourly["time"], pos)).isNotNull(),
-    )
+
+    def is_bad_code(code: Column, pos: Column) -> Column:
+        return code.isNotNull() & finite(code).isNull() & parse_instant(F.get(hourly["time"], pos)).isNotNull()
+
     lacks_latitude, lacks_longitude = (
         F.col("payload")[name].isNull() & ~F.array_contains(F.json_object_keys("body"), name)
         for name in _COORDINATES
@@ -72,7 +72,7 @@ def validate_responses(responses: DataFrame, optional_variables: Sequence[str] =
         .when(hourly.isNull(), "no_hourly")
         .when(~_has_arrays(HOURLY_VARIABLES), "missing_array")
         .when(~_arrays_align(HOURLY_VARIABLES), "unequal_lengths")
-        .when(F.array_size(bad_codes) > 0, "bad_code")
+        .when(F.array_size(F.filter(hourly[CODE_VARIABLE], is_bad_code)) > 0, "bad_code")
         .when(lacks_latitude | lacks_longitude, "no_coordinate")
     )
     accepted = F.col("reason").isNull()

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import SECONDS_PER_HOUR, at_utc_hour, time_bucket
+from skyledger.functions.parsing import parse_day, parse_instant
 from skyledger.operators.ranking import greatest_row, top_rows
 from skyledger.operators.weather.hourly import as_hourly_table
 from skyledger.operators.weather.responses import flatten_hourly, usable_hours, validate_responses
@@ -20,7 +22,9 @@ def answer_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
     # Bodies are many times larger than their files suggest, so they must never be broadcast.
     answered = requests.join(latest.hint("merge"), list(REQUEST), "left")
     known = F.col("known")
-    reason = F.when(~known, "unknown_city").when(F.col("response_id").isNull(), "no_response").otherwise(F.col("reason"))
+    reason = (
+        F.when(~known, "unknown_city").when(F.col("response_id").isNull(), "no_response").otherwise(F.col("reason"))
+    )
     return validate_responses(answered).withColumns({"reason": reason, "accepted": known & F.col("accepted")})
 
 
@@ -59,6 +63,30 @@ def run_summary(answers: DataFrame) -> DataFrame:
     )
 
 
+def request_coverage(answers: DataFrame) -> DataFrame:
+    """For each accepted answer to a real date range, the hours asked for, those missing, and the rows beyond them.
+
+    An answer can pass validation and still be short, shifted by an offset, or repeat an hour.
+    """
+    start, end = parse_day(F.col("start_date")), parse_day(F.col("end_date"))
+    opens, closes = at_utc_hour(start, 0), at_utc_hour(end, 24)
+    in_range = F.filter("instants", lambda instant: (instant >= opens) & (instant < closes))
+    clock_hours = F.transform(in_range, lambda instant: time_bucket(instant, SECONDS_PER_HOUR))
+    asked, covered = (F.datediff(end, start) + 1) * 24, F.col("covered")
+    return (
+        answers.where(F.col("accepted") & (start <= end))
+        .withColumn("instants", F.array_compact(F.transform("payload.hourly.time", parse_instant)))
+        .withColumn("covered", F.array_size(F.array_distinct(clock_hours)))
+        .select(
+            *REQUEST,
+            "city",
+            asked.alias("hours_asked"),
+            (asked - covered).alias("hours_missing"),
+            (F.array_size("instants") - covered).alias("surplus_rows"),
+        )
+    )
+
+
 def preview(answers: DataFrame, limit: int = 10) -> DataFrame:
     """Each run's first rows in list order, then array order, with the ``total_rows`` of the whole run."""
     first = top_rows(hourly_rows(answers), ["run_id"], ["list_pos", "pos"], limit)

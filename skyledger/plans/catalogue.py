@@ -6,7 +6,18 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-TOPICS = ("ingestion", "reports", "upkeep", "quality", "climate", "figures", "scorecards", "insights", "impact", "streams")
+TOPICS = (
+    "ingestion",
+    "reports",
+    "upkeep",
+    "quality",
+    "climate",
+    "figures",
+    "scorecards",
+    "insights",
+    "impact",
+    "streams",
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -4,7 +4,8 @@ SELECT city, min(hour_ts) AS first_hour, max(hour_ts) AS last_hour, count(*) AS
 FROM (
     SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY city ORDER BY hour_ts) AS spell
     FROM (
-        SELECT *, lag(precipitation_mm) OVER hours > 0 AND lag(hour_ts) OVER hours = hour_ts - INTERVAL 1 HOUR AS continues
+        SELECT *, lag(precipitation_mm) OVER hours > 0
+               AND lag(hour_ts) OVER hours = hour_ts - INTERVAL 1 HOUR AS continues
         FROM current_readings
         WINDOW hours AS (PARTITION BY city ORDER BY hour_ts)
     )

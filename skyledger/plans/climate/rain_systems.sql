@@ -12,7 +12,8 @@ WITH RECURSIVE wet AS (
     UNION
     SELECT reached.id, links.other FROM reached JOIN links ON reached.other = links.id
 )
-SELECT w.city, w.day::VARCHAR AS date, w.rain::DOUBLE AS rain_mm, o.day::VARCHAR AS origin_date, o.city AS origin_city, system_size
+SELECT w.city, w.day::VARCHAR AS date, w.rain::DOUBLE AS rain_mm,
+       o.day::VARCHAR AS origin_date, o.city AS origin_city, system_size
 FROM (SELECT id, min(other) AS origin, count(*) AS system_size FROM reached GROUP BY id)
 JOIN wet w USING (id)
 JOIN wet o ON o.id = origin

@@ -43,7 +43,9 @@ def merge_export_uploads(spark: SparkSession, data_dir: str, new_from: date = RE
     return store.campaign_days.read().drop("uploaded_at")
 
 
-def upsert_channel_feed(spark: SparkSession, data_dir: str, new_from: date = REFRESH_DATE - timedelta(weeks=1)) -> DataFrame:
+def upsert_channel_feed(
+    spark: SparkSession, data_dir: str, new_from: date = REFRESH_DATE - timedelta(weeks=1)
+) -> DataFrame:
     """The table of latest figures after merging the pulls before ``new_from``, then the later ones."""
     pulls = read_table(spark, data_dir, "channel_feed")
     store = FeedStore(spark, new_folder(spark, "feed"))

@@ -5,5 +5,6 @@ SELECT *, len(regexp_extract_all(line, '"')) % 2 = 0 AS closed, [
 ] AS fields
 FROM (
     SELECT file_id, file_path, unnest(range(len(lines)))::INT + 1 AS line_no, unnest(lines) AS line
-    FROM (SELECT *, regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n') AS lines FROM export_files)
+    FROM (SELECT *, regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n') AS lines
+          FROM export_files)
 )

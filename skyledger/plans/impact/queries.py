@@ -24,7 +24,9 @@ def weather_campaign_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def performance_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each sector and channel converts under each kind of weather."""
-    return weather_impact.performance_by_condition(*_figures_and_readings(spark, data_dir), read_table(spark, data_dir, "brands"))
+    return weather_impact.performance_by_condition(
+        *_figures_and_readings(spark, data_dir), read_table(spark, data_dir, "brands")
+    )
 
 
 def weather_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

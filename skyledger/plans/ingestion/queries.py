@@ -31,6 +31,11 @@ def unknown_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.unknown_cities(_requests(spark, data_dir), registry)
 
 
+def consolidate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pending requests with their overlaps removed, so that each city-day is fetched once."""
+    return requests.consolidate_requests(_requests(spark, data_dir))
+
+
 def plan_backfill(spark: SparkSession, data_dir: str, through: date = HISTORY_COMPLETE_THROUGH) -> DataFrame:
     """The date ranges to fetch in order to close every hole in the history."""
     return requests.plan_backfill(*read_tables(spark, data_dir, "hourly_readings", "city_registry"), through)
@@ -54,6 +59,11 @@ def flatten_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.flatten_hourly(responses.validate_responses(_responses(spark, data_dir)))
 
 
+def transform_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole transform without the load: every accepted response in the columns of the hourly table."""
+    return hourly.as_hourly_table(flatten_hourly(spark, data_dir))
+
+
 def extract_variable_subset(
     spark: SparkSession, data_dir: str, variables: Sequence[str] = ("temperature_2m", "relative_humidity_2m")
 ) -> DataFrame:
@@ -81,8 +91,19 @@ def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each run fared: names skipped, cities failed, rows received, kept and loaded."""
-    landed = read_table(spark, data_dir, "weather_responses")
-    return runs.run_summary(runs.answer_requests(_requests(spark, data_dir), landed))
+    return runs.run_summary(_answers(spark, data_dir))
+
+
+def quarantine_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name and request that the runs set aside, as the quarantine holds them, with the reason."""
+    quarantine = ingest.request_quarantine(spark, new_folder(spark, "quarantine"))
+    quarantine.append(runs.failed_requests(_answers(spark, data_dir)))
+    return quarantine.read()
+
+
+def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each accepted answer really holds the hours that were asked for."""
+    return runs.request_coverage(_answers(spark, data_dir))
 
 
 def ingest_then_report(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -111,6 +132,10 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "weather_responses"))
 
 
+def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.answer_requests(_requests(spark, data_dir), read_table(spark, data_dir, "weather_responses"))
+
+
 def _ingest(planned: DataFrame, data_dir: str, table: ParquetTable) -> ingest.IngestResult:
     spark = planned.sparkSession
     quarantine = ingest.request_quarantine(spark, new_folder(spark, "quarantine"))

@@ -1,5 +1,6 @@
 -- uses: response_documents, response_hours
-SELECT response_id, city, reason IS NULL AS accepted, reason, CASE WHEN reason IS NULL THEN lengths[1]::BIGINT END AS hours_received
+SELECT response_id, city, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN lengths[1]::BIGINT END AS hours_received
 FROM (
     SELECT *, CASE
         WHEN transport_error = 'timeout' THEN 'timeout'

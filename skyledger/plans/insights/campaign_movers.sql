@@ -6,6 +6,11 @@ WITH portions AS (
     WHERE week >= -2
     GROUP BY brand, channel, campaign_id, metric, week, unit
 )
-SELECT *, row_number() OVER (PARTITION BY brand, channel ORDER BY abs(round(contribution, 6)) DESC, campaign_id)::INT AS place
-FROM (SELECT brand, channel, campaign_id, metric, sum(if(week = -1, portion, -portion)) AS contribution FROM portions GROUP BY ALL)
+SELECT *,
+    row_number() OVER (PARTITION BY brand, channel ORDER BY abs(round(contribution, 6)) DESC, campaign_id)::INT AS place
+FROM (
+    SELECT brand, channel, campaign_id, metric, sum(if(week = -1, portion, -portion)) AS contribution
+    FROM portions
+    GROUP BY ALL
+)
 QUALIFY place <= 3

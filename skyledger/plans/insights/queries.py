@@ -62,4 +62,6 @@ def approx_channel_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def focus_recommendations(spark: SparkSession, data_dir: str, refresh_date: date = REFRESH_DATE) -> DataFrame:
     """Each brand's next steps in order of urgency, with the reason for each."""
-    return advice.recommendations(*figures_and_channels(spark, data_dir), read_table(spark, data_dir, "brands"), refresh_date)
+    return advice.recommendations(
+        *figures_and_channels(spark, data_dir), read_table(spark, data_dir, "brands"), refresh_date
+    )

@@ -1,7 +1,8 @@
 SELECT p.*,
        CASE WHEN abs(p.latitude) <= 90 AND abs(r.latitude) <= 90 AND abs(p.longitude) <= 180 AND abs(r.longitude) <= 180
             THEN 2 * 6371 * asin(sqrt(least(1, sin(radians(r.latitude - p.latitude) / 2) ** 2
-                + cos(radians(p.latitude)) * cos(radians(r.latitude)) * sin(radians(r.longitude - p.longitude) / 2) ** 2)))
+                + cos(radians(p.latitude)) * cos(radians(r.latitude))
+                    * sin(radians(r.longitude - p.longitude) / 2) ** 2)))
        END AS distance_km,
        CASE WHEN distance_km IS NULL THEN 'unchecked' WHEN distance_km > 25 THEN 'far' ELSE 'near' END AS verdict
 FROM (

@@ -24,6 +24,11 @@ def wind_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.wind_distribution(read_table(spark, data_dir, "hourly_readings"))
 
 
+def rainy_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city-day with measurable rain."""
+    return reports.rainy_days(read_table(spark, data_dir, "hourly_readings"))
+
+
 def wettest_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten city-days with the most rain."""
     return reports.wettest_days(read_table(spark, data_dir, "hourly_readings"))

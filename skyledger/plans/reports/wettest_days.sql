@@ -1,11 +1,5 @@
--- uses: derive_hourly_fields
-SELECT *, row_number() OVER (ORDER BY total_rain_mm DESC, city, date)::INT AS place
-FROM (
-    SELECT city, date,
-           round(sum(precipitation_mm::DECIMAL(18, 6)), 2)::DOUBLE AS total_rain_mm,
-           count(*) FILTER (is_raining) AS rainy_hours_count
-    FROM derive_hourly_fields
-    GROUP BY ALL
-)
-WHERE total_rain_mm > 0
+-- uses: rainy_days
+SELECT city, date, total_rain_mm, rainy_hours AS rainy_hours_count,
+       row_number() OVER (ORDER BY total_rain_mm DESC, city, date)::INT AS place
+FROM rainy_days
 QUALIFY place <= 10

@@ -34,7 +34,9 @@ def channel_cards(spark: SparkSession, data_dir: str, refresh_date: date = REFRE
 
 def custom_threshold_status(spark: SparkSession, data_dir: str, refresh_date: date = REFRESH_DATE) -> DataFrame:
     """This week's status by each brand's own standards."""
-    return scorecard.custom_threshold_status(this_week(spark, data_dir, refresh_date), read_table(spark, data_dir, "brands"))
+    return scorecard.custom_threshold_status(
+        this_week(spark, data_dir, refresh_date), read_table(spark, data_dir, "brands")
+    )
 
 
 def missing_channels(spark: SparkSession, data_dir: str, refresh_date: date = REFRESH_DATE) -> DataFrame:
@@ -52,7 +54,9 @@ def restated_weeks(spark: SparkSession, data_dir: str, refresh_date: date = REFR
     return weekly.restated_weeks(*read_tables(spark, data_dir, "channel_feed", "brand_channels"), refresh_date)
 
 
-def snapshot_history(spark: SparkSession, data_dir: str, refresh_date: date = REFRESH_DATE, weeks: int = 4) -> DataFrame:
+def snapshot_history(
+    spark: SparkSession, data_dir: str, refresh_date: date = REFRESH_DATE, weeks: int = 4
+) -> DataFrame:
     """The stored answers of the last few refreshes, each as it stood at its time."""
     published = Publications(spark, new_folder(spark, "published"))
     refresh_dates = [refresh_date - timedelta(weeks=back) for back in range(weeks)]
@@ -63,7 +67,9 @@ def snapshot_history(spark: SparkSession, data_dir: str, refresh_date: date = RE
 def drop_alerts(spark: SparkSession, data_dir: str, refresh_date: date = REFRESH_DATE) -> DataFrame:
     """The alerts stored for channels that fell further this week than their brand tolerates."""
     published = Publications(spark, new_folder(spark, "published"))
-    published.publish_alerts(*figures_and_channels(spark, data_dir), read_table(spark, data_dir, "brands"), refresh_date)
+    published.publish_alerts(
+        *figures_and_channels(spark, data_dir), read_table(spark, data_dir, "brands"), refresh_date
+    )
     return read_refresh(published.alerts, refresh_date)
 
 

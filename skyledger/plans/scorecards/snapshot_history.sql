@@ -11,7 +11,8 @@ WITH refreshes AS (
     )
     GROUP BY ALL
 )
-SELECT refresh_date, brand, channel, max(figure) FILTER (latest) AS value, max(figure) FILTER (NOT latest) AS prior_value,
+SELECT refresh_date, brand, channel,
+       max(figure) FILTER (latest) AS value, max(figure) FILTER (NOT latest) AS prior_value,
        100 * (value - prior_value) / nullif(prior_value, 0) AS wow_pct,
        CASE WHEN round(wow_pct, 6) > 10 THEN 'On track' WHEN round(wow_pct, 6) < -10 THEN 'Underperforming'
             WHEN wow_pct IS NOT NULL THEN 'Watch' END AS status

@@ -68,4 +68,6 @@ def refresh_daily_rollup(
     is_new = F.col("run_date") >= new_from.isoformat()
     rollup.apply(readings.where(~is_new))
     rollup.apply(readings.where(is_new))
-    return rollup.days.read().select("city", "date", "hours", "rainy_hours", "avg_temp_c", "total_rain_mm", "last_run_date")
+    return rollup.days.read().select(
+        "city", "date", "hours", "rainy_hours", "avg_temp_c", "total_rain_mm", "last_run_date"
+    )

@@ -52,7 +52,9 @@ class Platforms:
     def request_url(self) -> Column:
         """The URL that asks a request's endpoint for its brand and day."""
         endpoint = look_up(F.col("channel"), self.endpoints)
-        return F.format_string("%s?brand=%s&date=%s", endpoint, F.url_encode("brand"), F.col("report_date").cast("string"))
+        return F.format_string(
+            "%s?brand=%s&date=%s", endpoint, F.url_encode("brand"), F.col("report_date").cast("string")
+        )
 
 
 def feed_rows(reports: DataFrame) -> DataFrame:

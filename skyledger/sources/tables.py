@@ -4,6 +4,7 @@ Plain Parquet has no transactions, so a table takes one writer at a time.
 """
 
 import json
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
@@ -77,7 +78,7 @@ class ParquetTable:
         stored = self.schema()
         widened = record(stored, StructType(new_fields(rows, stored)))
         self.recover()
-        self._writer(rows, widened).mode("append").parquet(self.path)
+        self._writer(rows, widened).mode("append").options(**_own_attempt()).parquet(self.path)
         if len(widened) > len(stored):
             # Noting the schema spares every later reader from merging the footers of all files.
             (self._root / _SCHEMAS / f"{len(widened):05}.json").create_text(widened.json())
@@ -87,6 +88,7 @@ class ParquetTable:
 
         Repeating this completes an interrupted append.
         """
+        self.recover()
         if not self.stored_partitions():
             self.append(rows)
             return self.stored_partitions()
@@ -100,6 +102,7 @@ class ParquetTable:
 
         The rows must not be computed from this table; ``rewrite`` is for that.
         """
+        self.recover()
         at_stake = self.stored_partitions().intersection(partitions) if partitions else set()
         with cached(rows) if at_stake else nullcontext():
             self._replace(rows, at_stake)
@@ -204,6 +207,11 @@ class CatalogTable:
         writer.mode("append").saveAsTable(self.name)
 
 
+def _own_attempt() -> dict[str, int]:
+    """Keep an append's unfinished files apart. By default it would also commit those that a killed one left."""
+    return {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
+
+
 def _clustered(rows: DataFrame, partition: str, sort_by: Sequence[str]) -> DataFrame:
     """Few, well-sized files per partition. Unlike a repartition, a rebalance splits a hot day over many tasks."""
     return rows.hint("rebalance", partition).sortWithinPartitions(partition, *sort_by)

@@ -1,15 +1,22 @@
 """Alerts and incidents maintained from the stream of landed responses."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import SECONDS_PER_DAY, utc_day
-from skyledger.jobs.layouts import table_by_day, table_by_week
-from skyledger.operators.weather.fetches import INCIDENT_GAP_SECONDS, failed_fetches, fetch_error_windows, fetch_incidents
+from skyledger.jobs.layouts import table_by_day, table_by_week, week_partition
+from skyledger.operators.weather.fetches import (
+    INCIDENT_GAP_SECONDS,
+    failed_fetches,
+    fetch_error_windows,
+    fetch_incidents,
+)
 from skyledger.schemas import BIGINT, TIMESTAMP, record
 from skyledger.sources.scratch import cached
 from skyledger.sources.tables import ParquetTable
-from skyledger.streaming.runner import StreamJob, for_each_batch
+from skyledger.streaming.runner import StreamJob, for_each_batch, state_partitions
 
 INCIDENTS = record(first_at=TIMESTAMP, last_at=TIMESTAMP, failures=BIGINT, cities=BIGINT, runs=BIGINT)
 
@@ -18,7 +25,8 @@ def watch_error_rates(responses: DataFrame, root: str, every: str | None = None)
     """Keep error counts for every ten minutes. The state store holds 144 small rows a day, so it needs no expiry."""
     counts = fetch_error_windows(responses)
     windows = table_by_week(responses.sparkSession, f"{root}/windows", counts.schema, utc_day("window_start"))
-    return for_each_batch(counts, root, every, lambda changed: windows.upsert(changed, ["window_start"]), windows.read)
+    with state_partitions(responses.sparkSession, 4):
+        return for_each_batch(counts, root, every, lambda batch: windows.upsert(batch, ["window_start"]), windows.read)
 
 
 def track_incidents(responses: DataFrame, root: str, every: str | None = None) -> StreamJob:
@@ -49,9 +57,10 @@ def _revise_incidents(incidents: ParquetTable, failures: ParquetTable, first: in
         .first()
     )
     day_micros = SECONDS_PER_DAY * 1_000_000
-    midnight = F.timestamp_micros(F.col("id") * day_micros)
-    days = incidents.spark.range(first // day_micros, last // day_micros + 1, numPartitions=1).select(
-        midnight.alias("fetched_at"), midnight.alias("first_at")
-    )
-    redone = fetch_incidents(failures.read(failures.partitions_of(days)).where(F.unix_micros("fetched_at").between(first, last)))
-    incidents.rewrite(incidents.partitions_of(days), lambda stored: stored.where(~opens.between(first, last)).unionByName(redone))
+    days = [date(1970, 1, 1) + timedelta(days=day) for day in range(first // day_micros, last // day_micros + 1)]
+    in_span = failures.read(set(map(str, days))).where(F.unix_micros("fetched_at").between(first, last))
+
+    def revise(stored: DataFrame) -> DataFrame:
+        return stored.where(~opens.between(first, last)).unionByName(fetch_incidents(in_span))
+
+    incidents.rewrite(set(map(week_partition, days)), revise)

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import utc_day, week_index
+from skyledger.functions.clock import week_index
 from skyledger.jobs.figures import UploadStore, feed_table, merge_pulls
 from skyledger.jobs.layouts import table_by_week, week_partition
 from skyledger.jobs.upkeep import DailyRollup
@@ -23,7 +23,9 @@ from skyledger.sources.scratch import cached
 from skyledger.sources.tables import ParquetTable
 from skyledger.streaming.runner import StreamJob, for_each_batch
 
-WEEKLY_UPLOADS = record(BRAND_AND_CHANNEL, week=INT, metric=STRING, value=DOUBLE, lines=BIGINT, last_uploaded_at=TIMESTAMP)
+WEEKLY_UPLOADS = record(
+    BRAND_AND_CHANNEL, week=INT, metric=STRING, value=DOUBLE, lines=BIGINT, last_uploaded_at=TIMESTAMP
+)
 OPEN_ALERTS = record(BRAND_AND_CHANNEL, week=INT, wow_pct=DOUBLE, threshold_pct=DOUBLE)
 CAMPAIGN_WEATHER = record(
     brand=STRING,
@@ -49,7 +51,8 @@ def refresh_from_uploads(
             store.merge(checked)
             weeks = _weeks_in(exports.valid_lines(checked), refresh_date)
         provenance = F.count("*").alias("lines"), F.max("uploaded_at").alias("last_uploaded_at")
-        metrics.overwrite(weekly_values(_read_weeks(store.campaign_days, weeks, refresh_date), channels, refresh_date, *provenance))
+        counted = _read_weeks(store.campaign_days, weeks, refresh_date)
+        metrics.overwrite(weekly_values(counted, channels, refresh_date, *provenance))
 
     return for_each_batch(uploads, root, every, apply, metrics.read)
 
@@ -91,10 +94,8 @@ def join_campaigns_with_weather(feed: DataFrame, readings: DataFrame, root: str,
         days = weather.days.read(weeks).withColumnRenamed("hours", "weather_hours")
         joined.overwrite(with_daily_weather(brand_city_days(figures.read(weeks)), days), weeks)
 
-    both = feed.select("report_date", F.struct("*").alias("pull")).unionByName(
-        readings.select(utc_day("hour_ts").alias("report_date"), F.struct("*").alias("reading")),
-        allowMissingColumns=True,
-    )
+    pulls, hours = feed.select(F.struct("*").alias("pull")), readings.select(F.struct("*").alias("reading"))
+    both = pulls.unionByName(hours, allowMissingColumns=True)
     return for_each_batch(both, root, every, apply, joined.read)
 
 

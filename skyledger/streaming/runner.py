@@ -1,9 +1,10 @@
 """Starting streaming queries and waiting for them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -29,6 +30,18 @@ class StreamJob:
             query.stop()
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Set how many state stores a query started inside gets. Each is committed in every batch, even if empty."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stream_writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     """A writer with a checkpoint, triggered at an interval or else for what is available now."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint)

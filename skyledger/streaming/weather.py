@@ -26,10 +26,11 @@ def ingest_responses(responses: DataFrame, root: str, every: str | None = None)
     validated = validate_responses(responses.repartition(spark.sparkContext.defaultParallelism, "response_id"))
     rows = as_hourly_table(flatten_hourly(validated), keep=("response_id", "pos"))
     rejects = validated.where(~F.col("accepted")).select(*REJECTED_RESPONSES.names)
-    queries = [
-        stream_writer(rows, f"{root}/checkpoint/hourly", every).start(f"{root}/hourly", "parquet", partitionBy="run_date"),
-        stream_writer(rejects, f"{root}/checkpoint/quarantine", every).start(f"{root}/quarantine", "parquet"),
-    ]
+    sinks = {
+        "hourly": stream_writer(rows, f"{root}/checkpoint/hourly", every).partitionBy("run_date"),
+        "quarantine": stream_writer(rejects, f"{root}/checkpoint/quarantine", every),
+    }
+    queries = [writer.start(f"{root}/{name}", format="parquet") for name, writer in sinks.items()]
     return StreamJob(queries, lambda: spark.read.schema(rows.schema).parquet(f"{root}/hourly"))
 
 

@@ -83,7 +83,17 @@ def _readings(dice: random.Random) -> list[dict]:
 
 
 def _runs(dice: random.Random) -> list[dict]:
-    names = CITIES + ["", " Orvanthe\t", "\N{NO-BREAK SPACE}Dunmarrow\N{IDEOGRAPHIC SPACE}", "orvanthe", "Orvanth", "POLE", "Pale", "ÉCLUSE 新", "Opel"]
+    names = CITIES + [
+        "",
+        " Orvanthe\t",
+        "\N{NO-BREAK SPACE}Dunmarrow\N{IDEOGRAPHIC SPACE}",
+        "orvanthe",
+        "Orvanth",
+        "POLE",
+        "Pale",
+        "ÉCLUSE 新",
+        "Opel",
+    ]
     return [
         run(
             dice.choice([None] + [",".join(dice.choices(names, k=dice.randint(1, 14)))] * 5),
@@ -106,7 +116,9 @@ def _body(dice: random.Random) -> str | None:
         hourly[name] = dice.choices(cells, k=dice.randint(0, 9) if name == "cloudcover" else hours)
     hourly["weathercode"] = dice.choices([0, 61.9, "63", -0.5, None, 56, "rain"], [9, 9, 9, 9, 9, 9, 0.3], k=hours)
     endings = [""] * 6 + [":00", "Z", "+05:30", ":30-02:00", " ", ":61", ".000"]
-    hourly["time"] = [dice.choice([time + dice.choice(endings)] * 9 + [None, "2026-02-30T01:00"]) for time in hourly["time"]]
+    hourly["time"] = [
+        dice.choice([time + dice.choice(endings)] * 9 + [None, "2026-02-30T01:00"]) for time in hourly["time"]
+    ]
     faults = [
         {"hourly": None},
         {"hourly": {}},
@@ -117,7 +129,9 @@ def _body(dice: random.Random) -> str | None:
         {"longitude": "4.5"},
     ]
     text = json.dumps({**document, **dice.choice(faults + [{}] * 14)}, indent=dice.choice([None, 1]))
-    return dice.choice([text] * 20 + [text[:-9], text + " x", f"[{text}]", text.replace("latitude", "Latitude"), "", None])
+    return dice.choice(
+        [text] * 20 + [text[:-9], text + " x", f"[{text}]", text.replace("latitude", "Latitude"), "", None]
+    )
 
 
 def _responses(dice: random.Random, runs: list[dict]) -> list[dict]:
@@ -139,7 +153,9 @@ def _feed(dice: random.Random) -> list[dict]:
         for day in dice.sample(range(-58, 2), dice.choice([5, 30, 55])):
             for hours_later in dice.sample([0, 3, 4, 99, 400], dice.choice([1, 1, 2, 3])):
                 counts = {name: dice.choice([None, 0, 10, 10, 11, 9, 200]) for name in MEASURES if name != "spend"}
-                figures = dice.choice([{**counts, "spend": dice.choice([None, "0", "1.10", "-5.25", "99.99"])}] * 9 + [{}])
+                figures = dice.choice(
+                    [{**counts, "spend": dice.choice([None, "0", "1.10", "-5.25", "99.99"])}] * 9 + [{}]
+                )
                 brand = dice.choice([BRANDS[campaign % 3]] * 20 + BRANDS[:3])
                 city = dice.choice([CITIES[campaign % 4]] * 8 + [None, "orvanthe"])
                 row = pull(campaign, 0, day, brand=brand, channel=CHANNELS[campaign // 8], city=city, **figures)
@@ -170,4 +186,6 @@ def _uploads(dice: random.Random) -> list[dict]:
     paths = [f"data/{brand}/{channel}.csv" for brand in BRANDS[:3] for channel in CHANNELS]
     strays = ["data/acorn/notes.txt", "data//email.csv", "data/acorn/.csv", "data/acorn/email (1).csv"]
     times = [at("2026-05-19T06:00"), at("2026-05-26T00:00"), at("2026-05-27T06:00")]
-    return [upload(_csv_text(dice), i, dice.choice(paths * 2 + strays), uploaded_at=dice.choice(times)) for i in range(90)]
+    return [
+        upload(_csv_text(dice), i, dice.choice(paths * 2 + strays), uploaded_at=dice.choice(times)) for i in range(90)
+    ]

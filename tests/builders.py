@@ -125,4 +125,10 @@ def expected(channel: str = "email", metric: str = "clicks", brand: str = "acorn
 
 
 def upload(csv_text: str | None, file_id: int = 1, file_path: str = "data/acorn/email.csv", **columns) -> dict:
-    return {"file_id": file_id, "file_path": file_path, "uploaded_at": at("2026-05-26T06:00"), "csv_text": csv_text, **columns}
+    return {
+        "file_id": file_id,
+        "file_path": file_path,
+        "uploaded_at": at("2026-05-26T06:00"),
+        "csv_text": csv_text,
+        **columns,
+    }

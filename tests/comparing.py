@@ -25,7 +25,9 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Same columns in the same order and types, and the same rows in any order. Doubles may differ by noise."""
-    assert actual.dtypes == [(field.name, field.dataType.simpleString()) for field in from_arrow_schema(expected.schema)]
+    assert actual.dtypes == [
+        (field.name, field.dataType.simpleString()) for field in from_arrow_schema(expected.schema)
+    ]
     got, wanted = _sorted_rows(actual.toArrow()), _sorted_rows(expected)
     differing = [(one, other) for one, other in zip(got, wanted) if one != other and not _close(one, other)]
     assert not differing[:3], f"{len(differing)} of {len(got)} / {len(wanted)} rows differ, such as {differing[0]}"

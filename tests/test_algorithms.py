@@ -30,7 +30,9 @@ def connected_groups(nodes, edges):
 
 def kilometres(one, other):
     (north, east), (to_north, to_east) = map(math.radians, one), map(math.radians, other)
-    turn = math.sin((to_north - north) / 2) ** 2 + math.cos(north) * math.cos(to_north) * math.sin((to_east - east) / 2) ** 2
+    turn = math.sin((to_north - north) / 2) ** 2 + math.cos(north) * math.cos(to_north) * math.sin(
+        (to_east - east) / 2
+    ) ** 2
     return 2 * 6371 * math.asin(math.sqrt(turn))
 
 
@@ -46,7 +48,9 @@ def test_components_are_found_when_no_task_sees_much_of_the_graph(spark, setting
     nodes = [f"n{number}" for number in dice.sample(range(500), 500)]
     chain, star = list(zip(nodes[:200], nodes[1:200])), [(nodes[200], leaf) for leaf in nodes[200:350]]
     edges = chain + star + [tuple(dice.choices(nodes[350:], k=2)) for _ in range(70)]
-    labelled = with_component(frame(spark, "node string", [(node,) for node in nodes]), "node", frame(spark, "a string, b string", edges), 1)
+    labelled = with_component(
+        frame(spark, "node string", [(node,) for node in nodes]), "node", frame(spark, "a string, b string", edges), 1
+    )
     assert groups_of(values(labelled, "node", "component")) == connected_groups(nodes, edges)
 
 
@@ -70,11 +74,15 @@ def test_areas_follow_chains_of_neighbours(spark):
     points = {f"c{i:03}": (dice.uniform(10, 10.7), dice.uniform(20, 20.7)) for i in range(300)}
     close = [pair for pair in combinations(points, 2) if kilometres(*map(points.get, pair)) <= 5]
     wanted = sorted((city, min(area), len(area)) for area in connected_groups(points, close) for city in area)
-    assert values(fetch_areas(table(spark, "city_registry", [place(city, *point) for city, point in points.items()]))) == wanted
+    assert values(
+        fetch_areas(table(spark, "city_registry", [place(city, *point) for city, point in points.items()]))
+    ) == wanted
 
 
 def test_two_crowds_just_out_of_reach_stay_apart_without_comparing_their_members(spark):
-    crowds = spark.range(200_000).selectExpr("string(id) AS city", "id % 2 * 0.0451D AS latitude", "id * 1e-7 AS longitude")
+    crowds = spark.range(200_000).selectExpr(
+        "string(id) AS city", "id % 2 * 0.0451D AS latitude", "id * 1e-7 AS longitude"
+    )
     assert values(fetch_areas(crowds).select("area", "area_size").distinct()) == [("0", 100_000), ("1", 100_000)]
 
 
@@ -86,13 +94,22 @@ def test_suggestions_are_the_nearest_known_names(spark):
         distance, name = min((edits(word.lower(), name.lower()), name) for name in known)
         if distance <= 1:
             wanted.append((word, name))
-    typed, listed = (frame(spark, "name string", [(name,) for name in names]) for names in (words + ["x" * 100_000], known))
+    typed, listed = (
+        frame(spark, "name string", [(name,) for name in names]) for names in (words + ["x" * 100_000], known)
+    )
     assert values(closest_names(typed, listed)) == sorted(wanted)
 
 
 def test_banded_ranks_equal_plain_dense_ranks(spark):
     dice = random.Random(5)
-    rows = [(dice.choice("ab"), dice.choice([10.0, 0.0, round(dice.gauss(0, 0.01), 4), dice.gauss(0, 1e6)])) for _ in range(600)]
+    rows = [
+        (dice.choice("ab"), dice.choice([10.0, 0.0, round(dice.gauss(0, 0.01), 4), dice.gauss(0, 1e6)]))
+        for _ in range(600)
+    ]
     scores = {group: [score for other, score in rows if other == group] for group in "ab"}
-    wanted = [(group, score, 1 + len({s for s in scores[group] if s > score}), len(scores[group])) for group, score in rows]
-    assert values(dense_rank_descending(frame(spark, "peer string, score double", rows), ["peer"], "score")) == sorted(wanted)
+    wanted = [
+        (group, score, 1 + len({s for s in scores[group] if s > score}), len(scores[group])) for group, score in rows
+    ]
+    assert values(
+        dense_rank_descending(frame(spark, "peer string, score double", rows), ["peer"], "score")
+    ) == sorted(wanted)

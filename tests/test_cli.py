@@ -26,12 +26,16 @@ def test_ingest_then_report(command, tmp_path):
     assert code == 1 and "unknown_city" in printed
     code, printed = command(f"{load} --cities Aldmoor")
     assert code == 0 and "rows_loaded=3" in printed
-    assert "|Aldmoor|2026-05-26|21.5" in command(f"report daily_summary --table {tmp_path}/hourly --today 2026-05-28")[1]
+    assert "|Aldmoor|2026-05-26|21.5" in command(
+        f"report daily_summary --table {tmp_path}/hourly --today 2026-05-28"
+    )[1]
 
 
 def test_scorecard_then_brand(command, tmp_path):
     (tmp_path / "uploads" / "acorn").mkdir(parents=True)
-    (tmp_path / "uploads" / "acorn" / "email.csv").write_text("date,campaign,clicks\n2026-05-18,a,10\n2026-05-19,a,15\n")
+    (tmp_path / "uploads" / "acorn" / "email.csv").write_text(
+        "date,campaign,clicks\n2026-05-18,a,10\n2026-05-19,a,15\n"
+    )
     (tmp_path / "channels.csv").write_text("brand,channel,metric,lower_is_better\nacorn,email,clicks,\n")
     output = f"--output {tmp_path}/out --refresh-date 2026-05-26"
     assert command(f"scorecard --uploads {tmp_path}/uploads --channels {tmp_path}/channels.csv {output}")[0] == 0
@@ -41,5 +45,7 @@ def test_scorecard_then_brand(command, tmp_path):
 def test_query_and_stream(command, spark, awkward_dir, tmp_path):
     assert command(f"query wettest_days --data-dir {awkward_dir} --save {tmp_path}/saved")[0] == 0
     assert spark.read.parquet(f"{tmp_path}/saved").count() == 10
-    assert command(f"stream drop-alerts --data-dir {awkward_dir} --state-dir {tmp_path}/job --refresh-date 2026-05-26")[0] == 0
+    assert command(
+        f"stream drop-alerts --data-dir {awkward_dir} --state-dir {tmp_path}/job --refresh-date 2026-05-26"
+    )[0] == 0
     assert spark.read.parquet(f"{tmp_path}/job/alerts").count() > 0

@@ -47,11 +47,17 @@ def test_weather_percentiles_are_within_one_percent_of_their_rank(spark, data_di
     result = query(spark, data_dir, "approx_weather_percentiles")
     assert len(result) == len(populations)
     for row in result.itertuples():
-        assert_quantiles(row, populations[row.city, row.measure].to_numpy(), {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99})
+        assert_quantiles(
+            row, populations[row.city, row.measure].to_numpy(), {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
+        )
 
 
 def test_channel_benchmarks_are_within_one_percent_of_their_rank(spark, data_dir):
-    days = stated(data_dir, "latest_pulls").merge(pd.read_parquet(f"{data_dir}/brands.parquet"), "left").fillna({"sector": "unknown"})
+    days = (
+        stated(data_dir, "latest_pulls")
+        .merge(pd.read_parquet(f"{data_dir}/brands.parquet"), "left")
+        .fillna({"sector": "unknown"})
+    )
     days["ctr"] = 100 * days.clicks / days.impressions.where(days.impressions > 0)
     days["open_rate"] = 100 * days.opens / days.sends.where(days.sends > 0)
     days["cpc"] = days.spend.astype(float) / days.clicks.where(days.clicks > 0)
@@ -60,7 +66,9 @@ def test_channel_benchmarks_are_within_one_percent_of_their_rank(spark, data_dir
     result = query(spark, data_dir, "approx_channel_benchmarks")
     assert len(result) == len(populations)
     for row in result.itertuples():
-        assert_quantiles(row, populations[row.sector, row.channel, row.metric].to_numpy(), {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+        assert_quantiles(
+            row, populations[row.sector, row.channel, row.metric].to_numpy(), {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+        )
 
 
 def test_load_coverage_is_within_five_percent(spark, data_dir):
@@ -97,8 +105,12 @@ def test_the_spot_check_is_even_and_depends_only_on_the_seed(spark):
 
 
 def test_imputation_equals_a_direct_least_squares_fit(spark, data_dir):
-    usable = stated(data_dir, "dedupe_hourly").query("-90 <= temperature_c <= 60 and 0 <= humidity_pct <= 100 and windspeed_kmh >= 0")
-    design = usable[["temperature_c", "humidity_pct", "windspeed_kmh"]].assign(one=1, both=usable.temperature_c * usable.humidity_pct)
+    usable = stated(data_dir, "dedupe_hourly").query(
+        "-90 <= temperature_c <= 60 and 0 <= humidity_pct <= 100 and windspeed_kmh >= 0"
+    )
+    design = usable[["temperature_c", "humidity_pct", "windspeed_kmh"]].assign(
+        one=1, both=usable.temperature_c * usable.humidity_pct
+    )
     training = usable.feels_like_c.between(-90, 60)
     fitted = usable.assign(wanted=design @ np.linalg.lstsq(design[training], usable.feels_like_c[training])[0])
     result = query(spark, data_dir, "impute_feels_like").merge(fitted[fitted.feels_like_c.isna()], "outer")
@@ -108,7 +120,10 @@ def test_imputation_equals_a_direct_least_squares_fit(spark, data_dir):
 
 @pytest.mark.parametrize("wind", [lambda i: 5.0, lambda i: 0.3 * i + 1], ids=["constant", "follows temperature"])
 def test_nothing_is_imputed_from_a_fit_that_is_not_unique(spark, wind):
-    rows = [reading(city=str(i), temperature_c=float(i), humidity_pct=float(i * i % 17), windspeed_kmh=wind(i)) for i in range(30)]
+    rows = [
+        reading(city=str(i), temperature_c=float(i), humidity_pct=float(i * i % 17), windspeed_kmh=wind(i))
+        for i in range(30)
+    ]
     imputed = models.impute_feels_like(table(spark, "hourly_readings", [*rows, reading(feels_like_c=None)]))
     assert values(imputed, "predicted_c", "training_rows") == [(None, 30)]
 
@@ -155,7 +170,9 @@ def test_fewer_distinct_points_give_fewer_clusters(spark):
 
 def test_rain_prediction_is_no_worse_than_persistence_on_held_out_hours(spark, data_dir):
     hours = stated(data_dir, "dedupe_hourly").dropna(subset="precipitation_mm").eval("raining = precipitation_mm > 0")
-    following = pd.DataFrame({"city": hours.city, "hour_ts": hours.hour_ts - timedelta(hours=1), "rained_next": hours.raining})
+    following = pd.DataFrame(
+        {"city": hours.city, "hour_ts": hours.hour_ts - timedelta(hours=1), "rained_next": hours.raining}
+    )
     examples = hours[["city", "hour_ts", "raining"]].merge(following)
     held_out = examples.hour_ts >= at("2026-05-19T00:00")
     result = query(spark, data_dir, "predict_rain_next_hour")
@@ -163,13 +180,17 @@ def test_rain_prediction_is_no_worse_than_persistence_on_held_out_hours(spark, d
     persistence = scored.raining.map(examples[~held_out].groupby("raining").rained_next.mean())
     assert len(scored) == len(result) == held_out.sum()
     assert scored.probability.between(0, 1).all()
-    assert ((scored.probability - scored.rained_next) ** 2).mean() <= 1.05 * ((persistence - scored.rained_next) ** 2).mean()
+    assert ((scored.probability - scored.rained_next) ** 2).mean() <= 1.05 * (
+        (persistence - scored.rained_next) ** 2
+    ).mean()
 
 
 def test_rain_prediction_never_looks_ahead(spark):
     def first_probability(later_rain):
         rows = series("2026-05-25T00:00", "precipitation_mm", [0.0, 1.0, 1.0] * 8 + [1.0] + [later_rain] * 9)
-        return values(models.predict_rain_next_hour(table(spark, "hourly_readings", rows), REFRESH), "hour_ts", "probability")[0]
+        return values(
+            models.predict_rain_next_hour(table(spark, "hourly_readings", rows), REFRESH), "hour_ts", "probability"
+        )[0]
 
     assert first_probability(0.0) == first_probability(5.0)
 
@@ -208,5 +229,7 @@ def test_the_forecast_is_no_worse_than_repeating_last_week(spark, data_dir):
 
 def test_the_forecast_never_sees_the_week_that_it_forecasts(spark, awkward_dir):
     weekly = all_weeks(spark, awkward_dir, REFRESH)
-    with_it, without = (insights.forecast_metric(rows).drop("actual") for rows in (weekly, weekly.where(F.col("week") < -1)))
+    with_it, without = (
+        insights.forecast_metric(rows).drop("actual") for rows in (weekly, weekly.where(F.col("week") < -1))
+    )
     assert values(with_it) == values(without)

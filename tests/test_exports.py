@@ -22,7 +22,9 @@ def test_columns_are_found_by_name_in_any_order(spark):
     fields = [(" Date", "2026-05-19"), ('"campaign"', '" sale, ""big"" "'), ("note", "x"), ("CLICKS ", " 7 ")]
     texts = ["\N{BYTE ORDER MARK}" + "\r\n\r\n".join(map(",".join, zip(*order))) for order in permutations(fields)]
     lines = read_exports(table(spark, "export_files", [upload(text, i) for i, text in enumerate(texts)]))
-    assert values(lines, "line_no", "date", "campaign", "clicks", "spend") == [(3, "2026-05-19", 'sale, "big"', "7", None)] * 24
+    assert values(lines, "line_no", "date", "campaign", "clicks", "spend") == [
+        (3, "2026-05-19", 'sale, "big"', "7", None)
+    ] * 24
 
 
 def test_each_bad_line_has_its_reason_and_spoils_no_other(spark):
@@ -40,7 +42,9 @@ def test_each_bad_line_has_its_reason_and_spoils_no_other(spark):
     }
     result = checked(spark, upload("\n".join(["date,campaign,clicks,spend", *lines])))
     assert dict(values(result, "line", "error")) == lines
-    assert values(result.where("campaign IS NOT NULL"), "report_date", "clicks", "spend") == [(date(2026, 5, 19), None, Decimal("2.5"))]
+    assert values(
+        result.where("campaign IS NOT NULL"), "report_date", "clicks", "spend"
+    ) == [(date(2026, 5, 19), None, Decimal("2.5"))]
 
 
 def test_the_audit_names_the_first_departure_from_the_format(spark):
@@ -53,7 +57,10 @@ def test_the_audit_names_the_first_departure_from_the_format(spark):
         upload("campaign,z,date,b\r\nc", 6),
         upload("Campaign, date", 7),
     ]
-    assert [row[1:] for row in values(audit_headers(table(spark, "export_files", files)), "file_id", "verdict", "unknown_columns")] == [
+    assert [
+        row[1:]
+        for row in values(audit_headers(table(spark, "export_files", files)), "file_id", "verdict", "unknown_columns")
+    ] == [
         ("stray", None),
         ("empty", None),
         ("empty", None),
@@ -70,7 +77,9 @@ def test_a_folder_of_csv_files_reads_like_the_table_of_uploads(spark, tmp_path):
         (root / path).parent.mkdir(parents=True, exist_ok=True)
         (root / path).write_bytes(b"date,campaign\n2026-05-19,caf\xe9\n")
     uploads = read_upload_folder(spark, f"{root}/")
-    assert values(read_exports(uploads), "brand", "channel", "campaign") == [("acorn 100%", "email (1)", "caf\N{REPLACEMENT CHARACTER}")]
+    assert values(read_exports(uploads), "brand", "channel", "campaign") == [
+        ("acorn 100%", "email (1)", "caf\N{REPLACEMENT CHARACTER}")
+    ]
     assert values(audit_headers(uploads), "verdict") == ["standard", "stray", "stray", "stray"]
 
 
@@ -83,8 +92,12 @@ def test_uploads_merge_alike_in_any_order_and_when_repeated(spark, tmp_path, ord
     store = UploadStore(spark, str(tmp_path))
     for i in order:
         store.merge(checked(spark, uploads[i]))
-    assert values(store.campaign_days.read(), "campaign", "clicks", "file_id", "versions") == [("a", None, 2, 3), ("b", 3, 9, 1)]
-    assert values(store.quarantine.read(), "file_id", "line_no", "line", "error") == [(2, 3, "2026-05-19,b,-4", "negative")]
+    assert values(
+        store.campaign_days.read(), "campaign", "clicks", "file_id", "versions"
+    ) == [("a", None, 2, 3), ("b", 3, 9, 1)]
+    assert values(
+        store.quarantine.read(), "file_id", "line_no", "line", "error"
+    ) == [(2, 3, "2026-05-19,b,-4", "negative")]
 
 
 @pytest.mark.parametrize("order", [(0, 1, 0), (1, 0, 1)])
@@ -103,11 +116,25 @@ def test_a_failing_platform_costs_only_its_own_figures(spark, tmp_path):
     answers = {
         "https://mail.example?brand=a%26b&date=2026-05-25": (200, '{"campaigns": [{"campaign_id": 7, "spend": 1.25}]}'),
         "https://ads.example?brand=a%26b&date=2026-05-25": (503, ""),
-        "https://search.example?brand=a%26b&date=2026-05-25": (200, '{"campaigns": [{"campaign_id": 8, "clicks": "many"}]}'),
+        "https://search.example?brand=a%26b&date=2026-05-25": (
+            200,
+            '{"campaigns": [{"campaign_id": 8, "clicks": "many"}]}',
+        ),
+    }
+    endpoints = {
+        "email": "https://mail.example",
+        "display": "https://ads.example",
+        "paid_search": "https://search.example",
     }
-    endpoints = {"email": "https://mail.example", "display": "https://ads.example", "paid_search": "https://search.example"}
-    channels = table(spark, "brand_channels", [expected(channel, brand="a&b") for channel in (*endpoints, "seo_organic")])
+    channels = table(
+        spark, "brand_channels", [expected(channel, brand="a&b") for channel in (*endpoints, "seo_organic")]
+    )
     platforms = Platforms(endpoints, WebClient(lambda url, timeout: answers[url], tasks=2))
     feed = pull_platforms(report_requests(channels, REFRESH, days=1), platforms, str(tmp_path))
-    assert values(feed, "campaign_id", "report_date", "channel", "spend") == [(7, date(2026, 5, 25), "email", Decimal("1.25"))]
-    assert values(spark.read.parquet(f"{tmp_path}/quarantine"), "channel", "reason") == [("display", "http"), ("paid_search", "bad_report")]
+    assert values(feed, "campaign_id", "report_date", "channel", "spend") == [
+        (7, date(2026, 5, 25), "email", Decimal("1.25"))
+    ]
+    assert values(spark.read.parquet(f"{tmp_path}/quarantine"), "channel", "reason") == [
+        ("display", "http"),
+        ("paid_search", "bad_report"),
+    ]

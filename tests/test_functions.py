@@ -32,7 +32,16 @@ def test_instants_are_utc_unless_they_carry_an_offset(spark):
         "2026-05-22T01:00+02:00": at("2026-05-21T23:00"),
         "2024-02-29T23:59:59-00:30": at("2024-03-01T00:29:59"),
     }
-    junk = ["2026", "2026-05-22", "2026-05-22 01:00", "2026-02-30T01:00", "2026-05-22T24:00", "0000-01-01T00:00", "", None]
+    junk = [
+        "2026",
+        "2026-05-22",
+        "2026-05-22 01:00",
+        "2026-02-30T01:00",
+        "2026-05-22T24:00",
+        "0000-01-01T00:00",
+        "",
+        None,
+    ]
     check(spark, parsing.parse_instant, "string", instants | dict.fromkeys(junk))
 
 
@@ -73,7 +82,10 @@ def test_thermal_delta_takes_halves_to_even(spark):
 
 def test_report_rounding_takes_decimal_halves_away_from_zero(spark):
     texts = [f"{n / 1000:.3f}" for n in range(-2_005, 2_006, 5)] + ["0.0049995", "-0.0049995", "-999.005"]
-    wanted = [Decimal(text).quantize(Decimal("1e-6"), ROUND_HALF_UP).quantize(Decimal("0.01"), ROUND_HALF_UP) for text in texts]
+    wanted = [
+        Decimal(text).quantize(Decimal("1e-6"), ROUND_HALF_UP).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        for text in texts
+    ]
     assert apply(spark, lambda x: exact.rounded(x, 2), "double", map(float, texts)) == list(map(float, wanted))
 
 
@@ -113,5 +125,7 @@ def test_coordinates_out_of_range_are_named(spark):
 
 def test_distances_cross_the_date_line(spark):
     zero = F.lit(0.0)
-    distances = apply(spark, lambda longitude: geo.distance_km(zero, F.lit(179.5), zero, longitude), "double", [-179.5, -0.5, None])
+    distances = apply(
+        spark, lambda longitude: geo.distance_km(zero, F.lit(179.5), zero, longitude), "double", [-179.5, -0.5, None]
+    )
     assert distances == [pytest.approx(111.195, abs=0.001), pytest.approx(20_015.087, abs=0.001), None]

@@ -49,17 +49,30 @@ def test_all_built_in_cities_have_valid_coordinates(spark):
 def test_names_are_stripped_but_otherwise_matched_exactly(spark):
     runs = table(spark, "ingest_runs", [run(" London\t,london,, London", end_date="whenever")])
     requests = plan_requests(runs, built_in_registry(spark))
-    assert values(requests, "list_pos", "city", "known") == [(0, "London", True), (1, "london", False), (2, "", False), (3, "London", True)]
+    assert values(requests, "list_pos", "city", "known") == [
+        (0, "London", True),
+        (1, "london", False),
+        (2, "", False),
+        (3, "London", True),
+    ]
     assert set(values(requests, "start_date", "end_date")) == {("2026-05-21", "whenever")}
 
 
 def test_a_default_run_asks_for_a_week_of_three_cities(spark, tmp_path):
-    ingest.ingest(spark, f"{tmp_path}/hourly", str(tmp_path), service=echo_service(variables=["precipitation", "weathercode"]))
+    ingest.ingest(
+        spark, f"{tmp_path}/hourly", str(tmp_path), service=echo_service(variables=["precipitation", "weathercode"])
+    )
     landed = {row["city"]: row for row in records(ingest.landing_table(spark, f"{tmp_path}/responses").read())}
     asked = {name: value for name, (value,) in parse_qs(urlsplit(landed["London"]["body"]).query).items()}
     first, last = (datetime.fromisoformat(asked.pop(name)).replace(tzinfo=UTC) for name in ("start_date", "end_date"))
     assert set(landed) == {"London", "New York", "Tokyo"}
-    assert asked == {"hourly": "precipitation,weathercode", "timezone": "UTC", "latitude": "51.5074", "longitude": "-0.1278", "timeout": "15"}
+    assert asked == {
+        "hourly": "precipitation,weathercode",
+        "timezone": "UTC",
+        "latitude": "51.5074",
+        "longitude": "-0.1278",
+        "timeout": "15",
+    }
     assert last - first == timedelta(days=6)
     assert timedelta(0) <= datetime.now(UTC) - last < timedelta(hours=25)
 
@@ -115,7 +128,9 @@ class TestResumableIngest:
 
     @pytest.fixture
     def requests(self, spark):
-        runs = table(spark, "ingest_runs", [run("Aldmoor,Aldmoor,Aldmoor,Aldmoor,Atlantis"), run("Aldmoor", 2, dry_run=True)])
+        runs = table(
+            spark, "ingest_runs", [run("Aldmoor,Aldmoor,Aldmoor,Aldmoor,Atlantis"), run("Aldmoor", 2, dry_run=True)]
+        )
         return plan_requests(runs, table(spark, "city_registry", [place("Aldmoor")]))
 
     @pytest.fixture
@@ -146,4 +161,7 @@ class TestResumableIngest:
         assert set(tmp_path.rglob("*.parquet")) == files
         late = table(spark, "weather_responses", [response(4, fetched_at=at("2026-05-29T00:00"))])
         job.load(requests, responses.union(late))
-        assert values(job.progress(requests), "list_pos", "state", "stored_rows") == [*self.FINISHED[:3], (3, "loaded", 2)]
+        assert values(job.progress(requests), "list_pos", "state", "stored_rows") == [
+            *self.FINISHED[:3],
+            (3, "loaded", 2),
+        ]

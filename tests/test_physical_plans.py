@@ -59,13 +59,21 @@ def test_a_report_reads_only_its_columns(query):
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("derive_hourly_fields", 0), ("wettest_days", 1), ("daily_summary", 2), ("wind_distribution", 2), ("rain_spells", 3)],
+    [
+        ("derive_hourly_fields", 0),
+        ("wettest_days", 1),
+        ("daily_summary", 2),
+        ("wind_distribution", 2),
+        ("rain_spells", 3),
+    ],
 )
 def test_no_shuffle_is_wasted(query, name, shuffles):
     assert plan_of(query(name)).count("Exchange") == shuffles
 
 
-@pytest.mark.parametrize("name", ["flatten_hourly", "extract_variable_subset", "payload_schema_drift", "ingest_run_summary"])
+@pytest.mark.parametrize(
+    "name", ["flatten_hourly", "extract_variable_subset", "payload_schema_drift", "ingest_run_summary"]
+)
 def test_bodies_are_decoded_in_one_step_and_inside_the_jvm(query, name):
     plan = plan_of(query(name))
     assert sum("from_json" in step for step in plan.splitlines()) == 1
@@ -110,7 +118,9 @@ def test_a_hot_city_is_split_when_campaigns_meet_the_weather(spark, small_cluste
         .withColumn("city", F.expr("if(campaign_id % 3 = 0, 'Aldmoor', string(campaign_id % 1000))"))
         .repartition(8)
     )
-    assert "skew=true" in final_plan_of(enrich_campaign_days(figures, table(spark, "hourly_readings", [reading(), reading(city="1")])))
+    assert "skew=true" in final_plan_of(
+        enrich_campaign_days(figures, table(spark, "hourly_readings", [reading(), reading(city="1")]))
+    )
 
 
 def test_a_hot_day_is_written_by_several_tasks(spark, small_cluster_limits, tmp_path):

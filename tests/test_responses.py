@@ -3,7 +3,12 @@
 import json
 
 from skyledger.operators.weather.hourly import as_hourly_table
-from skyledger.operators.weather.responses import extract_variables, flatten_hourly, payload_schema_drift, validate_responses
+from skyledger.operators.weather.responses import (
+    extract_variables,
+    flatten_hourly,
+    payload_schema_drift,
+    validate_responses,
+)
 from tests.builders import at, payload, records, response, table, values
 
 GOOD = json.dumps(payload())
@@ -42,7 +47,9 @@ def test_a_failed_fetch_outranks_its_body(spark):
         response(3, http_status=400),
         response(4, http_status=None),
     ]
-    verdicts = values(validate_responses(table(spark, "weather_responses", rows)), "response_id", "reason", "hours_received")
+    verdicts = values(
+        validate_responses(table(spark, "weather_responses", rows)), "response_id", "reason", "hours_received"
+    )
     assert verdicts == [(1, "timeout", None), (2, "network", None), (3, "http", None), (4, None, 2)]
 
 
@@ -100,6 +107,8 @@ def test_chosen_variables_are_extracted_from_an_otherwise_broken_answer(spark):
 
 
 def test_drift_counts_bodies_without_members_in_the_share(spark):
-    drift = payload_schema_drift(landed(spark, {"hourly": {"uv": [1, None]}}, {"hourly": {"uv": None}}, {"hourly": {}}, {"hourly": {}}, "{"))
+    drift = payload_schema_drift(
+        landed(spark, {"hourly": {"uv": [1, None]}}, {"hourly": {"uv": None}}, {"hourly": {}}, {"hourly": {}}, "{")
+    )
     columns = ("variable", "responses", "share_pct", "not_array", "elements", "null_elements", "expected")
     assert values(drift, *columns) == [("uv", 2, 50.0, 1, 2, 1, False)]

@@ -13,19 +13,30 @@ LAST_REFRESH = REFRESH - timedelta(weeks=1)
 def moving(spark, changes, **options):
     """Figures and channels in which each channel's clicks move from 100 by its change; None for no data."""
     pulls = [pull(i, -2, channel=channel, clicks=100) for i, channel in enumerate(changes)]
-    pulls += [pull(i, channel=channel, clicks=100 + change) for i, (channel, change) in enumerate(changes.items()) if change is not None]
-    return table(spark, "channel_feed", pulls), table(spark, "brand_channels", [expected(channel, **options) for channel in changes])
+    pulls += [
+        pull(i, channel=channel, clicks=100 + change)
+        for i, (channel, change) in enumerate(changes.items()) if change is not None
+    ]
+    return table(spark, "channel_feed", pulls), table(
+        spark, "brand_channels", [expected(channel, **options) for channel in changes]
+    )
 
 
 def test_a_ratio_is_a_ratio_of_sums(spark):
     pulls = [pull(clicks=1, impressions=1), pull(day=1, clicks=0, impressions=99), pull(day=1, campaign_id=2, clicks=4)]
-    metrics = weekly.weekly_metrics(table(spark, "channel_feed", pulls), table(spark, "brand_channels", [expected(metric="ctr")]), REFRESH)
+    metrics = weekly.weekly_metrics(
+        table(spark, "channel_feed", pulls), table(spark, "brand_channels", [expected(metric="ctr")]), REFRESH
+    )
     assert values(metrics, "week_start", "value", "days") == [(date(2026, 5, 19), 5.0, 2)]
 
 
 def test_an_older_week_never_stands_in_for_a_missing_one(spark):
-    inputs = table(spark, "channel_feed", [pull(week=-3, clicks=5), pull(clicks=9)]), table(spark, "brand_channels", [expected()]), REFRESH
-    assert values(weekly.with_week_over_week(weekly.weekly_values(*inputs)), "prior_value", "status") == [(None, None)] * 2
+    inputs = table(
+        spark, "channel_feed", [pull(week=-3, clicks=5), pull(clicks=9)]
+    ), table(spark, "brand_channels", [expected()]), REFRESH
+    assert values(
+        weekly.with_week_over_week(weekly.weekly_values(*inputs)), "prior_value", "status"
+    ) == [(None, None)] * 2
     assert values(weekly.weekly_trend(*inputs), "trend", "weeks_with_data") == [([None, 5.0, None, 9.0], 2)]
 
 
@@ -45,7 +56,9 @@ def test_a_rising_cost_points_down_and_fails_the_brands_own_threshold(spark):
     week = weekly.compare_weeks(*moving(spark, {"a": 19}, lower_is_better=True), REFRESH)
     brands = table(spark, "brands", [{"brand": "acorn", "lower_pct": -15.0}])
     assert values(scorecard.channel_cards(week), "direction", "status") == [("down", "On track")]
-    assert values(scorecard.custom_threshold_status(week, brands)) == [("acorn", "a", -19.0, 10.0, -15.0, "Underperforming")]
+    assert values(scorecard.custom_threshold_status(week, brands)) == [
+        ("acorn", "a", -19.0, 10.0, -15.0, "Underperforming")
+    ]
 
 
 @pytest.mark.parametrize(
@@ -56,12 +69,20 @@ def test_a_rising_cost_points_down_and_fails_the_brands_own_threshold(spark):
     ],
 )
 def test_the_focus_is_the_biggest_mover_either_way(spark, changes, sentence):
-    assert values(scorecard.focus_highlight(weekly.compare_weeks(*moving(spark, changes), REFRESH)), "sentence") == [sentence]
+    assert values(
+        scorecard.focus_highlight(weekly.compare_weeks(*moving(spark, changes), REFRESH)), "sentence"
+    ) == [sentence]
 
 
 def test_contributions_add_up_to_the_change_of_a_ratio(spark):
-    pulls = [pull(1, -2, clicks=10, impressions=100), pull(1, clicks=10, impressions=100), pull(2, clicks=50, impressions=300)]
-    movers = insights.campaign_movers(table(spark, "channel_feed", pulls), table(spark, "brand_channels", [expected(metric="ctr")]), REFRESH)
+    pulls = [
+        pull(1, -2, clicks=10, impressions=100),
+        pull(1, clicks=10, impressions=100),
+        pull(2, clicks=50, impressions=300),
+    ]
+    movers = insights.campaign_movers(
+        table(spark, "channel_feed", pulls), table(spark, "brand_channels", [expected(metric="ctr")]), REFRESH
+    )
     assert values(movers, "place", "campaign_id", "contribution") == [(1, 2, 12.5), (2, 1, -7.5)]
 
 
@@ -76,7 +97,12 @@ def test_recommendations_come_in_order_of_urgency(spark):
     ]
     channels = [expected(name) for name in ("display", "paid_search", "paid_social", "email")]
     channels += [expected(name, brand="birch") for name in ("email", "display")]
-    result = advice.recommendations(table(spark, "channel_feed", pulls), table(spark, "brand_channels", channels), table(spark, "brands", []), REFRESH)
+    result = advice.recommendations(
+        table(spark, "channel_feed", pulls),
+        table(spark, "brand_channels", channels),
+        table(spark, "brands", []),
+        REFRESH,
+    )
     assert values(result.drop("reason")) == [
         ("acorn", 1, "restore_data", "email", None, None),
         ("acorn", 2, "investigate", "display", None, None),
@@ -93,8 +119,14 @@ class TestPublications:
 
     def test_a_repeated_refresh_replaces_its_own_scorecards_only(self, spark, published, tmp_path):
         def refresh(refresh_date, clicks, *brands):
-            uploads = table(spark, "export_files", [upload(f"date,campaign,clicks\n2026-05-18,a,{clicks}\n2026-05-19,a,{clicks}\nTotal")])
-            published.refresh_scorecards(uploads, table(spark, "brand_channels", [expected(brand=brand) for brand in brands]), refresh_date)
+            uploads = table(
+                spark,
+                "export_files",
+                [upload(f"date,campaign,clicks\n2026-05-18,a,{clicks}\n2026-05-19,a,{clicks}\nTotal")],
+            )
+            published.refresh_scorecards(
+                uploads, table(spark, "brand_channels", [expected(brand=brand) for brand in brands]), refresh_date
+            )
 
         refresh(LAST_REFRESH, 1, "acorn")
         refresh(REFRESH, 2, "acorn", "gone")
@@ -110,7 +142,10 @@ class TestPublications:
         pulls = [pull(week=-2, clicks=10), pull(week=-2, clicks=20, pulled_at=at("2026-05-19T08:00:01"))]
         for refresh_dates in ([LAST_REFRESH], [REFRESH], [LAST_REFRESH, LAST_REFRESH]):
             published.store_snapshots(table(spark, "channel_feed", pulls), channels, refresh_dates)
-        assert values(published.snapshots.read(), "refresh_date", "value", "prior_value") == [(LAST_REFRESH, 10.0, None), (REFRESH, None, 20.0)]
+        assert values(published.read_snapshots("acorn"), "refresh_date", "value", "prior_value") == [
+            (LAST_REFRESH, 10.0, None),
+            (REFRESH, None, 20.0),
+        ]
 
     def test_republishing_without_a_drop_clears_the_alerts(self, spark, published):
         for change, alerts in ((-11, [-11.0]), (-10, [])):

@@ -91,7 +91,9 @@ def test_a_job_on_an_interval_keeps_following_its_source(landing):
     job = weather.track_latest_conditions(landing.add("hourly_readings", [reading()]), landing.root, every="1 second")
     try:
         job.queries[0].processAllAvailable()
-        landing.add("hourly_readings", [reading("2026-05-25T23:00"), reading("2026-05-26T00:00"), reading("2026-03-01T00:00")])
+        landing.add(
+            "hourly_readings", [reading("2026-05-25T23:00"), reading("2026-05-26T00:00"), reading("2026-03-01T00:00")]
+        )
         job.queries[0].processAllAvailable()
     finally:
         job.stop()
@@ -111,7 +113,9 @@ def test_an_alert_is_withdrawn_when_the_prior_week_is_restated(spark, landing):
     context = table(spark, "brand_channels", [expected()]), table(spark, "brands", []), REFRESH, landing.root
 
     def after(*pulls):
-        return values(marketing.track_drop_alerts(landing.add("channel_feed", list(pulls)), *context).wait(), "week", "wow_pct")
+        return values(
+            marketing.track_drop_alerts(landing.add("channel_feed", list(pulls)), *context).wait(), "week", "wow_pct"
+        )
 
     assert after(pull(week=-2, clicks=100), pull(clicks=50)) == [(-1, -50.0)]
     assert after(pull(week=0, clicks=1)) == [(-1, -50.0)]
@@ -121,7 +125,9 @@ def test_an_alert_is_withdrawn_when_the_prior_week_is_restated(spark, landing):
 def test_a_campaign_meets_its_weather_late_and_leaves_when_it_turns_national(landing):
     def after(pulls, readings):
         streams = landing.add("channel_feed", pulls), landing.add("hourly_readings", readings)
-        return values(marketing.join_campaigns_with_weather(*streams, landing.root).wait(), "conversions", "weather_hours")
+        return values(
+            marketing.join_campaigns_with_weather(*streams, landing.root).wait(), "conversions", "weather_hours"
+        )
 
     assert after([pull(day=3, city="Aldmoor", conversions=4)], []) == []
     assert after([], [reading(), reading()]) == [(4, 1)]
@@ -129,9 +135,13 @@ def test_a_campaign_meets_its_weather_late_and_leaves_when_it_turns_national(lan
 
 
 def test_rejects_are_quarantined_without_stopping_the_stream(spark, landing):
-    assert weather.ingest_responses(landing.add("weather_responses", [response(1, "<html>")]), landing.root).wait().count() == 0
+    assert weather.ingest_responses(
+        landing.add("weather_responses", [response(1, "<html>")]), landing.root
+    ).wait().count() == 0
     assert values(spark.read.parquet(f"{landing.root}/quarantine"), "reason", "body") == [("bad_json", "<html>")]
 
     uploads, root = landing.add("export_files", [upload("date,campaign\nTotal")]), f"{landing.root}-uploads"
-    assert marketing.refresh_from_uploads(uploads, table(spark, "brand_channels", [expected()]), REFRESH, root).wait().count() == 0
+    assert marketing.refresh_from_uploads(
+        uploads, table(spark, "brand_channels", [expected()]), REFRESH, root
+    ).wait().count() == 0
     assert values(UploadStore(spark, root).quarantine.read(), "error", "line") == [("malformed", "Total")]

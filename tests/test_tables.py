@@ -73,7 +73,11 @@ class TestOverwriteDays:
     @pytest.fixture
     def stored(self, spark, tmp_path):
         stored = readings_table(spark, str(tmp_path), date=STRING)
-        stored.append(readings(spark, reading("2026-05-25T09:00"), reading("2026-05-26T09:00"), reading("2026-05-26T09:00", "Brine")))
+        stored.append(
+            readings(
+                spark, reading("2026-05-25T09:00"), reading("2026-05-26T09:00"), reading("2026-05-26T09:00", "Brine")
+            )
+        )
         return stored
 
     @pytest.fixture
@@ -106,6 +110,14 @@ class TestOverwriteDays:
         assert values(stored.read(), "hour_of_day", "weather_description") == [(0, "Slight rain"), (1, "Slight rain")]
 
 
+def test_task_output_left_by_a_killed_append_is_never_committed(spark, tmp_path):
+    batch = readings(spark, reading())
+    readings_table(spark, f"{tmp_path}/_temporary/0/task_20260528_0001_m_000000").append(batch)
+    stored = readings_table(spark, str(tmp_path))
+    stored.append_missing(batch, ["city", "hour_ts"])
+    assert stored.read().count() == 1
+
+
 def test_a_rewrite_can_empty_a_partition(spark, tmp_path):
     stored = readings_table(spark, str(tmp_path))
     stored.append(readings(spark, reading("2026-05-25T09:00"), reading("2026-05-26T09:00")))
@@ -147,7 +159,9 @@ def test_the_rollup_revises_touched_days_and_leaves_other_weeks_alone(spark, tmp
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert scratch.new_folder(session({"spark.checkpoint.dir": "hdfs://shared/"}), "x").startswith("hdfs://shared/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -13,7 +13,9 @@ def readings(spark, rows):
 
 def test_the_last_week_has_eight_days_and_no_upper_bound(spark):
     rows = [reading(hour) for hour in ("2026-05-20T23:00", "2026-05-21T00:00", "2026-05-29T00:00")]
-    assert values(reports.daily_summary(readings(spark, rows), TODAY), "place", "date") == [(1, "2026-05-29"), (2, "2026-05-21")]
+    assert values(
+        reports.daily_summary(readings(spark, rows), TODAY), "place", "date"
+    ) == [(1, "2026-05-29"), (2, "2026-05-21")]
 
 
 def test_a_day_without_figures_is_null_not_zero(spark):
@@ -39,7 +41,9 @@ def test_reports_are_delivered_in_order(spark, data_root, report, second_key):
 def test_wettest_days_break_ties_by_city_and_ignore_a_trace_of_rain(spark):
     rows = [reading(city=city, precipitation_mm=0.125) for city in "KJIHGFEDCBA"]
     wettest = reports.wettest_days(readings(spark, rows))
-    assert values(wettest, "place", "city", "total_rain_mm") == [(i, city, 0.13) for i, city in enumerate("ABCDEFGHIJ", 1)]
+    assert values(wettest, "place", "city", "total_rain_mm") == [
+        (i, city, 0.13) for i, city in enumerate("ABCDEFGHIJ", 1)
+    ]
     assert reports.wettest_days(readings(spark, [reading(precipitation_mm=0.004)])).count() == 0
 
 
@@ -49,7 +53,9 @@ def test_the_latest_load_wins_with_its_nulls(spark):
 
 
 def test_a_return_to_earlier_values_is_a_new_version(spark):
-    rows = [reading(temperature_c=warmth, run_date=f"2026-05-2{day}") for day, warmth in enumerate([None, None, 2.0, None])]
+    rows = [
+        reading(temperature_c=warmth, run_date=f"2026-05-2{day}") for day, warmth in enumerate([None, None, 2.0, None])
+    ]
     assert values(history.revision_history(readings(spark, rows)), "version", "valid_from", "valid_to") == [
         (1, date(2026, 5, 20), date(2026, 5, 22)),
         (2, date(2026, 5, 22), date(2026, 5, 23)),
@@ -58,11 +64,15 @@ def test_a_return_to_earlier_values_is_a_new_version(spark):
 
 
 def test_today_is_checked_even_before_the_first_load(spark):
-    assert values(quality.load_check(readings(spark, [reading(run_date="2026-06-01")]), TODAY)) == [("2026-05-28", 0, 0, True)]
+    assert values(
+        quality.load_check(readings(spark, [reading(run_date="2026-06-01")]), TODAY)
+    ) == [("2026-05-28", 0, 0, True)]
 
 
 def test_backfill_ranges_cover_exactly_the_incomplete_days(spark):
-    rows = series("2026-05-10T00:00", "temperature_c", [1.0] * 47) + series("2026-05-24T00:00", "temperature_c", [1.0] * 24)
+    rows = series("2026-05-10T00:00", "temperature_c", [1.0] * 47) + series(
+        "2026-05-24T00:00", "temperature_c", [1.0] * 24
+    )
     registry = table(spark, "city_registry", [place("Aldmoor"), place("Brine")])
     assert values(plan_backfill(readings(spark, rows), registry, date(2026, 5, 25))) == [
         ("Aldmoor", date(2026, 5, 11), date(2026, 5, 17), 1 + 6 * 24),
@@ -80,7 +90,9 @@ def test_a_spell_runs_on_for_weeks_but_not_over_a_missing_hour(spark):
 
 def test_short_gaps_are_bridged_and_long_ones_marked(spark):
     warmth = [0.0, ..., -999.0, None, ..., ..., 6.0, *[...] * 1_000, 9.0]
-    filled = values(patterns.fill_temperature_gaps(readings(spark, series("2026-03-11T21:00", "temperature_c", warmth))))
+    filled = values(
+        patterns.fill_temperature_gaps(readings(spark, series("2026-03-11T21:00", "temperature_c", warmth)))
+    )
     assert filled[0][1] == at("2026-03-11T21:00")
     assert [row[2:] for row in filled] == [
         (0.0, "observed"),
@@ -92,6 +104,8 @@ def test_short_gaps_are_bridged_and_long_ones_marked(spark):
 
 
 def test_an_anomaly_is_more_than_twelve_degrees_off(spark):
-    rows = [reading(f"2026-05-1{day}T06:00", temperature_c=warmth) for day, warmth in enumerate([0.1] * 5 + [12.1, 12.2])]
+    rows = [
+        reading(f"2026-05-1{day}T06:00", temperature_c=warmth) for day, warmth in enumerate([0.1] * 5 + [12.1, 12.2])
+    ]
     anomalies = patterns.temperature_anomalies(readings(spark, rows))
     assert values(anomalies, "temperature_c", "usual_c", "deviation_c", "peers") == [(12.2, 0.1, 12.1, 7)]
