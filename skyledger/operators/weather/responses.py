@@ -145,7 +145,7 @@ def payload_schema_drift(responses: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("responses"),
             # Every body has exactly one first row, so these add up to the day's bodies.
-            F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("bodies"),
+            F.count_if(F.zeroifnull("pos") == 0).alias("bodies"),
             F.count_if(elements.isNull()).alias("not_array"),
             F.sum(F.array_size(elements)).alias("elements"),
             F.sum(F.array_size(F.filter(elements, lambda element: F.is_variant_null(element)))).alias("nulls"),
@@ -157,8 +157,8 @@ def payload_schema_drift(responses: DataFrame) -> DataFrame:
         "responses",
         (F.col("responses") * 100.0 / F.sum("bodies").over(Window.partitionBy("fetch_date"))).alias("share_pct"),
         "not_array",
-        F.coalesce(elements, F.lit(0)).alias("elements"),
-        F.coalesce("nulls", F.lit(0)).alias("null_elements"),
+        F.zeroifnull(elements).alias("elements"),
+        F.zeroifnull("nulls").alias("null_elements"),
         F.col("variable").isin("time", *HOURLY_VARIABLES).alias("expected"),
         F.min("fetch_date").over(Window.partitionBy("variable")).alias("first_seen"),
     ).where(F.col("variable").isNotNull())
@@ -175,9 +175,9 @@ def _arrays_align(variables: Sequence[str]) -> Column:
 
 
 def _by_hour(answers: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """One row per usable time, with its ``pos``, ``hour_ts`` and the ``cells`` of text beside it."""
+    """One row per usable time, with its ``pos``, ``hour_ts`` and the ``cells`` beside it."""
     hourly = F.col("payload.hourly")
-    arrays = {name: F.coalesce(hourly[name], F.array().cast("array<string>")) for name in variables}
+    arrays = {name: F.coalesce(hourly[name], F.array()) for name in variables}
     zipped = F.arrays_zip(
         F.transform(hourly["time"], parse_instant).alias("hour_ts"),
         *(array.alias(name) for name, array in arrays.items()),

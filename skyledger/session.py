@@ -21,10 +21,13 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine, inputs are small and listing a folder is cheaper than a job that lists it.
+# On one machine inputs are small, so tasks and their memory pages should be too, and listing a folder
+# is cheaper than a job that lists it.
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "4m",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",

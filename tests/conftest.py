@@ -9,10 +9,13 @@ from tests.awkward_tables import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone far from UTC, and not a whole hour off it, exposes any dependence on the session's clock.
-    session = build_session(
-        "local[*]", {"spark.sql.session.timeZone": "Pacific/Marquesas", "spark.driver.memory": "4g"}
-    )
+    overrides = {
+        # A zone far from UTC, and not a whole hour off it, exposes any dependence on the session's clock.
+        "spark.sql.session.timeZone": "Pacific/Marquesas",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session("local[*]", overrides)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
