@@ -1,4 +1 @@
-SELECT *,
-       CASE WHEN json_valid(body) THEN body::JSON END AS document,
-       '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?' AS number_form
-FROM weather_responses
+SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS document FROM weather_responses

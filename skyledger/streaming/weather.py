@@ -23,7 +23,7 @@ def ingest_responses(responses: DataFrame, root: str, every: str | None = None)
     Both are Spark file sinks, whose commit logs make each append happen exactly once.
     """
     spark = responses.sparkSession
-    validated = validate_responses(responses.repartition(spark.sparkContext.defaultParallelism, "response_id"))
+    validated = validate_responses(responses)
     rows = as_hourly_table(flatten_hourly(validated), keep=("response_id", "pos"))
     rejects = validated.where(~F.col("accepted")).select(*REJECTED_RESPONSES.names)
     sinks = {

@@ -1,8 +1,9 @@
 """The weather load from its entry point, against a made-up service that needs no network."""
 
 import json
-from datetime import UTC, datetime, timedelta
-from urllib.error import URLError
+from datetime import UTC, date, datetime, timedelta
+from io import BytesIO
+from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from skyledger.jobs import ingest
 from skyledger.jobs.layouts import hourly_table
 from skyledger.operators.weather.places import validate_registry
-from skyledger.operators.weather.requests import plan_requests
+from skyledger.operators.weather.requests import consolidate_requests, plan_requests
+from skyledger.operators.weather.runs import answer_requests, request_coverage
 from skyledger.schemas import HOURLY_TABLE
 from skyledger.sources.cities import built_in_registry
 from skyledger.sources.tables import ParquetTable
 from skyledger.sources.weather_service import WeatherService
-from skyledger.sources.web import WebClient
+from skyledger.sources.web import WebClient, http_get
 from tests.builders import at, payload, place, records, response, run, table, values
 
 
@@ -58,6 +60,33 @@ def test_names_are_stripped_but_otherwise_matched_exactly(spark):
     assert set(values(requests, "start_date", "end_date")) == {("2026-05-21", "whenever")}
 
 
+def test_an_error_status_is_an_answer_with_a_body(monkeypatch):
+    def refuse(url, timeout):
+        raise HTTPError(url, 429, "Too Many Requests", {}, BytesIO(b"slow down"))
+
+    monkeypatch.setattr("skyledger.sources.web.urlopen", refuse)
+    assert http_get("https://weather.example", 15) == (429, "slow down")
+
+
+def test_overlapping_and_adjacent_ranges_are_fetched_once(spark):
+    ranges = [("01", "10"), ("03", "04"), ("11", "12"), ("14", "14"), ("20", "19")]
+    runs = [
+        run("London", i, start_date=f"2026-05-{first}", end_date=f"2026-05-{last}")
+        for i, (first, last) in enumerate(ranges)
+    ]
+    assert values(consolidate_requests(plan_requests(table(spark, "ingest_runs", runs), built_in_registry(spark)))) == [
+        ("London", date(2026, 5, 1), date(2026, 5, 12), 3, 2),
+        ("London", date(2026, 5, 14), date(2026, 5, 14), 1, 0),
+    ]
+
+
+def test_the_later_of_two_answers_counts_and_is_held_against_its_request(spark):
+    runs = table(spark, "ingest_runs", [run("London", start_date="2026-05-26", end_date="2026-05-26")])
+    landed = [response(1, payload(24)), response(2, payload(24, "2026-05-26T02:00"), list_pos=0)]
+    answers = answer_requests(plan_requests(runs, built_in_registry(spark)), table(spark, "weather_responses", landed))
+    assert values(request_coverage(answers), "hours_asked", "hours_missing", "surplus_rows") == [(24, 2, 2)]
+
+
 def test_a_default_run_asks_for_a_week_of_three_cities(spark, tmp_path):
     ingest.ingest(
         spark, f"{tmp_path}/hourly", str(tmp_path), service=echo_service(variables=["precipitation", "weathercode"])
