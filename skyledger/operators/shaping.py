@@ -24,11 +24,11 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate with one row per key, such that a hot key can be split over many tasks.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no
     later step relies on its partitioning. One more key, derived from the others, ensures both.
     """
     left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, summary))
-    return left.join(right, ["key_hash", *keys]).drop("key_hash")
+    return left.join(right, ["key_hash", *keys], how).drop("key_hash")

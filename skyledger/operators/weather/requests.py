@@ -18,7 +18,7 @@ def plan_requests(runs: DataFrame, registry: DataFrame, default_cities: str = DE
 
     Names are matched exactly once stripped; ``known`` is false for the others, which are never
     fetched. A name listed twice is fetched twice. Absent dates default to the week that ends on
-    the day the run started. Given dates are passed on as typed, for the service to judge.
+    the day the run started. Given dates are passed on as typed, for the service to check.
     """
     entries = F.split(F.coalesce("cities", F.lit(default_cities)), ",")
     run_day = utc_day("started_at")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.operators.shaping import join_summary
 from skyledger.schemas import STRING, record
 from skyledger.sources.conform import conform, new_fields
 from skyledger.sources.files import Location, OwnFolder
@@ -139,7 +140,7 @@ class ParquetTable:
         """Let the batch's rows replace all stored rows with the same key, and return their partitions."""
 
         def combine(stored: DataFrame) -> DataFrame:
-            kept = stored.join(batch.select(*keys).distinct(), list(keys), "left_anti")
+            kept = join_summary(stored, batch.select(*keys).distinct(), keys, "left_anti")
             return kept.unionByName(batch, allowMissingColumns=True)
 
         with cached(batch) if self.stored_partitions() else nullcontext():

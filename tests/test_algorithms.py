@@ -30,9 +30,8 @@ def connected_groups(nodes, edges):
 
 def kilometres(one, other):
     (north, east), (to_north, to_east) = map(math.radians, one), map(math.radians, other)
-    turn = math.sin((to_north - north) / 2) ** 2 + math.cos(north) * math.cos(to_north) * math.sin(
-        (to_east - east) / 2
-    ) ** 2
+    across = math.cos(north) * math.cos(to_north) * math.sin((to_east - east) / 2) ** 2
+    turn = math.sin((to_north - north) / 2) ** 2 + across
     return 2 * 6371 * math.asin(math.sqrt(turn))
 
 
@@ -74,9 +73,8 @@ def test_areas_follow_chains_of_neighbours(spark):
     points = {f"c{i:03}": (dice.uniform(10, 10.7), dice.uniform(20, 20.7)) for i in range(300)}
     close = [pair for pair in combinations(points, 2) if kilometres(*map(points.get, pair)) <= 5]
     wanted = sorted((city, min(area), len(area)) for area in connected_groups(points, close) for city in area)
-    assert values(
-        fetch_areas(table(spark, "city_registry", [place(city, *point) for city, point in points.items()]))
-    ) == wanted
+    registry = table(spark, "city_registry", [place(city, *point) for city, point in points.items()])
+    assert values(fetch_areas(registry)) == wanted
 
 
 def test_two_crowds_just_out_of_reach_stay_apart_without_comparing_their_members(spark):
@@ -110,6 +108,5 @@ def test_banded_ranks_equal_plain_dense_ranks(spark):
     wanted = [
         (group, score, 1 + len({s for s in scores[group] if s > score}), len(scores[group])) for group, score in rows
     ]
-    assert values(
-        dense_rank_descending(frame(spark, "peer string, score double", rows), ["peer"], "score")
-    ) == sorted(wanted)
+    ranked = dense_rank_descending(frame(spark, "peer string, score double", rows), ["peer"], "score")
+    assert values(ranked) == sorted(wanted)

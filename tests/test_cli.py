@@ -26,9 +26,8 @@ def test_ingest_then_report(command, tmp_path):
     assert code == 1 and "unknown_city" in printed
     code, printed = command(f"{load} --cities Aldmoor")
     assert code == 0 and "rows_loaded=3" in printed
-    assert "|Aldmoor|2026-05-26|21.5" in command(
-        f"report daily_summary --table {tmp_path}/hourly --today 2026-05-28"
-    )[1]
+    code, printed = command(f"report daily_summary --table {tmp_path}/hourly --today 2026-05-28")
+    assert code == 0 and "|Aldmoor|2026-05-26|21.5" in printed
 
 
 def test_scorecard_then_brand(command, tmp_path):
@@ -45,7 +44,6 @@ def test_scorecard_then_brand(command, tmp_path):
 def test_query_and_stream(command, spark, awkward_dir, tmp_path):
     assert command(f"query wettest_days --data-dir {awkward_dir} --save {tmp_path}/saved")[0] == 0
     assert spark.read.parquet(f"{tmp_path}/saved").count() == 10
-    assert command(
-        f"stream drop-alerts --data-dir {awkward_dir} --state-dir {tmp_path}/job --refresh-date 2026-05-26"
-    )[0] == 0
+    folders = f"--data-dir {awkward_dir} --state-dir {tmp_path}/job"
+    assert command(f"stream drop-alerts {folders} --refresh-date 2026-05-26")[0] == 0
     assert spark.read.parquet(f"{tmp_path}/job/alerts").count() > 0

@@ -180,17 +180,15 @@ def test_rain_prediction_is_no_worse_than_persistence_on_held_out_hours(spark, d
     persistence = scored.raining.map(examples[~held_out].groupby("raining").rained_next.mean())
     assert len(scored) == len(result) == held_out.sum()
     assert scored.probability.between(0, 1).all()
-    assert ((scored.probability - scored.rained_next) ** 2).mean() <= 1.05 * (
-        (persistence - scored.rained_next) ** 2
-    ).mean()
+    error, baseline = (((guess - scored.rained_next) ** 2).mean() for guess in (scored.probability, persistence))
+    assert error <= 1.05 * baseline
 
 
 def test_rain_prediction_never_looks_ahead(spark):
     def first_probability(later_rain):
         rows = series("2026-05-25T00:00", "precipitation_mm", [0.0, 1.0, 1.0] * 8 + [1.0] + [later_rain] * 9)
-        return values(
-            models.predict_rain_next_hour(table(spark, "hourly_readings", rows), REFRESH), "hour_ts", "probability"
-        )[0]
+        scored = models.predict_rain_next_hour(table(spark, "hourly_readings", rows), REFRESH)
+        return values(scored, "hour_ts", "probability")[0]
 
     assert first_probability(0.0) == first_probability(5.0)
 

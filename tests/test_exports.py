@@ -42,9 +42,8 @@ def test_each_bad_line_has_its_reason_and_spoils_no_other(spark):
     }
     result = checked(spark, upload("\n".join(["date,campaign,clicks,spend", *lines])))
     assert dict(values(result, "line", "error")) == lines
-    assert values(
-        result.where("campaign IS NOT NULL"), "report_date", "clicks", "spend"
-    ) == [(date(2026, 5, 19), None, Decimal("2.5"))]
+    typed = result.where("campaign IS NOT NULL")
+    assert values(typed, "report_date", "clicks", "spend") == [(date(2026, 5, 19), None, Decimal("2.5"))]
 
 
 def test_the_audit_names_the_first_departure_from_the_format(spark):
@@ -57,10 +56,8 @@ def test_the_audit_names_the_first_departure_from_the_format(spark):
         upload("campaign,z,date,b\r\nc", 6),
         upload("Campaign, date", 7),
     ]
-    assert [
-        row[1:]
-        for row in values(audit_headers(table(spark, "export_files", files)), "file_id", "verdict", "unknown_columns")
-    ] == [
+    audit = values(audit_headers(table(spark, "export_files", files)), "file_id", "verdict", "unknown_columns")
+    assert [row[1:] for row in audit] == [
         ("stray", None),
         ("empty", None),
         ("empty", None),
@@ -92,12 +89,9 @@ def test_uploads_merge_alike_in_any_order_and_when_repeated(spark, tmp_path, ord
     store = UploadStore(spark, str(tmp_path))
     for i in order:
         store.merge(checked(spark, uploads[i]))
-    assert values(
-        store.campaign_days.read(), "campaign", "clicks", "file_id", "versions"
-    ) == [("a", None, 2, 3), ("b", 3, 9, 1)]
-    assert values(
-        store.quarantine.read(), "file_id", "line_no", "line", "error"
-    ) == [(2, 3, "2026-05-19,b,-4", "negative")]
+    kept, rejected = store.campaign_days.read(), store.quarantine.read()
+    assert values(kept, "campaign", "clicks", "file_id", "versions") == [("a", None, 2, 3), ("b", 3, 9, 1)]
+    assert values(rejected, "file_id", "line_no", "line", "error") == [(2, 3, "2026-05-19,b,-4", "negative")]
 
 
 @pytest.mark.parametrize("order", [(0, 1, 0), (1, 0, 1)])

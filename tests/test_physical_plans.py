@@ -32,6 +32,7 @@ def small_cluster_limits(settings):
     """Shrink Spark's size thresholds until a small table behaves like a huge one."""
     settings(
         {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
@@ -106,9 +107,10 @@ def test_scoring_the_rain_model_does_not_read_the_training_days_again(query):
     assert "GreaterThanOrEqual(hour_ts" in scan
 
 
-def test_a_hot_key_is_split_when_rows_meet_their_summary(spark, small_cluster_limits):
+@pytest.mark.parametrize("how", ["inner", "left_anti"])
+def test_a_hot_key_is_split_when_rows_meet_their_summary(spark, small_cluster_limits, how):
     rows = spark.range(0, 90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")
-    assert "skew=true" in final_plan_of(join_summary(rows, rows.groupBy("key").count(), ["key"]))
+    assert "skew=true" in final_plan_of(join_summary(rows, rows.groupBy("key").count(), ["key"], how))
 
 
 def test_a_hot_city_is_split_when_campaigns_meet_the_weather(spark, small_cluster_limits):

@@ -10,34 +10,32 @@ from tests.builders import REFRESH, at, expected, pull, table, upload, values
 LAST_REFRESH = REFRESH - timedelta(weeks=1)
 
 
+def inputs(spark, pulls, *channels):
+    return table(spark, "channel_feed", pulls), table(spark, "brand_channels", list(channels))
+
+
 def moving(spark, changes, **options):
     """Figures and channels in which each channel's clicks move from 100 by its change; None for no data."""
     pulls = [pull(i, -2, channel=channel, clicks=100) for i, channel in enumerate(changes)]
     pulls += [
         pull(i, channel=channel, clicks=100 + change)
-        for i, (channel, change) in enumerate(changes.items()) if change is not None
+        for i, (channel, change) in enumerate(changes.items())
+        if change is not None
     ]
-    return table(spark, "channel_feed", pulls), table(
-        spark, "brand_channels", [expected(channel, **options) for channel in changes]
-    )
+    return inputs(spark, pulls, *(expected(channel, **options) for channel in changes))
 
 
 def test_a_ratio_is_a_ratio_of_sums(spark):
     pulls = [pull(clicks=1, impressions=1), pull(day=1, clicks=0, impressions=99), pull(day=1, campaign_id=2, clicks=4)]
-    metrics = weekly.weekly_metrics(
-        table(spark, "channel_feed", pulls), table(spark, "brand_channels", [expected(metric="ctr")]), REFRESH
-    )
+    metrics = weekly.weekly_metrics(*inputs(spark, pulls, expected(metric="ctr")), REFRESH)
     assert values(metrics, "week_start", "value", "days") == [(date(2026, 5, 19), 5.0, 2)]
 
 
 def test_an_older_week_never_stands_in_for_a_missing_one(spark):
-    inputs = table(
-        spark, "channel_feed", [pull(week=-3, clicks=5), pull(clicks=9)]
-    ), table(spark, "brand_channels", [expected()]), REFRESH
-    assert values(
-        weekly.with_week_over_week(weekly.weekly_values(*inputs)), "prior_value", "status"
-    ) == [(None, None)] * 2
-    assert values(weekly.weekly_trend(*inputs), "trend", "weeks_with_data") == [([None, 5.0, None, 9.0], 2)]
+    gapped = inputs(spark, [pull(week=-3, clicks=5), pull(clicks=9)], expected())
+    changes = weekly.with_week_over_week(weekly.weekly_values(*gapped, REFRESH))
+    assert values(changes, "prior_value", "status") == [(None, None)] * 2
+    assert values(weekly.weekly_trend(*gapped, REFRESH), "trend", "weeks_with_data") == [([None, 5.0, None, 9.0], 2)]
 
 
 def test_cards_show_direction_status_and_missing_data(spark):
@@ -69,9 +67,8 @@ def test_a_rising_cost_points_down_and_fails_the_brands_own_threshold(spark):
     ],
 )
 def test_the_focus_is_the_biggest_mover_either_way(spark, changes, sentence):
-    assert values(
-        scorecard.focus_highlight(weekly.compare_weeks(*moving(spark, changes), REFRESH)), "sentence"
-    ) == [sentence]
+    week = weekly.compare_weeks(*moving(spark, changes), REFRESH)
+    assert values(scorecard.focus_highlight(week), "sentence") == [sentence]
 
 
 def test_contributions_add_up_to_the_change_of_a_ratio(spark):
@@ -80,9 +77,7 @@ def test_contributions_add_up_to_the_change_of_a_ratio(spark):
         pull(1, clicks=10, impressions=100),
         pull(2, clicks=50, impressions=300),
     ]
-    movers = insights.campaign_movers(
-        table(spark, "channel_feed", pulls), table(spark, "brand_channels", [expected(metric="ctr")]), REFRESH
-    )
+    movers = insights.campaign_movers(*inputs(spark, pulls, expected(metric="ctr")), REFRESH)
     assert values(movers, "place", "campaign_id", "contribution") == [(1, 2, 12.5), (2, 1, -7.5)]
 
 
@@ -97,12 +92,7 @@ def test_recommendations_come_in_order_of_urgency(spark):
     ]
     channels = [expected(name) for name in ("display", "paid_search", "paid_social", "email")]
     channels += [expected(name, brand="birch") for name in ("email", "display")]
-    result = advice.recommendations(
-        table(spark, "channel_feed", pulls),
-        table(spark, "brand_channels", channels),
-        table(spark, "brands", []),
-        REFRESH,
-    )
+    result = advice.recommendations(*inputs(spark, pulls, *channels), table(spark, "brands", []), REFRESH)
     assert values(result.drop("reason")) == [
         ("acorn", 1, "restore_data", "email", None, None),
         ("acorn", 2, "investigate", "display", None, None),

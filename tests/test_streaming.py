@@ -135,13 +135,12 @@ def test_a_campaign_meets_its_weather_late_and_leaves_when_it_turns_national(lan
 
 
 def test_rejects_are_quarantined_without_stopping_the_stream(spark, landing):
-    assert weather.ingest_responses(
-        landing.add("weather_responses", [response(1, "<html>")]), landing.root
-    ).wait().count() == 0
+    # The broken body and the broken line are made up for the test.
+    responses = landing.add("weather_responses", [response(1, "<html>")])
+    assert weather.ingest_responses(responses, landing.root).wait().count() == 0
     assert values(spark.read.parquet(f"{landing.root}/quarantine"), "reason", "body") == [("bad_json", "<html>")]
 
     uploads, root = landing.add("export_files", [upload("date,campaign\nTotal")]), f"{landing.root}-uploads"
-    assert marketing.refresh_from_uploads(
-        uploads, table(spark, "brand_channels", [expected()]), REFRESH, root
-    ).wait().count() == 0
+    channels = table(spark, "brand_channels", [expected()])
+    assert marketing.refresh_from_uploads(uploads, channels, REFRESH, root).wait().count() == 0
     assert values(UploadStore(spark, root).quarantine.read(), "error", "line") == [("malformed", "Total")]

@@ -13,9 +13,8 @@ def readings(spark, rows):
 
 def test_the_last_week_has_eight_days_and_no_upper_bound(spark):
     rows = [reading(hour) for hour in ("2026-05-20T23:00", "2026-05-21T00:00", "2026-05-29T00:00")]
-    assert values(
-        reports.daily_summary(readings(spark, rows), TODAY), "place", "date"
-    ) == [(1, "2026-05-29"), (2, "2026-05-21")]
+    summary = reports.daily_summary(readings(spark, rows), TODAY)
+    assert values(summary, "place", "date") == [(1, "2026-05-29"), (2, "2026-05-21")]
 
 
 def test_a_day_without_figures_is_null_not_zero(spark):
@@ -64,15 +63,13 @@ def test_a_return_to_earlier_values_is_a_new_version(spark):
 
 
 def test_today_is_checked_even_before_the_first_load(spark):
-    assert values(
-        quality.load_check(readings(spark, [reading(run_date="2026-06-01")]), TODAY)
-    ) == [("2026-05-28", 0, 0, True)]
+    checked = quality.load_check(readings(spark, [reading(run_date="2026-06-01")]), TODAY)
+    assert values(checked) == [("2026-05-28", 0, 0, True)]
 
 
 def test_backfill_ranges_cover_exactly_the_incomplete_days(spark):
-    rows = series("2026-05-10T00:00", "temperature_c", [1.0] * 47) + series(
-        "2026-05-24T00:00", "temperature_c", [1.0] * 24
-    )
+    rows = series("2026-05-10T00:00", "temperature_c", [1.0] * 47)
+    rows += series("2026-05-24T00:00", "temperature_c", [1.0] * 24)
     registry = table(spark, "city_registry", [place("Aldmoor"), place("Brine")])
     assert values(plan_backfill(readings(spark, rows), registry, date(2026, 5, 25))) == [
         ("Aldmoor", date(2026, 5, 11), date(2026, 5, 17), 1 + 6 * 24),
