@@ -9,7 +9,6 @@ connected to within one bounded chunk of sorted edges, which cuts the passes to
 import sys
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -17,36 +16,48 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.sources.scratch import checkpointed
+from skyledger.sources.scratch import stored
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def with_component(rows: DataFrame, node: str, edges: DataFrame, batches_per_chunk: int = 50) -> DataFrame:
+def with_component(rows: DataFrame, node: str, edges: DataFrame, edges_per_chunk: int = 500_000) -> DataFrame:
     """Add ``component``, equal for two rows exactly if a chain of ``edges`` (a, b) joins their nodes.
 
-    Nodes are strings. A task holds at most ``batches_per_chunk`` Arrow batches of edges at a time.
+    Nodes are strings or integers. A task holds ``edges_per_chunk`` edges at a time, rounded up to whole
+    Arrow batches.
     """
     merges = []
-    edges = _simplified(edges)
-    while not edges.isEmpty():
-        leaders = _leaders(edges, len(merges), batches_per_chunk)
-        edges = _simplified(_follow(_follow(edges, "a", leaders), "b", leaders))
+    while True:
+        edges = _simplified(edges)
+        if edges.count() <= edges_per_chunk:
+            break
+        leaders = _leaders(edges, len(merges), edges_per_chunk)
+        edges = _follow(_follow(edges, "a", leaders), "b", leaders)
         merges.append(leaders)
 
-    labelled = rows.withColumn("component", F.col(node))
-    if not merges:
-        return labelled
-    final = merges.pop()
+    # What is left fits in one chunk, whose votes are unanimous.
+    final = stored(_votes(edges.coalesce(1), len(merges), edges_per_chunk).drop("priority"), "leaders")
     while merges:
         final = _follow(merges.pop(), "leader", final)
-    return _follow(labelled, "component", final)
+    return _follow(rows.withColumn("component", F.col(node)), "component", final)
+
+
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Given each node's least connected node, the same after the edges from ``a`` to ``b`` are added."""
+    root = root.copy()
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpointed(ordered.where(F.col("a") != F.col("b")).distinct())
+    return stored(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -55,29 +66,35 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return rows.join(lookup, column, "left").withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
 
 
-def _leaders(edges: DataFrame, seed: int, batches_per_chunk: int) -> DataFrame:
-    votes = (
-        edges.repartitionByRange("a", "b")
-        .sortWithinPartitions("a", "b")
-        .mapInPandas(
-            partial(_vote_by_chunk, seed=seed, batches_per_chunk=batches_per_chunk),
-            "node string, priority bigint, leader string",
-        )
-    )
-    return checkpointed(votes.groupBy("node").agg(F.min(F.struct("priority", "leader"))["leader"].alias("leader")))
+def _leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+    votes = _votes(edges.repartitionByRange("a", "b").sortWithinPartitions("a", "b"), seed, edges_per_chunk)
+    winner = F.min(F.struct("priority", "leader"))["leader"]
+    return stored(votes.groupBy("node").agg(winner.alias("leader")), "leaders")
+
+
+def _votes(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+    kind = edges.schema["a"].dataType.simpleString()
+    vote = partial(_vote_by_chunk, seed=seed, edges_per_chunk=edges_per_chunk)
+    return edges.mapInPandas(vote, f"node {kind}, priority bigint, leader {kind}")
+
+
+def _chunks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= size:
+            yield pd.concat(held)
+            held, count = [], 0
+    if count:
+        yield pd.concat(held)
 
 
-def _vote_by_chunk(batches: Iterator[pd.DataFrame], seed: int, batches_per_chunk: int) -> Iterator[pd.DataFrame]:
+def _vote_by_chunk(batches: Iterator[pd.DataFrame], seed: int, edges_per_chunk: int) -> Iterator[pd.DataFrame]:
     """For each node of a chunk, the node of lowest priority that the chunk's edges connect it to."""
-    while chunk := list(islice(batches, batches_per_chunk)):
-        edges = pd.concat(chunk)
+    for edges in _chunks(batches, edges_per_chunk):
         ends, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
-        a, b = np.split(ends, 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        priority = pd.util.hash_array(nodes, hash_key=f"{seed:016}").view(np.int64)
+        root = merge_roots(np.arange(len(nodes)), *np.split(ends, 2))
+        priority = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)).view(np.int64)
         leader = pd.Series(priority).groupby(root).idxmin()[root].to_numpy()
         yield pd.DataFrame({"node": nodes, "priority": priority[leader], "leader": nodes[leader]})
