@@ -1,0 +1,24 @@
+"""Column expressions for working through a text inside its row."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once. Inside a lambda, Spark would compute it for every element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def running_sums(numbers: Column) -> Column:
+    """The prefix sums of an array, by doubling the stride. Appending them one by one would take quadratic time."""
+
+    def add_earlier(sums: Column, step: Column) -> Column:
+        stride = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(sums, lambda total, i: total + F.coalesce(F.get(sums, i - stride), F.lit(0)))
+
+    def scan(values: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int")), values, add_earlier)
+
+    return let(numbers, scan)
