@@ -1,18 +1,49 @@
 """Each corpus operator applied to a whole table of a data folder, with the settings used in production."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.bpe.codec import round_trip
 from skyledger.llm.documents import text_or_empty
+from skyledger.llm.embeddings.dedup import near_duplicate_vectors
 from skyledger.llm.exact_dedup import exact_duplicates, without_white_space
+from skyledger.llm.extraction.main_text import extract_main_text, train_extractor
 from skyledger.llm.jaccard.join import jaccard_join
+from skyledger.llm.language_id import language_of, train_language_model
 from skyledger.llm.mixing import plan_mix, weights_in_turn
+from skyledger.llm.passage_dedup import remove_repeated_passages
 from skyledger.llm.secret_scan import KNOWN_PATTERNS, find_secrets
+from skyledger.llm.token_counts import count_tokens
 from skyledger.operators.shaping import on_all_cores
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHINGLE_WORDS = 4
 SHINGLE_SIMILARITY = 0.85
+BPE_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+
+
+def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """A vocabulary file in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    model = train_extractor(_table(spark, data_dir, "pages"))
+    texts = extract_main_text(_spread_table(spark, data_dir, "pages"), model)
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document. A quarter is held out of training to judge the model by, as are null ids."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 4
+    docs = _spread_table(spark, data_dir, "documents")
+    language = language_of(F.col("text"), train_language_model(docs.where(fold != 2)))
+    predicted = docs.select("doc_id", fold.eqNullSafe(2).alias("held_out"), language.alias("language"))
+    return predicted.select("doc_id", "held_out", "language.*")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +77,34 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(docs, carry=["text_sha256"]).drop("row_key")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's passages of 50 words or more that another has too, and its text without the later copies."""
+    cleaned = remove_repeated_passages(_spread_table(spark, data_dir, "documents"))
+    has_repeats = (F.col("repeated_words") > 0).alias("has_repeats")
+    return cleaned.select("doc_id", has_repeats, "repeated_words", "removed_words", "spans", "text")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of its ids and of what they decode to."""
+    tokens = round_trip(_spread_table(spark, data_dir, "documents"), vocabulary_path(BPE_VOCABULARY, tokenizer_dir))
+    return tokens.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's group of near copies, at a cosine of 0.9 or more, and the one that stays."""
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings")).drop("row_key")
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens under a unigram model."""
+    return count_tokens(_spread_table(spark, data_dir, "documents"), vocabulary_path(PIECE_VOCABULARY, tokenizer_dir))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by the Jaccard similarity of word shingles."""
     links = jaccard_join(_spread_table(spark, data_dir, "documents"), SHINGLE_WORDS, SHINGLE_SIMILARITY)
