@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Characters on which all Unicode versions agree and that NFC leaves alone: Latin, Cyrillic and common punctuation.
-_SETTLED_RANGES = ((0x09, 0x0D), (0x20, 0x7E), (0xA0, 0x24F), (0x400, 0x45F), (0x2010, 0x2027))
+_SETTLED_RANGES = ((0x09, 0x0D), (0x20, 0x7E), (0xA0, 0x12F), (0x131, 0x17F), (0x400, 0x45F), (0x2010, 0x2027))
 _SETTLED = "".join(chr(code) for first, last in _SETTLED_RANGES for code in range(first, last + 1))
 _ALL_SETTLED = re.compile(f"[{re.escape(_SETTLED)}]*")
 _CHARACTER_CLASS = re.compile(r"\[[^\]]*\]|\\p\{\w+\}|\\[sS]")
