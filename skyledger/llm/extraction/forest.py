@@ -73,51 +73,47 @@ class Forest:
 
     def features(self) -> np.ndarray:
         """One row per node: tag, attribute words, depth, subtree density, siblings, and the same of its ancestors."""
-        place = np.arange(len(self.kind))
-        marked_content = (self.is_a("article") | self.is_a("main") | (self.content_words > 0)) & ~self.marked_furniture
-        is_landmark_content = marked_content & (self.is_a("article") | self.is_a("main"))
-        nodes, tags, chars, links, paragraphs, headlines, articles, contents, furniture = self.subtree_sums(
-            place >= 0,
-            self.inline_tags + 1,
-            self.chars,
-            self.link_chars,
-            self.is_a("paragraph"),
-            self.is_a("headline"),
-            is_landmark_content,
-            marked_content,
-            self.marked_furniture,
+        every = np.ones(len(self.kind))
+        is_article = (self.is_a("article") | self.is_a("main")) & ~self.marked_furniture
+        marked_content = is_article | ((self.content_words > 0) & ~self.marked_furniture)
+        own_prose = self.chars - self.link_chars
+        own_unmarked = own_prose * (self.nearest(self.marked_furniture) < 0)
+
+        nodes, tags, chars, prose, unmarked = self.subtree_sums(
+            every, self.inline_tags + 1, self.chars, own_prose, own_unmarked
         )
-        prose = chars - links
-        share = prose / (prose[self.root] + 1)
-        link_density = links / (chars + 1)
-        child_chars = self._over_children(self.chars) + self.chars
-        own_headlines = self._over_children(self.is_a("headline"))
-        subtree = [
-            *(chars, share, link_density, chars / tags, nodes, paragraphs, headlines, articles, contents, furniture),
-            *(child_chars / (chars + 1), own_headlines, self._over_children(place >= 0)),
+        paragraphs, headlines, articles, contents, furniture = self.subtree_sums(
+            self.is_a("paragraph"), self.is_a("headline"), is_article, marked_content, self.marked_furniture
+        )
+        share, unmarked_share = prose / (prose[self.root] + 1), unmarked / (unmarked[self.root] + 1)
+        link_density = (chars - prose) / (chars + 1)
+        direct_prose = self._over_children(own_prose * ~self.marked_furniture) + own_prose
+        densest = np.zeros(len(every))
+        np.maximum.at(densest, self.root, direct_prose)
+        profile = [
+            share,
+            unmarked_share,
+            link_density,
+            direct_prose / (prose + 1),
+            direct_prose / (densest[self.root] + 1),
+            headlines,
+            self._over_children(self.is_a("headline")),
         ]
 
-        def before(values: np.ndarray) -> np.ndarray:
-            running = np.cumsum(values) - values
-            return running - running[self.root]
-
-        own = [
-            *(self.is_a(kind) for kind in _TAG_KINDS),
-            *(self.content_words, self.furniture_words, self.depth, self.chars),
-            *(before(self.chars) / (chars[self.root] + 1), before(self.is_a("headline"))),
-            *(headlines[self.root], articles[self.root], contents[self.root], nodes[self.root]),
-        ]
+        columns = [self.is_a(kind) for kind in _TAG_KINDS]
+        columns += [self.content_words, self.furniture_words, self.depth, self.chars, self._over_children(every)]
+        columns += [chars, chars / tags, nodes, paragraphs, articles, contents, furniture]
+        columns += [self._before(self.chars) / (chars[self.root] + 1), self._before(self.is_a("headline"))]
+        columns += [column[self.root] for column in (headlines, articles, contents, nodes, unmarked / (prose + 1))]
+        columns += self._sibling_features(chars, link_density)
+        columns += profile + [column[above] for above in (self.parent, self.parent[self.parent]) for column in profile]
 
-        ancestors = []
-        for above in (self.parent, self.parent[self.parent]):
-            ancestors += [column[above] for column in (share, link_density, headlines, own_headlines, subtree[-3])]
         distances = []
-        for marked in (self.marked_furniture, marked_content, self.is_header, headlines > 0):
+        for marked in (marked_content, self.marked_furniture, self.is_header, headlines > 0):
             above = self.nearest(marked)
             distances.append(np.where(above < 0, _FAR, np.minimum(self.depth - self.depth[above], _FAR // 2)))
-            ancestors += [np.where(above < 0, -1, column[above]) for column in (share, headlines, articles)]
-        contrasts = [distances[0] - distances[1], distances[2] - distances[1]]
-        columns = [*own, *subtree, *self._sibling_features(chars, link_density), *ancestors, *distances, *contrasts]
+            columns += [np.where(above < 0, -1, column[above]) for column in (share, headlines, articles)]
+        columns += [*distances, distances[1] - distances[0], distances[2] - distances[0]]
         return np.array(columns, np.float32).T
 
     def decode(self, scores: np.ndarray) -> np.ndarray:
@@ -135,6 +131,10 @@ class Forest:
             roles[level] = np.where(allowed, best[level], -np.inf).argmax(axis=1)
         return roles
 
+    def _before(self, values: np.ndarray) -> np.ndarray:
+        running = np.cumsum(values) - values
+        return running - running[self.root]
+
     def _over_children(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.parent, values * (self.depth > 0), len(values))
 

@@ -22,7 +22,7 @@ _HTML_AT_ONCE = 1 << 20
 
 
 def train_extractor(
-    pages: DataFrame, sample_pages: int = 300, nodes_per_page: int = 100, composed_pages: int = 1500
+    pages: DataFrame, sample_pages: int = 300, nodes_per_page: int = 100, composed_pages: int = 2500
 ) -> BoostedTrees:
     """Fit the node classifier on a bounded sample.
 
