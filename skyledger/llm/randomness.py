@@ -33,13 +33,14 @@ ENCODINGS = (
     Encoding("base32", string.ascii_uppercase + "234567", 0.07),
     Encoding("base36", string.digits + string.ascii_lowercase, 0.065),
     Encoding("upper_base36", string.digits + string.ascii_uppercase, 0.065),
+    Encoding("mixed_letters", string.ascii_uppercase + string.ascii_lowercase, 0.05),
     Encoding("base62", string.digits + string.ascii_uppercase + string.ascii_lowercase, 0.055),
     Encoding("base64", string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/", 0.055),
     Encoding("base64url", string.ascii_uppercase + string.ascii_lowercase + string.digits + "-_", 0.055),
 )
 
-# Counters, alphabets and alternating patterns correlate with their next symbol at least this strongly.
-_ORDINARY_CORRELATION = 0.65
+# In counters, alphabets and alternating patterns, a symbol or its half of the alphabet predicts the next this well.
+_ORDINARY_CORRELATION = 0.75
 
 
 def battery(token: Column) -> Column:
