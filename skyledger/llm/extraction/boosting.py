@@ -5,7 +5,7 @@ import numpy as np
 from skyledger.llm.ftrl import log_softmax
 
 _BINS = 32
-_RIDGE = 2.0
+_RIDGE = 4.0
 _ROWS_PER_TREE = 8000
 _FEATURE_SHARE = 0.4
 
@@ -14,7 +14,7 @@ class BoostedTrees:
     """Complete binary trees, fitted to the softmax loss. Node i has the children 2i and 2i + 1; the root is 1."""
 
     def __init__(
-        self, rows: np.ndarray, labels: np.ndarray, classes: int, trees: int = 110, depth: int = 6, rate: float = 0.3
+        self, rows: np.ndarray, labels: np.ndarray, classes: int, trees: int = 100, depth: int = 6, rate: float = 0.25
     ):
         self._depth = depth
         self._features = np.zeros((trees, 2**depth), np.intp)

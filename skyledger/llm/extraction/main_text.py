@@ -6,6 +6,7 @@ semantic tags label themselves, and composed pages teach the layouts that do not
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,37 +19,31 @@ from skyledger.llm.extraction.dom import Page
 from skyledger.llm.extraction.forest import ARTICLE, FURNITURE, ROLES, WRAPPER, Forest
 from skyledger.llm.extraction.layouts import composed_page
 
+_EXAMPLES = "features array<float>, role long"
 _HTML_AT_ONCE = 1 << 20
+_COMPOSED_AT_ONCE = 250
+# Most nodes lie deep inside furniture and are easy. This share of them is enough to learn from.
+_INNER_FURNITURE_SHARE = 0.3
 
 
 def train_extractor(
-    pages: DataFrame, sample_pages: int = 300, nodes_per_page: int = 100, composed_pages: int = 2500
+    pages: DataFrame, sample_pages: int = 300, nodes_per_page: int = 100, composed_pages: int = 4000
 ) -> BoostedTrees:
     """Fit the node classifier on a bounded sample.
 
     It holds at most ``nodes_per_page`` nodes from each of at most ``sample_pages`` of the given pages, chosen by
-    hash, and all nodes of ``composed_pages`` pages. An empty table or one without semantic markup leaves only those.
+    hash, and the nodes of ``composed_pages`` pages. An empty table or one without semantic markup leaves only those.
     """
     share = min(1.0, 2 * sample_pages / max(pages.count(), 1))
     drawn = pages.select("html", F.xxhash64("html").alias("lot")).where(F.col("lot") <= (2 * share - 1) * 2.0**63)
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for html in values_of(batch["html"]):
-                forest = Forest([Page(html)])
-                if (roles := roles_from_markup(forest)) is not None:
-                    chosen = np.random.default_rng(0).permutation(len(roles))[:nodes_per_page]
-                    rows = forest.features()[chosen]
-                    features = as_lists(rows.ravel(), np.full(len(rows), rows.shape[1]))
-                    yield pa.record_batch({"features": features, "role": roles[chosen]})
-
     sample = drawn.distinct().orderBy("lot").limit(sample_pages)
-    labelled = sample.mapInArrow(label, "features array<float>, role long").toArrow()
-    composed, composed_roles = zip(*map(composed_page, range(composed_pages)))
-    rows = Forest(composed).features()
-    own_rows = labelled["features"].combine_chunks().flatten().to_numpy().reshape(-1, rows.shape[1])
-    roles = np.concatenate([*composed_roles, labelled["role"].to_numpy()])
-    return BoostedTrees(np.vstack([rows, own_rows]), roles, len(ROLES))
+    own = sample.mapInArrow(partial(_own_examples, nodes_per_page=nodes_per_page), _EXAMPLES)
+    first_seeds = pages.sparkSession.range(0, composed_pages, _COMPOSED_AT_ONCE)
+    composed = first_seeds.mapInArrow(partial(_composed_examples, pages=composed_pages), _EXAMPLES)
+
+    examples = own.union(composed).toArrow()
+    rows = examples["features"].combine_chunks().flatten().to_numpy().reshape(len(examples), -1)
+    return BoostedTrees(rows, examples["role"].to_numpy(), len(ROLES))
 
 
 def roles_from_markup(forest: Forest) -> np.ndarray | None:
@@ -85,3 +80,26 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees, carry: tuple[str, .
 
     schema = pages.select(*carry, F.col("html").alias("text")).schema
     return pages.select(*carry, "html").mapInArrow(extract, schema)
+
+
+def _examples(forest: Forest, roles: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
+    rows = forest.features()[chosen]
+    features = as_lists(rows.ravel(), np.full(len(rows), rows.shape[1]))
+    return pa.record_batch({"features": features, "role": roles[chosen]})
+
+
+def _own_examples(batches: Iterator[pa.RecordBatch], nodes_per_page: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for html in values_of(batch["html"]):
+            forest = Forest([Page(html)])
+            if (roles := roles_from_markup(forest)) is not None:
+                yield _examples(forest, roles, np.random.default_rng(0).permutation(len(roles))[:nodes_per_page])
+
+
+def _composed_examples(batches: Iterator[pa.RecordBatch], pages: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in values_of(batch["id"]):
+            composed, roles = zip(*map(composed_page, range(first, min(first + _COMPOSED_AT_ONCE, pages))))
+            forest, roles = Forest(composed), np.concatenate(roles)
+            is_drawn = np.random.default_rng(first).random(len(roles)) < _INNER_FURNITURE_SHARE
+            yield _examples(forest, roles, is_drawn | (roles[forest.parent] != FURNITURE))
