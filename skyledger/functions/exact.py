@@ -40,3 +40,8 @@ def exact_sum(value: Column, places: int | None = None) -> Column:
 def exact_mean(value: Column, places: int | None = None) -> Column:
     """Aggregate: the mean of the non-null values; null if there are none."""
     return from_millionths(F.sum(millionths(value)), F.count(value), places)
+
+
+def varies(value: Column | str) -> Column:
+    """Aggregate: whether the values differ. A variance cannot tell, as merging partial ones leaves a residue."""
+    return F.min(value) < F.max(value)

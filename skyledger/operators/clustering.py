@@ -1,41 +1,39 @@
 """k-means that gives the same groups however the rows are ordered or partitioned.
 
-MLlib's seeding depends on the partitioning and tries a single start. Here many starts are tried on a
-fixed-size weighted sample (Bachem, Lucic and Krause, "Scalable k-means clustering via lightweight
-coresets", 2018), and the best is refined by Lloyd passes over all rows.
+MLlib's seeding depends on the partitioning and tries a single start. Here many starts are seeded from all
+rows by k-means++, with hashes in place of dice. They advance together, one pass over the rows per step, until
+each has converged, and the one with the least cost wins. Only centres are ever collected.
 """
 
-from collections.abc import Sequence
+import json
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.exact import exact_mean, exact_sum
+from skyledger.functions.exact import exact_mean, exact_sum, varies
 from skyledger.sources.scratch import checkpointed
 
-_SAMPLE_SIZE = 400
-_STARTS = 20
-_MAX_PASSES = 30
-_LEAST_GAIN = 0.01
+Centres = list[list[float]]
 
 
-def with_cluster(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> DataFrame:
+def with_cluster(rows: DataFrame, features: Sequence[str], k: int, starts: int = 16, seed: int = 0) -> DataFrame:
     """Add ``cluster``, one of ``k`` non-empty groups of the standardised features, numbered from 0.
 
     There are fewer groups only if there are fewer distinct points. Features must not be null.
     """
     rows = checkpointed(rows)
-    points = rows.withColumn("point", _standardised(rows, features))
-    sample, weights = _weighted_sample(points, len(features), seed)
-    if not len(sample):
+    if rows.isEmpty():
         return rows.withColumn("cluster", F.lit(0))
-    centres = _refined(points, _best_start(sample, weights, min(k, len(sample)), seed))
-    return _assigned(points, centres).select(*rows.columns, "cluster")
+    points = rows.withColumn("point", _standardised(rows, features))
+    best = _converged(points, _seeded(points, k, starts, seed), len(features))
+    return _assigned(points, {0: best}).select(*rows.columns, "cluster")
 
 
 def _standardised(rows: DataFrame, features: Sequence[str]) -> Column:
-    moments = rows.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in features)).first()
+    moments = rows.agg(*(F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in features)).first()
     scaled = []
     for name, pair in zip(features, moments):
         # Ten digits leave out the noise that the order of summation puts into the last ones.
@@ -44,73 +42,47 @@ def _standardised(rows: DataFrame, features: Sequence[str]) -> Column:
     return F.array(*scaled)
 
 
-def _squared_length(vector: Column) -> Column:
-    return F.aggregate(vector, F.lit(0.0), lambda total, part: total + part * part)
-
-
-def _weighted_sample(points: DataFrame, dimensions: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample of the distinct points that favours outliers, weighted to stand for all rows."""
-    importance = F.col("count") * (1 + _squared_length(F.col("point")) / dimensions)
-    chance = (F.pmod(F.xxhash64("point", F.lit(seed)), 2**40) + 1) / 2**40
-    drawn = (
-        points.groupBy("point")
-        .count()
-        .withColumns({"importance": importance, "priority": importance / chance})
-        .orderBy(F.desc("priority"), "point")
-        .take(_SAMPLE_SIZE + 1)
-    )
-    threshold = drawn.pop()["priority"] if len(drawn) > _SAMPLE_SIZE else 0
-    weights = [row["count"] * max(1, threshold / row["importance"]) for row in drawn]
-    return np.array([row["point"] for row in drawn]), np.array(weights, dtype=float)
-
-
-def _best_start(sample: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The cheapest centres that k-means++ and Lloyd's algorithm find on the sample."""
-    random = np.random.default_rng(seed)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    def fit() -> np.ndarray:
-        centres = sample[:0]
-        while len(centres) < k:
-            odds = weights * distances(centres).min(axis=1) if len(centres) else weights
-            centres = np.vstack([centres, random.choice(sample, p=odds / odds.sum())])
-        nearest = distances(centres).argmin(axis=1)
-        for _ in range(_MAX_PASSES):
-            shares = np.eye(k)[nearest].T * weights
-            moved = shares @ sample / shares.sum(axis=1, keepdims=True)
-            nearest = distances(moved).argmin(axis=1)
-            if len(np.unique(nearest)) < k or np.array_equal(moved, centres):
-                break
-            centres = moved
-        return centres
-
-    return min((fit() for _ in range(_STARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
-
-
-def _assigned(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    distances = F.transform(
-        F.lit(centres.tolist()), lambda centre: _squared_length(F.zip_with(centre, "point", lambda a, b: a - b))
+def _assigned(points: DataFrame, starts: Mapping[int, Centres]) -> DataFrame:
+    """One row per point and ``start``, with the nearest ``cluster`` and the squared distance to it as ``cost``."""
+    listed = json.dumps([{"start": start, "centres": centres} for start, centres in starts.items()])
+    each_start = F.inline(F.from_json(F.lit(listed), "array<struct<start: int, centres: array<array<double>>>>"))
+    distances = F.expr(
+        "transform(centres, centre -> aggregate(zip_with(centre, point, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d))"
     )
     nearest = F.array_min("distances")
-    return points.withColumn("distances", distances).withColumns(
-        {"cluster": (F.array_position("distances", nearest) - 1).cast("int"), "cost": nearest}
+    return (
+        points.select("*", each_start)
+        .withColumn("distances", distances)
+        .withColumns({"cluster": (F.array_position("distances", nearest) - 1).cast("int"), "cost": nearest})
     )
 
 
-def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd passes over all points, until one gains little or would leave a group empty."""
-    mean = F.array(*(exact_mean(F.col("point")[i]) for i in range(centres.shape[1])))
-    kept, kept_cost = centres, np.inf
-    for _ in range(_MAX_PASSES):
-        groups = _assigned(points, centres).groupBy("cluster")
-        summaries = sorted(groups.agg(mean.alias("mean"), exact_sum(F.col("cost")).alias("cost")).collect())
-        if len(summaries) < len(centres):
-            break
-        cost = sum(summary["cost"] for summary in summaries)
-        if cost >= kept_cost * (1 - _LEAST_GAIN):
-            return centres
-        kept, kept_cost = centres, cost
-        centres = np.array([summary["mean"] for summary in summaries])
-    return kept
+def _seeded(points: DataFrame, k: int, starts: int, seed: int) -> dict[int, Centres]:
+    """Draw each next centre with odds in proportion to its cost, as the winner of a race of exponential clocks."""
+    chosen = {start: [] for start in range(starts)}
+    for turn in range(k):
+        chance = (F.pmod(F.xxhash64("point", "start", F.lit(turn), F.lit(seed)), 2**52) + 1) / 2**52
+        odds = F.coalesce("cost", F.lit(1.0))
+        winner = F.min(F.struct(-F.log(chance) / odds, "point"))["point"]
+        for start, point in _assigned(points, chosen).where(odds > 0).groupBy("start").agg(winner).collect():
+            chosen[start].append(point)
+    return chosen
+
+
+def _converged(points: DataFrame, moving: Mapping[int, Centres], dimensions: int) -> Centres:
+    """Lloyd passes. A start is finished when a pass no longer lowers its cost or would leave a group empty."""
+    mean = F.array(*(exact_mean(F.col("point")[i]) for i in range(dimensions))).alias("mean")
+    total_cost = exact_sum(F.col("cost")).alias("cost")
+    reached = {start: (math.inf, centres) for start, centres in moving.items()}
+    while moving:
+        groups = defaultdict(list)
+        for group in sorted(_assigned(points, moving).groupBy("start", "cluster").agg(mean, total_cost).collect()):
+            groups[group["start"]].append(group)
+        improved = {}
+        for start, centres in moving.items():
+            cost = sum(group["cost"] for group in groups[start])
+            if len(groups[start]) == len(centres) and cost < reached[start][0]:
+                reached[start] = cost, centres
+                improved[start] = [group["mean"] for group in groups[start]]
+        moving = improved
+    return min(reached.values())[1]

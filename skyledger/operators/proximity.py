@@ -21,7 +21,7 @@ _AXES = ("x", "y", "z")
 _REACH = 1.75
 # Each pair of cells within reach of each other, from the side of the lesser cell.
 _STEPS = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
-# After this many halvings the points of a box differ by rounding error only.
+# After this many halvings the points of a box differ by rounding error only, and few of them are distinct.
 _FINEST_DEPTH = 40
 
 
@@ -48,7 +48,9 @@ def linked_cells(placed: DataFrame, radius_km: float, comparisons_per_pair: int
     points = placed.select("layer", "point")
     pairs = _neighbouring_cells(_boxes(points, 0), radius_km)
     links = []
-    for depth in range(_FINEST_DEPTH):
+    for depth in range(_FINEST_DEPTH + 1):
+        if depth == _FINEST_DEPTH:
+            points, comparisons_per_pair = points.distinct(), math.inf
         judged = checkpointed(_judged(pairs, comparisons_per_pair))
         found = _close_pairs(judged, points, depth)
         crowded = judged.where(F.col("verdict") == "crowded")

@@ -163,6 +163,16 @@ def test_clusters_find_a_lone_outlier_whatever_the_partitioning(spark):
     assert Counter(cluster for _, cluster in one)[one[7][1]] == 1
 
 
+def test_thousands_of_points_get_one_tight_grouping_under_any_partitioning(spark, many_tasks):
+    dice = np.random.default_rng(0)
+    points = dice.normal(size=(9, 4))[dice.integers(9, size=4_000)] * 3 + dice.normal(size=(4_000, 4))
+    rows = frame(spark, "id long, a double, b double, c double, d double", [(i, *p) for i, p in enumerate(points)])
+    one, other = (values(with_cluster(rows.repartition(n), list("abcd"), 5), "id", "cluster") for n in (2, 7))
+    scaled = (points - points.mean(axis=0)) / points.std(axis=0)
+    assert one == other
+    assert spread_around_means(scaled, np.array(one)[:, 1]) <= 1.1 * best_known_spread(scaled, 5)
+
+
 def test_fewer_distinct_points_give_fewer_clusters(spark):
     clustered = with_cluster(frame(spark, "x double", [(1.0,), (1.0,), (2.0,)]), ["x"], 5)
     assert values(clustered.distinct(), "cluster") == [0, 1]
