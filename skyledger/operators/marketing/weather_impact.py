@@ -7,7 +7,7 @@ spend, and a hot city's campaigns are spread over its days.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.exact import exact_mean, exact_sum
+from skyledger.functions.exact import exact_mean, exact_sum, varies
 from skyledger.functions.metrics import percent, percent_change, ratio
 from skyledger.functions.weather import is_plausible, plausible, rainy_hours
 from skyledger.operators.marketing.feed import CAMPAIGN_DAY, PAIR, with_sector
@@ -111,10 +111,8 @@ def rain_lag_correlation(
         .withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(max_lag_days))))
         .withColumn("date", F.date_add(F.col("date").cast("date"), "lag_days"))
     )
-    # Unlike corr, this gives null instead of an error when either series is constant.
-    correlation = F.try_divide(
-        F.covar_pop("rain_mm", "conversions"), F.stddev_pop("rain_mm") * F.stddev_pop("conversions")
-    )
+    spread = F.stddev_pop("rain_mm") * F.stddev_pop("conversions")
+    correlation = F.try_divide(_covariance_if_varying("rain_mm", "conversions"), spread)
     return (
         with_daily_weather(brand_city_days(figures).dropna(subset="conversions"), earlier_rain)
         .groupBy("brand", "city", "lag_days")
@@ -150,7 +148,7 @@ def conversion_model(figures: DataFrame, readings: DataFrame, least_observations
         .groupBy("brand", "campaign_id")
         .agg(
             F.count("*").alias("days"),
-            *((F.covar_pop(*pair) * F.count("*")).alias(name) for name, pair in products.items()),
+            *(F.zeroifnull(_covariance_if_varying(*pair) * F.count("*")).alias(name) for name, pair in products.items()),
         )
         .groupBy("brand")
         .agg(
@@ -161,3 +159,8 @@ def conversion_model(figures: DataFrame, readings: DataFrame, least_observations
         )
         .where(F.col("observations") >= least_observations)
     )
+
+
+def _covariance_if_varying(one: str, other: str) -> Column:
+    """Aggregate: the covariance of two columns; null if either is constant."""
+    return F.when(varies(one) & varies(other), F.covar_pop(one, other))

@@ -1,4 +1,4 @@
-"""Small models learned from the hourly history. Each is fitted by aggregation, in a fixed number of passes."""
+"""Small models learned from the hourly history. Each is fitted by aggregation over all rows."""
 
 from datetime import date, timedelta
 
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import MICROS_PER_HOUR, utc_instant
-from skyledger.functions.exact import exact_mean
+from skyledger.functions.exact import exact_mean, varies
 from skyledger.functions.weather import is_plausible, plausible, rainy_hours
 from skyledger.operators.clustering import with_cluster
 from skyledger.operators.weather.history import current_readings
@@ -93,8 +93,9 @@ def _least_squares(training: DataFrame, predictors: list[Column], target: Column
     """The fitted model as an expression, null if the fit is not unique, and the number of training rows."""
     columns = [*predictors, target]
     upper = np.triu_indices(len(columns))
-    count, means, moments = training.agg(
+    count, all_vary, means, moments = training.agg(
         F.count("*"),
+        F.least(*map(varies, predictors)),
         F.array(*map(F.avg, columns)),
         F.array(*(F.covar_pop(columns[i], columns[j]) for i, j in zip(*upper))),
     ).first()
@@ -102,7 +103,7 @@ def _least_squares(training: DataFrame, predictors: list[Column], target: Column
     covariance[upper] = covariance.T[upper] = moments if count else 0
     among, with_target = covariance[:-1, :-1], covariance[:-1, -1]
     spread = np.sqrt(among.diagonal())
-    if not spread.all() or np.linalg.eigvalsh(among / np.outer(spread, spread)).min() < _COLLINEAR:
+    if not (all_vary and spread.all()) or np.linalg.eigvalsh(among / np.outer(spread, spread)).min() < _COLLINEAR:
         return F.lit(None).cast("double"), count
     slopes = np.linalg.solve(among, with_target).tolist()
     return sum((column - mean) * slope for column, mean, slope in zip(predictors, means, slopes)) + means[-1], count

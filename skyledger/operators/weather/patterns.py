@@ -154,9 +154,12 @@ def fill_temperature_gaps(readings: DataFrame, longest_gap_hours: int = 6) -> Da
     gap, step = F.coalesce(F.col("next.hour") - F.col("hour"), F.lit(1)), F.col("step")
     blend = millionths(F.col("temperature_c")) * (gap - step) + millionths(F.col("next.temperature_c")) * step
     observed, bridged = step == 0, gap <= longest_gap_hours
+    # One far-off timestamp makes a gap of millions of hours, so a gap is unrolled a block at a time.
+    block_hours = _BLOCK_SECONDS // SECONDS_PER_HOUR
     return (
         _with_next_anchor(anchors)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), gap - 1)))
+        .withColumn("first_step", F.explode(F.sequence(F.lit(0), gap - 1, F.lit(block_hours))))
+        .withColumn("step", F.explode(F.sequence("first_step", F.least(F.col("first_step") + block_hours, gap) - 1)))
         .select(
             "city",
             F.timestamp_seconds((F.col("hour") + step) * SECONDS_PER_HOUR).alias("hour_ts"),
