@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from skyledger.schemas import BOOLEAN, STRING, record
+from skyledger.schemas import STRING, record
 
 _NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 _DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
@@ -52,24 +52,29 @@ def parse_json_object(
     """The text as a struct; null unless it is exactly one JSON object that fits the schema.
 
     With ``on_misfit``, an object that does not fit becomes what that function makes of the members
-    that did. Spark stops reading at the end of the first value, so the text is put inside a wrapper,
-    which shows up anything that trails it.
+    that did. Repeated members and the bare tokens NaN and Infinity are accepted, as most readers do.
+
+    Spark stops reading at the end of the first value. The text is therefore put in an array between
+    two seals that carry its digest. It cannot supply those itself, so anything that trails it shows.
     """
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
-    wrapper = record(documents=ArrayType(schema), complete=BOOLEAN, misfit=STRING)
+    digest = F.sha1(text)
+    seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"documents":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    wrapper = record(documents=ArrayType(record(schema, _seal=STRING)), misfit=STRING)
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "misfit"}
 
     def sole_document(parsed: Column) -> Column:
-        whole = parsed["complete"] & (F.array_size(parsed["documents"]) == 1)
-        document = F.when(whole, F.get(parsed["documents"], 0))
+        first, middle, last = (F.get(parsed["documents"], place) for place in range(3))
+        whole = (F.array_size(parsed["documents"]) == 3) & (first["_seal"] == last["_seal"]) & (last["_seal"] == digest)
+        document = F.when(whole, middle.dropFields("_seal"))
         return F.when(parsed["misfit"].isNull(), document).otherwise(on_misfit and on_misfit(document))
 
     return using_once(F.from_json(wrapped, wrapper, options), sole_document)
 
 
-def is_json(text: Column) -> Column:
-    """Whether the text is well-formed JSON to its very end."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one well-formed JSON object."""
+    return parse_json_object(text, record(any_member=STRING)).isNotNull()
 
 
 def using_once(value: Column, use: Callable[[Column], Column]) -> Column:

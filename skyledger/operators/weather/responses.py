@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from skyledger.functions.clock import utc_day, utc_day_text
-from skyledger.functions.parsing import finite, is_json, parse_instant, parse_json_object, parse_number, using_once
+from skyledger.functions.parsing import (
+    finite,
+    is_json_object,
+    parse_instant,
+    parse_json_object,
+    parse_number,
+    using_once,
+)
 from skyledger.functions.weather import MISSING_CODE
 from skyledger.operators.shaping import with_computed_once
 from skyledger.schemas import DOUBLE, STRING, record
@@ -47,7 +54,7 @@ def with_payload(responses: DataFrame, variables: Sequence[str]) -> DataFrame:
         return F.when(texts.isNotNull(), F.struct(*coordinates, numbers.alias("hourly")))
 
     body = F.col("body")
-    as_text = parse_json_object(body, schema(STRING), lambda fitting: F.when(is_json(body), fitting))
+    as_text = parse_json_object(body, schema(STRING), lambda fitting: F.when(is_json_object(body), fitting))
     payload = parse_json_object(body, schema(DOUBLE), lambda _: using_once(as_text, with_numbers))
     return with_computed_once(responses, "payload", payload)
 
@@ -90,6 +97,19 @@ def usable_hours() -> Column:
     return F.when(F.col("accepted"), F.array_size(usable))
 
 
+def first_hours(validated: DataFrame, limit: int) -> DataFrame:
+    """The accepted responses cut off after ``limit`` usable hours, each with the ``usable_hours`` that it had."""
+    hourly, usable = F.col("payload.hourly"), F.col("usable")
+    lengths = F.transform(hourly["time"], lambda time, pos: F.when(parse_instant(time).isNotNull(), pos + 1))
+    length = F.zeroifnull(F.array_max(F.slice(usable, 1, limit)))
+    arrays = F.struct(*(F.slice(hourly[name], 1, length).alias(name) for name in ("time", *HOURLY_VARIABLES)))
+    return (
+        with_computed_once(validated.where("accepted"), "usable", F.array_compact(lengths))
+        .withColumns({"payload": F.col("payload").withField("hourly", arrays), "usable_hours": F.array_size(usable)})
+        .drop("usable")
+    )
+
+
 def flatten_hourly(
     validated: DataFrame, keep: Sequence[str] = ("response_id",), extra: Mapping[str, str] | None = None
 ) -> DataFrame:

@@ -1,13 +1,13 @@
 """What became of each run's requests: the rows to load, the failures, and a summary per run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import SECONDS_PER_HOUR, at_utc_hour, time_bucket
 from skyledger.functions.parsing import parse_day, parse_instant
-from skyledger.operators.ranking import greatest_row, top_rows
+from skyledger.operators.ranking import greatest_row
 from skyledger.operators.weather.hourly import as_hourly_table
-from skyledger.operators.weather.responses import flatten_hourly, usable_hours, validate_responses
+from skyledger.operators.weather.responses import first_hours, flatten_hourly, usable_hours, validate_responses
 from skyledger.schemas import HOURLY_TABLE, REQUEST_KEY
 
 REQUEST = tuple(REQUEST_KEY.names)
@@ -88,7 +88,18 @@ def request_coverage(answers: DataFrame) -> DataFrame:
 
 
 def preview(answers: DataFrame, limit: int = 10) -> DataFrame:
-    """Each run's first rows in list order, then array order, with the ``total_rows`` of the whole run."""
-    first = top_rows(hourly_rows(answers), ["run_id"], ["list_pos", "pos"], limit)
-    totals = answers.groupBy("run_id").agg(F.sum(usable_hours()).alias("total_rows"))
-    return first.join(totals, "run_id").select(*REQUEST, "pos", "total_rows", *HOURLY_TABLE.names)
+    """Each run's first rows in list order, then array order, with the ``total_rows`` of the whole run.
+
+    A window over a run sees at most ``limit`` rows for each name in its city list.
+    """
+    keep = (*REQUEST, "usable_hours")
+    rows = as_hourly_table(flatten_hourly(first_hours(answers, limit), keep), keep=(*keep, "pos"))
+    run = Window.partitionBy("run_id")
+    in_order = run.orderBy("list_pos", "pos")
+    opens_request = ~F.lag("list_pos").over(in_order).eqNullSafe(F.col("list_pos"))
+    return (
+        rows.withColumns({"place": F.row_number().over(in_order), "opens_request": opens_request})
+        .withColumn("total_rows", F.sum(F.when(F.col("opens_request"), F.col("usable_hours"))).over(run))
+        .where(F.col("place") <= limit)
+        .select(*REQUEST, "pos", "total_rows", *HOURLY_TABLE.names)
+    )

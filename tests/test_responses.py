@@ -12,6 +12,12 @@ from skyledger.operators.weather.responses import (
 from tests.builders import at, payload, records, response, table, values
 
 GOOD = json.dumps(payload())
+TAILS_THAT_CLOSE_A_WRAPPER = (
+    '],"x":[1',
+    '],"complete":true} <html>',
+    ',{"_seal":""}]} <html>',
+    '],"documents":[{},' + GOOD,
+)
 
 
 def landed(spark, *bodies):
@@ -27,6 +33,10 @@ def test_each_fault_has_its_reason(spark):
         (payload(time=["2026-05-26T00:00", "end"], weathercode=[1, "end"]), None),
         *((body, "bad_json") for body in (None, "", "null", "<html>", GOOD[:-1], f"[{GOOD}]", GOOD.replace('"', "'"))),
         *((GOOD + tail, "bad_json") for tail in (" x", "}", "]}", GOOD, "," + GOOD)),
+        *((GOOD + tail, "bad_json") for tail in TAILS_THAT_CLOSE_A_WRAPPER),
+        (json.dumps(payload(time="x")) + TAILS_THAT_CLOSE_A_WRAPPER[0], "bad_json"),
+        (json.dumps(payload(time="x"))[:-1] + ', "latitude": 1}', "missing_array"),
+        (GOOD.replace("[55, 55]", "[55, NaN]"), None),
         (GOOD.replace("[55, 55]", "[55,, 55]"), "bad_json"),
         *(({**payload(), "hourly": other}, "no_hourly") for other in (None, [], "", 3)),
         (GOOD.replace("hourly", "Hourly"), "no_hourly"),
@@ -40,6 +50,11 @@ def test_each_fault_has_its_reason(spark):
     assert verdicts == [(i, reason) for i, (_, reason) in enumerate(cases, 1)]
 
 
+def test_no_reader_takes_a_body_that_goes_on_after_its_object(spark):
+    responses = landed(spark, *(GOOD + tail for tail in TAILS_THAT_CLOSE_A_WRAPPER))
+    assert extract_variables(responses, ["precipitation"]).count() == payload_schema_drift(responses).count() == 0
+
+
 def test_a_failed_fetch_outranks_its_body(spark):
     rows = [
         response(1, transport_error="timeout", http_status=500),
