@@ -1,9 +1,11 @@
 """How stored tables are partitioned.
 
 Hourly tables go by day, the unit in which they are queried and refetched. Tables with a row per day
-are far smaller and go by calendar week, which keeps their files from becoming tiny.
+are far smaller and go by calendar week, which keeps their files from becoming tiny. Tables that
+streams maintain are split further into buckets, of which a micro-batch rewrites only those it touches.
 """
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, SparkSession
@@ -12,7 +14,7 @@ from pyspark.sql.types import DataType, StructType
 
 from skyledger.functions.clock import utc_day
 from skyledger.schemas import HOURLY_READINGS, HOURLY_TABLE, record
-from skyledger.sources.tables import CatalogTable, ParquetTable
+from skyledger.sources.tables import Buckets, CatalogTable, ParquetTable
 
 _HOUR_ORDER = ("city", "hour_ts")
 
@@ -27,6 +29,11 @@ def table_by_week(spark: SparkSession, path: str, schema: StructType, day: Colum
     return ParquetTable(spark, path, schema, "week_of", F.trunc(day, "week"), sort_by)
 
 
+def bucketed(table: ParquetTable, key: str, count: int | None) -> ParquetTable:
+    """The table with ``count`` buckets by ``key`` in each day or week; unchanged without a count."""
+    return table if count is None else replace(table, buckets=Buckets(key, count))
+
+
 def week_partition(day: date) -> str:
     """The partition of a ``table_by_week`` that holds a day."""
     return (day - timedelta(days=day.weekday())).isoformat()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.jobs.layouts import readings_table, table_by_week
+from skyledger.jobs.layouts import bucketed, readings_table, table_by_week
 from skyledger.operators.weather import history
 from skyledger.operators.weather.hourly import as_hourly_table, with_date
 from skyledger.operators.weather.reports import daily_weather
@@ -27,12 +27,25 @@ DAILY_WEATHER = record(
 )
 
 
+def restore_loads(table: ParquetTable, readings: DataFrame) -> None:
+    """Append a history as its daily loads would have, so that no file mixes two run dates."""
+    run_dates = sorted(day for (day,) in readings.select("run_date").distinct().collect())
+    if run_dates:
+        load = F.array_position(F.lit(run_dates), F.col("run_date")).cast("int") - 1
+        table.append(readings.repartitionById(len(run_dates), load), rebalance=False)
+
+
 def overwrite_days(table: ParquetTable, responses: DataFrame) -> None:
     """Let each refetched city-day replace its stored rows. Other cities' rows of that day stay.
 
     ``table`` has a ``date`` column, and is either the hourly table or a table of bare readings.
     """
-    refetched = as_hourly_table(history.last_fetched_days(_fetched_rows(responses)))
+    replace_days(table, validate_responses(responses))
+
+
+def replace_days(table: ParquetTable, validated: DataFrame) -> None:
+    """``overwrite_days`` for responses that have been validated already."""
+    refetched = as_hourly_table(history.last_fetched_days(_fetched_rows(validated)))
     table.upsert(refetched.select(*table.declared.names), CITY_DAY)
 
 
@@ -53,7 +66,7 @@ class CurrentHours:
 
     def upsert(self, responses: DataFrame, batch: str) -> None:
         """Insert the new hours of the batch so named, update the revised ones and ignore the stale ones."""
-        with cached(history.last_fetched_hours(_fetched_rows(responses))) as incoming:
+        with cached(history.last_fetched_hours(_fetched_rows(validate_responses(responses)))) as incoming:
             self.table.merge(incoming, lambda stored: history.upsert_hours(stored, incoming, batch))
 
     def after(self, batch: str) -> DataFrame:
@@ -69,19 +82,20 @@ class DailyRollup:
     the stored hours rather than adjusted.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.hours = readings_table(spark, f"{root}/hours")
-        self.days = table_by_week(spark, f"{root}/days", DAILY_WEATHER, "date", "date", "city")
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+        days = table_by_week(spark, f"{root}/days", DAILY_WEATHER, "date", "date", "city")
+        self.hours = bucketed(readings_table(spark, f"{root}/hours"), "city", buckets)
+        self.days = bucketed(days, "city", buckets)
 
     def apply(self, load: DataFrame) -> set[str]:
         """Revise the city-days that a load of readings touches, and return their partitions."""
         touched_days = merge_current(self.hours, load)
-        if not self.days.stored_partitions():
+        if self.days.is_new():
             return self.days.upsert(daily_weather(self.hours.read()), CITY_DAY)
         touched = with_date(load).select(*CITY_DAY).distinct()
         hours = with_date(self.hours.read(touched_days)).join(touched, list(CITY_DAY), "left_semi")
         return self.days.upsert(daily_weather(hours), CITY_DAY)
 
 
-def _fetched_rows(responses: DataFrame) -> DataFrame:
-    return flatten_hourly(validate_responses(responses), keep=("response_id", "fetched_at"))
+def _fetched_rows(validated: DataFrame) -> DataFrame:
+    return flatten_hourly(validated, keep=("response_id", "fetched_at"))

@@ -34,6 +34,17 @@ def write_partitioned_history(spark: SparkSession, data_dir: str, today: date =
     return recent_days(table.read(), today)
 
 
+def compact_hourly(spark: SparkSession, data_dir: str, target_bytes: int = 128 << 20) -> DataFrame:
+    """The history, stored with a file per day and load and then compacted, with each day's files before and after."""
+    table = readings_table(spark, new_folder(spark, "readings"), date=STRING)
+    upkeep.restore_loads(table, read_table(spark, data_dir, "hourly_readings"))
+    before = table.file_sizes()
+    table.compact(target_bytes)
+    files = [(day, len(before[day]), len(sizes)) for day, sizes in table.file_sizes().items()]
+    counts = spark.createDataFrame(files, "date string, files_before bigint, files_after bigint")
+    return table.read().join(F.broadcast(counts), "date").select(*table.declared.names, "files_before", "files_after")
+
+
 def overwrite_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after every refetched city-day has replaced its stored rows."""
     readings, responses = read_tables(spark, data_dir, "hourly_readings", "weather_responses")

@@ -31,6 +31,19 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def data_file_sizes(self) -> list[int]:
+        """The bytes of each file in a folder that Spark would read."""
+        entries = self._system.listStatus(self._path)
+        return [entry.getLen() for entry in entries if not entry.getPath().getName().startswith(("_", "."))]
+
+    def pin(self, setting: str, value: object) -> None:
+        """Note in this folder a setting that its content depends on, or raise if it was made with another value."""
+        note = self / f"_{setting}"
+        if not note.exists():
+            note.create_text(str(value))
+        elif note.read_text() != str(value):
+            raise ValueError(f"{self.path} was made with {setting} {note.read_text()} and cannot go on with {value}")
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._system.open(self._path)

@@ -4,10 +4,12 @@ Plain Parquet has no transactions, so a table takes one writer at a time.
 """
 
 import json
+import math
 import secrets
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ _SCHEMAS = "_schemas"
 _STAGING = "_staging"
 _STAGED = "staged.json"
 _PUBLISHED = "published.json"
+_IN_BUCKET = "/bucket="
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -30,14 +33,37 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Splits every day or week of a table by a hash of ``key``, so that a small batch rewrites little of it."""
+
+    key: str
+    count: int
+
+    def number(self) -> Column:
+        """Each row's bucket."""
+        return F.pmod(F.xxhash64(self.key), F.lit(self.count))
+
+
+def periods_of(partitions: Collection[str]) -> set[str]:
+    """The whole days or weeks that some partitions lie in."""
+    return {partition.partition(_IN_BUCKET)[0] for partition in partitions}
+
+
+def same_buckets(partitions: Collection[str], periods: Collection) -> set[str]:
+    """The partitions of other days or weeks that have the bucket numbers of the given ones."""
+    numbers = {partition.partition(_IN_BUCKET)[2] for partition in partitions}
+    return {f"{period}{_IN_BUCKET}{number}" for period in periods for number in numbers}
+
+
 @dataclass(frozen=True, eq=False)
 class ParquetTable:
-    """A Parquet folder with one subfolder per value of ``partition``.
+    """A Parquet folder with one subfolder per value of ``partition``, and optionally one per bucket below that.
 
     ``partition_by`` computes that column where the rows do not bring it; readers see it only if the
-    schema declares it. Its values are days, weeks or a fixed number of buckets, so lists of them
-    stay short however large the table grows. Files are sorted by ``sort_by``, which lets a filter
-    on those columns skip most of each file.
+    schema declares it. Partitions are named like "2026-05-26" or "2026-05-26/bucket=3". They are days,
+    weeks and a fixed number of buckets, so lists of them stay short however large the table grows.
+    Files are sorted by ``sort_by``, which lets a filter on those columns skip most of each file.
     """
 
     spark: SparkSession
@@ -46,6 +72,7 @@ class ParquetTable:
     partition: str
     partition_by: Column | None = None
     sort_by: Sequence[str] = ()
+    buckets: Buckets | None = None
 
     def schema(self) -> StructType:
         """The declared columns, followed by those that appends have added."""
@@ -53,36 +80,53 @@ class ParquetTable:
         names = [name for name in versions.names() if name.endswith(".json")]
         return StructType.fromJson(json.loads((versions / names[-1]).read_text())) if names else self.declared
 
-    def stored_partitions(self) -> set[str]:
-        """The partitions that have a folder."""
-        prefix = f"{self.partition}="
-        return {name.removeprefix(prefix) for name in self._root.names() if name.startswith(prefix)}
+    def is_new(self) -> bool:
+        """Whether no row has ever been stored."""
+        return not self._periods() and not self._pending_stages()
+
+    def stored_partitions(self, among: Collection[str] | None = None) -> set[str]:
+        """The partitions that have a folder. In ``among``, a day or week stands for all its buckets."""
+        periods = self._periods() if among is None else self._periods() & periods_of(among)
+        if self.buckets is None:
+            return periods
+        return {
+            f"{period}/{name}"
+            for period in periods
+            for name in Location(self.spark, self._folder(period)).names()
+            if among is None or period in among or f"{period}/{name}" in among
+        }
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong in."""
-        distinct = rows.select(self._partition_value().alias("value")).distinct()
-        return {value for (value,) in distinct.select(F.col("value").cast("string")).collect()}
+        return {name for (name,) in rows.select(self._partition_name()).distinct().collect()}
+
+    def file_sizes(self) -> dict[str, list[int]]:
+        """The bytes of each data file, by partition."""
+        return {name: Location(self.spark, self._folder(name)).data_file_sizes() for name in self.stored_partitions()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The whole table, or only some partitions, without listing the others. An absent table is empty."""
-        schema, stored = self.schema(), self.stored_partitions()
-        wanted = stored if partitions is None else stored.intersection(partitions)
-        if not wanted:
-            return no_rows(self.spark, schema)
-        folders = [self.path] if wanted == stored else [self._folder(value) for value in sorted(wanted)]
-        on_disk = schema if self.partition in schema.names else record(schema, **{self.partition: STRING})
-        reader = self.spark.read.schema(on_disk).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
+        """The whole table, or only some partitions, without listing the others. An absent table is empty.
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table if it is absent. New columns widen it without rewriting a file."""
+        A rewrite that was staged in full but stopped before it was published counts as done.
+        """
+        for stage in self._pending_stages():
+            untouched = self.stored_partitions(partitions).difference(json.loads((stage / _STAGED).read_text()))
+            return self._scan(untouched).unionByName(self._staged(stage).read(partitions))
+        return self._scan(self._periods() if partitions is None else self.stored_partitions(partitions))
+
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add rows, creating the table if it is absent. New columns widen it without rewriting a file.
+
+        Without ``rebalance``, each task writes files of its own.
+        """
         stored = self.schema()
         widened = record(stored, StructType(new_fields(rows, stored)))
         self.recover()
-        self._writer(rows, widened).mode("append").options(**_own_attempt()).parquet(self.path)
+        writer = self._writer((self._rebalanced if rebalance else self._placed)(conform(rows, widened)))
         if len(widened) > len(stored):
-            # Noting the schema spares every later reader from merging the footers of all files.
+            # The note spares readers from merging all files' footers. It comes first, so no file has a column it lacks.
             (self._root / _SCHEMAS / f"{len(widened):05}.json").create_text(widened.json())
+        writer.mode("append").options(**_own_attempt()).parquet(self.path)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> set[str]:
         """Add the rows whose key is not stored yet, and return the partitions of all of them.
@@ -90,7 +134,7 @@ class ParquetTable:
         Repeating this completes an interrupted append.
         """
         self.recover()
-        if not self.stored_partitions():
+        if self.is_new():
             self.append(rows)
             return self.stored_partitions()
         with cached(rows):
@@ -104,31 +148,45 @@ class ParquetTable:
         The rows must not be computed from this table; ``rewrite`` is for that.
         """
         self.recover()
-        at_stake = self.stored_partitions().intersection(partitions) if partitions else set()
+        at_stake = self.stored_partitions(partitions)
         with cached(rows) if at_stake else nullcontext():
-            self._replace(rows, at_stake)
+            emptied = at_stake - self.partitions_of(rows) if at_stake else set()
+            self._replace(self._rebalanced(conform(rows, self.schema())), emptied)
 
     def rewrite(self, partitions: Collection[str], revise: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some partitions with ``revise(their stored rows)``; the others are not touched.
 
         Spark drops a partition just before it moves the new one in, and a stop in between would lose
-        the stored rows. The new content is therefore staged first, for ``recover`` to fall back on.
+        the stored rows. The new files are therefore staged first, for ``recover`` to fall back on, and
+        then copied in without a shuffle.
         """
         self.recover()
-        revised = revise(self.read(partitions))
-        if self.stored_partitions().isdisjoint(partitions):
+        at_stake = self.stored_partitions(partitions)
+        revised = revise(self._scan(at_stake))
+        if not at_stake:
             self.overwrite(revised)
             return
-        stage = OwnFolder(self._root / _STAGING)
-        conform(revised, self.schema()).write.parquet((stage / "rows").path)
-        (stage / _STAGED).create_text(json.dumps(sorted(partitions)))
-        self._publish(stage)
+        stage = self._stage(self._rebalanced(conform(revised, self.schema())), at_stake)
+        self._publish(stage, self._placed)
         stage.discard()
 
+    def compact(self, target_bytes: int = 128 << 20) -> set[str]:
+        """Rewrite the partitions that have more files than their bytes need, changing no row, and return them."""
+        self.recover()
+        needed = {}
+        for name, sizes in self.file_sizes().items():
+            if len(sizes) > (files := math.ceil(sum(sizes) / target_bytes)):
+                needed[name] = files
+        if needed:
+            stage = self._stage(self._placed(self._scan(set(needed))), needed)
+            self._publish(stage, lambda rows: self._placed(_dealt(rows, self._partition_name(), needed)))
+            stage.discard()
+        return set(needed)
+
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set[str]:
         """Rewrite the partitions that a batch touches as ``combine(their stored rows)``, and return them."""
         self.recover()
-        if not self.stored_partitions():
+        if self.is_new():
             self.overwrite(combine(self.read()))
             return self.stored_partitions()
         touched = self.partitions_of(batch)
@@ -143,41 +201,76 @@ class ParquetTable:
             kept = join_summary(stored, batch.select(*keys).distinct(), keys, "left_anti")
             return kept.unionByName(batch, allowMissingColumns=True)
 
-        with cached(batch) if self.stored_partitions() else nullcontext():
+        with nullcontext() if self.is_new() else cached(batch):
             return self.merge(batch, combine)
 
     def recover(self) -> None:
-        """Finish a rewrite that was staged in full but stopped before it was published."""
-        staging = self._root / _STAGING
-        for name in staging.names():
-            if (staging / name / _STAGED).exists():
-                self._publish(staging / name)
+        """Get ready to write: refuse another number of buckets, and publish a rewrite that was staged in full."""
+        if self.buckets:
+            self._root.pin("buckets", self.buckets.count)
+        for stage in self._pending_stages():
+            self._publish(stage, self._placed)
 
     @property
     def _root(self) -> Location:
         return Location(self.spark, self.path)
 
-    def _folder(self, value: str) -> str:
-        return f"{self.path}/{self.partition}={value}"
+    def _folder(self, partition: str) -> str:
+        return f"{self.path}/{self.partition}={partition}"
+
+    def _periods(self) -> set[str]:
+        prefix = f"{self.partition}="
+        return {name.removeprefix(prefix) for name in self._root.names() if name.startswith(prefix)}
+
+    def _folder_columns(self) -> dict[str, Column]:
+        period = F.col(self.partition) if self.partition_by is None else self.partition_by
+        return {self.partition: period} | ({"bucket": self.buckets.number()} if self.buckets else {})
 
-    def _partition_value(self) -> Column:
-        return F.col(self.partition) if self.partition_by is None else self.partition_by
+    def _partition_name(self) -> Column:
+        return F.concat_ws(_IN_BUCKET, *(value.cast("string") for value in self._folder_columns().values()))
 
-    def _replace(self, rows: DataFrame, at_stake: set[str]) -> None:
+    def _scan(self, partitions: set[str]) -> DataFrame:
         schema = self.schema()
-        emptied = at_stake - self.partitions_of(rows) if at_stake else set()
-        self._writer(rows, schema).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for value in emptied:
-            no_rows(self.spark, schema).drop(self.partition).write.mode("overwrite").parquet(self._folder(value))
-
-    def _publish(self, stage: Location) -> None:
-        rows = self.spark.read.schema(self.schema()).parquet((stage / "rows").path)
-        self._replace(rows, self.stored_partitions().intersection(json.loads((stage / _STAGED).read_text())))
-        (stage / _STAGED).rename(stage / _PUBLISHED)
+        if not partitions:
+            return no_rows(self.spark, schema)
+        folders = [self.path] if partitions == self._periods() else map(self._folder, sorted(partitions))
+        on_disk = record(schema, **{name: STRING for name in self._folder_columns() if name not in schema.names})
+        return self.spark.read.schema(on_disk).option("basePath", self.path).parquet(*folders).select(*schema.names)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(self._folder_columns())
 
-    def _writer(self, rows: DataFrame, schema: StructType) -> DataFrameWriter:
-        placed = conform(rows, schema).withColumn(self.partition, self._partition_value())
-        return _clustered(placed, self.partition, self.sort_by).write.partitionBy(self.partition)
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Few, well-sized files per partition. Unlike a repartition, a rebalance splits a hot day over many tasks."""
+        return self._placed(rows).hint("rebalance", *self._folder_columns())
+
+    def _writer(self, placed: DataFrame) -> DataFrameWriter:
+        folders = list(self._folder_columns())
+        return placed.sortWithinPartitions(*folders, *self.sort_by).write.partitionBy(*folders)
+
+    def _replace(self, placed: DataFrame, emptied: set[str]) -> None:
+        self._writer(placed).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        for partition in emptied:
+            no_rows(self.spark, self.schema()).drop(self.partition).write.parquet(self._folder(partition), "overwrite")
+
+    def _pending_stages(self) -> list[Location]:
+        """At most one, since every write publishes it first."""
+        staging = self._root / _STAGING
+        return [staging / name for name in staging.names() if (staging / name / _STAGED).exists()]
+
+    def _staged(self, stage: Location) -> "ParquetTable":
+        return replace(self, path=(stage / "rows").path, declared=self.schema())
+
+    def _stage(self, placed: DataFrame, replaced: Collection[str]) -> OwnFolder:
+        stage = OwnFolder(self._root / _STAGING)
+        self._writer(placed).parquet(self._staged(stage).path)
+        (stage / _STAGED).create_text(json.dumps(sorted(replaced)))
+        return stage
+
+    def _publish(self, stage: Location, place: Callable[[DataFrame], DataFrame]) -> None:
+        staged, replaced = self._staged(stage), set(json.loads((stage / _STAGED).read_text()))
+        self._replace(place(staged.read()), replaced - staged.stored_partitions())
+        (stage / _STAGED).rename(stage / _PUBLISHED)
 
 
 @dataclass(frozen=True, eq=False)
@@ -204,8 +297,8 @@ class CatalogTable:
         conformed = conform(rows, record(stored, added))
         if added and self.spark.catalog.tableExists(self.name):
             self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({added.toDDL()})", {"name": self.name})
-        writer = _clustered(conformed, self.partition, self.sort_by).write.partitionBy(self.partition)
-        writer.mode("append").saveAsTable(self.name)
+        clustered = conformed.hint("rebalance", self.partition).sortWithinPartitions(self.partition, *self.sort_by)
+        clustered.write.partitionBy(self.partition).mode("append").saveAsTable(self.name)
 
 
 def _own_attempt() -> dict[str, int]:
@@ -213,6 +306,10 @@ def _own_attempt() -> dict[str, int]:
     return {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
 
 
-def _clustered(rows: DataFrame, partition: str, sort_by: Sequence[str]) -> DataFrame:
-    """Few, well-sized files per partition. Unlike a repartition, a rebalance splits a hot day over many tasks."""
-    return rows.hint("rebalance", partition).sortWithinPartitions(partition, *sort_by)
+def _dealt(rows: DataFrame, partition: Column, files: Mapping[str, int]) -> DataFrame:
+    """Deal each partition's rows to as many tasks as it is to have files."""
+    spans = zip(files, accumulate(files.values(), initial=0), files.values())
+    tasks = rows.sparkSession.createDataFrame(spans, "_partition string, _first_task int, _tasks int")
+    task = F.col("_first_task") + F.pmod(F.hash(*rows.columns), "_tasks")
+    addressed = rows.join(F.broadcast(tasks), partition == F.col("_partition"))
+    return addressed.repartitionById(sum(files.values()), task).select(*rows.columns)

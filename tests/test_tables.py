@@ -3,14 +3,17 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skyledger.jobs import upkeep
 from skyledger.jobs.layouts import hourly_table, readings_table
 from skyledger.operators.weather.hourly import as_hourly_table
+from skyledger.plans.upkeep.queries import compact_hourly
 from skyledger.schemas import HOURLY_TABLE, STRING
 from skyledger.sources import scratch
 from skyledger.sources.conform import SchemaError
+from skyledger.sources.inputs import read_table
 from skyledger.sources.tables import ParquetTable
 from tests.builders import at, payload, reading, response, table, values
 
@@ -100,6 +103,7 @@ class TestOverwriteDays:
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(ParquetTable, "_replace", drop_then_stop)
             upkeep.overwrite_days(stored, refetch)
+        assert values(stored.read(), "city", "date", "temperature_c") == self.WANTED
         upkeep.overwrite_days(stored, refetch)
         assert values(stored.read(), "city", "date", "temperature_c") == self.WANTED
 
@@ -110,6 +114,61 @@ class TestOverwriteDays:
         assert values(stored.read(), "hour_of_day", "weather_description") == [(0, "Slight rain"), (1, "Slight rain")]
 
 
+@pytest.mark.parametrize("rows_landed", [False, True])
+def test_a_stop_during_a_widening_append_leaves_a_table_that_knows_the_new_type(spark, tmp_path, monkeypatch, rows_landed):
+    stored, batch, write = readings_table(spark, str(tmp_path)), readings(spark, reading()), DataFrameWriter.parquet
+
+    def stop(*arguments):
+        if rows_landed:
+            write(*arguments)
+        raise InterruptedError
+
+    stored.append(batch)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "parquet", stop)
+        stored.append(batch.withColumn("cloud", F.lit(40.0)))
+    assert values(stored.read(), "cloud") == [None, 40.0][: 1 + rows_landed]
+    with pytest.raises(SchemaError, match="cloud"):
+        stored.append(batch.withColumn("cloud", F.lit("40")))
+
+
+class TestCompaction:
+    @pytest.fixture
+    def stored(self, spark, tmp_path):
+        stored = readings_table(spark, str(tmp_path))
+        loads = [reading(run_date=f"2026-05-{day}") for day in (20, 21, 22, 23, 23)]
+        upkeep.restore_loads(stored, readings(spark, *loads, reading("2026-05-23T00:00")))
+        return stored
+
+    def test_rewrites_only_days_with_too_many_files_and_changes_no_row(self, stored, tmp_path):
+        rows, tidy_day = values(stored.read()), data_files(tmp_path / "date=2026-05-23")
+        sizes = stored.file_sizes()["2026-05-22"]
+        assert len(sizes) == 4 and stored.compact(min(sizes)) == set()
+        assert stored.compact(sum(sizes) // 2 + 1) == {"2026-05-22"}
+        assert len(stored.file_sizes()["2026-05-22"]) <= 2
+        stored.compact()
+        assert len(data_files(tmp_path)) == 2 and tidy_day < data_files(tmp_path)
+        assert values(stored.read()) == rows and stored.compact() == set()
+
+    def test_neither_loses_nor_doubles_a_row_to_a_stop(self, stored, tmp_path, monkeypatch):
+        def drop_then_stop(*_):
+            min(data_files(tmp_path / "date=2026-05-22")).unlink()
+            raise InterruptedError
+
+        rows = values(stored.read())
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(ParquetTable, "_replace", drop_then_stop)
+            stored.compact()
+        stored.compact()
+        assert values(stored.read()) == rows and len(stored.file_sizes()["2026-05-22"]) == 1
+
+    def test_the_ready_made_query_keeps_the_whole_history(self, spark, awkward_dir):
+        compacted, history = compact_hourly(spark, awkward_dir), read_table(spark, awkward_dir, "hourly_readings")
+        assert values(compacted, *history.columns) == values(history)
+        days = compacted.groupBy("date", "files_before", "files_after").agg(F.count_distinct("run_date"))
+        assert all((before, after) == (loads, 1) for _, before, after, loads in values(days))
+
+
 def test_task_output_left_by_a_killed_append_is_never_committed(spark, tmp_path):
     batch = readings(spark, reading())
     readings_table(spark, f"{tmp_path}/_temporary/0/task_20260528_0001_m_000000").append(batch)
