@@ -1,5 +1,6 @@
 """The weather load: fetch, set failures aside, transform the rest and append it to the hourly table."""
 
+import secrets
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.jobs.layouts import hourly_table, table_by_day
+from skyledger.jobs.upkeep import replace_days
 from skyledger.operators.weather import runs as outcomes
 from skyledger.operators.weather.requests import plan_requests
 from skyledger.operators.weather.responses import validate_responses
@@ -47,15 +49,21 @@ def request_quarantine(spark: SparkSession, path: str) -> ParquetTable:
 
 
 def land_responses(requests: DataFrame, service: WeatherService, landing: ParquetTable) -> None:
-    """Fetch the known requests that have no landed response yet, and land whatever comes back."""
+    """Fetch the known requests that have no landed response yet, and land whatever comes back, wave by wave."""
     unfetched = requests.where("known").join(landing.read(), list(REQUEST), "left_anti")
-    # The checkpoint keeps an executor lost during the write from sending its requests again.
-    landing.append(checkpointed(service.fetch(unfetched)))
+    for wave in service.client.waves(unfetched, REQUEST):
+        # The checkpoint keeps an executor lost during the write from sending its requests again.
+        landing.append(checkpointed(service.fetch(wave)))
+
+
+def without_good_bodies(answers: DataFrame) -> DataFrame:
+    """Only a rejected answer needs its raw text once it is decoded."""
+    return answers.withColumn("body", F.when(~F.col("accepted"), F.col("body")))
 
 
 def screen_responses(responses: DataFrame, quarantine: ParquetTable) -> DataFrame:
     """The verdict on every response. The rejected ones are quarantined, once however often they are screened."""
-    verdicts = checkpointed(_without_good_bodies(validate_responses(responses)).drop("payload"))
+    verdicts = checkpointed(without_good_bodies(validate_responses(responses)).drop("payload"))
     rejected = verdicts.where(~F.col("accepted")).select(*REJECTED_RESPONSES.names)
     quarantine.append_missing(rejected, ["response_id"])
     return verdicts.select("response_id", "city", "accepted", "reason", "hours_received")
@@ -81,20 +89,27 @@ class IngestResult:
 
 
 def ingest_requests(
-    requests: DataFrame, responses: DataFrame, table: ParquetTable | CatalogTable, quarantine: ParquetTable
+    requests: DataFrame,
+    responses: DataFrame,
+    table: ParquetTable | CatalogTable,
+    quarantine: ParquetTable,
+    replace: bool = False,
 ) -> IngestResult:
     """Carry out any number of planned runs at once, from their landed responses.
 
     A failed request costs only its own rows. Dry runs write nothing, and neither does a run without
     a good request touch the table. A failed write raises. Rows are appended as they are, so loading
-    a run twice stores it twice; ``ResumableIngest`` and ``upkeep.overwrite_days`` do not.
+    a run twice stores it twice. With ``replace``, the last response for each city and day replaces
+    that city-day's stored rows instead, and the load is safe to repeat.
     """
+    if replace and isinstance(table, CatalogTable):
+        raise ValueError("replacing days needs a table in a folder; a catalog table can only be appended to")
     answers = outcomes.answer_requests(requests, responses)
     if not requests.where(~F.col("dry_run")).isEmpty():
-        with cached(_without_good_bodies(answers.where(~F.col("dry_run")))) as loading:
+        with cached(without_good_bodies(answers.where(~F.col("dry_run")))) as loading:
             quarantine.append_missing(outcomes.failed_requests(loading), (*REQUEST, "reason"))
             if not loading.where("accepted").isEmpty():
-                table.append(outcomes.hourly_rows(loading).select(*HOURLY_TABLE.names))
+                (replace_days if replace else _append_hours)(table, loading)
     return IngestResult(answers)
 
 
@@ -108,22 +123,32 @@ def ingest(
     dry_run: bool = False,
     registry: DataFrame | None = None,
     service: WeatherService = WeatherService(),
+    replace: bool = False,
+    run_id: int | None = None,
 ) -> IngestResult:
     """One run from start to finish: fetch ``cities`` (comma-separated) and append them to ``table``.
 
     ``table`` is a folder or a catalog name. Raw responses and failures are kept under ``state_dir``,
-    except in a dry run, which fetches and transforms all the same but stores nothing.
+    except in a dry run, which fetches and transforms all the same but stores nothing. With ``replace``,
+    the fetched city-days replace their stored rows. Given the ``run_id`` and arguments of a run that
+    was stopped, only the requests that it had not landed are fetched.
     """
-    started_at = datetime.now(UTC)
-    run = spark.createDataFrame(
-        [(int(started_at.timestamp()), started_at, cities, start_date, end_date, dry_run)], INGEST_RUNS
-    )
+    run_id = new_run_id() if run_id is None else run_id
+    run = spark.createDataFrame([(run_id, datetime.now(UTC), cities, start_date, end_date, dry_run)], INGEST_RUNS)
     requests = checkpointed(plan_requests(run, built_in_registry(spark) if registry is None else registry))
-    responses = checkpointed(service.fetch(requests.where("known")))
-    if not dry_run:
-        landing_table(spark, f"{state_dir}/responses").append(responses)
+    if dry_run:
+        responses = checkpointed(service.fetch(requests.where("known")))
+    else:
+        landing = landing_table(spark, f"{state_dir}/responses")
+        land_responses(requests, service, landing)
+        responses = landing.read().where(F.col("run_id") == run_id)
     quarantine = request_quarantine(spark, f"{state_dir}/quarantine")
-    return ingest_requests(requests, responses, hourly_table(spark, table), quarantine)
+    return ingest_requests(requests, responses, hourly_table(spark, table), quarantine, replace)
+
+
+def new_run_id() -> int:
+    """A random id. A clock would give two runs that start together the same one."""
+    return secrets.randbits(63)
 
 
 class ResumableIngest:
@@ -148,7 +173,7 @@ class ResumableIngest:
         unfinished = answered.join(finished, list(REQUEST), "left_anti")
         if unfinished.isEmpty():
             return
-        with cached(_without_good_bodies(outcomes.answer_requests(unfinished, responses))) as answers:
+        with cached(without_good_bodies(outcomes.answer_requests(unfinished, responses))) as answers:
             self.hourly.append_missing(outcomes.hourly_rows(answers), (*REQUEST, "pos"))
             self.quarantine.append_missing(outcomes.failed_requests(answers), REQUEST)
             state = F.when(F.col("accepted"), "loaded").otherwise("failed")
@@ -166,10 +191,9 @@ class ResumableIngest:
         )
 
 
-def _loadable(requests: DataFrame) -> DataFrame:
-    return requests.where(F.col("known") & ~F.col("dry_run"))
+def _append_hours(table: ParquetTable | CatalogTable, answers: DataFrame) -> None:
+    table.append(outcomes.hourly_rows(answers).select(*HOURLY_TABLE.names))
 
 
-def _without_good_bodies(answers: DataFrame) -> DataFrame:
-    """Only a rejected answer needs its raw text once it is decoded."""
-    return answers.withColumn("body", F.when(~F.col("accepted"), F.col("body")))
+def _loadable(requests: DataFrame) -> DataFrame:
+    return requests.where(F.col("known") & ~F.col("dry_run"))

@@ -114,6 +114,15 @@ def ingest_then_report(spark: SparkSession, data_dir: str, today: date = TODAY)
     return reports.daily_summary(table.read(), today).drop("place")
 
 
+def ingest_rerun_safe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history after the pending runs were loaded onto it twice, each city-day replacing its stored rows."""
+    table = hourly_table(spark, new_folder(spark, "hourly"))
+    table.append(hourly.as_hourly_table(read_table(spark, data_dir, "hourly_readings")))
+    for _ in range(2):
+        _ingest(_requests(spark, data_dir), data_dir, table, replace=True)
+    return table.read()
+
+
 def resume_ingest(spark: SparkSession, data_dir: str, stop_at: date = TODAY - timedelta(days=1)) -> DataFrame:
     """The state of every request after a load that stopped at the runs of ``stop_at`` and was restarted twice."""
     job = ingest.ResumableIngest(spark, new_folder(spark, "resumable"))
@@ -136,7 +145,7 @@ def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.answer_requests(_requests(spark, data_dir), read_table(spark, data_dir, "weather_responses"))
 
 
-def _ingest(planned: DataFrame, data_dir: str, table: ParquetTable) -> ingest.IngestResult:
+def _ingest(planned: DataFrame, data_dir: str, table: ParquetTable, replace: bool = False) -> ingest.IngestResult:
     spark = planned.sparkSession
     quarantine = ingest.request_quarantine(spark, new_folder(spark, "quarantine"))
-    return ingest.ingest_requests(planned, read_table(spark, data_dir, "weather_responses"), table, quarantine)
+    return ingest.ingest_requests(planned, read_table(spark, data_dir, "weather_responses"), table, quarantine, replace)

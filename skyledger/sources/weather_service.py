@@ -33,7 +33,7 @@ class WeatherService:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """One response row per request: its body, or its timeout, HTTP or network error."""
-        response_id = F.col("run_id") * 2**31 + F.col("list_pos")
+        response_id = F.xxhash64("run_id", "list_pos")
         asked = requests.select(
             response_id.alias("response_id"), "run_id", "list_pos", "city", self.request_url().alias("url")
         )

@@ -1,12 +1,15 @@
 """HTTP GET as a distributed source: Spark spreads a table of URLs and the executors fetch them."""
 
+import math
 import sys
-from collections.abc import Callable, Iterator
+import time
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from http.client import HTTPException
+from threading import Lock
 from urllib.error import HTTPError, URLError
 from urllib.request import urlopen
 
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.schemas import HTTP_OUTCOME, record
+from skyledger.sources.scratch import stored
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,12 +53,31 @@ def fetch_failure() -> Column:
 
 @dataclass(frozen=True)
 class WebClient:
-    """How to fetch. At most ``tasks * connections`` requests are open at once, whatever the cluster's size."""
+    """How to fetch.
+
+    Whatever the cluster's size, at most ``tasks * connections`` requests are open at once, and all tasks
+    together start no more than ``requests_per_second``.
+    """
 
     transport: Transport = http_get
     timeout_seconds: float = 15
     tasks: int = 8
     connections: int = 4
+    requests_per_task: int = 500
+    requests_per_second: float = math.inf
+
+    def waves(self, requests: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+        """The requests in parts that give each task about ``requests_per_task``.
+
+        Store one part's answers before fetching the next, and a lost task or a stop repeats little.
+        """
+        count = math.ceil(requests.count() / (self.tasks * self.requests_per_task))
+        if count > 1:
+            numbered = requests.withColumn("wave", F.pmod(F.xxhash64(*keys), F.lit(count)))
+            waiting = stored(numbered.orderBy("wave"), "requests")
+            yield from (waiting.where(F.col("wave") == wave).drop("wave") for wave in range(count))
+        elif count:
+            yield requests
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Add ``fetched_at``, ``http_status``, ``transport_error`` and ``body`` for each row's ``url``.
@@ -66,20 +89,28 @@ class WebClient:
             _fetch_batches,
             attempt=partial(_attempt, self.transport, self.timeout_seconds),
             connections=self.connections,
+            interval=self.tasks / self.requests_per_second,
         )
         spread = requests.repartition(self.tasks)
         return spread.mapInArrow(fetch_batches, record(requests.schema, HTTP_OUTCOME).toNullable())
 
 
 def _fetch_batches(
-    batches: Iterator[pa.RecordBatch], attempt: Callable[[str], dict], connections: int
+    batches: Iterator[pa.RecordBatch], attempt: Callable[[str], dict], connections: int, interval: float
 ) -> Iterator[pa.RecordBatch]:
     outcome_schema = to_arrow_schema(HTTP_OUTCOME)
+    turn = Lock()
+
+    def paced(url: str) -> dict:
+        with turn:
+            time.sleep(interval)
+        return attempt(url)
+
     with ThreadPoolExecutor(connections) as pool:
         for batch in batches:
             for offset in range(0, batch.num_rows, _BODIES_IN_MEMORY):
                 asked = batch.slice(offset, _BODIES_IN_MEMORY)
-                outcomes = list(pool.map(attempt, asked["url"].to_pylist()))
+                outcomes = list(pool.map(paced, asked["url"].to_pylist()))
                 answered = pa.RecordBatch.from_pylist(outcomes, outcome_schema)
                 names = asked.schema.names + answered.schema.names
                 yield pa.record_batch(asked.columns + answered.columns, names)

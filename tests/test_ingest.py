@@ -3,6 +3,7 @@
 import json
 from datetime import UTC, date, datetime, timedelta
 from io import BytesIO
+from types import SimpleNamespace
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
 
@@ -152,6 +153,58 @@ def test_a_landed_request_is_not_fetched_again(spark, tmp_path):
     assert len(calls.read_text().splitlines()) == 2
 
 
+def test_a_stopped_fetch_resumes_after_its_landed_waves(spark, tmp_path, monkeypatch):
+    calls, append = tmp_path / "calls", ParquetTable.append
+
+    def transport(url, timeout):
+        with calls.open("a") as log:
+            log.write(url + "\n")
+        return 200, "{}"
+
+    def land_then_stop(self, rows):
+        append(self, rows)
+        raise InterruptedError
+
+    runs = table(spark, "ingest_runs", [run(",".join(["London"] * 12), 2**62 + 1)])
+    requests, landing = plan_requests(runs, built_in_registry(spark)), ingest.landing_table(spark, f"{tmp_path}/landing")
+    service = WeatherService(client=WebClient(transport, tasks=2, requests_per_task=2))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ParquetTable, "append", land_then_stop)
+        ingest.land_responses(requests, service, landing)
+    assert 0 < landing.read().count() < 12
+    ingest.land_responses(requests, service, landing)
+    assert len(set(values(landing.read(), "response_id"))) == len(calls.read_text().splitlines()) == 12
+
+
+def test_requests_keep_to_the_rate(spark):
+    client = WebClient(lambda url, timeout: (200, ""), tasks=2, requests_per_second=20)
+    times = values(client.fetch(spark.range(20).selectExpr("'https://weather.example' AS url")), "fetched_at")
+    assert times[-1] - times[0] >= timedelta(seconds=0.8)
+
+
+def test_two_runs_at_the_same_instant_keep_both_their_failures(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "datetime", SimpleNamespace(now=lambda zone: at("2026-05-27T06:00")))
+    for city in ("Tokyo", "Tokyo"):
+        load(spark, tmp_path, city)
+    assert len(set(values(ingest.request_quarantine(spark, f"{tmp_path}/state/quarantine").read(), "response_id"))) == 2
+
+
+def test_a_replacing_load_can_be_repeated_and_keeps_other_cities(spark, tmp_path):
+    load(spark, tmp_path, "Sydney,London,London")
+    for cities in ("London,London,Tokyo", "London,London,Tokyo", "Tokyo"):
+        load(spark, tmp_path, cities, replace=True)
+        assert values(hourly_table(spark, f"{tmp_path}/hourly").read(), "city") == ["London"] * 6 + ["Sydney"] * 6
+
+
+def test_a_rejected_response_is_quarantined_once_with_its_body(spark, tmp_path):
+    # The broken body is made up for the test.
+    responses = table(spark, "weather_responses", [response(1), response(2, "<html>")])
+    quarantine = ingest.response_quarantine(spark, str(tmp_path))
+    for _ in range(2):
+        assert values(ingest.screen_responses(responses, quarantine), "response_id", "accepted") == [(1, True), (2, False)]
+    assert values(quarantine.read(), "response_id", "reason", "body") == [(2, "bad_json", "<html>")]
+
+
 class TestResumableIngest:
     FINISHED = [(0, "loaded", 30), (1, "loaded", 30), (2, "failed", 0), (3, "pending", 0)]
 
