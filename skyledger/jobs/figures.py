@@ -4,23 +4,39 @@ Batches may come in any order and any number of times. A running count could not
 counts are taken from a log in which each line or pull is stored once.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from skyledger.functions.clock import utc_day
-from skyledger.jobs.layouts import table_by_week
+from skyledger.functions.clock import in_last_weeks, utc_day
+from skyledger.jobs.layouts import bucketed, table_by_week, week_partition
 from skyledger.operators.marketing import exports
 from skyledger.operators.marketing.exports import LINE_KEY
 from skyledger.operators.marketing.feed import CAMPAIGN_DAY, PAIR, latest_pulls
-from skyledger.schemas import BIGINT, BRAND_AND_CHANNEL, CHANNEL_FEED, DATE, FIGURES, INT, STRING, TIMESTAMP, record
+from skyledger.operators.ranking import greatest_row
+from skyledger.schemas import (
+    BIGINT,
+    BOOLEAN,
+    BRAND_AND_CHANNEL,
+    CHANNEL_FEED,
+    DATE,
+    FIGURES,
+    INT,
+    STRING,
+    TIMESTAMP,
+    record,
+)
 from skyledger.sources.platforms import Platforms, feed_rows
 from skyledger.sources.scratch import cached, checkpointed
-from skyledger.sources.tables import ParquetTable
+from skyledger.sources.tables import ParquetTable, periods_of
 
 _ORIGIN = record(file_id=BIGINT, line_no=INT, uploaded_at=TIMESTAMP)
 EXPORT_LINES = record(record(BRAND_AND_CHANNEL, campaign=STRING, report_date=DATE, city=STRING), FIGURES, _ORIGIN)
 REJECTED_LINES = record(BRAND_AND_CHANNEL, _ORIGIN, line=STRING, error=STRING)
+UPLOAD_LOG = record(file_id=BIGINT, file_path=STRING, uploaded_at=TIMESTAMP)
 PULL_LOG = record(campaign_id=BIGINT, report_date=DATE, pulled_at=TIMESTAMP)
 
 
@@ -34,15 +50,24 @@ def feed_table(spark: SparkSession, path: str, **more_columns: DataType) -> Parq
     return table_by_week(spark, path, record(CHANNEL_FEED, **more_columns), "report_date", "report_date", *PAIR)
 
 
-def merge_pulls(table: ParquetTable, feed: DataFrame) -> set[str]:
-    """Fold pulls into a table with one row per campaign and day. Returns the weeks touched."""
-    return table.merge(feed, lambda stored: latest_pulls(stored.unionByName(feed)))
+def combine_sources(feed: DataFrame, uploads: DataFrame, root: str) -> DataFrame:
+    """Write ``root/combined``, the daily channel figures from the feed and else from the uploads, and return it.
+
+    Rejected upload lines go to ``root/quarantine``.
+    """
+    spark = feed.sparkSession
+    store = UploadStore(spark, root)
+    store.take_in(uploads)
+    days = exports.combine_with_feed(exports.latest_lines(store.lines.read()), latest_pulls(feed))
+    combined = table_by_week(spark, f"{root}/combined", days.schema, "report_date", *PAIR)
+    combined.overwrite(days)
+    return combined.read()
 
 
 def pull_platforms(requests: DataFrame, platforms: Platforms, root: str) -> DataFrame:
     """Ask the platforms for their reports and return the feed in ``root/feed`` with the new pulls appended.
 
-    A report that fails or cannot be read goes to ``root/quarantine`` and costs only its own figures.
+    A report that fails, is unreadable or has no endpoint goes to ``root/quarantine`` and costs only its own figures.
     """
     spark = requests.sparkSession
     reports = checkpointed(platforms.fetch(requests))
@@ -56,23 +81,71 @@ def pull_platforms(requests: DataFrame, platforms: Platforms, root: str) -> Data
 class UploadStore:
     """Every valid uploaded line, every rejected one, and the line that counts for each campaign and day."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.lines = table_by_week(spark, f"{root}/lines", EXPORT_LINES, "report_date", *PAIR)
-        self.quarantine = line_quarantine(spark, f"{root}/quarantine")
-        self.campaign_days = table_by_week(
-            spark, f"{root}/campaign_days", record(EXPORT_LINES, versions=BIGINT), "report_date", *PAIR
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+        self.lines, self.campaign_days = (
+            bucketed(table_by_week(spark, f"{root}/{name}", schema, "report_date", *PAIR), "brand", buckets)
+            for name, schema in (("lines", EXPORT_LINES), ("campaign_days", record(EXPORT_LINES, versions=BIGINT)))
         )
+        self.quarantine = line_quarantine(spark, f"{root}/quarantine")
+        self.files = table_by_week(spark, f"{root}/files", UPLOAD_LOG, utc_day("uploaded_at"), "file_id")
+
+    def take_in(self, uploads: DataFrame) -> None:
+        """Parse and file the uploads that have not been taken in before. A file is logged after its lines."""
+        with cached(uploads.join(self.files.read(), "file_id", "left_anti")) as unseen:
+            if not unseen.isEmpty():
+                self.file_lines(exports.validate_exports(exports.read_exports(unseen)))
+                self.files.append(unseen.select(*UPLOAD_LOG.names))
+
+    def scorecard_figures(self, refresh_date: date) -> DataFrame:
+        """The lines that count in the two weeks before a refresh. Of older ones, each channel's last day stands in."""
+        days = [refresh_date - timedelta(days=back) for back in range(1, 15)]
+        recent = self.lines.read(set(map(week_partition, days)))
+        counted = exports.latest_lines(recent.where(in_last_weeks(F.col("report_date"), refresh_date, 2)))
+        older = self.lines.read().where(F.col("report_date") < min(days))
+        last_days = older.groupBy(*PAIR).agg(F.max("report_date").alias("report_date"))
+        return counted.unionByName(last_days, allowMissingColumns=True)
 
     def file_lines(self, checked: DataFrame) -> set[str]:
-        """Store the valid lines of ``validate_exports``, quarantine the others, and return the weeks touched."""
+        """Store the valid lines of ``validate_exports``, quarantine the others, and return the partitions touched."""
         with cached(checked):
             self.quarantine.append_missing(exports.rejected_lines(checked), LINE_KEY)
             return self.lines.append_missing(exports.valid_lines(checked), LINE_KEY)
 
-    def merge(self, checked: DataFrame) -> None:
-        """Store the lines, and upsert the campaign days of the weeks that they fall in."""
-        weeks = self.file_lines(checked)
-        self.campaign_days.overwrite(exports.latest_lines(self.lines.read(weeks)))
+    def merge(self, checked: DataFrame) -> set[str]:
+        """Store the lines, upsert the campaign days of the partitions that they fall in, and return those."""
+        touched = self.file_lines(checked)
+        self.campaign_days.overwrite(exports.latest_lines(self.lines.read(touched)))
+        return touched
+
+
+class BucketedPulls:
+    """The latest pull of each campaign and day, in buckets by the column that results are grouped by.
+
+    A restatement can change that column. The row that it replaces then stays in its bucket as ``superseded``,
+    so that a batch which is replayed after a stop still finds every bucket that it affects.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int):
+        self.table = bucketed(feed_table(spark, path, superseded=BOOLEAN), key, buckets)
+        self._row_key = (*CAMPAIGN_DAY, key)
+
+    def merge(self, feed: DataFrame) -> set[str]:
+        """Fold a batch in and return the partitions touched. Of the others in its weeks, only the keys are read."""
+        self.table.recover()
+        weeks = () if self.table.is_new() else periods_of(self.table.partitions_of(feed))
+        restated = self.table.read(weeks).join(feed, list(CAMPAIGN_DAY), "left_semi")
+        is_older = F.col("pulled_at") < F.max("pulled_at").over(Window.partitionBy(*CAMPAIGN_DAY))
+
+        def combine(stored: DataFrame) -> DataFrame:
+            pulls = stored.unionByName(feed.withColumn("superseded", F.lit(False)))
+            latest = greatest_row(pulls, self._row_key, ["pulled_at"])
+            return latest.withColumn("superseded", F.col("superseded") | is_older)
+
+        return self.table.merge(feed.select(*self._row_key).union(restated.select(*self._row_key)), combine)
+
+    def read(self, partitions: Collection[str]) -> DataFrame:
+        """The figures that count in some partitions."""
+        return self.table.read(partitions).where(~F.col("superseded")).drop("superseded")
 
 
 class FeedStore:

@@ -5,20 +5,21 @@ and the answers of earlier weeks stay readable as they were given.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from skyledger.jobs.figures import line_quarantine
-from skyledger.operators.marketing import exports, scorecard
+from skyledger.jobs.figures import UploadStore
+from skyledger.operators.marketing import scorecard
 from skyledger.operators.marketing.weekly import compare_weeks, snapshot
-from skyledger.schemas import BIGINT, BOOLEAN, BRAND_AND_CHANNEL, DATE, DOUBLE, STRING, record
+from skyledger.schemas import BIGINT, BOOLEAN, BRAND_AND_CHANNEL, BRANDS, DATE, DOUBLE, STRING, TIMESTAMP, record
 from skyledger.sources.files import Location
 from skyledger.sources.scratch import cached
 from skyledger.sources.tables import ParquetTable, no_rows
+from skyledger.sources.upload_folder import read_upload_folder
 
 _CHANGE = record(value=DOUBLE, prior_value=DOUBLE, wow_pct=DOUBLE)
 _METRIC = record(BRAND_AND_CHANNEL, metric=STRING)
@@ -37,6 +38,30 @@ BRAND_PAGES = record(
     focus_wow_pct=DOUBLE,
     data_as_of=DATE,
 )
+PAGE_CARDS = record(
+    BRAND_AND_CHANNEL,
+    brand_name=STRING,
+    value=DOUBLE,
+    value_text=STRING,
+    label=STRING,
+    wow_pct=DOUBLE,
+    **dict.fromkeys(("direction", "arrow", "colour", "status", "note"), STRING),
+    alert=BOOLEAN,
+    data_as_of=DATE,
+    is_stale=BOOLEAN,
+    focus_sentence=STRING,
+    last_refreshed_at=TIMESTAMP,
+    next_refresh=DATE,
+)
+
+
+def refresh_from_folder(
+    folder: str, output: str, refresh_date: date, channels: DataFrame, brands: DataFrame | None = None
+) -> None:
+    """The whole weekly job on the shared folder of uploads. Without ``brands``, all have the default thresholds."""
+    spark = channels.sparkSession
+    uploads, brands = read_upload_folder(spark, folder), no_rows(spark, BRANDS) if brands is None else brands
+    Publications(spark, output).refresh(uploads, channels, brands, datetime.now(UTC), refresh_date)
 
 
 class Publications:
@@ -45,17 +70,40 @@ class Publications:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.quarantine = line_quarantine(spark, f"{root}/quarantine")
+        self.uploads = UploadStore(spark, root)
+        self.quarantine = self.uploads.quarantine
         self.snapshots = self._table("snapshots", SNAPSHOTS)
         self.alerts = self._table("alerts", ALERTS)
         self.pages = self._table("pages", BRAND_PAGES)
+        self.cards = self._table("cards", PAGE_CARDS)
+
+    def refresh(
+        self,
+        uploads: DataFrame,
+        channels: DataFrame,
+        brands: DataFrame,
+        refreshed_at: datetime,
+        refresh_date: date | None = None,
+    ) -> None:
+        """Publish scorecards, whole pages and alerts from what had been uploaded by ``refreshed_at``.
+
+        Weeks are counted back from that instant's UTC day, unless another ``refresh_date`` is given.
+        """
+        refresh_date = refresh_date or refreshed_at.astimezone(UTC).date()
+        arrived = uploads.where(F.col("uploaded_at") <= refreshed_at)
+        with cached(self._scored(arrived, channels, refresh_date)) as results:
+            _write_folder_per_brand(results, self._scorecard_path(refresh_date))
+            _replace_refresh(self.alerts, scorecard.drop_alerts(results, brands), refresh_date)
+            cards = scorecard.page_cards(results, channels, brands, refresh_date, refreshed_at)
+            _replace_refresh(self.cards, cards, refresh_date)
 
     def refresh_scorecards(self, uploads: DataFrame, channels: DataFrame, refresh_date: date) -> None:
-        """The whole weekly job: read and check the uploads, compare the weeks, and write a folder per brand."""
-        with cached(exports.validate_exports(exports.read_exports(uploads))) as checked:
-            self.quarantine.append_missing(exports.rejected_lines(checked), exports.LINE_KEY)
-            results = scorecard.scorecard(exports.latest_lines(exports.valid_lines(checked)), channels, refresh_date)
-            _write_folder_per_brand(results, self._scorecard_path(refresh_date))
+        """The scorecards alone: take in the uploads, compare the weeks, and write a folder per brand."""
+        _write_folder_per_brand(self._scored(uploads, channels, refresh_date), self._scorecard_path(refresh_date))
+
+    def read_cards(self, refresh_date: date, brand: str) -> DataFrame:
+        """One brand's whole page. Files are sorted by brand, so the scan skips the others."""
+        return scorecard.select_brand(read_refresh(self.cards, refresh_date), brand)
 
     def read_scorecards(self, refresh_date: date, brand: str | None = None) -> DataFrame:
         """The scorecards of one refresh. For a single brand, only its own folder is opened."""
@@ -88,6 +136,11 @@ class Publications:
         """One brand's page record. Files are sorted by brand, so the scan skips the others."""
         return scorecard.select_brand(read_refresh(self.pages, refresh_date), brand)
 
+    def _scored(self, uploads: DataFrame, channels: DataFrame, refresh_date: date) -> DataFrame:
+        """Only new uploads are parsed. Earlier ones count from the store, even if their files were overwritten."""
+        self.uploads.take_in(uploads)
+        return scorecard.scorecard(self.uploads.scorecard_figures(refresh_date), channels, refresh_date)
+
     def _table(self, name: str, schema: StructType) -> ParquetTable:
         dated = record(record(refresh_date=DATE), schema)
         return ParquetTable(self.spark, f"{self.root}/{name}", dated, "refresh_date", sort_by=["brand"])

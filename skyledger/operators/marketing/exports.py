@@ -172,6 +172,29 @@ def reconcile(uploaded: DataFrame, pulled: DataFrame, refresh_date: date, weeks:
     )
 
 
+def combine_with_feed(uploaded: DataFrame, pulled: DataFrame) -> DataFrame:
+    """Daily totals per channel, from the platforms wherever they report and from the uploads elsewhere.
+
+    Both inputs have one row per campaign and day. They share no campaign key, so one ``source`` supplies
+    the whole day and nothing is filled in from the other.
+    """
+    day, from_feed = ("brand", "channel", "report_date"), F.col("from_feed")
+    both = pulled.select(*day, *MEASURES, F.lit(True).alias("from_feed")).union(
+        uploaded.select(*day, *MEASURES, F.lit(False))
+    )
+    has_feed = F.bool_or(from_feed)
+
+    def total(value: Column) -> Column:
+        return F.when(has_feed, F.sum(F.when(from_feed, value))).otherwise(F.sum(value))
+
+    return both.groupBy(*day).agg(
+        F.when(has_feed, "feed").otherwise("export").alias("source"),
+        (has_feed & ~F.bool_and(from_feed)).alias("in_both"),
+        total(F.lit(1)).alias("campaigns"),
+        *(total(F.col(name)).alias(name) for name in MEASURES),
+    )
+
+
 def _first_line() -> Column:
     return F.regexp_extract("csv_text", r"\A\x{FEFF}?([^\n]*?)(?:\r?\n|\z)", 1)
 

@@ -4,7 +4,7 @@
 always said to be missing. It is never shown as zero or as an older week's figure.
 """
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ ARROWS = {"up": "▲", "down": "▼", "flat": "●"}
 COLOURS = {"up": "green", "down": "red", "flat": "amber"}
 
 
-def channel_cards(week: DataFrame) -> DataFrame:
+def channel_cards(week: DataFrame, *keep: str) -> DataFrame:
     """One card per expected channel. Its direction says better or worse, so a rising cost points down."""
     value, metric, direction = F.col("value"), F.col("metric"), F.col("direction")
     gain = comparable(as_gain(F.col("wow_pct"), F.col("lower_is_better")))
@@ -56,6 +56,7 @@ def channel_cards(week: DataFrame) -> DataFrame:
         F.coalesce(look_up(direction, COLOURS), F.lit("grey")).alias("colour"),
         "status",
         F.when(value.isNull(), NO_DATA).alias("note"),
+        *keep,
     )
 
 
@@ -184,6 +185,28 @@ def brand_pages(figures: DataFrame, channels: DataFrame, brands: DataFrame, refr
     )
 
 
+def page_cards(
+    results: DataFrame, channels: DataFrame, brands: DataFrame, refresh_date: date, refreshed_at: datetime
+) -> DataFrame:
+    """Whole pages from the ``results`` of ``scorecard``: every card with its alert, and its brand's name and focus."""
+    week = results.join(channels.select(*PAIR, "lower_is_better"), list(PAIR))
+    return (
+        channel_cards(week, "data_as_of")
+        .join(drop_alerts(results, brands).select(*PAIR, "threshold_pct"), list(PAIR), "left")
+        .join(focus_highlight(results).select("brand", F.col("sentence").alias("focus_sentence")), "brand", "left")
+        .join(brands.select("brand", "brand_name"), "brand", "left")
+        .withColumns(
+            {
+                "alert": F.col("threshold_pct").isNotNull(),
+                "is_stale": ~F.col("data_as_of").eqNullSafe(refresh_date - timedelta(days=1)),
+                "last_refreshed_at": F.lit(refreshed_at),
+                "next_refresh": F.lit(refresh_date + timedelta(weeks=1)),
+            }
+        )
+        .drop("threshold_pct")
+    )
+
+
 def select_brand(results: DataFrame, brand: str) -> DataFrame:
     """One brand's part of any result. On a stored result the filter reaches the file scan."""
     return results.where(F.col("brand") == brand)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_instant
-from skyledger.jobs.figures import FeedStore, UploadStore
+from skyledger.jobs.figures import FeedStore, UploadStore, combine_sources
 from skyledger.operators.marketing import exports, feed
 from skyledger.plans.defaults import REFRESH_DATE
 from skyledger.plans.marketing_inputs import pulled_figures
-from skyledger.sources.inputs import read_table
+from skyledger.sources.inputs import read_table, read_tables
 from skyledger.sources.scratch import new_folder
 
 
@@ -61,6 +61,11 @@ def reconcile_exports_with_feed(spark: SparkSession, data_dir: str, refresh_date
     return exports.reconcile(uploaded, pulled_figures(spark, data_dir), refresh_date)
 
 
+def combine_channel_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One table of daily channel figures: the platforms' where they report, and the uploads' elsewhere."""
+    return combine_sources(*read_tables(spark, data_dir, "channel_feed", "export_files"), new_folder(spark, "sources"))
+
+
 def spot_check_sample(
     spark: SparkSession, data_dir: str, refresh_date: date = REFRESH_DATE, size: int = 3, seed: int = 0
 ) -> DataFrame:

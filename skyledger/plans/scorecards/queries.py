@@ -1,15 +1,19 @@
 """The weekly channel scorecard and its parts. This week is the seven days before ``refresh_date``."""
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.functions.clock import utc_instant
 from skyledger.jobs.publishing import Publications, read_refresh
 from skyledger.operators.marketing import scorecard, weekly
 from skyledger.plans.defaults import REFRESH_DATE
 from skyledger.plans.marketing_inputs import all_weeks, figures_and_channels, this_week
 from skyledger.sources.inputs import read_table, read_tables
 from skyledger.sources.scratch import new_folder
+from skyledger.sources.upload_folder import folder_at
 
 
 def weekly_channel_metrics(spark: SparkSession, data_dir: str, refresh_date: date = REFRESH_DATE) -> DataFrame:
@@ -85,3 +89,24 @@ def refresh_scorecard(spark: SparkSession, data_dir: str, refresh_date: date = R
     published = Publications(spark, new_folder(spark, "published"))
     published.refresh_scorecards(*read_tables(spark, data_dir, "export_files", "brand_channels"), refresh_date)
     return published.read_scorecards(refresh_date)
+
+
+def publish_brand_pages(spark: SparkSession, data_dir: str, refresh_date: date = REFRESH_DATE) -> DataFrame:
+    """Every brand's whole page as one refresh publishes it from the CSV uploads, a card to a row."""
+    published = Publications(spark, new_folder(spark, "published"))
+    tables = read_tables(spark, data_dir, "export_files", "brand_channels", "brands")
+    published.refresh(*tables, utc_instant(refresh_date, weekly.REFRESH_HOUR))
+    return read_refresh(published.cards, refresh_date)
+
+
+def refresh_shared_folder(
+    spark: SparkSession, data_dir: str, refresh_date: date = REFRESH_DATE, weeks: int = 3
+) -> DataFrame:
+    """The scorecards of a few weekly refreshes, each seeing only the folder as it then was. The last runs twice."""
+    uploads, channels = read_tables(spark, data_dir, "export_files", "brand_channels")
+    published = Publications(spark, new_folder(spark, "published"))
+    days = [refresh_date - timedelta(weeks=back) for back in reversed(range(weeks))]
+    for day in (*days, refresh_date):
+        published.refresh_scorecards(folder_at(uploads, utc_instant(day, weekly.REFRESH_HOUR)), channels, day)
+    results = (published.read_scorecards(day).select(F.lit(day).alias("refresh_date"), "*") for day in days)
+    return reduce(DataFrame.union, results)

@@ -8,7 +8,7 @@ endpoint is asked with ``?brand=...&date=yyyy-MM-dd`` and answers with that day'
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +22,9 @@ from skyledger.sources.web import WebClient, fetch_failure
 _REPORT = record(campaigns=ArrayType(record(FIGURES, campaign_id=BIGINT, city=STRING)))
 
 
-def report_requests(channels: DataFrame, before: date, days: int = 7) -> DataFrame:
+def report_requests(channels: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """One request per expected channel and day. Asking day by day keeps a large brand's answers small."""
-    report_dates = F.sequence(F.lit(before - timedelta(days=days)), F.lit(before - timedelta(days=1)))
+    report_dates = F.sequence(F.lit(first_day), F.lit(last_day))
     return channels.select("brand", "channel", F.explode(report_dates).alias("report_date"))
 
 
@@ -38,16 +38,18 @@ class Platforms:
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Each request with its answer, its ``campaigns``, and the ``reason`` if it cannot be used.
 
-        Channels without an endpoint are not asked for, and stay with the CSV folder.
+        A channel without an endpoint cannot be asked for, and gets the reason 'no_endpoint'.
         """
-        served = requests.where(F.col("channel").isin(*self.endpoints))
-        asked = served.select("brand", "channel", "report_date", self.request_url().alias("url"))
+        requests, is_served = requests.select("brand", "channel", "report_date"), F.col("channel").isin(*self.endpoints)
+        asked = requests.where(is_served).withColumn("url", self.request_url())
         report = parse_json_object(F.col("body"), _REPORT)
         campaigns = F.col("report.campaigns")
         readable = F.forall(campaigns, lambda row: row["campaign_id"].isNotNull())
         reason = fetch_failure().when(~readable.eqNullSafe(True), "bad_report")
         answers = self.client.fetch(asked).withColumn("report", report)
-        return answers.withColumns({"campaigns": campaigns, "reason": reason}).drop("url", "report")
+        answers = answers.withColumns({"campaigns": campaigns, "reason": reason}).drop("url", "report")
+        unserved = requests.where(~is_served).withColumn("reason", F.lit("no_endpoint"))
+        return answers.unionByName(unserved, allowMissingColumns=True)
 
     def request_url(self) -> Column:
         """The URL that asks a request's endpoint for its brand and day."""

@@ -1,8 +1,11 @@
 """The shared folder of CSV exports, with one subfolder per brand, as a table of uploads."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.ranking import greatest_row
 from skyledger.sources.files import Location
 
 
@@ -21,3 +24,8 @@ def read_upload_folder(spark: SparkSession, root: str) -> DataFrame:
         F.col("modificationTime").alias("uploaded_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
     )
+
+
+def folder_at(uploads: DataFrame, instant: datetime) -> DataFrame:
+    """What the folder held at an instant, from a log of all uploads: each one overwrites the last at its path."""
+    return greatest_row(uploads.where(F.col("uploaded_at") <= instant), ["file_path"], ["uploaded_at", "file_id"])

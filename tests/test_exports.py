@@ -7,6 +7,7 @@ from itertools import permutations
 import pytest
 
 from skyledger.jobs.figures import FeedStore, UploadStore, pull_platforms
+from skyledger.jobs.publishing import Publications, read_refresh, refresh_from_folder
 from skyledger.operators.marketing.exports import audit_headers, read_exports, validate_exports
 from skyledger.sources.platforms import Platforms, report_requests
 from skyledger.sources.upload_folder import read_upload_folder
@@ -106,6 +107,27 @@ def test_pulls_merge_alike_in_any_order_and_when_repeated(spark, tmp_path, order
     ]
 
 
+def test_the_shared_folder_remembers_overwritten_uploads_and_parses_each_once(spark, tmp_path, monkeypatch):
+    file, output = tmp_path / "uploads" / "acorn" / "email.csv", f"{tmp_path}/published"
+    file.parent.mkdir(parents=True)
+
+    def refresh(day):
+        refresh_from_folder(f"{tmp_path}/uploads", output, day, table(spark, "brand_channels", [expected()]))
+
+    file.write_text("date,campaign,clicks\n2026-05-18,a,100\nTotal")
+    refresh(date(2026, 5, 19))
+    file.write_text("date,campaign,clicks\n2026-05-25,a,50")
+    refresh(REFRESH)
+    monkeypatch.setattr("skyledger.operators.marketing.exports.read_exports", None)
+    refresh(REFRESH)
+
+    published = Publications(spark, output)
+    assert values(published.read_scorecards(REFRESH), "wow_pct", "status") == [(-50.0, "Underperforming")]
+    assert values(published.read_scorecards(date(2026, 5, 19)), "value") == [100.0]
+    assert values(read_refresh(published.alerts, REFRESH), "channel") == ["email"]
+    assert values(published.quarantine.read(), "line") == ["Total"]
+
+
 def test_a_failing_platform_costs_only_its_own_figures(spark, tmp_path):
     answers = {
         "https://mail.example?brand=a%26b&date=2026-05-25": (200, '{"campaigns": [{"campaign_id": 7, "spend": 1.25}]}'),
@@ -124,11 +146,12 @@ def test_a_failing_platform_costs_only_its_own_figures(spark, tmp_path):
         spark, "brand_channels", [expected(channel, brand="a&b") for channel in (*endpoints, "seo_organic")]
     )
     platforms = Platforms(endpoints, WebClient(lambda url, timeout: answers[url], tasks=2))
-    feed = pull_platforms(report_requests(channels, REFRESH, days=1), platforms, str(tmp_path))
+    feed = pull_platforms(report_requests(channels, date(2026, 5, 25), date(2026, 5, 25)), platforms, str(tmp_path))
     assert values(feed, "campaign_id", "report_date", "channel", "spend") == [
         (7, date(2026, 5, 25), "email", Decimal("1.25"))
     ]
     assert values(spark.read.parquet(f"{tmp_path}/quarantine"), "channel", "reason") == [
         ("display", "http"),
         ("paid_search", "bad_report"),
+        ("seo_organic", "no_endpoint"),
     ]
