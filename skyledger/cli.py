@@ -1,22 +1,26 @@
 """The command line: load weather, report on it, refresh scorecards, and run any query or stream."""
 
 import argparse
+import inspect
+import math
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.jobs.ingest import ingest
+from skyledger.jobs.ingest import ingest, new_run_id
 from skyledger.jobs.layouts import hourly_table
-from skyledger.jobs.publishing import Publications
+from skyledger.jobs.publishing import Publications, refresh_from_folder
 from skyledger.operators.weather import reports
 from skyledger.plans.catalogue import all_queries
-from skyledger.schemas import BRAND_CHANNELS, CITY_REGISTRY
+from skyledger.schemas import BRAND_CHANNELS, BRANDS, CITY_REGISTRY
 from skyledger.session import build_session
 from skyledger.sources.cities import DEFAULT_CITIES
 from skyledger.sources.inputs import read_file, read_tables, stream_table
-from skyledger.sources.upload_folder import read_upload_folder
+from skyledger.sources.weather_service import WeatherService
+from skyledger.sources.web import WebClient
 from skyledger.streaming import fetches, marketing, weather
+from skyledger.streaming.runner import DEFAULT_BUCKETS
 
 _REPORTS = ("daily_summary", "diurnal_profile", "wind_distribution", "wettest_days", "condition_frequency")
 
@@ -43,6 +47,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     """Fetch hourly weather and append it to the hourly table. Exits with 1 if no city succeeded."""
     registry = read_file(spark, options.registry, CITY_REGISTRY) if options.registry else None
+    client = WebClient(tasks=options.fetch_tasks, requests_per_second=options.requests_per_second)
+    print(f"starting run {options.run_id}", flush=True)
     result = ingest(
         spark,
         options.table,
@@ -52,6 +58,9 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
         options.end_date,
         options.dry_run,
         registry,
+        WeatherService(client=client),
+        options.replace,
+        options.run_id,
     )
     if options.dry_run:
         result.preview().show(truncate=False)
@@ -68,15 +77,17 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _scorecard(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Refresh every brand's scorecard from the folder of CSV uploads."""
+    """Publish every brand's scorecard, page and alerts from the folder of CSV uploads."""
     channels = read_file(spark, options.channels, BRAND_CHANNELS)
-    published = Publications(spark, options.output)
-    published.refresh_scorecards(read_upload_folder(spark, options.uploads), channels, options.refresh_date)
+    brands = read_file(spark, options.brands, BRANDS) if options.brands else None
+    refresh_from_folder(options.uploads, options.output, options.refresh_date, channels, brands)
 
 
 def _brand(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Show one brand's published scorecard."""
-    _deliver(Publications(spark, options.output).read_scorecards(options.refresh_date, options.name), options)
+    """Show one brand's published scorecard, or its whole page."""
+    published = Publications(spark, options.output)
+    read = published.read_cards if options.page else published.read_scorecards
+    _deliver(read(options.refresh_date, options.name), options)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -90,7 +101,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     arguments = [stream_table(spark, options.data_dir, name) for name in followed]
     if fixed:
         arguments += [*read_tables(spark, options.data_dir, *fixed), options.refresh_date]
-    job(*arguments, options.state_dir, options.every).wait()
+    layout = {"buckets": options.buckets} if "buckets" in inspect.signature(job).parameters else {}
+    job(*arguments, options.state_dir, options.every, **layout).wait()
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -131,6 +143,10 @@ def _parser() -> argparse.ArgumentParser:
         "--registry", help="CSV or Parquet file of city, latitude, longitude; default: the built-in cities"
     )
     load.add_argument("--dry-run", action="store_true", help="fetch and transform, show the first rows, store nothing")
+    load.add_argument("--replace", action="store_true", help="replace the fetched city-days instead of appending")
+    load.add_argument("--run-id", type=int, default=new_run_id(), help="resume this stopped run; default: a new one")
+    load.add_argument("--fetch-tasks", type=int, default=WebClient.tasks, help="how many tasks fetch at once")
+    load.add_argument("--requests-per-second", type=float, default=math.inf, help="over all tasks; default: no limit")
 
     add(_report, "--table", "--today", "--rows", "--save").add_argument("name", choices=_REPORTS)
 
@@ -139,10 +155,15 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument(
         "--channels", required=True, help="CSV or Parquet file of brand, channel, metric, lower_is_better"
     )
+    refresh.add_argument("--brands", help=f"CSV or Parquet file of {', '.join(BRANDS.names)}")
+
+    show = add(_brand, "--output", "--refresh-date", "--rows", "--save")
+    show.add_argument("name")
+    show.add_argument("--page", action="store_true", help="show cards, focus sentence, alerts and refresh times")
 
-    add(_brand, "--output", "--refresh-date", "--rows", "--save").add_argument("name")
     add(_query, "--data-dir", "--rows", "--save").add_argument("name", choices=list(all_queries()), metavar="name")
     follow = add(_stream, "--data-dir", "--state-dir", "--refresh-date")
     follow.add_argument("name", choices=list(_STREAMS))
     follow.add_argument("--every", help='keep running at this interval, such as "1 minute"; default: catch up and end')
+    follow.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="per day or week of the tables it merges")
     return parser

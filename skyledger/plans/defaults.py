@@ -1,8 +1,9 @@
-"""The calendar and the city list that the ready-made queries assume unless they are told otherwise."""
+"""The calendar, layout and city list that the ready-made queries assume unless they are told otherwise."""
 
 from datetime import date
 
 TODAY = date(2026, 5, 28)
 REFRESH_DATE = date(2026, 5, 26)
 HISTORY_COMPLETE_THROUGH = date(2026, 5, 25)
+STREAM_BUCKETS = 4
 CITIES = "Orvanthe,Port Kessavil,Dunmarrow"

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans.defaults import REFRESH_DATE
+from skyledger.plans.defaults import REFRESH_DATE, STREAM_BUCKETS
 from skyledger.sources.inputs import read_table, read_tables, stream_table
 from skyledger.sources.scratch import new_folder
 from skyledger.streaming import fetches, marketing, weather
@@ -16,22 +16,22 @@ def stream_ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.ingest_responses(responses, new_folder(spark, "stream")).wait()
 
 
-def stream_dedupe_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_hourly(spark: SparkSession, data_dir: str, buckets: int = STREAM_BUCKETS) -> DataFrame:
     """One row per city and hour, kept so while overlapping loads arrive."""
     readings = stream_table(spark, data_dir, "hourly_readings")
-    return weather.dedupe_readings(readings, new_folder(spark, "stream")).wait()
+    return weather.dedupe_readings(readings, new_folder(spark, "stream"), buckets=buckets).wait()
 
 
-def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_conditions(spark: SparkSession, data_dir: str, buckets: int = STREAM_BUCKETS) -> DataFrame:
     """The most recent observed weather in every city."""
     readings = stream_table(spark, data_dir, "hourly_readings")
-    return weather.track_latest_conditions(readings, new_folder(spark, "stream")).wait()
+    return weather.track_latest_conditions(readings, new_folder(spark, "stream"), buckets=buckets).wait()
 
 
-def stream_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_weather(spark: SparkSession, data_dir: str, buckets: int = STREAM_BUCKETS) -> DataFrame:
     """Daily temperature and rain per city, following every revision."""
     readings = stream_table(spark, data_dir, "hourly_readings")
-    return weather.summarise_days(readings, new_folder(spark, "stream")).wait().drop("last_run_date")
+    return weather.summarise_days(readings, new_folder(spark, "stream"), buckets=buckets).wait().drop("last_run_date")
 
 
 def stream_fetch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,20 +46,27 @@ def stream_fetch_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.track_incidents(responses, new_folder(spark, "stream")).wait()
 
 
-def stream_export_refresh(spark: SparkSession, data_dir: str, refresh_date: date = REFRESH_DATE) -> DataFrame:
+def stream_export_refresh(
+    spark: SparkSession, data_dir: str, refresh_date: date = REFRESH_DATE, buckets: int = STREAM_BUCKETS
+) -> DataFrame:
     """Weekly channel metrics, refreshed with every upload."""
     uploads, channels = stream_table(spark, data_dir, "export_files"), read_table(spark, data_dir, "brand_channels")
-    return marketing.refresh_from_uploads(uploads, channels, refresh_date, new_folder(spark, "stream")).wait()
+    root = new_folder(spark, "stream")
+    return marketing.refresh_from_uploads(uploads, channels, refresh_date, root, buckets=buckets).wait()
 
 
-def stream_drop_alerts(spark: SparkSession, data_dir: str, refresh_date: date = REFRESH_DATE) -> DataFrame:
+def stream_drop_alerts(
+    spark: SparkSession, data_dir: str, refresh_date: date = REFRESH_DATE, buckets: int = STREAM_BUCKETS
+) -> DataFrame:
     """The drop alerts that still stand after all pulls and restatements."""
     feed = stream_table(spark, data_dir, "channel_feed")
     channels, brands = read_tables(spark, data_dir, "brand_channels", "brands")
-    return marketing.track_drop_alerts(feed, channels, brands, refresh_date, new_folder(spark, "stream")).wait()
+    root = new_folder(spark, "stream")
+    return marketing.track_drop_alerts(feed, channels, brands, refresh_date, root, buckets=buckets).wait()
 
 
-def stream_campaign_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_campaign_weather(spark: SparkSession, data_dir: str, buckets: int = STREAM_BUCKETS) -> DataFrame:
     """Each brand's daily results per city beside that day's weather, from two live streams."""
     feed, readings = stream_table(spark, data_dir, "channel_feed"), stream_table(spark, data_dir, "hourly_readings")
-    return marketing.join_campaigns_with_weather(feed, readings, new_folder(spark, "stream")).wait()
+    root = new_folder(spark, "stream")
+    return marketing.join_campaigns_with_weather(feed, readings, root, buckets=buckets).wait()

@@ -8,4 +8,7 @@ therefore never change a result.
 Every job takes a stream and a ``root`` folder for its tables and checkpoint. Starting it again with
 the same folder resumes it. With ``every``, such as "1 minute", it runs until stopped; without, it
 works off what has landed and ends.
+
+Jobs that merge split each day or week into ``buckets`` by city or brand, and a micro-batch rewrites only
+the buckets that it touches. Aim at a few hundred megabytes per bucket. A folder keeps its count for life.
 """

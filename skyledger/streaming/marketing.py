@@ -1,6 +1,7 @@
 """Marketing tables maintained from streams of uploads and platform pulls.
 
-Weeks are counted from a refresh date that is fixed for the life of a job's folder.
+Weeks are counted from a refresh date that is fixed for the life of a job's folder. A restart with another
+date is refused, because it would give the stored weeks other meanings.
 """
 
 from collections.abc import Collection
@@ -10,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import week_index
-from skyledger.jobs.figures import UploadStore, feed_table, merge_pulls
-from skyledger.jobs.layouts import table_by_week, week_partition
+from skyledger.jobs.figures import BucketedPulls, UploadStore
+from skyledger.jobs.layouts import bucketed, table_by_week, week_partition
 from skyledger.jobs.upkeep import DailyRollup
 from skyledger.operators.marketing import exports
 from skyledger.operators.marketing.feed import PAIR
@@ -19,9 +20,10 @@ from skyledger.operators.marketing.scorecard import drop_alerts
 from skyledger.operators.marketing.weather_impact import brand_city_days, with_daily_weather
 from skyledger.operators.marketing.weekly import weekly_values, with_week_over_week
 from skyledger.schemas import BIGINT, BRAND_AND_CHANNEL, DATE, DOUBLE, INT, MONEY_TOTAL, STRING, TIMESTAMP, record
+from skyledger.sources.files import Location
 from skyledger.sources.scratch import cached
-from skyledger.sources.tables import ParquetTable
-from skyledger.streaming.runner import StreamJob, for_each_batch
+from skyledger.sources.tables import ParquetTable, same_buckets
+from skyledger.streaming.runner import DEFAULT_BUCKETS, StreamJob, for_each_batch
 
 WEEKLY_UPLOADS = record(
     BRAND_AND_CHANNEL, week=INT, metric=STRING, value=DOUBLE, lines=BIGINT, last_uploaded_at=TIMESTAMP
@@ -39,60 +41,75 @@ CAMPAIGN_WEATHER = record(
 
 
 def refresh_from_uploads(
-    uploads: DataFrame, channels: DataFrame, refresh_date: date, root: str, every: str | None = None
+    uploads: DataFrame,
+    channels: DataFrame,
+    refresh_date: date,
+    root: str,
+    every: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamJob:
     """Keep weekly metrics current as CSV uploads land, with rejected lines in ``root/quarantine``."""
     spark = uploads.sparkSession
-    store = UploadStore(spark, root)
-    metrics = ParquetTable(spark, f"{root}/weeks", WEEKLY_UPLOADS, "week", sort_by=PAIR)
+    Location(spark, root).pin("refresh_date", refresh_date)
+    store = UploadStore(spark, root, buckets)
+    metrics = bucketed(ParquetTable(spark, f"{root}/weeks", WEEKLY_UPLOADS, "week", sort_by=PAIR), "brand", buckets)
 
     def apply(batch: DataFrame) -> None:
         with cached(exports.validate_exports(exports.read_exports(batch))) as checked:
-            store.merge(checked)
+            touched = store.merge(checked)
             weeks = _weeks_in(exports.valid_lines(checked), refresh_date)
         provenance = F.count("*").alias("lines"), F.max("uploaded_at").alias("last_uploaded_at")
-        counted = _read_weeks(store.campaign_days, weeks, refresh_date)
+        counted = _read_weeks(store.campaign_days, touched, weeks, refresh_date)
         metrics.overwrite(weekly_values(counted, channels, refresh_date, *provenance))
 
     return for_each_batch(uploads, root, every, apply, metrics.read)
 
 
 def track_drop_alerts(
-    feed: DataFrame, channels: DataFrame, brands: DataFrame, refresh_date: date, root: str, every: str | None = None
+    feed: DataFrame,
+    channels: DataFrame,
+    brands: DataFrame,
+    refresh_date: date,
+    root: str,
+    every: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamJob:
     """Keep the open week-over-week drop alerts. One that later pulls disprove is withdrawn."""
     spark = feed.sparkSession
-    figures = feed_table(spark, f"{root}/figures")
-    alerts = ParquetTable(spark, f"{root}/alerts", OPEN_ALERTS, "week", sort_by=PAIR)
+    Location(spark, root).pin("refresh_date", refresh_date)
+    figures = BucketedPulls(spark, f"{root}/figures", "brand", buckets)
+    alerts = bucketed(ParquetTable(spark, f"{root}/alerts", OPEN_ALERTS, "week", sort_by=PAIR), "brand", buckets)
 
     def apply(batch: DataFrame) -> None:
-        merge_pulls(figures, batch)
-        touched = _weeks_in(batch, refresh_date)
+        touched = figures.merge(batch)
+        weeks = _weeks_in(batch, refresh_date)
         # A week's value is also the next week's prior.
-        judged = touched | {week + 1 for week in touched if week < -1}
-        needed = _read_weeks(figures, judged | {week - 1 for week in judged}, refresh_date)
+        judged = weeks | {week + 1 for week in weeks if week < -1}
+        needed = _read_weeks(figures, touched, judged | {week - 1 for week in judged}, refresh_date)
         changes = with_week_over_week(weekly_values(needed, channels, refresh_date))
-        alerts.overwrite(drop_alerts(changes.where(F.col("week").isin(judged)), brands), set(map(str, judged)))
+        alerts.overwrite(drop_alerts(changes.where(F.col("week").isin(judged)), brands), same_buckets(touched, judged))
 
     return for_each_batch(feed, root, every, apply, alerts.read)
 
 
-def join_campaigns_with_weather(feed: DataFrame, readings: DataFrame, root: str, every: str | None = None) -> StreamJob:
+def join_campaigns_with_weather(
+    feed: DataFrame, readings: DataFrame, root: str, every: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> StreamJob:
     """Keep each brand's daily results per city beside that day's weather, whichever side arrives first.
 
     A stream-stream join cannot take back a row that either side revises. Both streams therefore run
-    through one query, which stores each side and joins the touched weeks again.
+    through one query, which stores each side by week and city and joins the touched buckets again.
     """
     spark = feed.sparkSession
-    figures = feed_table(spark, f"{root}/figures")
-    weather = DailyRollup(spark, f"{root}/weather")
-    joined = table_by_week(spark, f"{root}/joined", CAMPAIGN_WEATHER, "report_date", "brand", "city")
+    figures = BucketedPulls(spark, f"{root}/figures", "city", buckets)
+    weather = DailyRollup(spark, f"{root}/weather", buckets)
+    joined = bucketed(table_by_week(spark, f"{root}/joined", CAMPAIGN_WEATHER, "report_date", "brand"), "city", buckets)
 
     def apply(batch: DataFrame) -> None:
-        weeks = merge_pulls(figures, batch.where(F.col("pull").isNotNull()).select("pull.*"))
-        weeks |= weather.apply(batch.where(F.col("reading").isNotNull()).select("reading.*"))
-        days = weather.days.read(weeks).withColumnRenamed("hours", "weather_hours")
-        joined.overwrite(with_daily_weather(brand_city_days(figures.read(weeks)), days), weeks)
+        touched = figures.merge(batch.where(F.col("pull").isNotNull()).select("pull.*"))
+        touched |= weather.apply(batch.where(F.col("reading").isNotNull()).select("reading.*"))
+        days = weather.days.read(touched).withColumnRenamed("hours", "weather_hours")
+        joined.overwrite(with_daily_weather(brand_city_days(figures.read(touched)), days), touched)
 
     pulls, hours = feed.select(F.struct("*").alias("pull")), readings.select(F.struct("*").alias("reading"))
     both = pulls.unionByName(hours, allowMissingColumns=True)
@@ -105,7 +122,10 @@ def _weeks_in(figures: DataFrame, refresh_date: date) -> set[int]:
     return {week for (week,) in weeks.distinct().collect()}
 
 
-def _read_weeks(table: ParquetTable, weeks: Collection[int], refresh_date: date) -> DataFrame:
-    """The figures of some reporting weeks, from a table that is partitioned by calendar week."""
+def _read_weeks(
+    table: ParquetTable | BucketedPulls, touched: Collection[str], weeks: Collection[int], refresh_date: date
+) -> DataFrame:
+    """The figures of some reporting weeks in the touched buckets, from a table that goes by calendar week."""
     days = [refresh_date + timedelta(weeks=week, days=day) for week in weeks for day in range(7)]
-    return table.read(set(map(week_partition, days))).where(week_index("report_date", refresh_date).isin(list(weeks)))
+    figures = table.read(same_buckets(touched, set(map(week_partition, days))))
+    return figures.where(week_index("report_date", refresh_date).isin(list(weeks)))

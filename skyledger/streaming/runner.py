@@ -1,33 +1,33 @@
 """Starting streaming queries and waiting for them."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+
+DEFAULT_BUCKETS = 16
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Running queries, and ``read`` for the table that they maintain."""
+    """A running query, and ``read`` for the table that it maintains."""
 
-    queries: Sequence[StreamingQuery]
+    query: StreamingQuery
     read: Callable[[], DataFrame]
 
     def wait(self) -> DataFrame:
-        """Block until all queries have ended and return the table. If one fails, stop the others and raise."""
+        """Block until the query has ended and return the table. If it fails, raise."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                continue
+            self.query.awaitTermination()
         finally:
             self.stop()
         return self.read()
 
     def stop(self) -> None:
-        """Stop the queries. A batch that is cut short runs again at the next start."""
-        for query in self.queries:
-            query.stop()
+        """Stop the query. A batch that is cut short runs again at the next start."""
+        self.query.stop()
 
 
 @contextmanager
@@ -42,15 +42,17 @@ def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
-def stream_writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
-    """A writer with a checkpoint, triggered at an interval or else for what is available now."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+def for_each_numbered_batch(
+    stream: DataFrame, root: str, every: str | None, apply: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Start a checkpointed query, triggered at an interval or else for what is available now."""
+    writer = stream.writeStream.option("checkpointLocation", f"{root}/checkpoint").outputMode("update")
+    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return triggered.foreachBatch(apply).start()
 
 
 def for_each_batch(
     stream: DataFrame, root: str, every: str | None, apply: Callable[[DataFrame], None], read: Callable[[], DataFrame]
 ) -> StreamJob:
     """Start a job that hands each micro-batch to ``apply``, which may see the same batch again after a stop."""
-    writer = stream_writer(stream, f"{root}/checkpoint", every).outputMode("update")
-    return StreamJob([writer.foreachBatch(lambda batch, _: apply(batch)).start()], read)
+    return StreamJob(for_each_numbered_batch(stream, root, every, lambda batch, _: apply(batch)), read)

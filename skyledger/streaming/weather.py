@@ -3,53 +3,63 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.jobs.ingest import REJECTED_RESPONSES
-from skyledger.jobs.layouts import readings_table
+from skyledger.jobs.ingest import REJECTED_RESPONSES, without_good_bodies
+from skyledger.jobs.layouts import bucketed, readings_table
 from skyledger.jobs.upkeep import DailyRollup, merge_current
 from skyledger.operators.weather.history import latest_conditions
 from skyledger.operators.weather.hourly import as_hourly_table
 from skyledger.operators.weather.responses import flatten_hourly, validate_responses
-from skyledger.schemas import HOURLY_READINGS
+from skyledger.schemas import BIGINT, HOURLY_READINGS, HOURLY_TABLE, INT, record
+from skyledger.sources.files import Location
 from skyledger.sources.scratch import cached
 from skyledger.sources.tables import ParquetTable
-from skyledger.streaming.runner import StreamJob, for_each_batch, stream_writer
+from skyledger.streaming.runner import DEFAULT_BUCKETS, StreamJob, for_each_batch, for_each_numbered_batch
 
-_CITY_BUCKETS = 16
+STREAMED_HOURS = record(record(response_id=BIGINT, pos=INT), HOURLY_TABLE)
 
 
 def ingest_responses(responses: DataFrame, root: str, every: str | None = None) -> StreamJob:
     """Append the rows of good responses to ``root/hourly`` and the rejected ones to ``root/quarantine``.
 
-    Both are Spark file sinks, whose commit logs make each append happen exactly once.
+    Each body is decoded once. A micro-batch writes folders of its own, so a replay replaces its first attempt.
     """
-    spark = responses.sparkSession
-    validated = validate_responses(responses)
-    rows = as_hourly_table(flatten_hourly(validated), keep=("response_id", "pos"))
-    rejects = validated.where(~F.col("accepted")).select(*REJECTED_RESPONSES.names)
-    sinks = {
-        "hourly": stream_writer(rows, f"{root}/checkpoint/hourly", every).partitionBy("run_date"),
-        "quarantine": stream_writer(rejects, f"{root}/checkpoint/quarantine", every),
-    }
-    queries = [writer.start(f"{root}/{name}", format="parquet") for name, writer in sinks.items()]
-    return StreamJob(queries, lambda: spark.read.schema(rows.schema).parquet(f"{root}/hourly"))
-
-
-def dedupe_readings(readings: DataFrame, root: str, every: str | None = None) -> StreamJob:
+    hourly = ParquetTable(responses.sparkSession, f"{root}/hourly", STREAMED_HOURS, "run_date")
+
+    def apply(batch: DataFrame, number: int) -> None:
+        def write(rows: DataFrame, path: str, *partitions: str) -> None:
+            writer = rows.withColumn("batch", F.lit(number)).write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(path, "overwrite", [*partitions, "batch"])
+
+        with cached(without_good_bodies(validate_responses(batch))) as validated:
+            write(as_hourly_table(flatten_hourly(validated), keep=("response_id", "pos")), hourly.path, "run_date")
+            write(validated.where(~F.col("accepted")).select(*REJECTED_RESPONSES.names), f"{root}/quarantine")
+
+    return StreamJob(for_each_numbered_batch(responses, root, every, apply), hourly.read)
+
+
+def dedupe_readings(
+    readings: DataFrame, root: str, every: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> StreamJob:
     """Keep one row per city and hour, from the latest load."""
-    hours = readings_table(readings.sparkSession, f"{root}/hours")
+    hours = bucketed(readings_table(readings.sparkSession, f"{root}/hours"), "city", buckets)
     return for_each_batch(readings, root, every, lambda batch: merge_current(hours, batch), hours.read)
 
 
-def summarise_days(readings: DataFrame, root: str, every: str | None = None) -> StreamJob:
+def summarise_days(
+    readings: DataFrame, root: str, every: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> StreamJob:
     """Keep daily temperature and rain per city, with a revised hour replacing its earlier values."""
-    rollup = DailyRollup(readings.sparkSession, root)
+    rollup = DailyRollup(readings.sparkSession, root, buckets)
     return for_each_batch(readings, root, every, rollup.apply, rollup.days.read)
 
 
-def track_latest_conditions(readings: DataFrame, root: str, every: str | None = None) -> StreamJob:
+def track_latest_conditions(
+    readings: DataFrame, root: str, every: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> StreamJob:
     """Keep each city's most recent observed hour."""
-    bucket = F.pmod(F.xxhash64("city"), _CITY_BUCKETS)
+    bucket = F.pmod(F.xxhash64("city"), buckets)
     cities = ParquetTable(readings.sparkSession, f"{root}/cities", HOURLY_READINGS, "bucket", bucket, ["city"])
+    Location(readings.sparkSession, cities.path).pin("buckets", buckets)
 
     def apply(batch: DataFrame) -> None:
         with cached(latest_conditions(batch)) as latest:

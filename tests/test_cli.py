@@ -1,11 +1,10 @@
 import json
-from functools import partial
+from dataclasses import replace
 
 import pytest
 
 from skyledger import cli
 from skyledger.sources.weather_service import WeatherService
-from skyledger.sources.web import WebClient
 from tests.builders import payload
 
 
@@ -13,9 +12,12 @@ from tests.builders import payload
 def command(spark, monkeypatch, capsys):
     """Run a command line in the test session, against a made-up weather service."""
     body = json.dumps(payload(3))
-    service = WeatherService(client=WebClient(lambda url, timeout: (200, body), tasks=1))
+
+    def answer(url, timeout):
+        return 200, body
+
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
-    monkeypatch.setattr(cli, "ingest", partial(cli.ingest, service=service))
+    monkeypatch.setattr(cli, "WeatherService", lambda client: WeatherService(client=replace(client, transport=answer)))
     return lambda line: (cli.main(line.split()), capsys.readouterr().out)
 
 
@@ -26,8 +28,9 @@ def test_ingest_then_report(command, tmp_path):
     assert code == 1 and "unknown_city" in printed
     code, printed = command(f"{load} --cities Aldmoor")
     assert code == 0 and "rows_loaded=3" in printed
+    assert command(f"{load} --cities Aldmoor --replace --requests-per-second 100 --fetch-tasks 2")[0] == 0
     code, printed = command(f"report daily_summary --table {tmp_path}/hourly --today 2026-05-28")
-    assert code == 0 and "|Aldmoor|2026-05-26|21.5" in printed
+    assert code == 0 and "|Aldmoor|2026-05-26|21.5" in printed and "|1.2 " in printed
 
 
 def test_scorecard_then_brand(command, tmp_path):
@@ -39,6 +42,8 @@ def test_scorecard_then_brand(command, tmp_path):
     output = f"--output {tmp_path}/out --refresh-date 2026-05-26"
     assert command(f"scorecard --uploads {tmp_path}/uploads --channels {tmp_path}/channels.csv {output}")[0] == 0
     assert "|50.0   |On track|true" in command(f"brand acorn {output}")[1]
+    page = command(f"brand acorn --page {output}")[1]
+    assert "email is your standout this week (+50% clicks)" in page and "2026-06-02" in page
 
 
 def test_query_and_stream(command, spark, awkward_dir, tmp_path):

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -78,6 +79,49 @@ def test_shuffled_batches_with_a_replay_give_the_batch_result(spark, landing, aw
     assert_same_table(catch_up().select(*wanted.column_names), wanted)
 
 
+@pytest.mark.parametrize(
+    "name", [name for name in JOBS if name not in ("stream_ingest_weather", "stream_fetch_alerts", "stream_fetch_incidents")]
+)
+def test_a_one_row_batch_rewrites_a_single_bucket(spark, landing, name):
+    job, followed, fixed = JOBS[name]
+    keys = [f"key{number}" for number in range(12)]
+    given = {"brand_channels": [expected(brand=key) for key in keys], "brands": []}
+    context = [*(table(spark, source, given[source]) for source in fixed), REFRESH] if fixed else []
+
+    def rows_for(source, number, key):
+        lines = f"date,campaign,clicks\n2026-05-22,{number},5"
+        return {
+            "hourly_readings": [reading(city=key, temperature_c=float(number))],
+            "export_files": [upload(lines, number, f"data/{key}/email.csv")],
+            "channel_feed": [pull(number, week, 3, brand=key, city=key, clicks=-50 * week) for week in (-1, -2)],
+        }[source]
+
+    def files_after(batches):
+        job(*(landing.add(*batch) for batch in zip(followed, batches)), *context, landing.root).wait()
+        return set(landing.folder.glob("job/**/*.parquet"))
+
+    before = files_after([[row for each in enumerate(keys) for row in rows_for(source, *each)] for source in followed])
+    after = files_after([rows_for(source, 20, keys[0])[:1] for source in followed])
+    assert len({file.parent.name for file in before}) > 4
+    assert len({file.parent.name for file in before ^ after}) == 1
+
+
+def test_a_restart_refuses_another_refresh_date_or_bucket_count(spark, landing):
+    channels, brands = table(spark, "brand_channels", [expected()]), table(spark, "brands", [])
+    pulls, uploads = landing.add("channel_feed", []), landing.add("export_files", [])
+    for name, start in {
+        "alerts": partial(marketing.track_drop_alerts, pulls, channels, brands),
+        "uploads": partial(marketing.refresh_from_uploads, uploads, channels),
+    }.items():
+        start(REFRESH, f"{landing.root}/{name}").wait()
+        with pytest.raises(ValueError, match="made with refresh_date 2026-05-26"):
+            start(REFRESH + timedelta(weeks=1), f"{landing.root}/{name}")
+
+    weather.dedupe_readings(landing.add("hourly_readings", [reading()]), landing.root, buckets=2).wait()
+    with pytest.raises(StreamingQueryException, match="made with buckets 2"):
+        weather.dedupe_readings(landing.add("hourly_readings", [reading()]), landing.root, buckets=3).wait()
+
+
 def test_a_stop_between_two_tables_of_a_batch_is_made_good(landing, monkeypatch):
     weather.summarise_days(landing.add("hourly_readings", [reading(temperature_c=40.0)]), landing.root).wait()
     revised = landing.add("hourly_readings", [reading(temperature_c=20.0, run_date="2026-05-26")])
@@ -90,11 +134,11 @@ def test_a_stop_between_two_tables_of_a_batch_is_made_good(landing, monkeypatch)
 def test_a_job_on_an_interval_keeps_following_its_source(landing):
     job = weather.track_latest_conditions(landing.add("hourly_readings", [reading()]), landing.root, every="1 second")
     try:
-        job.queries[0].processAllAvailable()
+        job.query.processAllAvailable()
         landing.add(
             "hourly_readings", [reading("2026-05-25T23:00"), reading("2026-05-26T00:00"), reading("2026-03-01T00:00")]
         )
-        job.queries[0].processAllAvailable()
+        job.query.processAllAvailable()
     finally:
         job.stop()
     assert values(job.read(), "hour_ts") == [at("2026-05-25T23:00")]
@@ -122,7 +166,7 @@ def test_an_alert_is_withdrawn_when_the_prior_week_is_restated(spark, landing):
     assert after(pull(week=-2, clicks=50, pulled_at=at("2026-05-27T00:00"))) == []
 
 
-def test_a_campaign_meets_its_weather_late_and_leaves_when_it_turns_national(landing):
+def test_a_campaign_meets_its_weather_late_and_leaves_when_it_turns_national(landing, monkeypatch):
     def after(pulls, readings):
         streams = landing.add("channel_feed", pulls), landing.add("hourly_readings", readings)
         return values(
@@ -131,7 +175,10 @@ def test_a_campaign_meets_its_weather_late_and_leaves_when_it_turns_national(lan
 
     assert after([pull(day=3, city="Aldmoor", conversions=4)], []) == []
     assert after([], [reading(), reading()]) == [(4, 1)]
-    assert after([pull(day=3, conversions=4, pulled_at=at("2026-05-27T00:00"))], []) == []
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(marketing, "brand_city_days", None)
+        after([pull(day=3, conversions=4, pulled_at=at("2026-05-27T00:00"))], [])
+    assert after([], []) == []
 
 
 def test_rejects_are_quarantined_without_stopping_the_stream(spark, landing):
