@@ -8,10 +8,13 @@ Operators read only the columns they name, so other columns cannot clash with th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.sources.scratch import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 _ID_OF_NULL = 2**63 - 1
+_MAX_BROADCAST_KEYS = 500_000
 
 
 def row_key(id_column: str = "doc_id", content: tuple[str, ...] = ("text",)) -> Column:
@@ -35,17 +38,25 @@ def take_rows(docs: DataFrame, wanted: DataFrame, content: tuple[str, ...] = ("t
 
     Of rows that share a key, the one whose other columns come first as text stands for all.
     """
-    others = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name not in content]
-    keyed = docs.select(
-        row_key(content=content).alias("row_key"),
-        F.struct("*").alias("row"),
-        F.struct(*others).cast("string").alias("others"),
-    )
-    rows = keyed.groupBy("row_key").agg(F.min_by("row", "others").alias("row"))
+    others = F.struct(*(F.col("row")[name] for name in docs.columns if name not in content)).cast("string")
+    rows = _keyed(docs, content).groupBy("row_key").agg(F.min_by("row", others).alias("row"))
     repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
     return rows.join(wanted, "row_key").select("row", repeats).select("row.*")
 
 
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Whole rows of ``docs`` that ``verdicts`` (row_key, kept) keeps, once each."""
-    return take_rows(docs, verdicts.where("kept").select("row_key").distinct().withColumn("copies", F.lit(1)))
+    """Whole rows of ``docs`` that ``verdicts`` (row_key, kept) keeps, once each.
+
+    The texts are shuffled only if the keys that are dropped or repeated are too many to broadcast.
+    """
+    keys = verdicts.groupBy("row_key").agg(F.bool_or("kept").cast("int").alias("copies"), F.count("*").alias("rows"))
+    changed = stored(keys.where(F.col("copies") != F.col("rows")), "changed-rows")
+    count, repeated = changed.agg(F.count("*"), F.sum("copies")).first()
+    if count <= _MAX_BROADCAST_KEYS:
+        changed = F.broadcast(changed)
+    untouched, touched = (_keyed(docs).join(changed, "row_key", how).select("row.*") for how in ("anti", "semi"))
+    return untouched.union(take_rows(touched, changed)) if repeated else untouched
+
+
+def _keyed(docs: DataFrame, content: tuple[str, ...] = ("text",)) -> DataFrame:
+    return docs.select(row_key(content=content).alias("row_key"), F.struct("*").alias("row"))
