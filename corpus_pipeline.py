@@ -16,7 +16,7 @@ from skyledger.llm.exact_dedup import drop_exact_duplicates
 from skyledger.llm.jaccard.join import drop_near_duplicates
 from skyledger.llm.language_id import keep_identified, train_language_model
 from skyledger.llm.mixing import mix_sources, weights_in_turn
-from skyledger.llm.queries import BPE_VOCABULARY, SHINGLE_SIMILARITY, SHINGLE_WORDS, SOURCE_WEIGHTS, vocabulary_path
+from skyledger.llm.queries import BPE_VOCABULARY, SOURCE_WEIGHTS, vocabulary_path
 from skyledger.operators.shaping import on_all_cores
 from skyledger.session import build_session
 from skyledger.sources.scratch import stored
@@ -37,7 +37,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of similar texts. A text without words stays, once if its row repeats."""
-    return drop_near_duplicates(on_all_cores(docs), SHINGLE_WORDS, SHINGLE_SIMILARITY)
+    return drop_near_duplicates(on_all_cores(docs), shingle_words=5, threshold=0.8)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,8 +19,6 @@ from skyledger.llm.token_counts import count_tokens
 from skyledger.operators.shaping import on_all_cores
 
 SOURCE_WEIGHTS = (5, 2, 1)
-SHINGLE_WORDS = 4
-SHINGLE_SIMILARITY = 0.85
 BPE_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 
@@ -107,7 +105,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by the Jaccard similarity of word shingles."""
-    links = jaccard_join(_spread_table(spark, data_dir, "documents"), SHINGLE_WORDS, SHINGLE_SIMILARITY)
+    links = jaccard_join(_spread_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
     return links.select("doc_id", "n_shingles", "component_id", "n_links", "kept")
 
 
