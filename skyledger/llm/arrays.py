@@ -1,4 +1,4 @@
-"""Moving between the Arrow batches that Spark hands to a task and NumPy arrays."""
+"""Helpers for the Arrow batches that Spark hands to a task, and for the NumPy arrays made from them."""
 
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -36,6 +36,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
+def log_softmax(logits: np.ndarray) -> np.ndarray:
+    """Log-probabilities along the last axis."""
+    shifted = logits - logits.max(axis=-1, keepdims=True)
+    return shifted - np.log(np.exp(shifted).sum(axis=-1, keepdims=True))
+
+
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that exceed ``limit`` in weight by at most their last item."""
     cuts = np.flatnonzero(run_starts((np.cumsum(weights) - weights) // limit)).tolist()

@@ -31,8 +31,8 @@ class WordSplitter:
 
     def __init__(self, config: dict):
         pattern = _split_pattern(_steps(config["pre_tokenizer"], "pretokenizers"))
-        spelled_out = _CHARACTER_CLASS.sub(lambda found: f"[{re.escape(''.join(regex.findall(found[0], _SETTLED)))}]", pattern)
-        self._pattern = re.compile(spelled_out)
+        self._pattern = re.compile(_CHARACTER_CLASS.sub(_settled_members, pattern))
+        drops_white_space = not self._pattern.search(" \n")
         self._lower_case = False
         for step in _steps(config["normalizer"], "normalizers"):
             match step:
@@ -40,7 +40,7 @@ class WordSplitter:
                     self._lower_case = True
                 case {"type": "NFC"}:
                     continue
-                case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "} if not self._pattern.search(" \n"):
+                case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "} if drops_white_space:
                     continue
                 case _:
                     raise ValueError(f"unsupported normalizer: {step}")
@@ -57,6 +57,11 @@ class WordSplitter:
         return [word.translate(self._bytes).encode("latin-1").decode() for word, _ in spelled]
 
 
+def _settled_members(character_class: re.Match) -> str:
+    """A Unicode class spelled out, so that the standard library's faster engine can match it."""
+    return f"[{re.escape(''.join(regex.findall(character_class[0], _SETTLED)))}]"
+
+
 def _steps(component: dict | None, members: str) -> list[dict]:
     return component.get(members, [component]) if component else []
 

@@ -19,10 +19,11 @@ from skyledger.llm.arrays import as_lists
 from skyledger.llm.documents import row_key
 from skyledger.llm.embeddings.multi_index import MultiIndex, cosines
 from skyledger.llm.embeddings.shards import matrix_of, verified_links
-from skyledger.llm.linking import with_links
+from skyledger.llm.linking import distinct_items, with_links
 from skyledger.sources.scratch import stored
 
 _MAX_CODES = 1024
+_PLACED_AT_ONCE = 2048
 
 
 def near_duplicate_vectors(
@@ -54,8 +55,7 @@ def near_duplicate_vectors(
         F.when(_has_direction(F.col("embedding")), F.xxhash64("embedding")).alias("item"),
         F.col("embedding").alias("vector"),
     )
-    facts = F.count("*").alias("copies"), F.min("row_key").alias("first_key"), F.min("vector").alias("vector")
-    items = stored(rows.dropna(subset="item").groupBy("item").agg(*facts), "vectors")
+    items = stored(distinct_items(rows, F.min("vector").alias("vector")), "vectors")
 
     findings = [vectors.sparkSession.range(0).selectExpr("id AS item", "id AS links", "id AS root")]
     found = true = 0
@@ -94,8 +94,8 @@ def _placed(items: DataFrame, index: MultiIndex, visits: int) -> DataFrame:
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 2048):
-                part = batch[start : start + 2048]
+            for start in range(0, len(batch), _PLACED_AT_ONCE):
+                part = batch[start : start + _PLACED_AT_ONCE]
                 cells = index.nearest_cells(matrix_of(part["vector"]), visits)
                 visited = as_lists(cells.ravel(), np.full(len(cells), cells.shape[1]))
                 yield part.append_column("cell", pa.array(cells[:, 0])).append_column("visits", visited)

@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.parsing import using_once
 from skyledger.llm.documents import WHITE_SPACE, id_of, kept_rows, row_key, text_or_empty
-from skyledger.llm.expressions import let
 from skyledger.operators.shaping import join_summary
 from skyledger.sources.scratch import stored
 
@@ -99,7 +99,7 @@ def _blocks(docs: DataFrame, carry: Sequence[str], block_bytes: int) -> DataFram
         F.struct(F.length(text_or_empty()).alias("length"), F.struct("doc_id", *carry).alias("row")).alias("facts"),
         without_white_space(text_or_empty()).cast("binary").alias("data"),
     )
-    blocks = texts.select("row_key", "facts", F.inline(let(F.col("data"), cut)))
+    blocks = texts.select("row_key", "facts", F.inline(using_once(F.col("data"), cut)))
     return blocks.withColumn("facts", F.when(F.col("place") == 0, F.col("facts")))
 
 

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from skyledger.llm.ftrl import log_softmax
+from skyledger.llm.arrays import log_softmax
 
 _BINS = 32
 _RIDGE = 4.0
@@ -77,7 +77,7 @@ def _gain(sums: np.ndarray) -> np.ndarray:
 def _bin_edges(values: np.ndarray) -> np.ndarray:
     """The upper ends of a feature's bins, halfway to the next value that occurs. Unused bins end at infinity."""
     distinct = np.unique(values)
-    ends = distinct if len(distinct) < _BINS else np.quantile(values, np.arange(_BINS - 1) / (_BINS - 1), method="lower")
-    ends = np.unique(ends)
+    quantiles = np.quantile(values, np.arange(_BINS - 1) / (_BINS - 1), method="lower")
+    ends = distinct if len(distinct) < _BINS else np.unique(quantiles)
     following = np.append(distinct, np.inf)[np.searchsorted(distinct, ends) + 1]
     return np.pad((ends + following) / 2, (0, _BINS - len(ends)), constant_values=np.inf).astype(np.float32)

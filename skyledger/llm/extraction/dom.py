@@ -12,7 +12,9 @@ BLOCKS = frozenset(
     th thead tr ul""".split()
 )
 # Elements without content, and those whose tags may be left out without changing the page.
-_WITHOUT_CONTENT = frozenset("area base br col embed hr img input link meta param source track wbr html head body".split())
+_WITHOUT_CONTENT = frozenset(
+    "area base br col embed hr img input link meta param source track wbr html head body".split()
+)
 # Elements whose content is not markup and not shown as text.
 _RAW_ENDS = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>|\Z", re.IGNORECASE)
@@ -42,6 +44,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Python refuses to convert a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -100,7 +104,7 @@ class Page:
     def _add_text(self, source: str) -> None:
         holder = self._stack[-1]
         if not holder.hidden:
-            text = unescape(source)
+            text = unescape(_ENDLESS_REFERENCE.sub("\ufffd", source)) if "&" in source else source
             length = len(text.strip())
             self.pieces.append((holder.node, text))
             self.chars[holder.node] += length
@@ -115,7 +119,9 @@ class Page:
         outer, node = stack[-1], stack[-1].node
         words, hidden = _read_attributes(attributes) if attributes else (frozenset(), False)
         hidden = hidden or outer.hidden or tag in _NOT_PROSE
-        if not hidden and (is_block or words & FURNITURE_WORDS):
+        # In highlighted source code, a span named "comment" is no reader's comment.
+        is_furniture = words & FURNITURE_WORDS and not (self._places["pre"] or self._places["code"])
+        if not hidden and (is_block or is_furniture):
             node = len(self.tags)
             self.tags.append(tag)
             self.parents.append(outer.node)

@@ -146,7 +146,7 @@ class Forest:
         siblings, total = np.bincount(family)[family], np.bincount(family, chars)[family]
         largest = np.zeros(2 * len(family))
         np.maximum.at(largest, family, chars)
-        _, alike, counts = np.unique(family * (len(_TAG_KINDS) + 1) + self.kind, return_inverse=True, return_counts=True)
+        _, alike, counts = np.unique((family << 8) + self.kind, return_inverse=True, return_counts=True)
 
         columns = [siblings, counts[alike] / siblings, chars / (total + 1), chars / (largest[family] + 1)]
         columns.append((rank - np.searchsorted(family[order], family)) / siblings)

@@ -74,28 +74,36 @@ class Composer:
         inline = self._pick("", "", "", "", self._link(), f"<b>{self._text(4)}</b>")
         return self._text(self._paragraph_words * (20 if self._chance(0.02) else 1)) + inline
 
+    def _tag(self, *semantic: str) -> str:
+        return self._pick(*semantic) if self._chance(self._semantic) else "div"
+
+    def _name(self, *telling: str) -> str:
+        return self._pick(*telling) if self._chance(self._named) else ""
+
     def _wrapped(self, inner: str, semantic_tag: str = "div") -> str:
-        for tag in (semantic_tag if self._chance(self._semantic) else "div", "div")[: self._pick(0, 0, 1, 1, 2)]:
-            name = self._pick("", "", "", "", "", "content", "main", "with-sidebar") if self._chance(self._named) else ""
+        for tag in (self._tag(semantic_tag), "div")[: self._pick(0, 0, 1, 1, 2)]:
+            name = self._name("content", "main", "with-sidebar") if self._chance(0.4) else ""
             inner = f'<{tag} class="{name}">{inner}</{tag}>'
-        return self._pick(f"<table><tr><td>{inner}</table>", f"<form>{inner}</form>") if self._chance(0.03) else inner
+        if self._chance(0.03):
+            return self._pick(f"<table><tr><td>{inner}</table>", f"<form>{inner}</form>")
+        return inner
 
     def _headline(self) -> str:
         return self._pick(*[f"<h1>{self._text(12)}</h1>"] * 5, f"<h2>{self._text(12)}</h2>", "")
 
     def _article(self) -> str:
-        tag = self._pick("article", "article", "main") if self._chance(self._semantic) else self._pick("div", "div", "section")
-        name = self._pick(*sorted(CONTENT_WORDS)) if self._chance(self._named) else ""
-        headline, body = self._headline(), self._body()
+        tag = "section" if self._chance(0.15) else self._tag("article", "article", "main")
+        name, headline, body = self._name(*sorted(CONTENT_WORDS)), self._headline(), self._body()
         if self._chance(0.25):
             body = f'<div class="{name}">{body}</div>'
         if (name or tag == "article") and self._chance(0.15):
             headline = self._pick(f"<header>{headline}</header>", f'<div class="{name}-header">{headline}</div>')
-        ending = "".join(part(True) for part in self._some(self._links, self._footer, self._comments, self._form))
-        body += ending if self._chance(0.4) else ""
+        if self._chance(0.4):
+            body += "".join(part(True) for part in self._some(self._links, self._footer, self._comments, self._form))
+        start = f'<{tag} class="{name}" data-role={ARTICLE}>'
         if self._chance(0.08):
-            return f'<h1 data-role={ARTICLE}>{self._text(12)}</h1><{tag} class="{name}" data-role={ARTICLE}>{body}</{tag}>'
-        return f'<{tag} class="{name}" data-role={ARTICLE}>{headline}{body}</{tag}>'
+            return f"<h1 data-role={ARTICLE}>{self._text(12)}</h1>{start}{body}</{tag}>"
+        return f"{start}{headline}{body}</{tag}>"
 
     def _body(self) -> str:
         paragraph = self._pick(*["<p>{}</p>"] * 6, "<div>{}</div>", "{}<br>", "<div><p>{}</p></div>")
@@ -111,8 +119,12 @@ class Composer:
             levels = self._pick(1, 2, 8)
             return "<div>" * levels + paragraphs(3) + "</div>" * levels
 
+        def block() -> str:
+            return self._pick(*others)() if self._chance(variety) else paragraphs(1)
+
         others = (
             lambda: f"<h2>{self._text(8)}</h2>",
+            lambda: f"<p>{self._link(12)}</p>",
             lambda: f"<ul>{self._several(6, lambda: '<li>' + self._pick(self._text(5), self._prose()))}</ul>",
             lambda: f"<blockquote>{self._pick(self._prose(), paragraphs(2))}</blockquote>",
             lambda: f"<figure><figcaption>{self._text(12)}</figcaption></figure>",
@@ -123,12 +135,11 @@ class Composer:
             lambda: f'<p>{self._prose()}<span class="ad" data-role={FURNITURE}>{self._text(8)}</span></p>',
             lambda: self._pick(self._sidebar, self._notice, self._form, self._links, self._menu)(True),
         )
-        blocks = self._pick(1, 3, 8, 20)
-        return paragraphs(1) + self._several(blocks, lambda: self._pick(*others)() if self._chance(variety) else paragraphs(1)) * (blocks > 1)
+        return paragraphs(1) + (self._several(self._pick(3, 8, 20), block) if self._chance(0.75) else "")
 
     def _furniture(self, inner: str, semantic_tag: str, must_tell: bool) -> str:
         """Among the article's own blocks, furniture that is prose can be known only by its tag or name."""
-        tag = semantic_tag if self._chance(self._semantic) else "div"
+        tag = self._tag(semantic_tag)
         is_named = self._chance(self._named) or (must_tell and tag in ("div", "section", "p"))
         name = self._pick(*sorted(FURNITURE_WORDS)) + self._pick(*[""] * 6, " main", " post") if is_named else ""
         if semantic_tag == "header" and name:
@@ -154,7 +165,8 @@ class Composer:
 
     def _header(self, must_tell: bool) -> str:
         title = self._pick("<h1>{}</h1>", "<div>{}</div>", "{}").format(self._pick(self._link(), self._text(3)))
-        return self._furniture(title + self._pick("", f"<p>{self._text(12)}</p>", self._menu(False)), "header", must_tell)
+        below = self._pick("", f"<p>{self._text(12)}</p>", self._menu(False))
+        return self._furniture(title + below, "header", must_tell)
 
     def _footer(self, must_tell: bool) -> str:
         return self._furniture(self._pick("", self._link_list(2)) + self._blurb(), "footer", must_tell)
@@ -173,14 +185,14 @@ class Composer:
 
     def _sidebar(self, must_tell: bool) -> str:
         def box() -> str:
-            tag = "article" if self._chance(self._semantic / 3) else "div"
-            inner = f"<h3>{self._pick(self._text(4), self._link(8))}</h3>{self._pick(self._blurb(), self._link_list(8))}"
+            tag, title = self._tag("article", "div", "div"), self._pick(self._text(4), self._link(8))
+            inner = f"<h3>{title}</h3>{self._pick(self._blurb(), self._link_list(8))}"
             return self._pick(inner, f"<{tag}>{inner}</{tag}>", self._blurb())
 
         return self._furniture(self._several(3, box), "aside", must_tell)
 
     def _comments(self, must_tell: bool) -> str:
-        tag = self._pick("div", "div", "li", "article" if self._chance(self._semantic) else "div")
+        tag = self._pick("div", "div", "li", self._tag("article"))
         name, body = self._pick(("comment", ""), ("comment", "text")) if self._chance(self._named) else ("", "")
         author = self._pick("<div><a>{}</a></div>", "<b>{}</b>", "<h4>{}</h4>", "<p>{}</p>", "")
         words = self._pick(15, 50, 150)

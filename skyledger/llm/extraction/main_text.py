@@ -47,13 +47,14 @@ def train_extractor(
 
 
 def roles_from_markup(forest: Forest) -> np.ndarray | None:
-    """The roles of one page's nodes, if it has exactly one article element outside its furniture."""
+    """The roles of one page's nodes, if one article element holds most of the text outside its furniture."""
     in_furniture = forest.nearest(forest.marked_furniture) >= 0
     is_article = forest.is_a("article") & ~in_furniture
-    if is_article.sum() != 1:
+    inside = (forest.nearest(is_article) >= 0) & ~in_furniture
+    if is_article.sum() != 1 or 2 * forest.chars[inside].sum() < forest.chars[~in_furniture].sum():
         return None
-    inside, (below,) = forest.nearest(is_article) >= 0, forest.subtree_sums(is_article)
-    return np.select([inside & ~in_furniture, below > 0], [ARTICLE, WRAPPER], FURNITURE)
+    (articles_below,) = forest.subtree_sums(is_article)
+    return np.select([inside, articles_below > 0], [ARTICLE, WRAPPER], FURNITURE)
 
 
 def main_texts(htmls: list[str | None], model: BoostedTrees) -> list[str]:

@@ -9,16 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from skyledger.llm.arrays import log_softmax
+
 # The features that are present, their values, and the class.
 Example = tuple[np.ndarray, np.ndarray, int]
 
 
-def log_softmax(logits: np.ndarray) -> np.ndarray:
-    """Log-probabilities along the last axis."""
-    shifted = logits - logits.max(axis=-1, keepdims=True)
-    return shifted - np.log(np.exp(shifted).sum(axis=-1, keepdims=True))
-
-
 @dataclass(frozen=True)
 class Ftrl:
     """The learning rate of a weight is ``alpha / (beta + sqrt(n))``; ``l1`` and ``l2`` form the elastic net."""

@@ -49,7 +49,9 @@ def compare_families(families: DataFrame, pairs: DataFrame, threshold: Fraction,
     return between.select("one", "other").union(within).mapInArrow(compare, "item long, links long, root long")
 
 
-def _form_families(batches: Iterator[pa.RecordBatch], threshold: Fraction, family_size: int) -> Iterator[pa.RecordBatch]:
+def _form_families(
+    batches: Iterator[pa.RecordBatch], threshold: Fraction, family_size: int
+) -> Iterator[pa.RecordBatch]:
     members, shingles, current_home = [], 0, None
     for batch in batches:
         families = []
@@ -126,13 +128,16 @@ class _Family:
         return np.searchsorted(self.core, shingles, "right") > np.searchsorted(self.core, shingles)
 
 
-def _compare_pairs(batches: Iterator[pa.RecordBatch], threshold: Fraction, count_links: bool) -> Iterator[pa.RecordBatch]:
+def _compare_pairs(
+    batches: Iterator[pa.RecordBatch], threshold: Fraction, count_links: bool
+) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         findings = []
         for first, second in zip(batch["one"], batch["other"]):
             one = _Family(first)
             other = _Family(second) if second.is_valid else one
-            findings.append(_compare(*sorted((one, other), key=lambda family: len(family.items)), threshold, count_links))
+            smaller, larger = sorted((one, other), key=lambda family: len(family.items))
+            findings.append(_compare(smaller, larger, threshold, count_links))
         yield pa.record_batch([np.concatenate(column) for column in zip(*findings)], ["item", "links", "root"])
 
 

@@ -13,13 +13,12 @@ No step drops a candidate. The only approximation is that shingles and sets are
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.llm.documents import kept_rows
 from skyledger.llm.jaccard.families import compare_families, form_families
 from skyledger.llm.jaccard.index import candidate_pairs
 from skyledger.llm.jaccard.shingles import bucket_count, describe_sets, joinable_sets
-from skyledger.llm.linking import with_links
+from skyledger.llm.linking import distinct_items, with_links
 from skyledger.sources.scratch import stored
 
 
@@ -48,7 +47,7 @@ def jaccard_join(
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     rows = stored(describe_sets(docs, shingle_words), "shingle-sets")
-    items = rows.dropna(subset="item").groupBy("item").agg(F.count("*").alias("copies"), F.min("row_key").alias("first_key"))
+    items = distinct_items(rows)
 
     sets = joinable_sets(docs, shingle_words, ratio, bucket_count(rows, shingles_per_bucket))
     sets = stored(sets.join(items.select("item", "copies"), "item"), "joinable-sets")

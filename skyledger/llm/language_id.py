@@ -17,8 +17,8 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import values_of
-from skyledger.llm.ftrl import Example, Ftrl, fit_temperature, log_softmax
+from skyledger.llm.arrays import log_softmax, values_of
+from skyledger.llm.ftrl import Example, Ftrl, fit_temperature
 from skyledger.sources.scratch import stored
 
 UNDETERMINED = "und"
@@ -150,7 +150,7 @@ def _inverse_document_frequencies(labelled: DataFrame, ngrams: CharacterNgrams)
 
 
 def _sample(labelled: DataFrame, texts: dict[str, int], size: int) -> DataFrame:
-    """The distinct texts of each language with the lowest hashes, ranked. A filter first thins them to about twice that."""
+    """Each language's ``size`` distinct texts with the lowest hashes. A filter first leaves about twice as many."""
     shares = F.map_from_arrays(F.lit(list(texts)), F.lit([2 * size / max(count, 1) for count in texts.values()]))
     lot = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
     drawn = labelled.withColumn("lot", lot).where(F.col("lot") < shares[F.col("lang")]).distinct()

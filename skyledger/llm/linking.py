@@ -1,6 +1,6 @@
 """From the links found between distinct items to a verdict for every row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.documents import id_of
@@ -9,6 +9,12 @@ from skyledger.operators.shaping import join_summary
 from skyledger.sources.scratch import stored
 
 
+def distinct_items(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each non-null ``item`` of the rows, with its number of ``copies`` and the ``first_key`` among them."""
+    facts = F.count("*").alias("copies"), F.min("row_key").alias("first_key")
+    return rows.dropna(subset="item").groupBy("item").agg(*facts, *aggregates)
+
+
 def with_links(rows: DataFrame, items: DataFrame, findings: DataFrame) -> DataFrame:
     """Add ``n_links``, ``component_id`` and ``kept`` to ``rows`` (row_key, item, ...).
 

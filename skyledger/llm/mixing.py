@@ -54,11 +54,12 @@ def plan_mix(
     blank text has size 0, and a source without words has target 0 and gives no copies. Repeated rows are sampled
     one by one, and ties in size are ordered by a seeded hash. An empty table gives an empty result.
     """
+    null_last = F.struct(F.isnull("source").alias("missing"), F.ifnull("source", F.lit("")).alias("name"))
     sizes = stored(
         docs.select(
             "doc_id",
             "source",
-            F.struct(F.isnull("source").alias("missing"), F.ifnull("source", F.lit("")).alias("name")).alias("source_key"),
+            null_last.alias("source_key"),
             F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size"),
             row_key(content=_CONTENT).alias("row_key"),
         ),

@@ -128,8 +128,9 @@ def _cut_suffixes(batches: Iterator[pa.RecordBatch], sampler: SuffixSampler) ->
         if suffixes:
             rows, seed, slices, position, left, right = np.hstack(suffixes)
             columns = {"row_key": batch["row_key"].take(rows), "seed": seed, "slices": slices, "position": position}
-            contexts = {"before": as_lists(np.concatenate(before), left), "after": as_lists(np.concatenate(after), right)}
-            yield pa.record_batch(columns | contexts)
+            columns["before"] = as_lists(np.concatenate(before), left)
+            columns["after"] = as_lists(np.concatenate(after), right)
+            yield pa.record_batch(columns)
 
 
 def _padded(lists: pa.ListArray, width: int) -> np.ndarray:
@@ -150,8 +151,9 @@ def _compare_suffixes(batches: Iterator[pa.RecordBatch], sampler: SuffixSampler)
         documents = keys.groupby(["id", "hash"]).ngroup().to_numpy()
         places = batch.select(["row_key", "position"])
         repeated, removed = np.zeros((2, len(batch)), np.int64)
+        groups = np.cumsum(run_starts(batch["group"].to_numpy()))
 
-        for offset, suffixes, passage in equal_passages(np.cumsum(run_starts(batch["group"].to_numpy())), before, after):
+        for offset, suffixes, passage in equal_passages(groups, before, after):
             holders = documents[suffixes]
             first, last = np.full(len(suffixes), len(batch)), np.zeros(len(suffixes), np.int64)
             np.minimum.at(first, passage, holders)

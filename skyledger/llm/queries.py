@@ -109,6 +109,20 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.select("doc_id", "n_shingles", "component_id", "n_links", "kept")
 
 
+ALL = (
+    page_texts,
+    document_languages,
+    secret_spans,
+    source_mix,
+    exact_copies,
+    repeated_passages,
+    bpe_round_trip,
+    similar_embeddings,
+    token_counts,
+    similar_documents,
+)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

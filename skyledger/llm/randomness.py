@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.llm.expressions import let
+from skyledger.functions.parsing import using_once
 
 
 class Encoding(NamedTuple):
@@ -58,9 +58,9 @@ def battery(token: Column) -> Column:
             return F.struct(encoding["name"].alias("encoding"), normal_cdf(score).alias("p_value"))
 
         symbols = F.transform(F.split(token, ""), lambda symbol: F.position(symbol, encoding["alphabet"]) - 1)
-        return F.when(encoding.isNotNull(), let(symbols, verdict))
+        return F.when(encoding.isNotNull(), using_once(symbols, verdict))
 
-    return let(_narrowest_encoding(token), test)
+    return using_once(_narrowest_encoding(token), test)
 
 
 def normal_cdf(z: Column) -> Column:
@@ -71,7 +71,7 @@ def normal_cdf(z: Column) -> Column:
         tail = 0.3989422804 * F.exp(-x * x / 2) * t * (0.4361836 + t * (-0.1201676 + t * 0.9372980))
         return F.when(x < 0, tail).otherwise(1 - tail)
 
-    return let(z, cdf)
+    return using_once(z, cdf)
 
 
 def _narrowest_encoding(token: Column) -> Column:

@@ -23,7 +23,8 @@ SIMILAR_DOCUMENTS_SQL = r"""
     ), words AS (
         SELECT doc_id, len(words) AS length, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
     ), shingles AS (
-        SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
+        SELECT DISTINCT doc_id,
+               concat_ws(' ', word, lead(word, 1) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
         FROM words
         WINDOW w AS (PARTITION BY doc_id ORDER BY place)
         QUALIFY place <= greatest(length - 3, 1)

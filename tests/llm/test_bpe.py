@@ -73,12 +73,13 @@ def test_every_latin_and_cyrillic_character_is_split_alike(machines):
 def test_ids_fed_one_by_one_decode_like_all_at_once_even_if_they_spell_no_text(machines):
     _, decoder, authority = machines
     ids = random.Random(0).choices([*range(400), 10**6], k=3000)
-    assert "".join(decoder.feed([one]) for one in ids) + decoder.finish() == authority.decode(ids, skip_special_tokens=False)
+    text = "".join(decoder.feed([one]) for one in ids) + decoder.finish()
+    assert text == authority.decode(ids, skip_special_tokens=False)
 
 
 def test_a_table_with_odd_rows_and_a_very_long_word(spark):
     path, word = vocabulary_path("word_bpe_49k.json"), "".join(random.Random(0).choices("etaoinsh", k=30_000))
-    rows = [(None, "No id"), (1, None), (2, ""), (3, " \n"), (4, word), (5, prose(0, 50_000)), (6, "Twice"), (6, "Twice")]
+    rows = [(None, "No id"), (1, None), (2, ""), (3, " \n"), (4, word), (5, prose(0, 50_000)), *[(6, "Twice")] * 2]
     authority = Tokenizer.from_file(path)
     wanted = [authority.encode(text or "").ids for _, text in rows]
     result = records(round_trip(documents(spark, rows), path).orderBy("doc_id"))
@@ -88,7 +89,8 @@ def test_a_table_with_odd_rows_and_a_very_long_word(spark):
 
 
 def test_decoding_restores_the_text(spark):
-    docs, lossless, lossy = documents(spark, [(1, " Déjà  vu 😀")]), *map(vocabulary_path, ("byte_bpe_50k.json", "word_bpe_49k.json"))
+    docs = documents(spark, [(1, " Déjà  vu 😀")])
+    lossless, lossy = map(vocabulary_path, ("byte_bpe_50k.json", "word_bpe_49k.json"))
     assert values(decode_tokens(encode_texts(docs, lossless), lossless), "decoded") == [" Déjà  vu 😀"]
     assert values(round_trip(docs, lossy, readable=True), "decoded") == ["déjà vu 😀 "]
     odd = frame(spark, "doc_id long, token_ids array<int>", [(1, None), (2, [None, -1])])

@@ -27,10 +27,12 @@ def test_recall_against_brute_force_with_a_crowded_cell_and_pairs_near_the_thres
 
 
 def test_odd_vectors_link_with_nothing_and_chains_form_one_component(spark):
-    odd = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.nan], [math.inf, 0.0], [1.0, 0.0, 0.0]]
-    arc = [[scale * math.cos(angle), scale * math.sin(angle)] for scale, angle in ((1e30, 0), (1e-30, 0.4), (1, 0.8), (1, 2))]
+    odd = [None, [], *[[0.0, 0.0], [1.0, math.nan]] * 2, [1.0, None], [math.inf, 0.0], [1.0, 0.0, 0.0]]
+    polar = ((1e30, 0), (1e-30, 0.4), (1, 0.8), (1, 2))
+    arc = [[scale * math.cos(angle), scale * math.sin(angle)] for scale, angle in polar]
     rows = [*enumerate(odd), *enumerate(arc, 10), (10, arc[0]), (None, arc[3]), (20, [2.0]), (21, [3.0]), (22, [-3.0])]
-    wanted = [(i, 0, i, True) for i in range(len(odd))] + [(10, 2, 10, True)] * 2 + [(11, 3, 10, False), (12, 1, 10, False)]
+    wanted = [(i, 0, i, True) for i in range(len(odd))]
+    wanted += [(10, 2, 10, True), (10, 2, 10, True), (11, 3, 10, False), (12, 1, 10, False)]
     wanted += [(13, 1, 13, True), (None, 1, 13, False), (20, 1, 20, True), (21, 1, 20, False), (22, 0, 22, True)]
     result = near_duplicate_vectors(documents(spark, rows, COLUMNS))
     assert bag(result, "vec_id", "n_links", "component_id", "kept") == Counter(wanted)

@@ -17,14 +17,20 @@ MENU = "<ul>" + '<li><a href="/x">Harbour news</a></li>' * 6 + "</ul>"
 REMARKS = "".join(f"<div><b>reader{i}</b><p>{prose(10 + i, 90)}</p></div>" for i in range(5))
 BLURB = prose(20, 25)
 
+ARTICLE_ELEMENT = f"<article>{STORY}</article>"
+
 LAYOUTS = {
-    "semantic": f"<header><h1>The Site</h1>{MENU}</header><main><article>{STORY}</article><aside><p>{BLURB}</aside></main><footer>{BLURB}</footer>",
-    "named": f'<div id="cookieBanner">{BLURB}</div><div class="post-body">{STORY}</div><div class="comments">{REMARKS}</div>',
-    "unnamed": f'<div class="x1">{MENU}</div><div class="x2"><div>{STORY}</div><div><h3>More</h3>{MENU}</div></div><div>{BLURB}</div>',
+    "semantic": f"""<header><h1>The Site</h1>{MENU}</header>
+        <main>{ARTICLE_ELEMENT}<aside><p>{BLURB}</aside></main><footer>{BLURB}</footer>""",
+    "named": f"""<div id="cookieBanner">{BLURB}</div>
+        <div class="post-body">{STORY}</div><div class="comments">{REMARKS}</div>""",
+    "unnamed": f"""<div class="x1">{MENU}</div>
+        <div class="x2"><div>{STORY}</div><div><h3>More</h3>{MENU}</div></div><div>{BLURB}</div>""",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td colspan=2>All rights reserved</table>",
-    "misleading wrapper": f'<form><div class="page has-sidebar"><nav>{MENU}</nav><article>{STORY}</article></div></form>',
-    "furniture inside": f'<article>{STORY}<div class="ad">{BLURB}</div><form><p>Your name<input></form><section id="comments">{REMARKS}</section></article>',
-    "comments as articles": f'<article>{STORY}</article><section class="comments">{REMARKS.replace("div", "article")}</section>',
+    "misleading wrapper": f'<form><div class="page has-sidebar"><nav>{MENU}</nav>{ARTICLE_ELEMENT}</div></form>',
+    "furniture inside": f"""<article>{STORY}<div class="ad">{BLURB}</div><form><p>Your name<input></form>
+        <section id="comments">{REMARKS}</section></article>""",
+    "comments as articles": f'{ARTICLE_ELEMENT}<section class="comments">{REMARKS.replace("div", "article")}</section>',
     "no container": f"<nav>{MENU}</nav>{STORY}<footer>{BLURB}</footer>",
     "nested deeply": "<div>" * 3000 + f"<article>{STORY}</article>",
 }
@@ -32,7 +38,8 @@ LAYOUTS = {
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(1, None, "<nav><a>Home</a></nav><article><p>A short one.</article>"), (2, None, "<p>Unlabelled"), (3, None, None)]
+    htmls = ["<nav><a>Home</a></nav><article><p>A short one.</article>", "<p>Unlabelled", None]
+    rows = [(i, None, html) for i, html in enumerate(htmls)]
     return train_extractor(documents(spark, rows, COLUMNS))
 
 
@@ -44,7 +51,8 @@ def test_the_article_is_found_in_hand_written_layouts(model, layout):
 def test_held_out_layouts_keep_the_right_characters(model):
     pages, roles = zip(*map(composed_page, range(10**6, 10**6 + 300)))
     forest = Forest(pages)
-    kept, wanted = forest.decode(model.log_probabilities(forest.features())) == ARTICLE, np.concatenate(roles) == ARTICLE
+    kept = forest.decode(model.log_probabilities(forest.features())) == ARTICLE
+    wanted = np.concatenate(roles) == ARTICLE
     right = forest.chars[kept & wanted].sum()
     assert right >= 0.99 * forest.chars[wanted].sum() and right >= 0.99 * forest.chars[kept].sum()
 
@@ -55,8 +63,10 @@ def test_held_out_layouts_keep_the_right_characters(model):
         ("<p>a&amp;b&nbsp;&lt;i&gt; &#x1F600;&eacute;\n\t c", "a&b <i> 😀é c"),
         ("<p>un<b>broken</b><br>line<p>next</P><DIV>last", "unbroken line next last"),
         ('<p title="a > b">1 < 2<!-- <p>gone --><script>x = "</p>"</script><style>p{}</style>!', "1 < 2!"),
-        ('<p>seen<span hidden>no</span><svg/><button>no</button><i style="display: none">no</i> too<a href="', "seen too"),
+        ('<p>seen<span hidden>no</span><svg/><button>no</button><i style="display: none">no</i> too', "seen too"),
+        ("&#" + "9" * 5000 + '; cut<a href="', "\ufffd cut"),
     ],
+    ids=["references", "implied ends", "not text", "hidden", "broken"],
 )
 def test_markup_is_read_as_a_browser_would(html, text):
     page = Page(html)

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm.ftrl import Ftrl, fit_temperature, log_softmax
+from skyledger.llm.arrays import log_softmax
+from skyledger.llm.ftrl import Ftrl, fit_temperature
 from skyledger.llm.language_id import keep_identified, language_of, train_language_model
 from tests.llm.corpus import bag, documents
 
@@ -26,14 +27,16 @@ def model(spark):
 
 def test_unseen_texts_are_identified_even_in_the_rare_languages(model):
     assert model.languages == sorted(SYLLABLES)
-    verdicts = [(lang, *model.predict(sentence(lang, seed, 6).upper())) for lang in SYLLABLES for seed in range(5000, 5100)]
+    unseen = [(lang, sentence(lang, seed, 6).upper()) for lang in SYLLABLES for seed in range(5000, 5100)]
+    verdicts = [(lang, *model.predict(text)) for lang, text in unseen]
     assert np.mean([lang == predicted for lang, predicted, _ in verdicts]) >= 0.98
     assert np.mean([score for *_, score in verdicts]) >= 0.9
 
 
 def test_odd_and_long_texts(spark, model):
     long = f"{sentence('ka', 1, 3)} {sentence('zh', 2, 200_000)}"
-    docs = documents(spark, [(1, None, "ka"), (2, "", None), (3, "12 + 😀", "ka"), (4, long, "ka"), (4, long, "ka")], COLUMNS)
+    rows = [(1, None, "ka"), (2, "", None), (3, "12 + 😀", "ka"), (4, long, "ka"), (4, long, "ka")]
+    docs = documents(spark, rows, COLUMNS)
     predicted = docs.select("doc_id", language_of(F.col("text"), model)["lang_pred"].alias("lang_pred"))
     assert bag(predicted, "doc_id", "lang_pred") == {(1, "und"): 1, (2, "und"): 1, (3, "und"): 1, (4, "zh"): 2}
     assert bag(keep_identified(docs, model), "doc_id", "score") == {(4, "extra"): 2}

@@ -35,7 +35,10 @@ def digest(text):
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.exact_copies, statements.EXACT_COPIES_SQL), (queries.similar_documents, statements.SIMILAR_DOCUMENTS_SQL)],
+    [
+        (queries.exact_copies, statements.EXACT_COPIES_SQL),
+        (queries.similar_documents, statements.SIMILAR_DOCUMENTS_SQL),
+    ],
     ids=["exact_copies", "similar_documents"],
 )
 def test_query_agrees_with_its_sql(spark, data_dir, query, statement):
@@ -45,7 +48,8 @@ def test_query_agrees_with_its_sql(spark, data_dir, query, statement):
 
 
 def test_page_texts_are_their_article_elements(spark, data_dir):
-    articles = (re.search("<article>(.*)</article>", page, re.DOTALL)[1] for page in column(data_dir, "pages", "page_id", "html"))
+    pages = column(data_dir, "pages", "page_id", "html")
+    articles = (re.search("<article>(.*)</article>", page, re.DOTALL)[1] for page in pages)
     wanted = [" ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split()) for article in articles]
     rows = records(queries.page_texts(spark, data_dir).orderBy("page_id"))
     assert [(row["text"], row["n_chars"]) for row in rows] == [(text, len(text)) for text in wanted]
@@ -66,7 +70,8 @@ def test_digests_of_tokens_and_secrets(spark, data_dir):
 
     for row in records(queries.secret_spans(spark, data_dir)):
         known = re.findall(r"(?<![a-z_])(?:assign|access|hex):\d+:\d+", row["spans"])
-        assert (row["base_sha256"], row["n_assign"] + row["n_access"] + row["n_hex"]) == (digest(",".join(known)), len(known))
+        assert row["base_sha256"] == digest(",".join(known))
+        assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(known)
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark):

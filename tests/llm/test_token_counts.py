@@ -18,7 +18,7 @@ def best_segmentation(text, scores):
         starts = [start for start in range(max(end - longest, 0), end) if text[start:end] in scores]
         steps = [(start, scores[text[start:end]], 1) for start in starts]
         steps += [] if char in scores else [(end - 1, unknown, len(char.encode()))]
-        best.append(min((best[start][0] - round(score * 2**16), best[start][1] + tokens) for start, score, tokens in steps))
+        best.append(min((best[at][0] - round(score * 2**16), best[at][1] + tokens) for at, score, tokens in steps))
     return -best[-1][0] / 2**16, best[-1][1]
 
 
@@ -26,12 +26,13 @@ def best_segmentation(text, scores):
 def test_counts_equal_those_of_segmenting_each_whole_text(spark, bytes_per_trie):
     path = vocabulary_path(PIECE_VOCABULARY)
     model = SentencePieceProcessor(model_file=path)
-    texts = [None, "", " ", "the then theory theories the", "  two  spaces   \n\ttabs ", "é😀𒀀 漢字\0▁", prose(0, 3000)]
-    texts.append("".join(random.Random(0).choices("etaoinsh", k=5000)))
+    texts = [None, "", " ", "the then theory theories the", "  two  spaces   \n\ttabs ", "é😀𒀀 漢字\0▁"]
+    texts += [prose(0, 3000), "".join(random.Random(0).choices("etaoinsh", k=5000))]
     rows = [(None, "no id"), *enumerate(texts), (9, "twice"), (9, "twice")]
     counted = records(count_tokens(documents(spark, rows), path, bytes_per_trie).orderBy("doc_id"))
     scores, normalised = piece_log_probabilities(model), [model.normalize(text or "") for _, text in rows]
-    assert [(row["log_probability"], row["n_tokens"]) for row in counted] == [best_segmentation(t, scores) for t in normalised]
+    wanted = [best_segmentation(text, scores) for text in normalised]
+    assert [(row["log_probability"], row["n_tokens"]) for row in counted] == wanted
     assert [row["n_pre_tokens"] for row in counted] == [len(re.findall("▁+", text)) for text in normalised]
 
 
