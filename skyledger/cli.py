@@ -17,6 +17,7 @@ from skyledger.schemas import BRAND_CHANNELS, BRANDS, CITY_REGISTRY
 from skyledger.session import build_session
 from skyledger.sources.cities import DEFAULT_CITIES
 from skyledger.sources.inputs import read_file, read_tables, stream_table
+from skyledger.sources.tables import ParquetTable
 from skyledger.sources.weather_service import WeatherService
 from skyledger.sources.web import WebClient
 from skyledger.streaming import fetches, marketing, weather
@@ -76,6 +77,14 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(getattr(reports, options.name)(hourly_table(spark, options.table).read(), *arguments), options)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite the days of the hourly table that many appends have left in small files."""
+    table = hourly_table(spark, options.table)
+    if not isinstance(table, ParquetTable):
+        raise SystemExit("only a table in a folder can be compacted")
+    print(f"compacted {len(table.compact(options.target_mb << 20))} days")
+
+
 def _scorecard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish every brand's scorecard, page and alerts from the folder of CSV uploads."""
     channels = read_file(spark, options.channels, BRAND_CHANNELS)
@@ -149,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--requests-per-second", type=float, default=math.inf, help="over all tasks; default: no limit")
 
     add(_report, "--table", "--today", "--rows", "--save").add_argument("name", choices=_REPORTS)
+    add(_compact, "--table").add_argument("--target-mb", type=int, default=128, help="the file size to aim at")
 
     refresh = add(_scorecard, "--output", "--refresh-date")
     refresh.add_argument("--uploads", required=True, help="folder with a BRAND/CHANNEL.csv for every channel")

@@ -143,12 +143,13 @@ def conversion_model(figures: DataFrame, readings: DataFrame, least_observations
     rr, rw, ww, rc, wc = map(F.sum, products)
     determinant = rr * ww - rw * rw
     unique = determinant > _COLLINEAR * rr * ww
+    days = F.count("*")
     return (
         with_daily_weather(figures.dropna(subset="conversions"), weather)
         .groupBy("brand", "campaign_id")
         .agg(
-            F.count("*").alias("days"),
-            *(F.zeroifnull(_covariance_if_varying(*pair) * F.count("*")).alias(name) for name, pair in products.items()),
+            days.alias("days"),
+            *((F.zeroifnull(_covariance_if_varying(*pair)) * days).alias(name) for name, pair in products.items()),
         )
         .groupBy("brand")
         .agg(

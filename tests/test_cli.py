@@ -28,6 +28,8 @@ def test_ingest_then_report(command, tmp_path):
     assert code == 1 and "unknown_city" in printed
     code, printed = command(f"{load} --cities Aldmoor")
     assert code == 0 and "rows_loaded=3" in printed
+    command(f"{load} --cities Aldmoor")
+    assert command(f"compact --table {tmp_path}/hourly") == (0, "compacted 1 days\n")
     assert command(f"{load} --cities Aldmoor --replace --requests-per-second 100 --fetch-tasks 2")[0] == 0
     code, printed = command(f"report daily_summary --table {tmp_path}/hourly --today 2026-05-28")
     assert code == 0 and "|Aldmoor|2026-05-26|21.5" in printed and "|1.2 " in printed

@@ -166,7 +166,8 @@ def test_a_stopped_fetch_resumes_after_its_landed_waves(spark, tmp_path, monkeyp
         raise InterruptedError
 
     runs = table(spark, "ingest_runs", [run(",".join(["London"] * 12), 2**62 + 1)])
-    requests, landing = plan_requests(runs, built_in_registry(spark)), ingest.landing_table(spark, f"{tmp_path}/landing")
+    requests = plan_requests(runs, built_in_registry(spark))
+    landing = ingest.landing_table(spark, f"{tmp_path}/landing")
     service = WeatherService(client=WebClient(transport, tasks=2, requests_per_task=2))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(ParquetTable, "append", land_then_stop)
@@ -201,7 +202,8 @@ def test_a_rejected_response_is_quarantined_once_with_its_body(spark, tmp_path):
     responses = table(spark, "weather_responses", [response(1), response(2, "<html>")])
     quarantine = ingest.response_quarantine(spark, str(tmp_path))
     for _ in range(2):
-        assert values(ingest.screen_responses(responses, quarantine), "response_id", "accepted") == [(1, True), (2, False)]
+        verdicts = ingest.screen_responses(responses, quarantine)
+        assert values(verdicts, "response_id", "accepted") == [(1, True), (2, False)]
     assert values(quarantine.read(), "response_id", "reason", "body") == [(2, "bad_json", "<html>")]
 
 

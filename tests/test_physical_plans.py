@@ -73,7 +73,8 @@ def test_no_shuffle_is_wasted(query, name, shuffles):
 
 
 @pytest.mark.parametrize(
-    "name", ["flatten_hourly", "extract_variable_subset", "payload_schema_drift", "ingest_run_summary", "ingest_dry_run"]
+    "name",
+    ["flatten_hourly", "extract_variable_subset", "payload_schema_drift", "ingest_run_summary", "ingest_dry_run"],
 )
 def test_bodies_are_decoded_in_one_step_and_inside_the_jvm(query, name):
     plan = plan_of(query(name))

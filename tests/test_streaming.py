@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 from functools import partial
+from inspect import signature
 
 import pyarrow.parquet as pq
 import pytest
@@ -79,9 +80,7 @@ def test_shuffled_batches_with_a_replay_give_the_batch_result(spark, landing, aw
     assert_same_table(catch_up().select(*wanted.column_names), wanted)
 
 
-@pytest.mark.parametrize(
-    "name", [name for name in JOBS if name not in ("stream_ingest_weather", "stream_fetch_alerts", "stream_fetch_incidents")]
-)
+@pytest.mark.parametrize("name", [name for name, (job, *_) in JOBS.items() if "buckets" in signature(job).parameters])
 def test_a_one_row_batch_rewrites_a_single_bucket(spark, landing, name):
     job, followed, fixed = JOBS[name]
     keys = [f"key{number}" for number in range(12)]

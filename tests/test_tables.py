@@ -115,7 +115,7 @@ class TestOverwriteDays:
 
 
 @pytest.mark.parametrize("rows_landed", [False, True])
-def test_a_stop_during_a_widening_append_leaves_a_table_that_knows_the_new_type(spark, tmp_path, monkeypatch, rows_landed):
+def test_a_table_stopped_while_widening_knows_the_new_type(spark, tmp_path, monkeypatch, rows_landed):
     stored, batch, write = readings_table(spark, str(tmp_path)), readings(spark, reading()), DataFrameWriter.parquet
 
     def stop(*arguments):

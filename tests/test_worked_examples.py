@@ -53,11 +53,15 @@ class TestWeather:
     def test_diurnal_profile(self, answer):
         rows = [on_day(0, temperature_c=10.0, feels_like_c=9.99), on_day(1, temperature_c=10.1, feels_like_c=10.08)]
         rows.append(reading(temperature_c=None))
-        assert answer("diurnal_profile", hourly_readings=rows) == [("Aldmoor", 0, None, None), ("Aldmoor", 12, 10.1, -0.02)]
+        assert answer("diurnal_profile", hourly_readings=rows) == [
+            ("Aldmoor", 0, None, None),
+            ("Aldmoor", 12, 10.1, -0.02),
+        ]
 
     def test_wind_distribution(self, answer):
         rows = [reading(windspeed_kmh=speed) for speed in [5.0] * 12 + [None, -1.0, 5.1, 88.1]]
-        assert answer("wind_distribution", "place", "wind_category", "hour_count", "pct_of_hours", hourly_readings=rows) == [
+        columns = ("place", "wind_category", "hour_count", "pct_of_hours")
+        assert answer("wind_distribution", *columns, hourly_readings=rows) == [
             (1, "Calm", 12, 75.0),
             (2, "nan", 2, 12.5),
             (3, "Light breeze", 1, 6.3),
@@ -65,7 +69,8 @@ class TestWeather:
         ]
 
     def test_condition_frequency(self, answer):
-        assert answer("condition_frequency", hourly_readings=[reading(weather_code=code) for code in (45, -1, 4, 0)]) == [
+        rows = [reading(weather_code=code) for code in (45, -1, 4, 0)]
+        assert answer("condition_frequency", hourly_readings=rows) == [
             ("Aldmoor", "Clear sky", 1, 2),
             ("Aldmoor", "Fog", 1, 3),
             ("Aldmoor", "Unknown", 2, 1),
@@ -73,11 +78,14 @@ class TestWeather:
 
     def test_dominant_daily_condition(self, answer):
         rows = series("2026-05-22T00:00", "weather_code", [3, 3, 61, 61, -1, -1, -1, 0]) + [reading()] * 3
-        assert answer("dominant_daily_condition", hourly_readings=rows) == [("Aldmoor", "2026-05-22", 61, "Slight rain", 2, 5)]
+        assert answer("dominant_daily_condition", hourly_readings=rows) == [
+            ("Aldmoor", "2026-05-22", 61, "Slight rain", 2, 5)
+        ]
 
     def test_wettest_days_per_city(self, answer):
         rows = [on_day(day, precipitation_mm=rain) for day, rain in enumerate([2.0, 1.005, 2.0, 1.0])] * 2
-        assert answer("wettest_days_per_city", hourly_readings=[*rows, reading(city="Brine", precipitation_mm=0.004)]) == [
+        rows.append(reading(city="Brine", precipitation_mm=0.004))
+        assert answer("wettest_days_per_city", hourly_readings=rows) == [
             ("Aldmoor", "2026-05-19", 2.0, 1, 1),
             ("Aldmoor", "2026-05-20", 1.01, 1, 3),
             ("Aldmoor", "2026-05-21", 2.0, 1, 2),
@@ -100,7 +108,8 @@ class TestWeather:
     def test_forecast_error_by_lead(self, answer):
         outcomes = series("2026-05-22T00:00", "precipitation_mm", [1.0, 0.0])
         forecasts = series("2026-05-22T00:00", "temperature_c", [18.0, 14.0, 30.0], run_date="2026-05-20")
-        assert answer("forecast_error_by_lead", hourly_readings=outcomes + forecasts) == [("Aldmoor", 2, 2, 1.0, 2.0, 1, 0)]
+        errors = answer("forecast_error_by_lead", hourly_readings=outcomes + forecasts)
+        assert errors == [("Aldmoor", 2, 2, 1.0, 2.0, 1, 0)]
 
     def test_hourly_quality_profile(self, answer):
         rows = [reading(humidity_pct=None), reading(humidity_pct=100.5), reading(city="Brine", humidity_pct=0.0)]
@@ -111,7 +120,8 @@ class TestWeather:
         ]
 
     def test_coordinate_drift(self, answer):
-        rows = [reading(latitude=0.0, longitude=east) for east in (-179.9, -179.9, 178.9, None)] + [reading(city="Brine")]
+        rows = [reading(latitude=0.0, longitude=east) for east in (-179.9, -179.9, 178.9, None)]
+        rows.append(reading(city="Brine"))
         tables = {"hourly_readings": rows, "city_registry": [place("Aldmoor", 0.0, 179.9)]}
         assert answer("coordinate_drift", "verdict", "row_count", "distance_km", **tables) == [
             ("far", 1, approx(111.19493)),
@@ -152,7 +162,8 @@ class TestMarketing:
     CHANNELS = [expected(), expected("display")]
 
     def test_missing_channels(self, answer):
-        feed = [pull(clicks=0), pull(2, clicks=1), pull(3, -2, channel="display", clicks=9), pull(4, channel="Email", opens=1)]
+        feed = [pull(clicks=0), pull(2, clicks=1), pull(3, -2, channel="display", clicks=9)]
+        feed.append(pull(4, channel="Email", opens=1))
         assert answer("missing_channels", channel_feed=feed, brand_channels=self.CHANNELS) == [
             ("acorn", "Email", False, 1, True, None),
             ("acorn", "display", True, 0, False, "No data this week"),
@@ -187,14 +198,16 @@ class TestMarketing:
         ]
 
     def test_channel_contribution(self, answer):
-        feed = [pull(conversions=30, spend="45.00"), pull(week=-2, conversions=5), pull(2, channel="display", conversions=10)]
+        feed = [pull(conversions=30, spend="45.00"), pull(week=-2, conversions=5)]
+        feed.append(pull(2, channel="display", conversions=10))
         assert answer("channel_contribution", channel_feed=feed) == [
             ("acorn", "display", 10, None, 10, 25.0, None, None, None),
             ("acorn", "email", 30, 5, 25, 75.0, 100.0, Decimal("45.00"), 1.5),
         ]
 
     def test_quarterly_performance(self, answer):
-        feed = [pull(week=-4, conversions=1, spend="5.00"), pull(conversions=3, spend="-1.00"), pull(2, channel="display")]
+        feed = [pull(week=-4, conversions=1, spend="5.00"), pull(conversions=3, spend="-1.00")]
+        feed.append(pull(2, channel="display"))
         columns = ("channel", "period", "days", "campaigns", "conversions", "cost_per_conversion")
         assert answer("quarterly_performance", *columns, channel_feed=feed)[:5] == [
             ("(all)", "2026-04", 1, 1, 1, 5.0),
@@ -206,7 +219,7 @@ class TestMarketing:
 
     def test_restated_weeks(self, answer):
         feed = [pull(week=week, clicks=5) for week in (-4, -2, -1)]
-        feed += [pull(week=week, clicks=clicks, pulled_at=LATE) for week, clicks in {-4: 5, -3: 6, -2: None, -1: 7}.items()]
+        feed += [pull(week=week, clicks=clicks, pulled_at=LATE) for week, clicks in enumerate([5, 6, None, 7], -4)]
         assert [row[2:] for row in answer("restated_weeks", channel_feed=feed, brand_channels=self.CHANNELS)] == [
             (-3, None, 6.0, "arrived_late"),
             (-2, 5.0, None, "withdrawn"),
@@ -214,7 +227,8 @@ class TestMarketing:
         ]
 
     def test_reconcile_exports_with_feed(self, answer):
-        files, feed = [upload("date,campaign,clicks,spend,opens\n2026-05-19,a,4,2.50,1")], [pull(clicks=4, spend="3", sends=9)]
+        files = [upload("date,campaign,clicks,spend,opens\n2026-05-19,a,4,2.50,1")]
+        feed = [pull(clicks=4, spend="3", sends=9)]
         assert [row[3:] for row in answer("reconcile_exports_with_feed", export_files=files, channel_feed=feed)] == [
             ("clicks", 4, 4, 0, "match"),
             ("opens", 1, None, None, "export_only"),
@@ -237,7 +251,8 @@ class TestMarketing:
             upload("date,campaign,clicks\n2026-05-18,a,2400\n2026-05-25,a,1200"),
             upload("date,campaign,clicks\n2026-05-25,a,1", 2, uploaded_at=at("2026-05-26T08:01")),
         ]
-        tables = {"export_files": files, "brand_channels": self.CHANNELS, "brands": [{"brand": "acorn", "brand_name": "Acorn"}]}
+        tables = {"export_files": files, "brand_channels": self.CHANNELS}
+        tables["brands"] = [{"brand": "acorn", "brand_name": "Acorn"}]
         silent, falling = (row[2:] for row in answer("publish_brand_pages", **tables))
         shared = ("email is the one to watch (-50% clicks)", at("2026-05-26T08:00"), date(2026, 6, 2))
         assert silent == ("Acorn", *[None] * 6, "grey", None, "No data this week", False, None, True, *shared)
@@ -322,7 +337,8 @@ class TestConstantSeries:
 
     def test_constant_rain_has_no_correlation(self, spark, figures):
         rows = [on_day(day, city=str(city), precipitation_mm=city / 10) for city, day in self.CITY_DAYS]
-        assert values(rain_lag_correlation(figures, table(spark, "hourly_readings", rows)), "correlation") == [None] * 240
+        correlations = rain_lag_correlation(figures, table(spark, "hourly_readings", rows))
+        assert values(correlations, "correlation") == [None] * 240
 
     def test_constant_warmth_has_no_effect(self, spark, figures):
         rows = [
@@ -335,7 +351,8 @@ class TestConstantSeries:
     @pytest.mark.parametrize("wind", [0.1, 7.3, 12.9, 31.7, 44.4, 58.1])
     def test_constant_wind_gives_no_estimate(self, spark, wind):
         rows = [
-            on_day(i, temperature_c=i % 31.0, humidity_pct=i % 97.0, windspeed_kmh=wind, feels_like_c=math.sin(i) or None)
-            for i in range(777)
+            on_day(i, temperature_c=i % 31.0, humidity_pct=i % 97.0, windspeed_kmh=wind, feels_like_c=feels_like)
+            for i, feels_like in enumerate([None, *map(math.sin, range(776))])
         ]
-        assert values(impute_feels_like(table(spark, "hourly_readings", rows)), "predicted_c", "training_rows") == [(None, 776)]
+        estimates = impute_feels_like(table(spark, "hourly_readings", rows))
+        assert values(estimates, "predicted_c", "training_rows") == [(None, 776)]
