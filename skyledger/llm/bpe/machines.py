@@ -3,12 +3,12 @@
 import codecs
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 
-from skyledger.llm.bpe.splitting import WordSplitter, byte_alphabet
+from skyledger.llm.bpe.splitting import WordSplitter, byte_alphabet, stretches
 from skyledger.llm.bpe.transducer import Merge, MergeTransducer
 
 _REMEMBERED_WORDS = 400_000
@@ -41,12 +41,18 @@ class Encoder(dict):
             self[word] = ids
         return ids
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text. The exact spelling of a special token gives that token; none is added."""
-        packed = []
+    def stream(self, text: str) -> Iterator[bytes]:
+        """Packed ids, a stretch of text at a time. The exact spelling of a special token gives that token."""
         for place, part in enumerate(self._special_pattern.split(text)):
-            packed += [self._special[part]] if place % 2 else map(self.__getitem__, self._splitter.words(part))
-        return np.frombuffer(b"".join(packed), np.int32)
+            if place % 2:
+                yield self._special[part]
+                continue
+            for stretch in stretches(part):
+                yield b"".join(map(self.__getitem__, self._splitter.words(stretch)))
+
+    def encode(self, text: str) -> np.ndarray:
+        """All ids of a text."""
+        return np.frombuffer(b"".join(self.stream(text)), np.int32)
 
 
 class Decoder:

@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Iterator
 
 import regex
 from tokenizers import Tokenizer
@@ -15,6 +16,19 @@ _SETTLED = "".join(chr(code) for first, last in _SETTLED_RANGES for code in rang
 _ALL_SETTLED = re.compile(f"[{re.escape(_SETTLED)}]*")
 _CHARACTER_CLASS = re.compile(r"\[[^\]]*\]|\\p\{\w+\}|\\[sS]")
 
+# Neither normalisation nor the split looks across a space that follows a word.
+_SAFE_CUT = re.compile(r"(?<=\w) ")
+_STRETCH_LENGTH = 2048
+
+
+def stretches(text: str) -> Iterator[str]:
+    """The text in short parts that can be split into words one at a time."""
+    start = 0
+    while cut := _SAFE_CUT.search(text, start + _STRETCH_LENGTH):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
 
 def byte_alphabet() -> list[str]:
     """The character that stands for each byte in a byte-level vocabulary. Invisible ones count up from U+0100."""
@@ -26,7 +40,7 @@ class WordSplitter:
     """Normalises a text and splits it into words.
 
     Unicode tables differ between versions, and a vocabulary belongs with those of the ``tokenizers`` package.
-    Its normaliser and pre-tokenizer therefore take the texts with characters on which versions might disagree.
+    Its normaliser and pre-tokenizer therefore take the stretches with characters on which versions might disagree.
     """
 
     def __init__(self, config: dict):

@@ -63,6 +63,12 @@ def test_any_text_is_encoded_and_decoded_as_the_tokenizers_package_does(machines
     assert decoder.feed(ids) + decoder.finish() == authority.decode(ids, skip_special_tokens=False)
 
 
+def test_cutting_a_long_text_into_stretches_changes_no_token(machines):
+    encoder, _, authority = machines
+    text = "".join(random.Random(0).choices(FRAGMENTS[:-1], k=60_000))
+    assert encoder.encode(text).tolist() == authority.encode(text).ids
+
+
 def test_every_latin_and_cyrillic_character_is_split_alike(machines):
     encoder, _, authority = machines
     for char in map(chr, [*range(0x500), *range(0x2000, 0x2030)]):
