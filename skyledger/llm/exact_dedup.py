@@ -25,7 +25,7 @@ _SORT_BUCKETS = 1 << 20
 # The choice moves work around and has no effect on which texts are equal.
 _SAMPLE_SHARE = 0.01
 _FREQUENT_IN_SAMPLE = 4
-_MAX_FREQUENT = 8192
+_MAX_FREQUENT = 32_768
 
 
 def without_white_space(text: Column) -> Column:
@@ -123,14 +123,11 @@ def _named(items: DataFrame, sample: DataFrame) -> DataFrame:
     A frequent value is named by its rank among the frequent ones, negated. Any other is named by its bucket
     and its rank in that bucket's sort order.
     """
-    frequent = (
-        sample.groupBy("value")
-        .count()
-        .where(F.col("count") >= _FREQUENT_IN_SAMPLE)
-        .orderBy(F.desc("count"), "value")
-        .limit(_MAX_FREQUENT)
-        .select("value", (-F.row_number().over(Window.orderBy("value"))).alias("name"))
-    )
+    counts = sample.groupBy("value").count()
+    # Only so many values can each hold this share of the sample, which bounds the broadcast.
+    least = counts.agg(F.greatest(F.sum("count") / _MAX_FREQUENT, F.lit(_FREQUENT_IN_SAMPLE))).scalar()
+    own_name = -F.row_number().over(Window.orderBy("value"))
+    frequent = counts.where(F.col("count") >= least).select("value", own_name.alias("name"))
     unnamed = F.col("name").isNull()
     spread = F.when(unnamed, F.xxhash64("value")).otherwise(F.xxhash64("row_key", "place"))
     bucketed = items.join(F.broadcast(frequent), "value", "left").withColumns(

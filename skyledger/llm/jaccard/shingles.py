@@ -26,7 +26,7 @@ _BYTES_PER_PARCEL = 8 << 20
 # They rank by their estimated count. Any order of shingles gives the same links, as long as all sets share it.
 _SAMPLE_SHARE = 0.01
 _COMMON_IN_SAMPLE = 20
-_MAX_COMMON = 500_000
+_MAX_COMMON = 4_000_000
 
 
 def shingle_set(text: bytes, factors: np.ndarray) -> np.ndarray:
@@ -114,8 +114,10 @@ def _common_shingles(docs: DataFrame, width: int) -> pd.Series:
         return (pa.record_batch({"shingle": postings["shingle"].to_numpy()}) for postings in _postings(batches, width))
 
     sample = docs.select(_utf8_text()).sample(_SAMPLE_SHARE, seed=0).mapInArrow(shingles, "shingle long")
-    counts = sample.groupBy("shingle").count().where(F.col("count") >= _COMMON_IN_SAMPLE)
-    top = counts.orderBy(F.desc("count"), "shingle").limit(_MAX_COMMON).toArrow()
+    counts = sample.groupBy("shingle").count()
+    # Only so many shingles can each hold this share of the sample, which bounds what is collected.
+    least = counts.agg(F.greatest(F.sum("count") / _MAX_COMMON, F.lit(_COMMON_IN_SAMPLE))).scalar()
+    top = counts.where(F.col("count") >= least).toArrow()
     estimates = np.minimum(top["count"].to_numpy() / _SAMPLE_SHARE, 2**31 - 1).astype(np.int32)
     return pd.Series(estimates, index=top["shingle"].to_numpy())
 
