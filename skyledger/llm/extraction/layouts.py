@@ -1,7 +1,7 @@
 """Training pages composed from the usual parts of a web page, so that every node's role is known.
 
 A crawl's own labelled pages are those with semantic markup. These pages add the rest: parts that only a class name
-gives away, parts with no telling name at all, misleading wrappers, and comments longer than their article. Features
+gives away, parts with no telling name at all, misleading wrappers, interrupted articles, and long comments. Features
 see the amount of text but not its words, so the text is a placeholder.
 """
 
@@ -48,6 +48,8 @@ class Composer:
             return before + self._headline() + self._body() + after, ARTICLE
 
         top, beside, below, bottom = ("".join(part(False) for part in parts) for parts in (top, beside, below, bottom))
+        if self._chance(0.08):
+            return self._table(top, beside + self._menu(False), below + bottom), WRAPPER
         column = self._wrapped(self._article() + below, "main")
         return self._wrapped(top + self._wrapped(self._pick(beside + column, column + beside)) + bottom), WRAPPER
 
@@ -88,6 +90,14 @@ class Composer:
             return self._pick(f"<table><tr><td>{inner}</table>", f"<form>{inner}</form>")
         return inner
 
+    def _table(self, top: str, beside: str, bottom: str) -> str:
+        def cell(parts: str, plain: str) -> str:
+            return f"<td data-role={FURNITURE}>{self._pick(parts, plain)}</td>"
+
+        head, foot = (f"<tr data-role={FURNITURE}>{cell(parts, self._text(15))}</tr>" for parts in (top, bottom))
+        middle = [cell(beside, self._link_list(2)), f"<td data-role={ARTICLE}>{self._headline()}{self._body()}</td>"]
+        return f"<table>{self._pick('', head)}<tr>{''.join(self._dice.sample(middle, 2))}</tr>{foot}</table>"
+
     def _headline(self) -> str:
         return self._pick(*[f"<h1>{self._text(12)}</h1>"] * 5, f"<h2>{self._text(12)}</h2>", "")
 
@@ -103,6 +113,9 @@ class Composer:
         start = f'<{tag} class="{name}" data-role={ARTICLE}>'
         if self._chance(0.08):
             return f"<h1 data-role={ARTICLE}>{self._text(12)}</h1>{start}{body}</{tag}>"
+        if (name or tag == "article") and self._chance(0.1):
+            interruption = self._pick(self._advert(True), self._furniture(self._link(10), "div", False))
+            body += f"</{tag}>{interruption}{start}<p>{self._prose()}</p>{self._body()}"
         return f"{start}{headline}{body}</{tag}>"
 
     def _body(self) -> str:
@@ -125,6 +138,8 @@ class Composer:
         others = (
             lambda: f"<h2>{self._text(8)}</h2>",
             lambda: f"<p>{self._link(12)}</p>",
+            lambda: f"<div>{self._prose()}</div>",
+            lambda: self._pick("<pre>{}</pre>", "<h3>{}</h3>", "<table><tr><td>{}</table>").format(self._prose()),
             lambda: f"<ul>{self._several(6, lambda: '<li>' + self._pick(self._text(5), self._prose()))}</ul>",
             lambda: f"<blockquote>{self._pick(self._prose(), paragraphs(2))}</blockquote>",
             lambda: f"<figure><figcaption>{self._text(12)}</figcaption></figure>",

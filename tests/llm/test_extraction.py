@@ -31,6 +31,7 @@ LAYOUTS = {
     "furniture inside": f"""<article>{STORY}<div class="ad">{BLURB}</div><form><p>Your name<input></form>
         <section id="comments">{REMARKS}</section></article>""",
     "comments as articles": f'{ARTICLE_ELEMENT}<section class="comments">{REMARKS.replace("div", "article")}</section>',
+    "interrupted": ARTICLE_ELEMENT.replace("</p>", f'</p></article><div class="ad">{BLURB}</div><article>', 1),
     "no container": f"<nav>{MENU}</nav>{STORY}<footer>{BLURB}</footer>",
     "nested deeply": "<div>" * 3000 + f"<article>{STORY}</article>",
 }
