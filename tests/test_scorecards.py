@@ -112,7 +112,7 @@ class TestPublications:
             uploads = table(
                 spark,
                 "export_files",
-                [upload(f"date,campaign,clicks\n2026-05-18,a,{clicks}\n2026-05-19,a,{clicks}\nTotal")],
+                [upload(f"date,campaign,clicks\n2026-05-18,a,{clicks}\n2026-05-19,a,{clicks}\nTotal", clicks)],
             )
             published.refresh_scorecards(
                 uploads, table(spark, "brand_channels", [expected(brand=brand) for brand in brands]), refresh_date
@@ -120,12 +120,14 @@ class TestPublications:
 
         refresh(LAST_REFRESH, 1, "acorn")
         refresh(REFRESH, 2, "acorn", "gone")
-        refresh(REFRESH, 3, "acorn", "../Odd Brand")
+        for _ in range(2):
+            refresh(REFRESH, 3, "acorn", "../Odd Brand")
         assert values(published.read_scorecards(LAST_REFRESH), "brand", "value") == [("acorn", 1.0)]
         assert values(published.read_scorecards(REFRESH), "brand", "value") == [("../Odd Brand", None), ("acorn", 3.0)]
         assert values(published.read_scorecards(REFRESH, "../Odd Brand"), "note") == ["No data this week"]
         assert published.read_scorecards(REFRESH, "gone").count() == 0
-        assert values(published.quarantine.read(), "line_no", "error") == [(4, "malformed")]
+        rejected = values(published.quarantine.read(), "file_id", "line_no", "error")
+        assert rejected == [(file_id, 4, "malformed") for file_id in (1, 2, 3)]
 
     def test_later_pulls_never_change_an_earlier_snapshot(self, spark, published):
         channels = table(spark, "brand_channels", [expected()])
