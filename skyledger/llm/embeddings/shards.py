@@ -103,21 +103,29 @@ def _verify(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.
 def _findings(residents: _Vectors, their_visits: np.ndarray, visitors: _Vectors, threshold: float) -> pa.RecordBatch:
     items = np.concatenate([residents.items, visitors.items])
     links, root = np.zeros(len(items), np.int64), np.arange(len(items))
-    for visitor, resident in _close_pairs(residents, visitors, threshold):
+    for guests, hosts, close in _close_blocks(residents, visitors, threshold):
         # Two vectors that visit each other's cell meet twice. The visit of the lesser item counts.
-        return_visit = (resident << 32) + visitors.cells[visitor]
-        is_mutual = their_visits[np.searchsorted(their_visits[:-1], return_visit)] == return_visit
-        counts = ~is_mutual | (visitors.items[visitor] < residents.items[resident])
-        visitor, resident = visitor[counts], resident[counts]
-        if len(visitor):
-            np.add.at(links, resident, visitors.copies[visitor])
-            np.add.at(links, len(residents.items) + visitor, residents.copies[resident])
-            root = merge_roots(root, resident, len(residents.items) + visitor)
+        homes, home_of = np.unique(visitors.cells[guests], return_inverse=True)
+        return_visits = (hosts << 32) + homes[:, None]
+        is_mutual = their_visits[np.searchsorted(their_visits[:-1], return_visits)] == return_visits
+        counted = close & (~is_mutual[home_of] | (visitors.items[guests, None] < residents.items[hosts]))
+        links[hosts] += visitors.copies[guests] @ counted
+        links[len(residents.items) + guests] += counted @ residents.copies[hosts]
+        root = _connected(root, len(residents.items) + guests, hosts, counted)
     return pa.record_batch({"item": items[links > 0], "links": links[links > 0], "root": items[root[links > 0]]})
 
 
-def _close_pairs(residents: _Vectors, visitors: _Vectors, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The visitors and residents of each visited cell whose exact cosine reaches the threshold."""
+def _connected(root: np.ndarray, rows: np.ndarray, columns: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """The roots after a matrix of links. A dense one is settled by one link for each row and column."""
+    while (apart := linked & (root[rows, None] != root[columns])).any():
+        row, column = np.flatnonzero(apart.any(axis=1)), np.flatnonzero(apart.any(axis=0))
+        row, column = np.r_[row, apart.argmax(axis=0)[column]], np.r_[apart.argmax(axis=1)[row], column]
+        root = merge_roots(root, rows[row], columns[column])
+    return root
+
+
+def _close_blocks(residents: _Vectors, visitors: _Vectors, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Some visitors of a cell, its residents, and which of their exact cosines reach the threshold, if any do."""
     order = np.argsort(visitors.visit_cells, kind="stable")
     cells, firsts = np.unique(visitors.visit_cells[order], return_index=True)
     starts, stops = np.searchsorted(residents.cells, cells), np.searchsorted(residents.cells, cells, "right")
@@ -125,6 +133,6 @@ def _close_pairs(residents: _Vectors, visitors: _Vectors, threshold: float) -> I
         step = _COSINES_AT_ONCE // (stop - start + 1) + 1
         for at in range(0, len(guests), step):
             block = guests[at : at + step]
-            guest, host = np.nonzero(cosines(visitors.matrix[block], residents.matrix[start:stop]) >= threshold)
-            if len(guest):
-                yield block[guest], start + host
+            close = cosines(visitors.matrix[block], residents.matrix[start:stop]) >= threshold
+            if close.any():
+                yield block, np.arange(start, stop), close
