@@ -30,7 +30,7 @@ _ROW_KEY = "row_key struct<id: long, hash: long>"
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("words", pa.int64()), ("removed", pa.bool_())])
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 50, suffixes_per_slice: int = 20_000) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_words: int = 50, suffixes_per_slice: int = 1000) -> DataFrame:
     """Find every run of ``min_words`` or more words that two documents share, and leave it only in the first.
 
     Words are split at ASCII white space and compared exactly. The first document has the smallest id; a null id
