@@ -59,4 +59,6 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def _keyed(docs: DataFrame, content: tuple[str, ...] = ("text",)) -> DataFrame:
-    return docs.select(row_key(content=content).alias("row_key"), F.struct("*").alias("row"))
+    # A key that was stored has nullable fields. Were the cast left to the join, it would shuffle the rows again.
+    key = row_key(content=content).cast("struct<id: long, hash: long>")
+    return docs.select(key.alias("row_key"), F.struct("*").alias("row"))
