@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from skyledger.llm.documents import kept_rows
 from skyledger.llm.jaccard.families import compare_families, form_families
 from skyledger.llm.jaccard.index import candidate_pairs
-from skyledger.llm.jaccard.shingles import bucket_count, describe_sets, joinable_sets
+from skyledger.llm.jaccard.shingles import describe_sets, joinable_sets
 from skyledger.llm.linking import distinct_items, with_links
 from skyledger.sources.scratch import stored
 
@@ -49,7 +49,7 @@ def jaccard_join(
     rows = stored(describe_sets(docs, shingle_words), "shingle-sets")
     items = distinct_items(rows)
 
-    sets = joinable_sets(docs, shingle_words, ratio, bucket_count(rows, shingles_per_bucket))
+    sets = joinable_sets(docs, rows, shingle_words, ratio, shingles_per_bucket)
     sets = stored(sets.join(items.select("item", "copies"), "item"), "joinable-sets")
     families = stored(form_families(sets, ratio, family_size), "families")
     pairs = candidate_pairs(families, ratio, list_size)

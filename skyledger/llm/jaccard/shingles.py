@@ -20,6 +20,7 @@ from skyledger.llm.arrays import as_lists, run_starts, small_batches, values_of
 from skyledger.llm.documents import row_key, text_or_empty
 from skyledger.llm.words import place_factors, run_hashes, word_hashes
 
+_PARCEL = "bucket int, shingle array<long>, item array<long>, size array<int>"
 _BYTES_PER_PARCEL = 8 << 20
 
 # Shingles that a sample shows to be very common are not gathered for counting, which would overfill one bucket.
@@ -28,6 +29,10 @@ _SAMPLE_SHARE = 0.01
 _COMMON_IN_SAMPLE = 20
 _MAX_COMMON = 4_000_000
 
+# Every copy of a set would reach the same buckets. A set whose copies fill this share of one is sent only once.
+_HEAVY_SHARE_OF_BUCKET = 0.05
+_MAX_HEAVY = 500_000
+
 
 def shingle_set(text: bytes, factors: np.ndarray) -> np.ndarray:
     """The distinct shingles of a UTF-8 text with A to Z in lower case, sorted."""
@@ -49,13 +54,18 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(describe, "doc_id long, row_key struct<id: long, hash: long>, n_shingles long, item long")
 
 
-def joinable_sets(docs: DataFrame, width: int, threshold: Fraction, buckets: int) -> DataFrame:
-    """The distinct sets that share enough shingles with the rest of the corpus to reach the threshold.
+def joinable_sets(
+    docs: DataFrame, sets: DataFrame, width: int, threshold: Fraction, shingles_per_bucket: int
+) -> DataFrame:
+    """Of the documents' described ``sets``, the distinct ones that share enough shingles to reach the threshold.
 
     Returns ``item``, ``size``, ``shared`` and ``home``. The set's other shingles occur nowhere else, so they
     add to no overlap and come before ``shared`` in the order of rarity. Highly similar sets tend to have the
     same ``home``.
     """
+    shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    buckets = max(math.ceil(shingles / shingles_per_bucket), 4 * docs.sparkSession.sparkContext.defaultParallelism)
+    heavy = heavy_sets(sets, max(_HEAVY_SHARE_OF_BUCKET * shingles_per_bucket, shingles / _MAX_HEAVY))
     common = _common_shingles(docs, width)
 
     def count(parcels: pa.Table) -> pa.Table:
@@ -64,21 +74,31 @@ def joinable_sets(docs: DataFrame, width: int, threshold: Fraction, buckets: int
     def assemble(parcels: pa.Table) -> pa.Table:
         return _assemble_sets(_unpacked(parcels), threshold)
 
-    parcel = "bucket int, shingle array<long>, item array<long>, size array<int>"
     return (
-        docs.select(_utf8_text())
-        .mapInArrow(partial(_deal_shingles, width=width, common=common, buckets=buckets), parcel)
+        parcels_of(docs, width, heavy, common, buckets)
         .groupBy("bucket")
-        .applyInArrow(count, f"{parcel}, sets array<int>")
+        .applyInArrow(count, f"{_PARCEL}, sets array<int>")
         .groupBy("bucket")
         .applyInArrow(assemble, "item long, size int, shared array<long>, home long")
     )
 
 
-def bucket_count(sets: DataFrame, shingles_per_bucket: int) -> int:
-    """How many buckets hold all shingles of the described sets and keep the cluster busy."""
-    shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    return max(math.ceil(shingles / shingles_per_bucket), 4 * sets.sparkSession.sparkContext.defaultParallelism)
+def heavy_sets(sets: DataFrame, repeated_shingles: float) -> pa.Table:
+    """The ``item`` and ``first_key`` of each described set whose further copies hold so many shingles or more."""
+    repeated = F.sum("n_shingles") - F.min("n_shingles")
+    groups = sets.groupBy("item").agg(F.min("row_key").alias("first_key"), repeated.alias("repeated"))
+    return groups.where(F.col("repeated") >= repeated_shingles).drop("repeated").toArrow()
+
+
+def parcels_of(docs: DataFrame, width: int, heavy: pa.Table, common: pd.Series, buckets: int) -> DataFrame:
+    """All shingles, packed by the bucket that counts them. Of each ``heavy`` set, only the first row sends any."""
+    deal = partial(_deal_shingles, width=width, common=common, buckets=buckets)
+    light = docs.select(_utf8_text()).mapInArrow(partial(deal, skipped=frozenset(heavy["item"].to_pylist())), _PARCEL)
+    if not len(heavy):
+        return light
+    first_keys = F.broadcast(docs.sparkSession.createDataFrame(heavy.select(["first_key"])))
+    first_rows = docs.select(row_key().alias("first_key"), _utf8_text()).join(first_keys, "first_key", "semi")
+    return light.union(first_rows.select("text").distinct().mapInArrow(deal, _PARCEL))
 
 
 def _utf8_text() -> Column:
@@ -94,10 +114,14 @@ def _item(shingles: np.ndarray) -> int:
     return xxh3_64_intdigest(shingles) - 2**63
 
 
-def _postings(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pd.DataFrame]:
-    """Rows of (shingle, item, size). Copies within a batch are listed once."""
+def _postings(
+    batches: Iterator[pa.RecordBatch], width: int, skipped: frozenset[int] = frozenset()
+) -> Iterator[pd.DataFrame]:
+    """Rows of (shingle, item, size), but none of the ``skipped`` items. Copies within a batch are listed once."""
     for batch in small_batches(batches, "text", _BYTES_PER_PARCEL):
-        sets = {_item(shingles): shingles for shingles in _sets_of(batch, width)}
+        sets = {item: shingles for shingles in _sets_of(batch, width) if (item := _item(shingles)) not in skipped}
+        if not sets:
+            continue
         sizes = np.array([len(shingles) for shingles in sets.values()], np.int32)
         columns = {
             "shingle": np.concatenate(list(sets.values())),
@@ -138,9 +162,13 @@ def _unpacked(parcels: pa.Table) -> pd.DataFrame:
 
 
 def _deal_shingles(
-    batches: Iterator[pa.RecordBatch], width: int, common: pd.Series, buckets: int
+    batches: Iterator[pa.RecordBatch],
+    width: int,
+    common: pd.Series,
+    buckets: int,
+    skipped: frozenset[int] = frozenset(),
 ) -> Iterator[pa.RecordBatch]:
-    for postings in _postings(batches, width):
+    for postings in _postings(batches, width, skipped):
         is_common = common.index.get_indexer(postings["shingle"]) >= 0
         yield _packed(postings, np.where(is_common, postings["item"], postings["shingle"]), buckets)
 

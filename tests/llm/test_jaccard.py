@@ -3,10 +3,12 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from skyledger.llm.jaccard.index import probe_blocks
 from skyledger.llm.jaccard.join import drop_near_duplicates, jaccard_join
+from skyledger.llm.jaccard.shingles import describe_sets, heavy_sets, parcels_of
 from tests.llm.corpus import bag, documents, edited, linked_up, prose, words_of
 
 
@@ -52,6 +54,16 @@ def test_one_row_stays_of_a_huge_group_and_of_very_long_texts(spark):
     assert bag(drop_near_duplicates(documents(spark, rows)), "doc_id") == {(1,): 1, (3,): 1, (4,): 1, (5,): 1}
 
 
+def test_a_much_copied_set_is_sent_once_however_many_batches_hold_it(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    copied = prose(1, 104)
+    rows = [(i, copied.upper()) for i in range(2, 100)] + [(1, copied)] * 50 + [(None, copied), (0, prose(2, 14))]
+    docs = documents(spark, [*rows, (200, None), (201, None)])
+    heavy = heavy_sets(describe_sets(docs, 5), repeated_shingles=1000)
+    parcels = parcels_of(docs, 5, heavy, common=pd.Series(dtype=np.int32), buckets=4)
+    assert sum(len(parcel.shingle) for parcel in parcels.collect()) == 100 + 10
+
+
 def test_an_empty_table(spark):
     assert jaccard_join(documents(spark, [])).count() == 0
 
