@@ -71,8 +71,8 @@ class Location:
 class OwnFolder(Location):
     """A folder under a fresh random name. It holds nothing but what its maker wrote, who may discard it."""
 
-    def __init__(self, parent: Location):
-        super().__init__(parent._spark, f"{parent.path}/{uuid.uuid4().hex}")
+    def __init__(self, parent: Location, prefix: str = ""):
+        super().__init__(parent._spark, f"{parent.path.rstrip('/')}/{prefix}{uuid.uuid4().hex}")
 
     def discard(self) -> None:
         """Remove the folder with everything in it."""

@@ -1,25 +1,37 @@
 """Room for intermediate results that outlives any one executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sources.files import Location, OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_tables_of_step: ContextVar[list[OwnFolder]] = ContextVar("tables_of_step")
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a local session may go without one."""
+    """The folder that the cluster names for checkpoints.
+
+    Only a local session may go without one. It gets a temporary folder, which lasts until the program ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
+    temporary = tempfile.mkdtemp(prefix="skyledger-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -38,9 +50,25 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table: compressed, and later steps read only the columns they need."""
-    folder = new_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = OwnFolder(Location(spark, shared_folder(spark)), f"{label}-")
+    rows.write.parquet(folder.path)
+    _tables_of_step.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def stored_step(step: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what a step returns, then remove the tables that it stored on the way. A failed step's tables stay."""
+    tables = []
+    outer = _tables_of_step.set(tables)
+    try:
+        rows = step()
+    finally:
+        _tables_of_step.reset(outer)
+    result = stored(rows, label)
+    for folder in tables:
+        folder.discard()
+    return result
 
 
 @contextmanager

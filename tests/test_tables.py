@@ -216,6 +216,18 @@ def test_the_rollup_revises_touched_days_and_leaves_other_weeks_alone(spark, tmp
     assert early_week and data_files(tmp_path / "days" / "week_of=2026-04-27") == early_week
 
 
+def test_a_step_leaves_its_result_and_removes_only_what_it_stored_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path))
+    given = scratch.stored(spark.range(4), "given")
+
+    def step():
+        even = scratch.stored_step(lambda: scratch.stored(given, "inner").where("id % 2 = 0"), "even")
+        return scratch.stored(even, "between").selectExpr("id + 10 AS id")
+
+    assert values(scratch.stored_step(step, "result"), "id") == [10, 12]
+    assert sorted(folder.name.partition("-")[0] for folder in tmp_path.iterdir()) == ["given", "result"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         return SimpleNamespace(
