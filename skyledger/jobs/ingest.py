@@ -32,6 +32,8 @@ from skyledger.sources.weather_service import WeatherService
 REJECTED_RESPONSES = record(WEATHER_RESPONSES, reason=STRING)
 FAILED_REQUESTS = record(REQUEST_KEY, started_at=TIMESTAMP, city=STRING, reason=STRING, response_id=BIGINT, body=STRING)
 
+_MAX_LISTED_RUNS = 10_000
+
 
 def landing_table(spark: SparkSession, path: str) -> ParquetTable:
     """Raw responses as they were fetched."""
@@ -104,13 +106,16 @@ def ingest_requests(
     """
     if replace and isinstance(table, CatalogTable):
         raise ValueError("replacing days needs a table in a folder; a catalog table can only be appended to")
-    answers = outcomes.answer_requests(requests, responses)
-    if not requests.where(~F.col("dry_run")).isEmpty():
-        with cached(without_good_bodies(answers.where(~F.col("dry_run")))) as loading:
+    to_load = requests.where(~F.col("dry_run"))
+    if runs := to_load.select("run_id").distinct().take(_MAX_LISTED_RUNS + 1):
+        # A list of the runs drops all other bodies at the scan. Where it would be too long, the join drops them.
+        listed = f"run_id IN ({', '.join(str(run_id) for (run_id,) in runs)})"
+        wanted = responses.where(listed) if len(runs) <= _MAX_LISTED_RUNS else responses
+        with cached(without_good_bodies(outcomes.answer_requests(to_load, wanted))) as loading:
             quarantine.append_missing(outcomes.failed_requests(loading), (*REQUEST, "reason"))
             if not loading.where("accepted").isEmpty():
                 (replace_days if replace else _append_hours)(table, loading)
-    return IngestResult(answers)
+    return IngestResult(outcomes.answer_requests(requests, responses))
 
 
 def ingest(

@@ -45,6 +45,17 @@ def load(spark, folder, cities, **options):
     return ingest.ingest(spark, f"{folder}/hourly", f"{folder}/state", cities, service=moody_service(), **options)
 
 
+@pytest.mark.parametrize("listed_runs", [1, 10])
+def test_every_real_run_is_loaded_whether_or_not_the_runs_can_be_listed(spark, tmp_path, monkeypatch, listed_runs):
+    monkeypatch.setattr(ingest, "_MAX_LISTED_RUNS", listed_runs)
+    ids = [-5, 1, 2, 2**62]
+    runs = table(spark, "ingest_runs", [run("London", i, dry_run=i == 1) for i in ids])
+    requests = plan_requests(runs, built_in_registry(spark))
+    hourly, quarantine = hourly_table(spark, f"{tmp_path}/hourly"), ingest.request_quarantine(spark, f"{tmp_path}/bad")
+    ingest.ingest_requests(requests, moody_service().fetch(requests), hourly, quarantine)
+    assert (hourly.read().count(), quarantine.read().count()) == (3 * 6, 0)
+
+
 def test_all_built_in_cities_have_valid_coordinates(spark):
     assert values(validate_registry(built_in_registry(spark)), "valid") == [True] * 11
 
