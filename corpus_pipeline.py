@@ -7,6 +7,7 @@ Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from skyledger.llm.mixing import mix_sources, weights_in_turn
 from skyledger.llm.queries import BPE_VOCABULARY, SOURCE_WEIGHTS, vocabulary_path
 from skyledger.operators.shaping import on_all_cores
 from skyledger.session import build_session
-from skyledger.sources.scratch import stored
+from skyledger.sources.scratch import stored_step
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +62,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
+    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again.
+
+    A stage's working tables are removed as soon as its result is written.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_step(partial(stage, spark, docs, sf_dir), name)
     return docs
 
 
