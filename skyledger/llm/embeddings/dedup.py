@@ -1,8 +1,10 @@
 """Linking embeddings whose cosine reaches a threshold.
 
 Every distinct vector is placed in a cell of a multi-index and visits its nearest cells. The number of visits is
-first set so that made-up pairs exactly at the threshold are found at the target recall. Recall is then measured
-against brute force, for a sample of queries over all vectors, and the visits double until it meets the target too.
+first set so that made-up pairs exactly at the threshold are found at the target recall. They start from vectors held
+out of the fit, since the codebooks suit their own sample better than the rest of the table. Recall is then measured
+against brute force, for a share of the vectors as queries over all, and the visits double until it meets the target
+too. Every query weighs the same, so the many easy pairs of a dense group cannot hide the losses elsewhere.
 Each candidate is verified in double precision, so no link is below the threshold.
 """
 
@@ -23,7 +25,11 @@ from skyledger.llm.linking import distinct_items, with_links
 from skyledger.sources.scratch import stored
 
 _MAX_CODES = 1024
+_HELD_OUT = 2000
+_VECTORS_PER_QUERY = 100
 _PLACED_AT_ONCE = 2048
+_QUERIES_AT_ONCE = 4096
+_COSINES_AT_ONCE = 500_000
 
 
 def near_duplicate_vectors(
@@ -40,7 +46,8 @@ def near_duplicate_vectors(
 
     Returns one row per input row: ``vec_id``, ``row_key``, ``n_links`` (other rows linked directly),
     ``component_id`` (the smallest id that links reach; a null id comes last), ``kept`` (the row has that id) and
-    ``measured_recall``, which is null if none of the ``recall_queries`` has a neighbour.
+    ``measured_recall``: the mean share of a query's neighbours that are found, null if no query has any. About one
+    distinct vector in a hundred is a query, or about ``recall_queries`` if that is more.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing. Vectors link
     only with others of their length. Equal vectors and repeated rows always link. An empty table gives an empty
@@ -58,23 +65,25 @@ def near_duplicate_vectors(
     items = stored(distinct_items(rows, F.min("vector").alias("vector")), "vectors")
 
     findings = [vectors.sparkSession.range(0).selectExpr("id AS item", "id AS links", "id AS root")]
-    found = true = 0
+    found = judged = 0
     for length, count in items.groupBy(F.size("vector")).count().where(F.col("count") > 1).collect():
         alike = items.where(F.size("vector") == length).select("item", "copies", "vector")
-        sample = matrix_of(_sample(alike, count, sample_size)["vector"])
-        index = MultiIndex(sample, min(math.ceil(math.sqrt(count / cell_size)), _MAX_CODES))
-        visits = index.visits_for(sample, threshold, target_recall)
+        held_out = min(count // 2, _HELD_OUT)
+        sample = matrix_of(_sample(alike, count, sample_size + held_out)["vector"])
+        index = MultiIndex(sample[:-held_out], min(math.ceil(math.sqrt(count / cell_size)), _MAX_CODES))
+        visits = index.visits_for(sample[-held_out:], threshold, target_recall)
         while True:
             placed = stored(_placed(alike, index, visits), "placed-vectors")
-            hits, pairs = _recall(placed, _sample(placed, count, recall_queries), threshold)
-            if hits >= target_recall * pairs:
+            blocks = _query_blocks(placed, count, recall_queries)
+            recalls = [recall for queries in blocks for recall in _recalls(placed, queries, threshold)]
+            if math.fsum(recalls) >= target_recall * len(recalls):
                 break
             visits *= 2
-        found, true = found + hits, true + pairs
+        found, judged = found + math.fsum(recalls), judged + len(recalls)
         findings.append(verified_links(placed, index.cells, threshold, shard_size))
 
     linked = with_links(rows.drop("vector"), items, stored(reduce(DataFrame.union, findings), "vector-links"))
-    return linked.withColumn("measured_recall", F.lit(found / true if true else None).cast("double"))
+    return linked.withColumn("measured_recall", F.lit(found / judged if judged else None).cast("double"))
 
 
 def _has_direction(vector: Column) -> Column:
@@ -103,8 +112,18 @@ def _placed(items: DataFrame, index: MultiIndex, visits: int) -> DataFrame:
     return items.mapInArrow(place, f"{items.schema.toDDL()}, cell int, visits array<int>")
 
 
-def _recall(placed: DataFrame, queries: pa.RecordBatch, threshold: float) -> tuple[int, int]:
-    """How many of the queries' true neighbours the index finds, and how many brute force finds."""
+def _query_blocks(items: DataFrame, count: int, least: int) -> Iterator[pa.RecordBatch]:
+    """The queries, a block at a time. The hash's remainder picks them, as the lowest hashes fitted the codebooks."""
+    stride = max(1, min(count // least, _VECTORS_PER_QUERY))
+    blocks = math.ceil(count / stride / _QUERIES_AT_ONCE)
+    for block in range(blocks):
+        queries = items.where(F.pmod("item", F.lit(stride * blocks)) == stride * block).toArrow()
+        if len(queries):
+            yield pa.concat_batches(queries.to_batches())
+
+
+def _recalls(placed: DataFrame, queries: pa.RecordBatch, threshold: float) -> list[float]:
+    """For each query that has neighbours by brute force, the share of them that the index finds."""
 
     def columns(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         visits = batch["visits"].flatten().to_numpy().reshape(len(batch), -1)
@@ -113,13 +132,18 @@ def _recall(placed: DataFrame, queries: pa.RecordBatch, threshold: float) -> tup
     query_matrix, query_items, query_cells, query_visits = columns(queries)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hits = pairs = 0
+        hits, pairs = np.zeros((2, len(query_items)), np.int64)
         for matrix, items, cells, visits in map(columns, filter(len, batches)):
-            close = (cosines(query_matrix, matrix) >= threshold) & (query_items[:, None] != items)
-            for query in np.flatnonzero(close.any(axis=1)):
-                near = close[query]
-                met = np.isin(cells[near], query_visits[query]) | (visits[near] == query_cells[query]).any(axis=1)
-                hits, pairs = hits + int(met.sum()), pairs + len(met)
-        yield pa.record_batch({"hits": [hits], "pairs": [pairs]})
-
-    return tuple(placed.mapInArrow(compare, "hits long, pairs long").groupBy().sum().first())
+            step = _COSINES_AT_ONCE // len(items) + 1
+            for start in range(0, len(query_items), step):
+                part = slice(start, start + step)
+                close = (cosines(query_matrix[part], matrix) >= threshold) & (query_items[part, None] != items)
+                for query in start + np.flatnonzero(close.any(axis=1)):
+                    near = close[query - start]
+                    met = np.isin(cells[near], query_visits[query]) | (visits[near] == query_cells[query]).any(axis=1)
+                    hits[query] += met.sum()
+                    pairs[query] += len(met)
+        yield pa.record_batch({"item": query_items[pairs > 0], "hits": hits[pairs > 0], "pairs": pairs[pairs > 0]})
+
+    counts = placed.mapInArrow(compare, "item long, hits long, pairs long")
+    return [recall for _, recall in counts.groupBy("item").agg(F.sum("hits") / F.sum("pairs")).collect()]

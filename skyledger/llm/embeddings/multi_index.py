@@ -51,21 +51,23 @@ class MultiIndex:
             frontier[each, row] = down[each, row] + across[each, column + 1]
         return cells
 
-    def visits_for(self, sample: np.ndarray, threshold: float, recall: float) -> int:
+    def visits_for(self, held_out: np.ndarray, threshold: float, recall: float) -> int:
         """How many cells to visit to find that share of the hardest pairs, those exactly at the threshold.
 
-        The pairs are made by turning sample vectors in random directions. Either vector may find the other.
+        The pairs are made by turning vectors that the fit has not seen in random directions. Either vector may find
+        the other. The trial must exceed the share by two standard errors, so that a lucky one does not stop too soon.
         """
+        needed = min(1.0, recall + 2 * np.sqrt(recall * (1 - recall) / _TRIAL_PAIRS))
         dice = np.random.default_rng(0)
-        one = _unit(sample[dice.integers(len(sample), size=_TRIAL_PAIRS)])
+        one = _unit(held_out[np.arange(_TRIAL_PAIRS) % len(held_out)])
         noise = dice.normal(size=one.shape)
         other = threshold * one + np.sqrt(1 - threshold**2) * _unit(noise - (noise * one).sum(1, keepdims=True) * one)
         visits = 16
         while True:
             there, back = self.nearest_cells(one, visits), self.nearest_cells(other, visits)
             found = np.logical_or.accumulate((there == back[:, :1]) | (back == there[:, :1]), axis=1).mean(axis=0)
-            if found[-1] >= recall:
-                return int(np.argmax(found >= recall)) + 1
+            if found[-1] >= needed:
+                return int(np.argmax(found >= needed)) + 1
             visits *= 2
 
 

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 
+from skyledger.llm.embeddings import dedup
 from skyledger.llm.embeddings.dedup import near_duplicate_vectors
 from skyledger.llm.embeddings.multi_index import MultiIndex, cosines
 from tests.builders import records
@@ -26,6 +27,33 @@ def test_recall_against_brute_force_with_a_crowded_cell_and_pairs_near_the_thres
     assert rows[0]["measured_recall"] >= 0.98
 
 
+def test_pairs_at_the_threshold_are_found_beside_a_crowd_when_the_codebooks_overfit(spark):
+    dice = np.random.default_rng(0)
+    one, across = np.linalg.qr(dice.normal(size=(3000, 64, 2))).Q.transpose(2, 0, 1) * dice.choice([-1, 1], (3000, 1))
+    crowd = dice.normal(size=64) + 0.02 * dice.normal(size=(600, 64))
+    matrix = np.vstack([one, 0.901 * one + math.sqrt(1 - 0.901**2) * across, crowd])
+    vectors = documents(spark, list(enumerate(matrix.tolist())), COLUMNS)
+    rows = records(near_duplicate_vectors(vectors, sample_size=500, cell_size=1).orderBy("vec_id"))
+    recall = np.mean([row["n_links"] for row in rows[:6000]])
+    assert recall >= 0.98
+    assert abs(rows[0]["measured_recall"] - recall) <= 0.02
+
+
+def test_the_queries_grow_with_the_table_and_come_in_blocks(spark):
+    items = spark.range(1_000_000).selectExpr("id - 500000 AS item")
+    blocks = [block["item"].to_pylist() for block in dedup._query_blocks(items, 1_000_000, 256)]
+    assert len(blocks) > 1
+    assert sorted(item for block in blocks for item in block) == list(range(-500_000, 500_000, 100))
+
+
+def test_a_crowd_does_not_outweigh_a_query_whose_only_neighbour_is_missed(spark):
+    crowd = [(item, [1.0, item / 1e5], 0, [0]) for item in range(2, 1000)]
+    rows = [(0, [0.0, 1.0], 1, [1]), (1, [0.1, 1.0], 2, [2]), *crowd]
+    placed = spark.createDataFrame(rows, "item long, vector array<float>, cell int, visits array<int>")
+    (queries,) = placed.where("item IN (0, 2)").toArrow().combine_chunks().to_batches()
+    assert sorted(dedup._recalls(placed, queries, 0.9)) == [0.0, 1.0]
+
+
 def test_odd_vectors_link_with_nothing_and_chains_form_one_component(spark):
     odd = [None, [], *[[0.0, 0.0], [1.0, math.nan]] * 2, [1.0, None], [math.inf, 0.0], [1.0, 0.0, 0.0]]
     polar = ((1e30, 0), (1e-30, 0.4), (1, 0.8), (1, 2))
