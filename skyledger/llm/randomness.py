@@ -37,6 +37,7 @@ ENCODINGS = (
     Encoding("base62", string.digits + string.ascii_uppercase + string.ascii_lowercase, 0.055),
     Encoding("base64", string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/", 0.055),
     Encoding("base64url", string.ascii_uppercase + string.ascii_lowercase + string.digits + "-_", 0.055),
+    Encoding("mixed_base64", string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/-_", 0.055),
 )
 
 # In counters, alphabets and alternating patterns, a symbol or its half of the alphabet predicts the next this well.
