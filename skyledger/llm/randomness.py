@@ -6,6 +6,7 @@ stated amount per symbol. A small p-value is evidence of randomness, and only a
 one. A string is ordinary if it is so in any one respect, so the battery's p-value is the greatest of the three.
 """
 
+import math
 import string
 from typing import NamedTuple
 
@@ -64,6 +65,17 @@ def battery(token: Column) -> Column:
     return using_once(_narrowest_encoding(token), test)
 
 
+def word_share(token: Column) -> Column:
+    """The share of the token that reads as words or numbers, once it is cut where the class of character changes."""
+
+    def is_word(piece: Column) -> Column:
+        can_be_said = piece.rlike("(?i)[aeiouy]") & ~piece.rlike("(?i)[^aeiouy]{5}")
+        return (F.length(piece) >= 3) & (can_be_said | piece.rlike("^[0-9]{4}"))
+
+    pieces = F.regexp_extract_all(token, F.lit("[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+"), 0)
+    return F.length(F.array_join(F.filter(pieces, is_word), "")) / F.length(token)
+
+
 def normal_cdf(z: Column) -> Column:
     """The standard normal distribution function, to 1e-5 (Abramowitz and Stegun, formula 26.2.16)."""
 
@@ -112,4 +124,5 @@ def _serial_score(symbols: Column, size: Column) -> Column:
 
 
 def _correlation_score(correlation: Column, steps: Column) -> Column:
-    return (F.abs(correlation) - _ORDINARY_CORRELATION) * F.sqrt(steps)
+    """A correlation r is measured with variance (1 - r^2) / steps, so its arcsine has variance 1 / steps."""
+    return (F.asin(F.abs(correlation)) - math.asin(_ORDINARY_CORRELATION)) * F.sqrt(steps)
