@@ -27,6 +27,11 @@ DAILY_WEATHER = record(
 )
 
 
+def append_history(table: ParquetTable, readings: DataFrame) -> None:
+    """Append bare readings to the hourly table. The derived fields are added after the shuffle, to keep it small."""
+    table.append(as_hourly_table(table.rebalanced(readings)), rebalance=False)
+
+
 def restore_loads(table: ParquetTable, readings: DataFrame) -> None:
     """Append a history as its daily loads would have, so that no file mixes two run dates."""
     run_dates = sorted(day for (day,) in readings.select("run_date").distinct().collect())
@@ -45,8 +50,11 @@ def overwrite_days(table: ParquetTable, responses: DataFrame) -> None:
 
 def replace_days(table: ParquetTable, validated: DataFrame) -> None:
     """``overwrite_days`` for responses that have been validated already."""
-    refetched = as_hourly_table(history.last_fetched_days(_fetched_rows(validated)))
-    table.upsert(refetched.select(*table.declared.names), CITY_DAY)
+
+    def refetched(_: DataFrame, fetched: DataFrame) -> DataFrame:
+        return as_hourly_table(table.rebalanced(fetched)).select(*table.declared.names)
+
+    table.amend(history.last_fetched_days(_fetched_rows(validated)), "city", refetched)
 
 
 def merge_current(table: ParquetTable, readings: DataFrame) -> set[str]:

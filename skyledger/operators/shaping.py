@@ -1,10 +1,38 @@
 """Keeping work evenly spread over the cluster, and done only once."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SCAN_BYTES_PER_TASK = 16 << 20
+
+
+def limit_scan_tasks(spark: SparkSession) -> None:
+    """Lower the session's bytes per file scan task to ``SCAN_BYTES_PER_TASK``. A smaller setting stays.
+
+    A reading takes about five bytes in Parquet and thirty times that in a sort, so Spark's default gives a task
+    gigabytes of rows. Spark has no such option for a single scan, and reads the setting only when a query runs.
+    """
+    setting = "spark.sql.files.maxPartitionBytes"
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(setting).strip().lower()).groups()
+    if int(number) * 1024 ** "bkmgtp".index(unit or "b") > SCAN_BYTES_PER_TASK:
+        spark.conf.set(setting, SCAN_BYTES_PER_TASK)
+
+
+def packed(sizes: Mapping[str, int], limit: int) -> Iterator[tuple[list[str], int]]:
+    """The names in order, cut into runs with their total sizes. Only a run of one name can exceed the limit."""
+    names, total = [], 0
+    for name, size in sorted(sizes.items()):
+        if names and total + size > limit:
+            yield names, total
+            names, total = [], 0
+        names.append(name)
+        total += size
+    if names:
+        yield names, total
+
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, for a costly expression that later filters depend on.

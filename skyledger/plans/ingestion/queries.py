@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_instant
-from skyledger.jobs import ingest
+from skyledger.jobs import ingest, upkeep
 from skyledger.jobs.layouts import hourly_table
 from skyledger.operators.shaping import on_all_cores
 from skyledger.operators.weather import hourly, reports, requests, responses, runs
@@ -109,7 +109,7 @@ def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_then_report(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Load the pending runs on top of the stored history, then give the daily summary from that table."""
     table = hourly_table(spark, new_folder(spark, "hourly"))
-    table.append(hourly.as_hourly_table(read_table(spark, data_dir, "hourly_readings")))
+    upkeep.append_history(table, read_table(spark, data_dir, "hourly_readings"))
     _ingest(_requests(spark, data_dir), data_dir, table)
     return reports.daily_summary(table.read(), today).drop("place")
 
@@ -117,7 +117,7 @@ def ingest_then_report(spark: SparkSession, data_dir: str, today: date = TODAY)
 def ingest_rerun_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after the pending runs were loaded onto it twice, each city-day replacing its stored rows."""
     table = hourly_table(spark, new_folder(spark, "hourly"))
-    table.append(hourly.as_hourly_table(read_table(spark, data_dir, "hourly_readings")))
+    upkeep.append_history(table, read_table(spark, data_dir, "hourly_readings"))
     for _ in range(2):
         _ingest(_requests(spark, data_dir), data_dir, table, replace=True)
     return table.read()

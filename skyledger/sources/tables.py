@@ -9,13 +9,14 @@ import secrets
 from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.shaping import join_summary
+from skyledger.operators.shaping import join_summary, limit_scan_tasks, packed
 from skyledger.schemas import STRING, record
 from skyledger.sources.conform import conform, new_fields
 from skyledger.sources.files import Location, OwnFolder
@@ -26,6 +27,9 @@ _STAGING = "_staging"
 _STAGED = "staged.json"
 _PUBLISHED = "published.json"
 _IN_BUCKET = "/bucket="
+_MAX_BROADCAST_KEYS = 750_000
+# Small row groups let several tasks share a large file.
+_FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -114,6 +118,10 @@ class ParquetTable:
             return self._scan(untouched).unionByName(self._staged(stage).read(partitions))
         return self._scan(self._periods() if partitions is None else self.stored_partitions(partitions))
 
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Few, well-sized files per partition. Unlike a repartition, a rebalance splits a hot day over many tasks."""
+        return self._placed(rows).hint("rebalance", *self._folder_columns())
+
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add rows, creating the table if it is absent. New columns widen it without rewriting a file.
 
@@ -122,7 +130,7 @@ class ParquetTable:
         stored = self.schema()
         widened = record(stored, StructType(new_fields(rows, stored)))
         self.recover()
-        writer = self._writer((self._rebalanced if rebalance else self._placed)(conform(rows, widened)))
+        writer = self._writer((self.rebalanced if rebalance else self._placed)(conform(rows, widened)))
         if len(widened) > len(stored):
             # The note spares readers from merging all files' footers. It comes first, so no file has a column it lacks.
             (self._root / _SCHEMAS / f"{len(widened):05}.json").create_text(widened.json())
@@ -151,22 +159,24 @@ class ParquetTable:
         at_stake = self.stored_partitions(partitions)
         with cached(rows) if at_stake else nullcontext():
             emptied = at_stake - self.partitions_of(rows) if at_stake else set()
-            self._replace(self._rebalanced(conform(rows, self.schema())), emptied)
+            self._replace(self.rebalanced(conform(rows, self.schema())), emptied)
 
-    def rewrite(self, partitions: Collection[str], revise: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self, partitions: Collection[str], revise: Callable[[DataFrame], DataFrame], rebalance: bool = True
+    ) -> None:
         """Replace some partitions with ``revise(their stored rows)``; the others are not touched.
 
         Spark drops a partition just before it moves the new one in, and a stop in between would lose
         the stored rows. The new files are therefore staged first, for ``recover`` to fall back on, and
-        then copied in without a shuffle.
+        then copied in without a shuffle. Without ``rebalance``, each task writes files of its own.
         """
         self.recover()
         at_stake = self.stored_partitions(partitions)
-        revised = revise(self._scan(at_stake))
+        placed = (self.rebalanced if rebalance else self._placed)(conform(revise(self._scan(at_stake)), self.schema()))
         if not at_stake:
-            self.overwrite(revised)
+            self._replace(placed, set())
             return
-        stage = self._stage(self._rebalanced(conform(revised, self.schema())), at_stake)
+        stage = self._stage(placed, at_stake)
         self._publish(stage, self._placed)
         stage.discard()
 
@@ -204,6 +214,27 @@ class ParquetTable:
         with nullcontext() if self.is_new() else cached(batch):
             return self.merge(batch, combine)
 
+    def amend(self, batch: DataFrame, key: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Store ``combine(stored rows, batch rows)`` for the values of ``key`` that a batch brings to each partition.
+
+        The other rows of those partitions are copied without a shuffle, and so is the result of ``combine``, which
+        should be ``rebalanced``. Partitions are rewritten as many at a time as their keys fit a broadcast; one that
+        has more keys than that by itself is joined through a shuffle.
+        """
+        self.recover()
+        partition = self._partition_name()
+        brought = (partition == F.col("_partition")) & (F.col(key) == F.col("_key"))
+
+        def revise(partitions: list[str], strategy: str, stored: DataFrame) -> DataFrame:
+            wanted = keys.where(F.col("_partition").isin(partitions)).hint(strategy)
+            revised = combine(stored.join(wanted, brought, "left_semi"), batch.where(partition.isin(partitions)))
+            return stored.join(wanted, brought, "left_anti").unionByName(revised, allowMissingColumns=True)
+
+        with cached(batch), cached(batch.select(partition, key).toDF("_partition", "_key").distinct()) as keys:
+            for partitions, count in packed(dict(keys.groupBy("_partition").count().collect()), _MAX_BROADCAST_KEYS):
+                strategy = "broadcast" if count <= _MAX_BROADCAST_KEYS else "merge"
+                self.rewrite(partitions, partial(revise, partitions, strategy), rebalance=False)
+
     def recover(self) -> None:
         """Get ready to write: refuse another number of buckets, and publish a rewrite that was staged in full."""
         if self.buckets:
@@ -233,6 +264,7 @@ class ParquetTable:
         schema = self.schema()
         if not partitions:
             return no_rows(self.spark, schema)
+        limit_scan_tasks(self.spark)
         folders = [self.path] if partitions == self._periods() else map(self._folder, sorted(partitions))
         on_disk = record(schema, **{name: STRING for name in self._folder_columns() if name not in schema.names})
         return self.spark.read.schema(on_disk).option("basePath", self.path).parquet(*folders).select(*schema.names)
@@ -240,13 +272,9 @@ class ParquetTable:
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(self._folder_columns())
 
-    def _rebalanced(self, rows: DataFrame) -> DataFrame:
-        """Few, well-sized files per partition. Unlike a repartition, a rebalance splits a hot day over many tasks."""
-        return self._placed(rows).hint("rebalance", *self._folder_columns())
-
     def _writer(self, placed: DataFrame) -> DataFrameWriter:
         folders = list(self._folder_columns())
-        return placed.sortWithinPartitions(*folders, *self.sort_by).write.partitionBy(*folders)
+        return placed.sortWithinPartitions(*folders, *self.sort_by).write.options(**_FILE_OPTIONS).partitionBy(*folders)
 
     def _replace(self, placed: DataFrame, emptied: set[str]) -> None:
         self._writer(placed).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
