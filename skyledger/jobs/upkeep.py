@@ -9,7 +9,6 @@ from skyledger.operators.weather.hourly import as_hourly_table, with_date
 from skyledger.operators.weather.reports import daily_weather
 from skyledger.operators.weather.responses import flatten_hourly, validate_responses
 from skyledger.schemas import BIGINT, DOUBLE, HOURLY_READINGS, STRING, record
-from skyledger.sources.scratch import cached
 from skyledger.sources.tables import ParquetTable
 
 CITY_DAY = ("city", "date")
@@ -70,12 +69,15 @@ class CurrentHours:
 
     def seed(self, readings: DataFrame) -> None:
         """Start the table from a history with repeated hours."""
-        self.table.append_missing(history.current_readings(readings), history.HOUR_KEY)
+        self.table.append_missing(_current(self.table, readings), history.HOUR_KEY, rebalance=False)
 
     def upsert(self, responses: DataFrame, batch: str) -> None:
         """Insert the new hours of the batch so named, update the revised ones and ignore the stale ones."""
-        with cached(history.last_fetched_hours(_fetched_rows(validate_responses(responses)))) as incoming:
-            self.table.merge(incoming, lambda stored: history.upsert_hours(stored, incoming, batch))
+
+        def merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            return self.table.rebalanced(history.upsert_hours(stored, incoming, batch))
+
+        self.table.amend(history.last_fetched_hours(_fetched_rows(validate_responses(responses))), "city", merged)
 
     def after(self, batch: str) -> DataFrame:
         """The readings, each with the ``action`` of the given batch; 'untouched' if it did not bring the hour."""
@@ -105,5 +107,10 @@ class DailyRollup:
         return self.days.upsert(daily_weather(hours), CITY_DAY)
 
 
+def _current(table: ParquetTable, readings: DataFrame) -> DataFrame:
+    """The current readings, laid out for the table."""
+    return history.current_readings(readings, pick=table.greatest_rows)
+
+
 def _fetched_rows(validated: DataFrame) -> DataFrame:
     return flatten_hourly(validated, keep=("response_id", "fetched_at"))

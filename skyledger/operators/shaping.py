@@ -1,5 +1,6 @@
 """Keeping work evenly spread over the cluster, and done only once."""
 
+import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -7,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SCAN_BYTES_PER_TASK = 16 << 20
+ROWS_PER_TASK = 1_000_000
+_LEAST_ROWS_PER_TASK = 10_000
 
 
 def limit_scan_tasks(spark: SparkSession) -> None:
@@ -52,6 +55,17 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut rows that are cheap to read again into ranges of the keys, each of about ``ROWS_PER_TASK`` at most.
+
+    Equal keys share a task and so do neighbouring ones, so one shuffle serves both a window over the keys and a
+    write or summary by the first of them.
+    """
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, count // _LEAST_ROWS_PER_TASK), math.ceil(count / ROWS_PER_TASK))
+    return rows.repartitionByRange(tasks, *keys)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate with one row per key, such that a hot key can be split over many tasks.
 

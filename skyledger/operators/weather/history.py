@@ -1,5 +1,7 @@
 """Overlapping runs store a city's hour many times. Which copy counts, and how did the copies differ?"""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,16 +17,17 @@ OBSERVED = (*MEASUREMENTS, "weather_code")
 PRECEDENCE = ("run_date", "latitude", "longitude", *OBSERVED)
 
 
-def current_readings(readings: DataFrame, *columns: str) -> DataFrame:
+def current_readings(readings: DataFrame, *columns: str, pick: Callable[..., DataFrame] = greatest_row) -> DataFrame:
     """The one row that counts for each city and hour, unchanged.
 
     With ``columns``, only the key and those are returned. Tie-breakers that rank after the last of
-    them cannot affect the result, and are neither read nor shuffled.
+    them cannot affect the result, and are neither read nor shuffled. ``pick`` is a ``greatest_row``
+    whose shuffle suits the next step.
     """
     if not columns:
-        return greatest_row(readings, HOUR_KEY, PRECEDENCE)
+        return pick(readings, HOUR_KEY, PRECEDENCE)
     deciding = PRECEDENCE[: max(map(PRECEDENCE.index, columns)) + 1]
-    return greatest_row(readings, HOUR_KEY, deciding).select(*HOUR_KEY, *columns)
+    return pick(readings, HOUR_KEY, deciding).select(*HOUR_KEY, *columns)
 
 
 def dedupe_hourly(readings: DataFrame) -> DataFrame:

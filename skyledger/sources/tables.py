@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.shaping import join_summary, limit_scan_tasks, packed
+from skyledger.operators.ranking import greatest_row
+from skyledger.operators.shaping import in_ranges, join_summary, limit_scan_tasks, packed
 from skyledger.schemas import STRING, record
 from skyledger.sources.conform import conform, new_fields
 from skyledger.sources.files import Location, OwnFolder
@@ -122,6 +123,11 @@ class ParquetTable:
         """Few, well-sized files per partition. Unlike a repartition, a rebalance splits a hot day over many tasks."""
         return self._placed(rows).hint("rebalance", *self._folder_columns())
 
+    def greatest_rows(self, rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+        """``greatest_row`` for keys that fix a row's partition, in a shuffle that leaves no need for a rebalance."""
+        placed_keys = (*self._folder_columns(), *keys)
+        return greatest_row(in_ranges(self._placed(rows), placed_keys), placed_keys, by).select(*rows.columns)
+
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add rows, creating the table if it is absent. New columns widen it without rewriting a file.
 
@@ -136,14 +142,14 @@ class ParquetTable:
             (self._root / _SCHEMAS / f"{len(widened):05}.json").create_text(widened.json())
         writer.mode("append").options(**_own_attempt()).parquet(self.path)
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> set[str]:
+    def append_missing(self, rows: DataFrame, keys: Sequence[str], rebalance: bool = True) -> set[str]:
         """Add the rows whose key is not stored yet, and return the partitions of all of them.
 
-        Repeating this completes an interrupted append.
+        Repeating this completes an interrupted append. Without ``rebalance``, a new table takes the rows as they lie.
         """
         self.recover()
         if self.is_new():
-            self.append(rows)
+            self.append(rows, rebalance)
             return self.stored_partitions()
         with cached(rows):
             touched = self.partitions_of(rows)

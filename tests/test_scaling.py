@@ -69,3 +69,12 @@ def test_days_are_replaced_alike_when_their_keys_exceed_a_broadcast(spark, tmp_p
         ("Brine", "2026-05-26", 1),
         ("Cove", "2026-05-26", 2),
     ]
+
+
+def test_an_upsert_shuffles_its_seed_once_and_other_cities_never(spark, tmp_path, history, refetch, writes, many_tasks):
+    hours = upkeep.CurrentHours(spark, str(tmp_path))
+    hours.seed(history)
+    hours.upsert(refetch, "wednesday")
+    seeded, staged, _ = writes
+    assert shuffles(seeded) == 1 and copies_other_rows_unshuffled(staged)
+    assert values(hours.after("wednesday"), "action") == ["inserted"] * 2 + ["untouched"] * 2
