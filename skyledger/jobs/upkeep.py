@@ -1,9 +1,14 @@
 """Keeping stored weather tables right when hours are fetched again. Every job here is safe to repeat."""
 
+import math
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import utc_day_text
 from skyledger.jobs.layouts import bucketed, readings_table, table_by_week
+from skyledger.operators.shaping import ROWS_PER_TASK, dealt, packed
 from skyledger.operators.weather import history
 from skyledger.operators.weather.hourly import as_hourly_table, with_date
 from skyledger.operators.weather.reports import daily_weather
@@ -31,12 +36,18 @@ def append_history(table: ParquetTable, readings: DataFrame) -> None:
     table.append(as_hourly_table(table.rebalanced(readings)), rebalance=False)
 
 
-def restore_loads(table: ParquetTable, readings: DataFrame) -> None:
-    """Append a history as its daily loads would have, so that no file mixes two run dates."""
-    run_dates = sorted(day for (day,) in readings.select("run_date").distinct().collect())
-    if run_dates:
-        load = F.array_position(F.lit(run_dates), F.col("run_date")).cast("int") - 1
-        table.append(readings.repartitionById(len(run_dates), load), rebalance=False)
+def restore_loads(table: ParquetTable, readings: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> None:
+    """Append a history as its daily loads would have, so that no file mixes two run dates.
+
+    A large load is shared out by day. It leaves several files for a day only if that exceeds ``rows_per_task``.
+    """
+    load_day = F.concat_ws("/", "run_date", utc_day_text("hour_ts"))
+    loads = defaultdict(dict)
+    for run_date, name, rows in readings.groupBy("run_date", load_day).count().collect():
+        loads[run_date][name] = rows
+    runs = [run for days in loads.values() for run in packed(days, rows_per_task)]
+    if shares := [(names, math.ceil(rows / rows_per_task)) for names, rows in runs]:
+        table.append(dealt(readings, load_day, shares), rebalance=False)
 
 
 def overwrite_days(table: ParquetTable, responses: DataFrame) -> None:

@@ -3,6 +3,7 @@
 import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,17 @@ def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(tasks, *keys)
 
 
+def dealt(rows: DataFrame, group: Column, shares: Sequence[tuple[Sequence[str], int]]) -> DataFrame:
+    """Deal the rows of each share, given as (values of ``group``, number of tasks), to tasks of its own."""
+    counts = [count for _, count in shares]
+    firsts = accumulate(counts, initial=0)
+    spans = [(name, first, count) for (names, count), first in zip(shares, firsts) for name in names]
+    tasks = rows.sparkSession.createDataFrame(spans, "_group string, _first_task int, _tasks int")
+    task = F.col("_first_task") + F.pmod(F.hash(*rows.columns), "_tasks")
+    addressed = rows.join(F.broadcast(tasks), group == F.col("_group"))
+    return addressed.repartitionById(sum(counts), task).select(*rows.columns)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate with one row per key, such that a hot key can be split over many tasks.
 

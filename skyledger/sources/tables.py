@@ -10,14 +10,13 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.ranking import greatest_row
-from skyledger.operators.shaping import in_ranges, join_summary, limit_scan_tasks, packed
+from skyledger.operators.shaping import dealt, in_ranges, join_summary, limit_scan_tasks, packed
 from skyledger.schemas import STRING, record
 from skyledger.sources.conform import conform, new_fields
 from skyledger.sources.files import Location, OwnFolder
@@ -195,7 +194,8 @@ class ParquetTable:
                 needed[name] = files
         if needed:
             stage = self._stage(self._placed(self._scan(set(needed))), needed)
-            self._publish(stage, lambda rows: self._placed(_dealt(rows, self._partition_name(), needed)))
+            shares = [([name], files) for name, files in needed.items()]
+            self._publish(stage, lambda rows: self._placed(dealt(rows, self._partition_name(), shares)))
             stage.discard()
         return set(needed)
 
@@ -338,12 +338,3 @@ class CatalogTable:
 def _own_attempt() -> dict[str, int]:
     """Keep an append's unfinished files apart. By default it would also commit those that a killed one left."""
     return {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
-
-
-def _dealt(rows: DataFrame, partition: Column, files: Mapping[str, int]) -> DataFrame:
-    """Deal each partition's rows to as many tasks as it is to have files."""
-    spans = zip(files, accumulate(files.values(), initial=0), files.values())
-    tasks = rows.sparkSession.createDataFrame(spans, "_partition string, _first_task int, _tasks int")
-    task = F.col("_first_task") + F.pmod(F.hash(*rows.columns), "_tasks")
-    addressed = rows.join(F.broadcast(tasks), partition == F.col("_partition"))
-    return addressed.repartitionById(sum(files.values()), task).select(*rows.columns)

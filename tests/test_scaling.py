@@ -2,11 +2,12 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from skyledger.jobs import upkeep
-from skyledger.jobs.layouts import hourly_table
+from skyledger.jobs.layouts import hourly_table, readings_table
 from skyledger.sources import tables
 from tests.builders import payload, reading, response, table, values
 
@@ -78,3 +79,11 @@ def test_an_upsert_shuffles_its_seed_once_and_other_cities_never(spark, tmp_path
     seeded, staged, _ = writes
     assert shuffles(seeded) == 1 and copies_other_rows_unshuffled(staged)
     assert values(hours.after("wednesday"), "action") == ["inserted"] * 2 + ["untouched"] * 2
+
+
+def test_a_large_load_is_restored_by_several_tasks_and_mixes_with_no_other(spark, tmp_path):
+    rows = [reading(city=str(number)) for number in range(500)] + [reading(run_date="2026-05-23")]
+    upkeep.restore_loads(readings_table(spark, str(tmp_path)), table(spark, "hourly_readings", rows), rows_per_task=100)
+    files = [pq.read_table(file)["run_date"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert sum(map(len, files)) == 501 and max(map(len, files)) < 150
+    assert all(len(set(run_dates)) == 1 for run_dates in files)
