@@ -138,8 +138,9 @@ class BucketedPulls:
 
         def combine(stored: DataFrame) -> DataFrame:
             pulls = stored.unionByName(feed.withColumn("superseded", F.lit(False)))
-            latest = greatest_row(pulls, self._row_key, ["pulled_at"])
-            return latest.withColumn("superseded", F.col("superseded") | is_older)
+            # The window with fewer keys comes first, so that its shuffle serves the other too.
+            marked = pulls.withColumn("superseded", F.col("superseded") | is_older)
+            return greatest_row(marked, self._row_key, ["pulled_at"])
 
         return self.table.merge(feed.select(*self._row_key).union(restated.select(*self._row_key)), combine)
 

@@ -69,7 +69,7 @@ def replace_days(table: ParquetTable, validated: DataFrame) -> None:
 
 def merge_current(table: ParquetTable, readings: DataFrame) -> set[str]:
     """Fold readings into a table with one row per city and hour. Returns the days touched."""
-    return table.merge(readings, lambda stored: history.current_readings(stored.unionByName(readings)))
+    return table.merge(readings, lambda stored: _current(table, stored.unionByName(readings)), rebalance=False)
 
 
 class CurrentHours:

@@ -199,15 +199,15 @@ class ParquetTable:
             stage.discard()
         return set(needed)
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set[str]:
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], rebalance: bool = True) -> set[str]:
         """Rewrite the partitions that a batch touches as ``combine(their stored rows)``, and return them."""
         self.recover()
         if self.is_new():
-            self.overwrite(combine(self.read()))
+            self.rewrite((), combine, rebalance)
             return self.stored_partitions()
         touched = self.partitions_of(batch)
         if touched:
-            self.rewrite(touched, combine)
+            self.rewrite(touched, combine, rebalance)
         return touched
 
     def upsert(self, batch: DataFrame, keys: Sequence[str]) -> set[str]:

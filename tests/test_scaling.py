@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from skyledger.jobs import upkeep
+from skyledger.jobs.figures import BucketedPulls
 from skyledger.jobs.layouts import hourly_table, readings_table
 from skyledger.sources import tables
-from tests.builders import payload, reading, response, table, values
+from tests.builders import payload, pull, reading, response, table, values
 
 
 def plan_of(rows) -> str:
@@ -87,3 +88,9 @@ def test_a_large_load_is_restored_by_several_tasks_and_mixes_with_no_other(spark
     files = [pq.read_table(file)["run_date"].to_pylist() for file in tmp_path.rglob("*.parquet")]
     assert sum(map(len, files)) == 501 and max(map(len, files)) < 150
     assert all(len(set(run_dates)) == 1 for run_dates in files)
+
+
+def test_pulls_and_readings_are_merged_without_a_spare_shuffle(spark, tmp_path, history, writes):
+    BucketedPulls(spark, f"{tmp_path}/pulls", "city", 2).merge(table(spark, "channel_feed", [pull(1), pull(2)]))
+    upkeep.merge_current(readings_table(spark, f"{tmp_path}/hours"), history)
+    assert list(map(shuffles, writes)) == [2, 1]
