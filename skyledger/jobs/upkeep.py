@@ -114,8 +114,8 @@ class DailyRollup:
         if self.days.is_new():
             return self.days.upsert(daily_weather(self.hours.read()), CITY_DAY)
         touched = with_date(load).select(*CITY_DAY).distinct()
-        hours = with_date(self.hours.read(touched_days)).join(touched, list(CITY_DAY), "left_semi")
-        return self.days.upsert(daily_weather(hours), CITY_DAY)
+        # An inner join stays above the aggregate, so it shuffles days. A semi join would be pushed down to the hours.
+        return self.days.upsert(daily_weather(self.hours.read(touched_days)).join(touched, list(CITY_DAY)), CITY_DAY)
 
 
 def _current(table: ParquetTable, readings: DataFrame) -> DataFrame:

@@ -94,3 +94,13 @@ def test_pulls_and_readings_are_merged_without_a_spare_shuffle(spark, tmp_path,
     BucketedPulls(spark, f"{tmp_path}/pulls", "city", 2).merge(table(spark, "channel_feed", [pull(1), pull(2)]))
     upkeep.merge_current(readings_table(spark, f"{tmp_path}/hours"), history)
     assert list(map(shuffles, writes)) == [2, 1]
+
+
+def test_a_rollup_summarises_hours_before_it_picks_the_touched_days(spark, tmp_path, history, monkeypatch, many_tasks):
+    rollup, revisions = upkeep.DailyRollup(spark, str(tmp_path)), []
+    rollup.apply(history)
+    monkeypatch.setattr(tables.ParquetTable, "upsert", lambda _, days, keys: revisions.append(days))
+    rollup.apply(table(spark, "hourly_readings", [reading("2026-05-26T10:00")]))
+    (days,) = revisions
+    assert plan_of(days).index("Join") < plan_of(days).index("Aggregate")
+    assert values(days, "city", "hours") == [("Aldmoor", 2)]
