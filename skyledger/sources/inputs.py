@@ -6,11 +6,13 @@ A data folder holds one ``NAME.parquet`` per table, either a single file or a fo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from skyledger.operators.shaping import limit_scan_tasks
 from skyledger.schemas import INPUT_TABLES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table."""
+    """One input table, in tasks small enough to sort their rows in memory."""
+    limit_scan_tasks(spark)
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

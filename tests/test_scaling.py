@@ -4,13 +4,16 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from skyledger.jobs import upkeep
 from skyledger.jobs.figures import BucketedPulls
 from skyledger.jobs.layouts import hourly_table, readings_table
+from skyledger.operators.shaping import limit_scan_tasks
+from skyledger.plans.catalogue import all_queries
+from skyledger.schemas import HOURLY_READINGS
 from skyledger.sources import tables
-from tests.builders import payload, pull, reading, response, table, values
+from tests.builders import arrow_table, payload, pull, reading, response, table, values
 
 
 def plan_of(rows) -> str:
@@ -104,3 +107,39 @@ def test_a_rollup_summarises_hours_before_it_picks_the_touched_days(spark, tmp_p
     (days,) = revisions
     assert plan_of(days).index("Join") < plan_of(days).index("Aggregate")
     assert values(days, "city", "hours") == [("Aldmoor", 2)]
+
+
+@pytest.fixture
+def one_default_split(tmp_path, settings):
+    """A history of twelve files. Spark charges 4 MB for each, so by its defaults one task would take them all."""
+    settings({"spark.sql.files.maxPartitionBytes": "128MB", "spark.sql.files.minPartitionNum": "1"})
+    folder = tmp_path / "hourly_readings.parquet"
+    folder.mkdir()
+    for number in range(12):
+        pq.write_table(arrow_table(HOURLY_READINGS, [reading(city=str(number))]), folder / f"{number}.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("smaller", ["1m", "512KB", "4096b", "4096"])
+def test_smaller_scan_tasks_are_left_as_they_are(spark, settings, smaller):
+    settings({"spark.sql.files.maxPartitionBytes": smaller})
+    limit_scan_tasks(spark)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == smaller
+
+
+SORTING_QUERIES = [
+    "dedupe_hourly",
+]
+
+
+@pytest.mark.parametrize("name", SORTING_QUERIES)
+def test_a_query_sorts_the_history_in_small_tasks(spark, one_default_split, monkeypatch, name):
+    scans, read = [], DataFrameReader.parquet
+
+    def noted(*arguments):
+        scans.append(read(*arguments))
+        return scans[-1]
+
+    monkeypatch.setattr(DataFrameReader, "parquet", noted)
+    all_queries()[name](spark, one_default_split)
+    assert scans[0].rdd.getNumPartitions() == 3
