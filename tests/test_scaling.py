@@ -13,6 +13,7 @@ from skyledger.operators.shaping import limit_scan_tasks
 from skyledger.plans.catalogue import all_queries
 from skyledger.schemas import HOURLY_READINGS
 from skyledger.sources import tables
+from skyledger.streaming import weather
 from tests.builders import arrow_table, payload, pull, reading, response, table, values
 
 
@@ -144,3 +145,21 @@ def test_a_query_sorts_the_history_in_small_tasks(spark, one_default_split, monk
     monkeypatch.setattr(DataFrameReader, "parquet", noted)
     all_queries()[name](spark, one_default_split)
     assert scans[0].rdd.getNumPartitions() == 3
+
+
+SORTING_STREAMS = [
+    ("stream_dedupe_hourly", "merge_current"),
+]
+
+
+@pytest.mark.parametrize(("name", "step"), SORTING_STREAMS)
+def test_a_stream_takes_a_large_batch_in_small_tasks(spark, one_default_split, monkeypatch, name, step):
+    tasks, apply = [], getattr(weather, step)
+
+    def noted(*arguments):
+        tasks.append(arguments[-1].rdd.getNumPartitions())
+        return apply(*arguments)
+
+    monkeypatch.setattr(weather, step, noted)
+    assert all_queries()[name](spark, one_default_split).count() == 12
+    assert tasks[0] == 3
