@@ -149,6 +149,7 @@ def test_a_query_sorts_the_history_in_small_tasks(spark, one_default_split, monk
 
 SORTING_STREAMS = [
     ("stream_dedupe_hourly", "merge_current"),
+    ("stream_latest_conditions", "latest_conditions"),
 ]
 
 
