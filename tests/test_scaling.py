@@ -11,7 +11,7 @@ from skyledger.jobs.figures import BucketedPulls
 from skyledger.jobs.layouts import hourly_table, readings_table
 from skyledger.operators.shaping import limit_scan_tasks
 from skyledger.plans.catalogue import all_queries
-from skyledger.schemas import HOURLY_READINGS
+from skyledger.schemas import HOURLY_READINGS, STRING
 from skyledger.sources import tables
 from skyledger.streaming import weather
 from tests.builders import arrow_table, payload, pull, reading, response, table, values
@@ -164,3 +164,11 @@ def test_a_stream_takes_a_large_batch_in_small_tasks(spark, one_default_split, m
     monkeypatch.setattr(weather, step, noted)
     assert all_queries()[name](spark, one_default_split).count() == 12
     assert tasks[0] == 3
+
+
+def test_overwriting_days_of_bare_readings_shuffles_no_stored_row(spark, tmp_path, history, refetch, writes):
+    stored = readings_table(spark, str(tmp_path), date=STRING)
+    stored.append(history)
+    upkeep.overwrite_days(stored, refetch)
+    _, staged, published = writes
+    assert copies_other_rows_unshuffled(staged) and staged.count("FileScan") == 1 and shuffles(published) == 0
