@@ -152,7 +152,8 @@ class ParquetTable:
             return self.stored_partitions()
         with cached(rows):
             touched = self.partitions_of(rows)
-            self.append(rows.join(self.read(touched), list(keys), "left_anti"))
+            # Stored keys are many times larger than their files suggest, so they must never be broadcast.
+            self.append(rows.join(self.read(touched).hint("merge"), list(keys), "left_anti"))
         return touched
 
     def overwrite(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:

@@ -172,3 +172,11 @@ def test_overwriting_days_of_bare_readings_shuffles_no_stored_row(spark, tmp_pat
     upkeep.overwrite_days(stored, refetch)
     _, staged, published = writes
     assert copies_other_rows_unshuffled(staged) and staged.count("FileScan") == 1 and shuffles(published) == 0
+
+
+def test_completing_an_append_never_broadcasts_the_stored_keys(spark, tmp_path, history, writes):
+    stored = readings_table(spark, str(tmp_path))
+    for _ in range(2):
+        stored.append_missing(history, ["city", "hour_ts"])
+    assert "LeftAnti" in writes[-1] and "Broadcast" not in writes[-1]
+    assert stored.read().count() == 2
