@@ -9,6 +9,7 @@ from skyledger.functions.clock import utc_day, utc_day_text
 from skyledger.functions.exact import from_millionths, millionths
 from skyledger.functions.weather import is_raining, plausible
 from skyledger.operators.ranking import greatest_row
+from skyledger.operators.shaping import in_ranges
 from skyledger.schemas import MEASUREMENTS
 
 HOUR_KEY = ("city", "hour_ts")
@@ -84,26 +85,27 @@ def upsert_hours(stored: DataFrame, incoming: DataFrame, batch: str) -> DataFram
 
 def duplicate_inflation(readings: DataFrame) -> DataFrame:
     """Per city, how far repeated hours inflate its row count and rain total, and how many of them disagree."""
-    observed = F.struct(*OBSERVED)
-    hours = (
-        readings.groupBy(*HOUR_KEY, *PRECEDENCE)
-        .agg(F.count("*").alias("copies"))
-        .groupBy(*HOUR_KEY)
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("variants"),
-            (F.min(observed) != F.max(observed)).alias("conflicting"),
-            F.sum(millionths(F.col("precipitation_mm")) * F.col("copies")).alias("stored_rain"),
-            millionths(F.max(F.struct(*PRECEDENCE))["precipitation_mm"]).alias("current_rain"),
+    winner_first = Window.partitionBy(*HOUR_KEY).orderBy(*map(F.desc_nulls_last, PRECEDENCE))
+    so_far = winner_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    row, observed, rain = F.struct(*PRECEDENCE), F.struct(*OBSERVED), millionths(F.col("precipitation_mm"))
+    compared = (
+        in_ranges(readings, HOUR_KEY)
+        .withColumns(
+            {
+                "current": F.row_number().over(winner_first) == 1,
+                "repeat": row == F.lag(row).over(winner_first),
+                "differs": observed != F.lag(observed).over(winner_first),
+            }
         )
+        .withColumn("first_conflict", F.col("differs") & (F.count_if("differs").over(so_far) == 1))
     )
-    return hours.groupBy("city").agg(
-        F.sum("copies").alias("stored_rows"),
-        F.count("*").alias("distinct_hours"),
-        F.sum(F.col("copies") - F.col("variants")).alias("exact_repeats"),
-        F.count_if("conflicting").alias("conflicting_hours"),
-        from_millionths(F.sum("stored_rain"), places=2).alias("stored_rain_mm"),
-        from_millionths(F.sum("current_rain"), places=2).alias("current_rain_mm"),
+    return compared.groupBy("city").agg(
+        F.count("*").alias("stored_rows"),
+        F.count_if("current").alias("distinct_hours"),
+        F.count_if("repeat").alias("exact_repeats"),
+        F.count_if("first_conflict").alias("conflicting_hours"),
+        from_millionths(F.sum(rain), places=2).alias("stored_rain_mm"),
+        from_millionths(F.sum(F.when(F.col("current"), rain)), places=2).alias("current_rain_mm"),
     )
 
 

@@ -10,6 +10,7 @@ from skyledger.jobs import upkeep
 from skyledger.jobs.figures import BucketedPulls
 from skyledger.jobs.layouts import hourly_table, readings_table
 from skyledger.operators.shaping import limit_scan_tasks
+from skyledger.operators.weather.history import duplicate_inflation
 from skyledger.plans.catalogue import all_queries
 from skyledger.schemas import HOURLY_READINGS, STRING
 from skyledger.sources import tables
@@ -180,3 +181,12 @@ def test_completing_an_append_never_broadcasts_the_stored_keys(spark, tmp_path,
         stored.append_missing(history, ["city", "hour_ts"])
     assert "LeftAnti" in writes[-1] and "Broadcast" not in writes[-1]
     assert stored.read().count() == 2
+
+
+def test_inflation_is_counted_from_one_shuffle_of_the_readings(spark):
+    loads = [("21", 1.0), ("21", 1.0), ("22", None), ("22", None), ("23", 4.0), ("23", 2.0)]
+    rows = [reading(run_date=f"2026-05-{day}", precipitation_mm=rain) for day, rain in loads]
+    rows += [reading("2026-05-22T01:00", latitude=latitude, precipitation_mm=None) for latitude in (None, 1.0)]
+    counted = duplicate_inflation(table(spark, "hourly_readings", rows))
+    assert shuffles(plan_of(counted).rpartition("partial_sum")[2]) == 1
+    assert values(counted) == [("Aldmoor", 8, 2, 2, 1, 8.0, 4.0)]
