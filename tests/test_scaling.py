@@ -132,6 +132,7 @@ def test_smaller_scan_tasks_are_left_as_they_are(spark, settings, smaller):
 SORTING_QUERIES = [
     "dedupe_hourly",
     "forecast_error_by_lead",
+    "revision_history",
 ]
 
 
