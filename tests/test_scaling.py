@@ -133,6 +133,7 @@ SORTING_QUERIES = [
     "dedupe_hourly",
     "forecast_error_by_lead",
     "revision_history",
+    "dominant_daily_condition",
 ]
 
 
