@@ -135,6 +135,7 @@ SORTING_QUERIES = [
     "revision_history",
     "dominant_daily_condition",
     "impute_feels_like",
+    "climate_clusters",
 ]
 
 
