@@ -89,7 +89,9 @@ def _scorecard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish every brand's scorecard, page and alerts from the folder of CSV uploads."""
     channels = read_file(spark, options.channels, BRAND_CHANNELS)
     brands = read_file(spark, options.brands, BRANDS) if options.brands else None
-    refresh_from_folder(options.uploads, options.output, options.refresh_date, channels, brands)
+    refresh_from_folder(
+        options.uploads, options.output, options.refresh_date, channels, brands, options.folder_per_brand
+    )
 
 
 def _brand(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -166,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
         "--channels", required=True, help="CSV or Parquet file of brand, channel, metric, lower_is_better"
     )
     refresh.add_argument("--brands", help=f"CSV or Parquet file of {', '.join(BRANDS.names)}")
+    refresh.add_argument("--folder-per-brand", action="store_true", help="give each brand's scorecard its own folder")
 
     show = add(_brand, "--output", "--refresh-date", "--rows", "--save")
     show.add_argument("name")

@@ -54,22 +54,34 @@ PAGE_CARDS = record(
     next_refresh=DATE,
 )
 
+_ALL_BRANDS = "~all"
+
 
 def refresh_from_folder(
-    folder: str, output: str, refresh_date: date, channels: DataFrame, brands: DataFrame | None = None
+    folder: str,
+    output: str,
+    refresh_date: date,
+    channels: DataFrame,
+    brands: DataFrame | None = None,
+    folder_per_brand: bool = False,
 ) -> None:
     """The whole weekly job on the shared folder of uploads. Without ``brands``, all have the default thresholds."""
     spark = channels.sparkSession
     uploads, brands = read_upload_folder(spark, folder), no_rows(spark, BRANDS) if brands is None else brands
-    Publications(spark, output).refresh(uploads, channels, brands, datetime.now(UTC), refresh_date)
+    Publications(spark, output, folder_per_brand).refresh(uploads, channels, brands, datetime.now(UTC), refresh_date)
 
 
 class Publications:
-    """The output folder of the weekly refreshes."""
+    """The output folder of the weekly refreshes.
+
+    A refresh's scorecards share a few files that are sorted by brand. With ``folder_per_brand``, each brand gets
+    a folder to itself instead, at the cost of a file per brand and refresh. Either layout can be read.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, folder_per_brand: bool = False):
         self.spark = spark
         self.root = root
+        self.folder_per_brand = folder_per_brand
         self.uploads = UploadStore(spark, root)
         self.quarantine = self.uploads.quarantine
         self.snapshots = self._table("snapshots", SNAPSHOTS)
@@ -92,27 +104,28 @@ class Publications:
         refresh_date = refresh_date or refreshed_at.astimezone(UTC).date()
         arrived = uploads.where(F.col("uploaded_at") <= refreshed_at)
         with cached(self._scored(arrived, channels, refresh_date)) as results:
-            _write_folder_per_brand(results, self._scorecard_path(refresh_date))
+            self._write_scorecards(results, refresh_date)
             _replace_refresh(self.alerts, scorecard.drop_alerts(results, brands), refresh_date)
             cards = scorecard.page_cards(results, channels, brands, refresh_date, refreshed_at)
             _replace_refresh(self.cards, cards, refresh_date)
 
     def refresh_scorecards(self, uploads: DataFrame, channels: DataFrame, refresh_date: date) -> None:
-        """The scorecards alone: take in the uploads, compare the weeks, and write a folder per brand."""
-        _write_folder_per_brand(self._scored(uploads, channels, refresh_date), self._scorecard_path(refresh_date))
+        """The scorecards alone: take in the uploads, compare the weeks, and store the results by brand."""
+        self._write_scorecards(self._scored(uploads, channels, refresh_date), refresh_date)
 
     def read_cards(self, refresh_date: date, brand: str) -> DataFrame:
         """One brand's whole page. Files are sorted by brand, so the scan skips the others."""
         return scorecard.select_brand(read_refresh(self.cards, refresh_date), brand)
 
     def read_scorecards(self, refresh_date: date, brand: str | None = None) -> DataFrame:
-        """The scorecards of one refresh. For a single brand, only its own folder is opened."""
-        path = self._scorecard_path(refresh_date)
-        if brand is not None:
-            path += "/folder=" + self.spark.range(1).select(_folder_name(F.lit(brand))).first()[0]
-        if not Location(self.spark, path).exists():
+        """The scorecards of one refresh. For a single brand, only the folder that holds it is opened."""
+        folder = Location(self.spark, self._scorecard_path(refresh_date))
+        if brand is not None and not (folder / f"folder={_ALL_BRANDS}").exists():
+            folder /= "folder=" + self.spark.range(1).select(_folder_name(F.lit(brand))).first()[0]
+        if not folder.exists():
             return no_rows(self.spark, SCORECARDS)
-        return self.spark.read.schema(SCORECARDS).option("recursiveFileLookup", "true").parquet(path)
+        results = self.spark.read.schema(SCORECARDS).option("recursiveFileLookup", "true").parquet(folder.path)
+        return results if brand is None else scorecard.select_brand(results, brand)
 
     def store_snapshots(self, feed: DataFrame, channels: DataFrame, refresh_dates: Sequence[date]) -> None:
         """Store what each of the given refreshes showed at its time."""
@@ -141,6 +154,16 @@ class Publications:
         self.uploads.take_in(uploads)
         return scorecard.scorecard(self.uploads.scorecard_figures(refresh_date), channels, refresh_date)
 
+    def _write_scorecards(self, results: DataFrame, refresh_date: date) -> None:
+        if self.folder_per_brand:
+            # A brand has one row per expected channel, so the work lies in the number of files and all cores share it.
+            placed = results.withColumn("folder", _folder_name(F.col("brand")))
+            placed = placed.repartition(self.spark.sparkContext.defaultParallelism, "folder")
+        else:
+            placed = results.hint("rebalance", "brand").withColumn("folder", F.lit(_ALL_BRANDS))
+        writer = placed.sortWithinPartitions("folder", "brand", "channel").write.partitionBy("folder")
+        writer.option("partitionOverwriteMode", "static").parquet(self._scorecard_path(refresh_date), "overwrite")
+
     def _table(self, name: str, schema: StructType) -> ParquetTable:
         dated = record(record(refresh_date=DATE), schema)
         return ParquetTable(self.spark, f"{self.root}/{name}", dated, "refresh_date", sort_by=["brand"])
@@ -158,17 +181,6 @@ def _replace_refresh(table: ParquetTable, rows: DataFrame, refresh_date: date) -
     table.overwrite(rows.withColumn("refresh_date", F.lit(refresh_date)), [refresh_date.isoformat()])
 
 
-def _write_folder_per_brand(results: DataFrame, path: str) -> None:
-    """A brand has one row per expected channel, so the work lies in the number of files and all cores share it."""
-    (
-        results.withColumn("folder", _folder_name(F.col("brand")))
-        .repartition(results.sparkSession.sparkContext.defaultParallelism, "folder")
-        .sortWithinPartitions("folder", "channel")
-        .write.option("partitionOverwriteMode", "static")
-        .parquet(path, mode="overwrite", partitionBy="folder")
-    )
-
-
 def _folder_name(brand: Column) -> Column:
     """The brand itself if that is a safe folder name on any file system; otherwise a digest of it."""
     return F.when(brand.rlike(r"\A[a-z0-9_-]{1,100}\z"), brand).otherwise(F.concat(F.lit("~"), F.sha1(brand)))

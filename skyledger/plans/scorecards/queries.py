@@ -85,8 +85,8 @@ def brand_dashboard(spark: SparkSession, data_dir: str, refresh_date: date = REF
 
 
 def refresh_scorecard(spark: SparkSession, data_dir: str, refresh_date: date = REFRESH_DATE) -> DataFrame:
-    """The scorecards that the weekly job writes from the CSV uploads."""
-    published = Publications(spark, new_folder(spark, "published"))
+    """The scorecards that the weekly job writes from the CSV uploads, in one folder per brand."""
+    published = Publications(spark, new_folder(spark, "published"), folder_per_brand=True)
     published.refresh_scorecards(*read_tables(spark, data_dir, "export_files", "brand_channels"), refresh_date)
     return published.read_scorecards(refresh_date)
 

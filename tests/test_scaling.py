@@ -9,13 +9,14 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from skyledger.jobs import upkeep
 from skyledger.jobs.figures import BucketedPulls
 from skyledger.jobs.layouts import hourly_table, readings_table
+from skyledger.jobs.publishing import Publications
 from skyledger.operators.shaping import limit_scan_tasks
 from skyledger.operators.weather.history import duplicate_inflation
 from skyledger.plans.catalogue import all_queries
 from skyledger.schemas import HOURLY_READINGS, STRING
 from skyledger.sources import tables
 from skyledger.streaming import weather
-from tests.builders import arrow_table, payload, pull, reading, response, table, values
+from tests.builders import REFRESH, arrow_table, expected, payload, pull, reading, response, table, values
 
 
 def plan_of(rows) -> str:
@@ -194,3 +195,18 @@ def test_inflation_is_counted_from_one_shuffle_of_the_readings(spark):
     counted = duplicate_inflation(table(spark, "hourly_readings", rows))
     assert shuffles(plan_of(counted).rpartition("partial_sum")[2]) == 1
     assert values(counted) == [("Aldmoor", 8, 2, 2, 1, 8.0, 4.0)]
+
+
+def test_scorecards_take_a_file_per_brand_only_on_request(spark, tmp_path):
+    uploads = table(spark, "export_files", [])
+    channels = table(spark, "brand_channels", [expected(brand=f"brand{number}") for number in range(30)])
+
+    def files_of(published):
+        published.refresh_scorecards(uploads, channels, REFRESH)
+        assert published.read_scorecards(REFRESH).count() == 30
+        assert values(published.read_scorecards(REFRESH, "brand7"), "brand") == ["brand7"]
+        return list((tmp_path / "scorecards").rglob("*.parquet"))
+
+    assert len(files_of(Publications(spark, str(tmp_path)))) == 1
+    apart = files_of(Publications(spark, str(tmp_path), folder_per_brand=True))
+    assert {file.parent.name for file in apart} == {f"folder=brand{number}" for number in range(30)}
