@@ -137,6 +137,7 @@ SORTING_QUERIES = [
     "dominant_daily_condition",
     "impute_feels_like",
     "climate_clusters",
+    "rain_spells",
 ]
 
 
