@@ -138,6 +138,7 @@ SORTING_QUERIES = [
     "impute_feels_like",
     "climate_clusters",
     "rain_spells",
+    "rolling_weather_trend",
 ]
 
 
