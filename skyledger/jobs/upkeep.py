@@ -80,7 +80,11 @@ class CurrentHours:
 
     def seed(self, readings: DataFrame) -> None:
         """Start the table from a history with repeated hours."""
-        self.table.append_missing(_current(self.table, readings), history.HOUR_KEY, rebalance=False)
+        current = _current(self.table, readings)
+        if self.table.is_new():
+            self.table.append(current, rebalance=False)
+        else:
+            self.table.append_missing(current, history.HOUR_KEY)
 
     def upsert(self, responses: DataFrame, batch: str) -> None:
         """Insert the new hours of the batch so named, update the revised ones and ignore the stale ones."""

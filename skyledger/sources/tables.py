@@ -141,14 +141,14 @@ class ParquetTable:
             (self._root / _SCHEMAS / f"{len(widened):05}.json").create_text(widened.json())
         writer.mode("append").options(**_own_attempt()).parquet(self.path)
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str], rebalance: bool = True) -> set[str]:
+    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> set[str]:
         """Add the rows whose key is not stored yet, and return the partitions of all of them.
 
-        Repeating this completes an interrupted append. Without ``rebalance``, a new table takes the rows as they lie.
+        Repeating this completes an interrupted append.
         """
         self.recover()
         if self.is_new():
-            self.append(rows, rebalance)
+            self.append(rows)
             return self.stored_partitions()
         with cached(rows):
             touched = self.partitions_of(rows)
