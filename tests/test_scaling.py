@@ -212,3 +212,8 @@ def test_scorecards_take_a_file_per_brand_only_on_request(spark, tmp_path):
     assert len(files_of(Publications(spark, str(tmp_path)))) == 1
     apart = files_of(Publications(spark, str(tmp_path), folder_per_brand=True))
     assert {file.parent.name for file in apart} == {f"folder=brand{number}" for number in range(30)}
+
+
+def test_the_daily_stream_shuffles_its_readings_once(spark, one_default_split, writes):
+    assert values(all_queries()["stream_daily_weather"](spark, one_default_split), "hours") == [1] * 12
+    assert shuffles(writes[0]) == 1
