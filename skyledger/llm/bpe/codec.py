@@ -19,26 +19,27 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import list_column, small_batches, values_of
 from skyledger.llm.bpe.machines import Decoder, Encoder
 from skyledger.llm.documents import text_or_empty
+from skyledger.llm.workers import map_batches
 
 _IDS_PER_FEED = 65_536
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id`` and ``token_ids``."""
-    return _texts(docs).mapInArrow(_encoding(tokenizer_path), "doc_id long, token_ids array<int>")
+    return map_batches(_texts(docs), _encoding(tokenizer_path), "doc_id long, token_ids array<int>")
 
 
 def decode_tokens(encoded: DataFrame, tokenizer_path: str, readable: bool = False) -> DataFrame:
     """``doc_id``, ``token_ids`` and the ``decoded`` text. ``Decoder`` explains ``readable``."""
     ids = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
-    return ids.mapInArrow(_decoding(tokenizer_path, readable), "doc_id long, token_ids array<int>, decoded string")
+    return map_batches(ids, _decoding(tokenizer_path, readable), "doc_id long, token_ids array<int>, decoded string")
 
 
 def round_trip(docs: DataFrame, tokenizer_path: str, readable: bool = False) -> DataFrame:
     """``decode_tokens`` of ``encode_texts``, in one Python worker per task."""
     encode, decode = _encoding(tokenizer_path), _decoding(tokenizer_path, readable)
     schema = "doc_id long, token_ids array<int>, decoded string"
-    return _texts(docs).mapInArrow(lambda batches: decode(encode(batches)), schema)
+    return map_batches(_texts(docs), lambda batches: decode(encode(batches)), schema)
 
 
 def _texts(docs: DataFrame) -> DataFrame:

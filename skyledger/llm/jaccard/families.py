@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import list_column, ranges, run_starts
+from skyledger.llm.workers import map_batches
 
 _BODY = ("items", "sizes", "copies", "core", "changes", "change_counts")
 _SCHEMA = """family long, items array<long>, sizes array<long>, copies array<long>, core array<long>,
@@ -37,7 +38,7 @@ def form_families(sets: DataFrame, threshold: Fraction, family_size: int) -> Dat
     """
     order = ("home", "size", "item")
     form = partial(_form_families, threshold=threshold, family_size=family_size)
-    return sets.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(form, _SCHEMA)
+    return map_batches(sets.repartitionByRange(*order).sortWithinPartitions(*order), form, _SCHEMA)
 
 
 def compare_families(families: DataFrame, pairs: DataFrame, threshold: Fraction, count_links: bool) -> DataFrame:
@@ -46,7 +47,7 @@ def compare_families(families: DataFrame, pairs: DataFrame, threshold: Fraction,
     within = bodies.where(F.size("body.items") > 1).select(F.col("body").alias("one"), F.lit(None).alias("other"))
     between = pairs.join(bodies.toDF("left", "one"), "left").join(bodies.toDF("right", "other"), "right")
     compare = partial(_compare_pairs, threshold=threshold, count_links=count_links)
-    return between.select("one", "other").union(within).mapInArrow(compare, "item long, links long, root long")
+    return map_batches(between.select("one", "other").union(within), compare, "item long, links long, root long")
 
 
 def _form_families(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import ranges, run_starts, slices_by_weight, whole_groups
+from skyledger.llm.workers import map_batches
 from skyledger.operators.shaping import join_summary
 
 _VISITS_AT_ONCE = 500_000
@@ -38,7 +39,7 @@ def candidate_pairs(families: DataFrame, threshold: Fraction, list_size: int) ->
         .select("list", "size", "position", "family")
     )
     ordered = tiles.repartition("list").sortWithinPartitions("list", "size", "position")
-    return ordered.mapInArrow(partial(_family_pairs, threshold=threshold), "left long, right long").distinct()
+    return map_batches(ordered, partial(_family_pairs, threshold=threshold), "left long, right long").distinct()
 
 
 def probe_blocks(

@@ -19,6 +19,7 @@ from xxhash import xxh3_64_intdigest
 from skyledger.llm.arrays import as_lists, run_starts, small_batches, values_of
 from skyledger.llm.documents import row_key, text_or_empty
 from skyledger.llm.words import place_factors, run_hashes, word_hashes
+from skyledger.llm.workers import map_batches
 
 _PARCEL = "bucket int, shingle array<long>, item array<long>, size array<int>"
 _BYTES_PER_PARCEL = 8 << 20
@@ -51,7 +52,7 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
             yield batch.drop_columns("text").append_column("n_shingles", sizes).append_column("item", items)
 
     texts = docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), _utf8_text())
-    return texts.mapInArrow(describe, "doc_id long, row_key struct<id: long, hash: long>, n_shingles long, item long")
+    return map_batches(texts, describe, "doc_id long, row_key struct<id: long, hash: long>, n_shingles long, item long")
 
 
 def joinable_sets(
@@ -93,12 +94,12 @@ def heavy_sets(sets: DataFrame, repeated_shingles: float) -> pa.Table:
 def parcels_of(docs: DataFrame, width: int, heavy: pa.Table, common: pd.Series, buckets: int) -> DataFrame:
     """All shingles, packed by the bucket that counts them. Of each ``heavy`` set, only the first row sends any."""
     deal = partial(_deal_shingles, width=width, common=common, buckets=buckets)
-    light = docs.select(_utf8_text()).mapInArrow(partial(deal, skipped=frozenset(heavy["item"].to_pylist())), _PARCEL)
+    light = map_batches(docs.select(_utf8_text()), partial(deal, skipped=frozenset(heavy["item"].to_pylist())), _PARCEL)
     if not len(heavy):
         return light
     first_keys = F.broadcast(docs.sparkSession.createDataFrame(heavy.select(["first_key"])))
     first_rows = docs.select(row_key().alias("first_key"), _utf8_text()).join(first_keys, "first_key", "semi")
-    return light.union(first_rows.select("text").distinct().mapInArrow(deal, _PARCEL))
+    return light.union(map_batches(first_rows.select("text").distinct(), deal, _PARCEL))
 
 
 def _utf8_text() -> Column:
@@ -137,7 +138,7 @@ def _common_shingles(docs: DataFrame, width: int) -> pd.Series:
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch({"shingle": postings["shingle"].to_numpy()}) for postings in _postings(batches, width))
 
-    sample = docs.select(_utf8_text()).sample(_SAMPLE_SHARE, seed=0).mapInArrow(shingles, "shingle long")
+    sample = map_batches(docs.select(_utf8_text()).sample(_SAMPLE_SHARE, seed=0), shingles, "shingle long")
     counts = sample.groupBy("shingle").count()
     # Only so many shingles can each hold this share of the sample, which bounds what is collected.
     least = counts.agg(F.greatest(F.sum("count") / _MAX_COMMON, F.lit(_COMMON_IN_SAMPLE))).scalar()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import log_softmax, values_of
 from skyledger.llm.ftrl import Example, Ftrl, fit_temperature
+from skyledger.llm.workers import limit_batches, map_batches
 from skyledger.sources.scratch import stored
 
 UNDETERMINED = "und"
@@ -130,6 +131,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged and repeats included, whose text is in a known language with at least ``min_score``."""
+    limit_batches(docs.sparkSession)
     return docs.where(F.nullif(language_of(F.col("text"), model)["score"], F.lit(0.0)) >= min_score)
 
 
@@ -141,7 +143,7 @@ def _inverse_document_frequencies(labelled: DataFrame, ngrams: CharacterNgrams)
                 texts[ngrams.count(text)[0]] += 1
         yield pa.record_batch({"feature": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
-    partial_counts = labelled.select("text").mapInArrow(count, "feature long, texts long")
+    partial_counts = map_batches(labelled.select("text"), count, "feature long, texts long")
     totals = partial_counts.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()
     frequency = np.zeros(ngrams.size)
     frequency[totals["feature"].to_numpy()] = totals["texts"].to_numpy()

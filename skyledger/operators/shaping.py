@@ -19,10 +19,14 @@ def limit_scan_tasks(spark: SparkSession) -> None:
     A reading takes about five bytes in Parquet and thirty times that in a sort, so Spark's default gives a task
     gigabytes of rows. Spark has no such option for a single scan, and reads the setting only when a query runs.
     """
-    setting = "spark.sql.files.maxPartitionBytes"
+    lower_byte_setting(spark, "spark.sql.files.maxPartitionBytes", SCAN_BYTES_PER_TASK)
+
+
+def lower_byte_setting(spark: SparkSession, setting: str, limit: int) -> None:
+    """Lower a size in the session's settings to ``limit`` bytes. A smaller one stays."""
     number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(setting).strip().lower()).groups()
-    if int(number) * 1024 ** "bkmgtp".index(unit or "b") > SCAN_BYTES_PER_TASK:
-        spark.conf.set(setting, SCAN_BYTES_PER_TASK)
+    if int(number) * 1024 ** "bkmgtp".index(unit or "b") > limit:
+        spark.conf.set(setting, limit)
 
 
 def packed(sizes: Mapping[str, int], limit: int) -> Iterator[tuple[list[str], int]]:
