@@ -29,6 +29,28 @@ def lower_byte_setting(spark: SparkSession, setting: str, limit: int) -> None:
         spark.conf.set(setting, limit)
 
 
+def widen_shuffles(spark: SparkSession, tasks: int) -> None:
+    """Start the session's shuffles with at least so many tasks. Adaptive execution merges those that are small.
+
+    It never splits a task of a window or an aggregate, so with a fixed number each would grow with the input.
+    Unlike a repartition, this leaves Spark free to drop a hot key's spare rows before the shuffle.
+    """
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks > int(spark.conf.get(setting, None) or usual):
+        spark.conf.set(setting, max(tasks, usual))
+
+
+def tasks_for(rows: int) -> int:
+    """How many tasks it takes to sort so many rows in memory."""
+    return math.ceil(rows / ROWS_PER_TASK)
+
+
+def size_shuffles_for(rows: DataFrame, rows_each: int = 1) -> None:
+    """``widen_shuffles`` for rows that are cheap to count, each of which turns into about ``rows_each``."""
+    widen_shuffles(rows.sparkSession, tasks_for(rows.count() * rows_each))
+
+
 def packed(sizes: Mapping[str, int], limit: int) -> Iterator[tuple[list[str], int]]:
     """The names in order, cut into runs with their total sizes. Only a run of one name can exceed the limit."""
     names, total = [], 0
@@ -67,7 +89,7 @@ def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     write or summary by the first of them.
     """
     count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, count // _LEAST_ROWS_PER_TASK), math.ceil(count / ROWS_PER_TASK))
+    tasks = max(1, min(cores, count // _LEAST_ROWS_PER_TASK), tasks_for(count))
     return rows.repartitionByRange(tasks, *keys)
 
 

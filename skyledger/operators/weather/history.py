@@ -1,6 +1,6 @@
 """Overlapping runs store a city's hour many times. Which copy counts, and how did the copies differ?"""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from skyledger.functions.clock import utc_day, utc_day_text
 from skyledger.functions.exact import from_millionths, millionths
 from skyledger.functions.weather import is_raining, plausible
 from skyledger.operators.ranking import greatest_row
-from skyledger.operators.shaping import in_ranges
+from skyledger.operators.shaping import in_ranges, size_shuffles_for
 from skyledger.schemas import MEASUREMENTS
 
 HOUR_KEY = ("city", "hour_ts")
@@ -18,6 +18,12 @@ OBSERVED = (*MEASUREMENTS, "weather_code")
 PRECEDENCE = ("run_date", "latitude", "longitude", *OBSERVED)
 
 
+def greatest_reading(readings: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """``greatest_row`` of a history. It is counted first, so that this shuffle and later ones get enough tasks."""
+    size_shuffles_for(readings)
+    return greatest_row(readings, keys, by)
+
+
 def current_readings(readings: DataFrame, *columns: str, pick: Callable[..., DataFrame] = greatest_row) -> DataFrame:
     """The one row that counts for each city and hour, unchanged.
 
@@ -154,4 +160,4 @@ def forecast_error_by_lead(readings: DataFrame) -> DataFrame:
 
 def _one_per_load(readings: DataFrame) -> DataFrame:
     """One row per hour and load day, which bounds a window over an hour by the number of load days."""
-    return greatest_row(readings, (*HOUR_KEY, "run_date"), PRECEDENCE[1:])
+    return greatest_reading(readings, (*HOUR_KEY, "run_date"), PRECEDENCE[1:])
