@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.jobs.ingest import REJECTED_RESPONSES, without_good_bodies
 from skyledger.jobs.layouts import bucketed, readings_table
 from skyledger.jobs.upkeep import DailyRollup, merge_current
+from skyledger.operators.shaping import widen_shuffles
 from skyledger.operators.weather.history import latest_conditions
 from skyledger.operators.weather.hourly import as_hourly_table
 from skyledger.operators.weather.responses import flatten_hourly, validate_responses
@@ -62,6 +63,8 @@ def track_latest_conditions(
     Location(readings.sparkSession, cities.path).pin("buckets", buckets)
 
     def apply(batch: DataFrame) -> None:
+        # Each task of the batch sends a row for every city that it holds.
+        widen_shuffles(batch.sparkSession, batch.rdd.getNumPartitions())
         with cached(latest_conditions(batch)) as latest:
             cities.merge(latest, lambda stored: latest_conditions(stored.unionByName(latest)))
 

@@ -62,3 +62,9 @@ def test_widening_never_takes_tasks_away(spark, settings, first, wanted, tasks):
 
 def test_forecasts_are_compared_in_as_many_tasks_as_the_history_needs(query):
     assert shuffle_tasks(query("forecast_error_by_lead")) == {6}
+
+
+def test_latest_conditions_are_picked_in_as_many_tasks_as_the_batch_has(query, tasks_before):
+    tasks = tasks_before(weather, "cached")
+    assert query("stream_latest_conditions").count() == 12
+    assert tasks == [{12}]
