@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_day_text
 from skyledger.jobs.layouts import bucketed, readings_table, table_by_week
-from skyledger.operators.shaping import ROWS_PER_TASK, dealt, packed
+from skyledger.operators.shaping import ROWS_PER_TASK, dealt, packed, size_shuffles_for
 from skyledger.operators.weather import history
 from skyledger.operators.weather.hourly import as_hourly_table, with_date
 from skyledger.operators.weather.reports import daily_weather
@@ -17,6 +17,8 @@ from skyledger.schemas import BIGINT, DOUBLE, HOURLY_READINGS, STRING, record
 from skyledger.sources.tables import ParquetTable
 
 CITY_DAY = ("city", "date")
+# A request usually covers a week. This only sizes shuffles.
+_HOURS_PER_RESPONSE = 7 * 24
 
 DAILY_WEATHER = record(
     city=STRING,
@@ -55,6 +57,7 @@ def overwrite_days(table: ParquetTable, responses: DataFrame) -> None:
 
     ``table`` has a ``date`` column, and is either the hourly table or a table of bare readings.
     """
+    size_shuffles_for(responses, _HOURS_PER_RESPONSE)
     replace_days(table, validate_responses(responses))
 
 

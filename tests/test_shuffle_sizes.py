@@ -68,3 +68,9 @@ def test_latest_conditions_are_picked_in_as_many_tasks_as_the_batch_has(query, t
     tasks = tasks_before(weather, "cached")
     assert query("stream_latest_conditions").count() == 12
     assert tasks == [{12}]
+
+
+def test_refetched_days_are_picked_in_as_many_tasks_as_their_hours_need(query, tasks_before):
+    tasks = tasks_before(ParquetTable, "amend", 1)
+    assert query("overwrite_days").count() == 14
+    assert tasks == [{84}]
