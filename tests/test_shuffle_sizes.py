@@ -74,3 +74,7 @@ def test_refetched_days_are_picked_in_as_many_tasks_as_their_hours_need(query, t
     tasks = tasks_before(ParquetTable, "amend", 1)
     assert query("overwrite_days").count() == 14
     assert tasks == [{84}]
+
+
+def test_versions_are_found_in_as_many_tasks_as_the_history_needs(query):
+    assert shuffle_tasks(query("revision_history")) == {6}
