@@ -24,7 +24,9 @@ def greatest_reading(readings: DataFrame, keys: Sequence[str], by: Sequence[str]
     return greatest_row(readings, keys, by)
 
 
-def current_readings(readings: DataFrame, *columns: str, pick: Callable[..., DataFrame] = greatest_row) -> DataFrame:
+def current_readings(
+    readings: DataFrame, *columns: str, pick: Callable[..., DataFrame] = greatest_reading
+) -> DataFrame:
     """The one row that counts for each city and hour, unchanged.
 
     With ``columns``, only the key and those are returned. Tie-breakers that rank after the last of

@@ -78,3 +78,7 @@ def test_refetched_days_are_picked_in_as_many_tasks_as_their_hours_need(query, t
 
 def test_versions_are_found_in_as_many_tasks_as_the_history_needs(query):
     assert shuffle_tasks(query("revision_history")) == {6}
+
+
+def test_conditions_are_counted_in_as_many_tasks_as_the_history_needs(query):
+    assert shuffle_tasks(query("dominant_daily_condition")) == {6}
