@@ -88,3 +88,9 @@ def test_training_rows_are_picked_in_as_many_tasks_as_the_history_needs(query, t
     tasks = tasks_before(models, "checkpointed")
     assert query("impute_feels_like").count() == 0
     assert tasks == [{6}]
+
+
+def test_climates_are_summarised_in_as_many_tasks_as_the_history_needs(query, tasks_before):
+    tasks = tasks_before(models, "with_cluster")
+    assert query("climate_clusters").count() == 0
+    assert tasks == [{6}]
