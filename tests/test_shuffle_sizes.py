@@ -94,3 +94,7 @@ def test_climates_are_summarised_in_as_many_tasks_as_the_history_needs(query, ta
     tasks = tasks_before(models, "with_cluster")
     assert query("climate_clusters").count() == 0
     assert tasks == [{6}]
+
+
+def test_spells_are_found_in_as_many_tasks_as_the_history_needs(query):
+    assert shuffle_tasks(query("rain_spells")) == {6}
