@@ -98,3 +98,7 @@ def test_climates_are_summarised_in_as_many_tasks_as_the_history_needs(query, ta
 
 def test_spells_are_found_in_as_many_tasks_as_the_history_needs(query):
     assert shuffle_tasks(query("rain_spells")) == {6}
+
+
+def test_trends_are_computed_in_as_many_tasks_as_the_history_needs(query):
+    assert shuffle_tasks(query("rolling_weather_trend")) == {6}
