@@ -86,9 +86,10 @@ def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut rows that are cheap to read again into ranges of the keys, each of about ``ROWS_PER_TASK`` at most.
 
     Equal keys share a task and so do neighbouring ones, so one shuffle serves both a window over the keys and a
-    write or summary by the first of them.
+    write or summary by the first of them. Later shuffles of what is made from the rows get as many tasks.
     """
     count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    widen_shuffles(rows.sparkSession, tasks_for(count))
     tasks = max(1, min(cores, count // _LEAST_ROWS_PER_TASK), tasks_for(count))
     return rows.repartitionByRange(tasks, *keys)
 

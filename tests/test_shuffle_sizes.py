@@ -102,3 +102,9 @@ def test_spells_are_found_in_as_many_tasks_as_the_history_needs(query):
 
 def test_trends_are_computed_in_as_many_tasks_as_the_history_needs(query):
     assert shuffle_tasks(query("rolling_weather_trend")) == {6}
+
+
+def test_streamed_days_are_summarised_in_as_many_tasks_as_the_batch_needs(query, tasks_before):
+    tasks = tasks_before(ParquetTable, "upsert", 1)
+    assert query("stream_daily_weather").count() == 12
+    assert tasks == [{6}]
