@@ -3,6 +3,7 @@
 import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,6 +52,23 @@ def size_shuffles_for(rows: DataFrame, rows_each: int = 1) -> None:
     widen_shuffles(rows.sparkSession, tasks_for(rows.count() * rows_each))
 
 
+def in_sortable_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A freshly read table, in tasks small enough to sort both before and after a shuffle by the keys.
+
+    No setting splits a Parquet row group, which can hold tens of millions of rows. If a task would get more than
+    twice ``ROWS_PER_TASK``, several tasks read each split and each keeps its own share of the keys. That costs less
+    than another shuffle, and Spark can still drop a key's spare rows before the one that follows.
+    """
+    per_task = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    total, largest = (count or 0 for count in per_task.agg(F.sum("count"), F.max("count")).first())
+    widen_shuffles(rows.sparkSession, tasks_for(total))
+    shares = math.ceil(tasks_for(largest) / 2)
+    if shares <= 1:
+        return rows
+    share = F.pmod(F.xxhash64(*keys), shares)
+    return reduce(DataFrame.union, (rows.where(share == number) for number in range(shares)))
+
+
 def packed(sizes: Mapping[str, int], limit: int) -> Iterator[tuple[list[str], int]]:
     """The names in order, cut into runs with their total sizes. Only a run of one name can exceed the limit."""
     names, total = [], 0

@@ -9,7 +9,7 @@ from skyledger.functions.clock import utc_day, utc_day_text
 from skyledger.functions.exact import from_millionths, millionths
 from skyledger.functions.weather import is_raining, plausible
 from skyledger.operators.ranking import greatest_row
-from skyledger.operators.shaping import in_ranges, size_shuffles_for
+from skyledger.operators.shaping import in_ranges, in_sortable_tasks
 from skyledger.schemas import MEASUREMENTS
 
 HOUR_KEY = ("city", "hour_ts")
@@ -19,9 +19,8 @@ PRECEDENCE = ("run_date", "latitude", "longitude", *OBSERVED)
 
 
 def greatest_reading(readings: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """``greatest_row`` of a history. It is counted first, so that this shuffle and later ones get enough tasks."""
-    size_shuffles_for(readings)
-    return greatest_row(readings, keys, by)
+    """``greatest_row`` of a history. It is counted first, so that its scan and its shuffles get enough tasks."""
+    return greatest_row(in_sortable_tasks(readings, keys), keys, by)
 
 
 def current_readings(
