@@ -46,17 +46,22 @@ def _assigned(points: DataFrame, starts: Mapping[int, Centres]) -> DataFrame:
     """One row per point and ``start``, with the nearest ``cluster`` and the squared distance to it as ``cost``."""
     listed = json.dumps([{"start": start, "centres": centres} for start, centres in starts.items()])
     each_start = F.inline(F.from_json(F.lit(listed), "array<struct<start: int, centres: array<array<double>>>>"))
-    distances = F.expr(
-        "transform(centres, centre -> aggregate(zip_with(centre, point, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d))"
-    )
+    most = max(starts.values(), key=len)
+    distances = F.array(*(_squared_distance(number, len(centre)) for number, centre in enumerate(most)))
     nearest = F.array_min("distances")
     return (
         points.select("*", each_start)
-        .withColumn("distances", distances)
+        .withColumn("distances", distances.cast("array<double>"))
         .withColumns({"cluster": (F.array_position("distances", nearest) - 1).cast("int"), "cost": nearest})
     )
 
 
+def _squared_distance(centre: int, dimensions: int) -> Column:
+    """From ``point`` to one of ``centres``; null if there are fewer. Spark compiles a plain sum, but not a lambda."""
+    gaps = (f"(get(centres, {centre})[{axis}] - point[{axis}])" for axis in range(dimensions))
+    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+
+
 def _seeded(points: DataFrame, k: int, starts: int, seed: int) -> dict[int, Centres]:
     """Draw each next centre with odds in proportion to its cost, as the winner of a race of exponential clocks."""
     chosen = {start: [] for start in range(starts)}

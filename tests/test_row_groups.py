@@ -73,3 +73,10 @@ def test_training_rows_are_picked_in_small_tasks(answer):
     ]
     estimates = values(answer("impute_feels_like", stale + current), "city", "predicted_c", "training_rows")
     assert estimates == [("0", pytest.approx(-2), 78), ("1", pytest.approx(-1), 78)]
+
+
+def test_climates_are_summarised_in_small_tasks(answer):
+    loads = [("Aldmoor", 5.0), ("Aldmoor", 10.0), ("Brine", 10.0), ("Cove", 10.0), ("Cove", 30.0)]
+    rows = [row for city, warmth in loads for row in series(FIRST_HOUR, "temperature_c", [warmth] * 24, city=city)]
+    _, means, clusters = zip(*values(answer("climate_clusters", rows), "city", "avg_temp_c", "cluster"))
+    assert means == (10.0, 10.0, 30.0) and clusters in {(0, 0, 1), (1, 1, 0)}
