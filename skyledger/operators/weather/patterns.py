@@ -18,7 +18,7 @@ from skyledger.functions.clock import (
 from skyledger.functions.exact import MILLION, from_millionths, millionths
 from skyledger.functions.weather import MISSING_CODE, describe_weather, is_plausible, is_raining, plausible
 from skyledger.operators.ranking import top_rows
-from skyledger.operators.shaping import join_summary
+from skyledger.operators.shaping import join_summary, tasks_for
 from skyledger.operators.weather.history import current_readings
 from skyledger.operators.weather.reports import by_city_day, rainy_days
 
@@ -113,9 +113,12 @@ def rain_spells(readings: DataFrame) -> DataFrame:
     in_block = Window.partitionBy("city", "block").orderBy("hour_ts")
     raining = is_raining(F.col("precipitation_mm"))
     continues = F.lag(raining).over(in_block) & _an_hour_apart(F.lag("hour_ts").over(in_block), "hour_ts")
+    # Spark merges tasks by their compressed size, which would give each many millions of these narrow rows to sort.
+    tasks = max(readings.sparkSession.sparkContext.defaultParallelism, tasks_for(readings.count()))
     pieces = (
         current_readings(readings, "precipitation_mm")
         .withColumn("block", time_bucket("hour_ts", _BLOCK_SECONDS))
+        .repartition(tasks, "city", "block")
         .withColumns(
             {
                 "starts": ~continues.eqNullSafe(True),

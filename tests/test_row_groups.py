@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import shaping
-from skyledger.operators.weather import history
+from skyledger.operators.weather import history, patterns
 from skyledger.plans.catalogue import all_queries
 from skyledger.schemas import HOURLY_READINGS
 from tests.builders import arrow_table, reading, series, values
@@ -80,3 +80,17 @@ def test_climates_are_summarised_in_small_tasks(answer):
     rows = [row for city, warmth in loads for row in series(FIRST_HOUR, "temperature_c", [warmth] * 24, city=city)]
     _, means, clusters = zip(*values(answer("climate_clusters", rows), "city", "avg_temp_c", "cluster"))
     assert means == (10.0, 10.0, 30.0) and clusters in {(0, 0, 1), (1, 1, 0)}
+
+
+def test_spells_are_found_in_small_tasks(answer):
+    rows = series(FIRST_HOUR, "precipitation_mm", [9.0] * 80, run_date="2026-05-24")
+    rows += series(FIRST_HOUR, "precipitation_mm", [1.0] * 30 + [0.0] + [2.0] * 49)
+    assert values(answer("rain_spells", rows), "hours", "total_rain_mm") == [(30, 30.0), (49, 98.0)]
+
+
+def test_blocks_of_hours_are_not_merged_into_large_tasks(spark, answer, monkeypatch):
+    monkeypatch.setattr(patterns, "_joined_across_blocks", lambda pieces: pieces)
+    tasks = spark.sparkContext.defaultParallelism + 1
+    rows = [reading(city=str(number), precipitation_mm=1.0) for number in range(tasks * ROWS_PER_TASK)]
+    pieces = rows_by_task(answer("rain_spells", rows))
+    assert max(pieces) < 3 * ROWS_PER_TASK and sum(pieces) == len(rows)
