@@ -55,8 +55,9 @@ def dominant_daily_condition(readings: DataFrame) -> DataFrame:
 def rolling_trend(readings: DataFrame, days: int = 7) -> DataFrame:
     """Temperature and rain over the ``days`` calendar days up to each day, against the period before."""
     temperature = plausible("temperature_c")
+    # A day's hours are picked in different tasks, where a partial sum would hold a group for almost every hour.
     daily = by_city_day(
-        current_readings(readings, "temperature_c", "precipitation_mm"),
+        current_readings(readings, "temperature_c", "precipitation_mm").repartition("city", utc_day("hour_ts")),
         hours=F.count("*"),
         warmth=F.sum(millionths(temperature)),
         measured=F.count(temperature),

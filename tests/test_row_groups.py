@@ -94,3 +94,16 @@ def test_blocks_of_hours_are_not_merged_into_large_tasks(spark, answer, monkeypa
     rows = [reading(city=str(number), precipitation_mm=1.0) for number in range(tasks * ROWS_PER_TASK)]
     pieces = rows_by_task(answer("rain_spells", rows))
     assert max(pieces) < 3 * ROWS_PER_TASK and sum(pieces) == len(rows)
+
+
+def test_trends_are_computed_in_small_tasks(answer):
+    rows = series(FIRST_HOUR, "temperature_c", [40.0] * 72, run_date="2026-05-24")
+    rows += series(FIRST_HOUR, "temperature_c", [10.0] * 24 + [20.0] * 24 + [30.0] * 24)
+    trend = values(answer("rolling_weather_trend", rows), "hours_7d", "avg_temp_7d_c")
+    assert trend == [(24, 10.0), (48, 15.0), (72, 20.0)]
+
+
+def test_days_are_summed_only_once_their_hours_share_a_task(answer):
+    trend = answer("rolling_weather_trend", series(FIRST_HOUR, "temperature_c", [10.0] * 144))
+    _, summing, picking, _ = trend._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "HashAggregate" in summing and "HashAggregate" not in picking
