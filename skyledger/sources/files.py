ingest_rerun_safe: move staged files in instead of rewriting them

Symptom: Every replacing load read, sorted and encoded all rows of the touched days twice, once to stage them and once more to publish them.
Evidence: On 10.4 million readings the two publishing steps read 20.5 of the 62.0 million rows and took 80 of the 330 CPU seconds.
Fix: Spark's overwrite now copies only the smallest staged file of each partition, and the others are moved in as they are. A mark between the two steps lets reads and the next write complete a stopped publish; until then other engines can miss the files not yet moved.
Effect: at 1 GB of input CPU 3108 -> 2357 s, shuffle 5.87 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 17.38 -> 16.01 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 15679 -> 11823 s, shuffle 35.14 -> 35.14 GB, spill 58.19 -> 27.83 GB, read 153.23 -> 144.50 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2910 -> 2286 s, shuffle 5.22 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 13.91 -> 12.29 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 621 -> 621 MB.

@@ -11,7 +11,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -31,10 +31,14 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def data_files(self) -> dict[str, int]:
+        """The files in a folder that Spark would read, by name, with their bytes."""
+        entries = {entry.getPath().getName(): entry for entry in self._system.listStatus(self._path)}
+        return {name: entry.getLen() for name, entry in entries.items() if not name.startswith(("_", "."))}
+
     def data_file_sizes(self) -> list[int]:
         """The bytes of each file in a folder that Spark would read."""
-        entries = self._system.listStatus(self._path)
-        return [entry.getLen() for entry in entries if not entry.getPath().getName().startswith(("_", "."))]
+        return list(self.data_files().values())
 
     def pin(self, setting: str, value: object) -> None:
         """Note in this folder a setting that its content depends on, or raise if it was made with another value."""

@@ -25,6 +25,7 @@ from skyledger.sources.scratch import cached
 _SCHEMAS = "_schemas"
 _STAGING = "_staging"
 _STAGED = "staged.json"
+_REPLACED = "replaced.json"
 _PUBLISHED = "published.json"
 _IN_BUCKET = "/bucket="
 _MAX_BROADCAST_KEYS = 750_000
@@ -114,6 +115,9 @@ class ParquetTable:
         A rewrite that was staged in full but stopped before it was published counts as done.
         """
         for stage in self._pending_stages():
+            if (stage / _REPLACED).exists():
+                waiting = self._staged(stage)._scan(self._left_to_move(stage, partitions))
+                return waiting.unionByName(self._scan(self.stored_partitions(partitions)))
             untouched = self.stored_partitions(partitions).difference(json.loads((stage / _STAGED).read_text()))
             return self._scan(untouched).unionByName(self._staged(stage).read(partitions))
         return self._scan(self._periods() if partitions is None else self.stored_partitions(partitions))
@@ -173,8 +177,8 @@ class ParquetTable:
         """Replace some partitions with ``revise(their stored rows)``; the others are not touched.
 
         Spark drops a partition just before it moves the new one in, and a stop in between would lose
-        the stored rows. The new files are therefore staged first, for ``recover`` to fall back on, and
-        then copied in without a shuffle. Without ``rebalance``, each task writes files of its own.
+        the stored rows. The new files are therefore staged first, for ``recover`` to fall back on. Only the
+        smallest of each partition is read again. Without ``rebalance``, each task writes files of its own.
         """
         self.recover()
         at_stake = self.stored_partitions(partitions)
@@ -183,7 +187,7 @@ class ParquetTable:
             self._replace(placed, set())
             return
         stage = self._stage(placed, at_stake)
-        self._publish(stage, self._placed)
+        self._publish(stage)
         stage.discard()
 
     def compact(self, target_bytes: int = 128 << 20) -> set[str]:
@@ -196,7 +200,8 @@ class ParquetTable:
         if needed:
             stage = self._stage(self._placed(self._scan(set(needed))), needed)
             shares = [([name], files) for name, files in needed.items()]
-            self._publish(stage, lambda rows: self._placed(dealt(rows, self._partition_name(), shares)))
+            self._copy_in(stage, dealt(self._staged(stage).read(), self._partition_name(), shares))
+            (stage / _STAGED).rename(stage / _PUBLISHED)
             stage.discard()
         return set(needed)
 
@@ -247,7 +252,7 @@ class ParquetTable:
         if self.buckets:
             self._root.pin("buckets", self.buckets.count)
         for stage in self._pending_stages():
-            self._publish(stage, self._placed)
+            self._publish(stage)
 
     @property
     def _root(self) -> Location:
@@ -267,7 +272,13 @@ class ParquetTable:
     def _partition_name(self) -> Column:
         return F.concat_ws(_IN_BUCKET, *(value.cast("string") for value in self._folder_columns().values()))
 
+    def _files(self, partition: str) -> list[str]:
+        """A partition's data files, smallest first, named like "2026-05-26/part-0.parquet"."""
+        sizes = Location(self.spark, self._folder(partition)).data_files()
+        return [f"{partition}/{name}" for name in sorted(sizes, key=lambda name: (sizes[name], name))]
+
     def _scan(self, partitions: set[str]) -> DataFrame:
+        """The rows of some partitions, or of some of their ``_files``."""
         schema = self.schema()
         if not partitions:
             return no_rows(self.spark, schema)
@@ -291,7 +302,7 @@ class ParquetTable:
     def _pending_stages(self) -> list[Location]:
         """At most one, since every write publishes it first."""
         staging = self._root / _STAGING
-        return [staging / name for name in staging.names() if (staging / name / _STAGED).exists()]
+        return [staging / name for name in staging.names() if {_STAGED, _REPLACED} & {*(staging / name).names()}]
 
     def _staged(self, stage: Location) -> "ParquetTable":
         return replace(self, path=(stage / "rows").path, declared=self.schema())
@@ -302,10 +313,33 @@ class ParquetTable:
         (stage / _STAGED).create_text(json.dumps(sorted(replaced)))
         return stage
 
-    def _publish(self, stage: Location, place: Callable[[DataFrame], DataFrame]) -> None:
-        staged, replaced = self._staged(stage), set(json.loads((stage / _STAGED).read_text()))
-        self._replace(place(staged.read()), replaced - staged.stored_partitions())
-        (stage / _STAGED).rename(stage / _PUBLISHED)
+    def _publish(self, stage: Location) -> None:
+        """Overwrite each partition with a copy of its smallest staged file, then move its other files in as they are.
+
+        The stage is marked in between, since overwriting again after a stop would lose the files already moved.
+        """
+        staged = self._staged(stage)
+        if (stage / _STAGED).exists():
+            files = [staged._files(name) for name in staged.stored_partitions()]
+            self._copy_in(stage, staged._scan({smallest for smallest, *_ in files}))
+            (stage / _STAGED).rename(stage / _REPLACED)
+            waiting = {file for _, *larger in files for file in larger}
+        else:
+            waiting = self._left_to_move(stage)
+        for file in waiting:
+            Location(self.spark, staged._folder(file)).rename(Location(self.spark, self._folder(file)))
+        (stage / _REPLACED).rename(stage / _PUBLISHED)
+
+    def _copy_in(self, stage: Location, rows: DataFrame) -> None:
+        replaced = set(json.loads((stage / _STAGED).read_text()))
+        self._replace(self._placed(rows), replaced - self._staged(stage).stored_partitions())
+
+    def _left_to_move(self, stage: Location, partitions: Collection[str] | None = None) -> set[str]:
+        """The files that a stop kept from being moved. Where a move is a copy, one can be left on both sides."""
+        staged, left = self._staged(stage), set()
+        for name in staged.stored_partitions(partitions):
+            left |= set(staged._files(name)[1:]).difference(self._files(name))
+        return left
 
 
 @dataclass(frozen=True, eq=False)

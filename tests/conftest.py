@@ -53,6 +53,22 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def rows_read(spark):
+    """Runs an action and gives the number of rows that its tasks read."""
+    context = spark.sparkContext._jsc.sc()
+
+    def measure(action) -> int:
+        first = context.dagScheduler().nextStageId()
+        action()
+        context.listenerBus().waitUntilEmpty()
+        stages = range(first, context.dagScheduler().nextStageId())
+        known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+    return measure
+
+
 @pytest.fixture
 def many_tasks(settings):
     """Keep even a tiny input spread over several tasks, as a large one would be."""
