stream_campaign_weather: let each side read only its own table

Symptom: Every pass over a batch's pulls also read all of its readings, and the other way round.
Evidence: The two streams were united, and Spark pushes no filter into a micro-batch. Four stages each read 12,478,592 rows, for 2,062,521 pulls and 10,416,071 readings.
Fix: Each side has its own query and checkpoint, and the two take turns at storing their batch and joining the touched buckets. The job's wait and stop cover both; query follows the pulls and other_query the readings. An older job folder reads its landed files once more, and a bucket that both sides touch at once is joined twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1384 -> 1429 s, shuffle 6.93 -> 6.93 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.21 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 6420 -> 5773 s, shuffle 45.70 -> 45.70 GB, spill 0.00 -> 0.00 GB, read 20.84 -> 13.62 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1375 -> 1237 s, shuffle 6.90 -> 6.90 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 2.36 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -4,8 +4,10 @@ Weeks are counted from a refresh date that is fixed for the life of a job's fold
 date is refused, because it would give the stored weeks other meanings.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, timedelta
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from skyledger.schemas import BIGINT, BRAND_AND_CHANNEL, DATE, DOUBLE, INT, MONE
 from skyledger.sources.files import Location
 from skyledger.sources.scratch import cached
 from skyledger.sources.tables import ParquetTable, same_buckets
-from skyledger.streaming.runner import DEFAULT_BUCKETS, StreamJob, for_each_batch
+from skyledger.streaming.runner import DEFAULT_BUCKETS, StreamJob, TwoStreamJob, for_each_batch
 
 WEEKLY_UPLOADS = record(
     BRAND_AND_CHANNEL, week=INT, metric=STRING, value=DOUBLE, lines=BIGINT, last_uploaded_at=TIMESTAMP
@@ -94,26 +96,35 @@ def track_drop_alerts(
 
 def join_campaigns_with_weather(
     feed: DataFrame, readings: DataFrame, root: str, every: str | None = None, buckets: int = DEFAULT_BUCKETS
-) -> StreamJob:
+) -> TwoStreamJob:
     """Keep each brand's daily results per city beside that day's weather, whichever side arrives first.
 
-    A stream-stream join cannot take back a row that either side revises. Both streams therefore run
-    through one query, which stores each side by week and city and joins the touched buckets again.
+    A stream-stream join cannot take back a row that either side revises. Each side is therefore stored by
+    week and city, and the buckets that it touches are joined again. The sides have a query each, because
+    Spark pushes no filter into a micro-batch: in a shared one, every pass over one side would read both.
     """
     spark = feed.sparkSession
     figures = BucketedPulls(spark, f"{root}/figures", "city", buckets)
     weather = DailyRollup(spark, f"{root}/weather", buckets)
     joined = bucketed(table_by_week(spark, f"{root}/joined", CAMPAIGN_WEATHER, "report_date", "brand"), "city", buckets)
-
-    def apply(batch: DataFrame) -> None:
-        touched = figures.merge(batch.where(F.col("pull").isNotNull()).select("pull.*"))
-        touched |= weather.apply(batch.where(F.col("reading").isNotNull()).select("reading.*"))
-        days = weather.days.read(touched).withColumnRenamed("hours", "weather_hours")
-        joined.overwrite(with_daily_weather(brand_city_days(figures.read(touched)), days), touched)
-
-    pulls, hours = feed.select(F.struct("*").alias("pull")), readings.select(F.struct("*").alias("reading"))
-    both = pulls.unionByName(hours, allowMissingColumns=True)
-    return for_each_batch(both, root, every, apply, joined.read)
+    one_writer = Lock()
+
+    def apply(store: Callable[[DataFrame], set[str]], batch: DataFrame) -> None:
+        with one_writer:
+            # The table that both sides write holds them to one bucket count.
+            joined.recover()
+            touched = store(batch)
+            if touched and not (figures.table.is_new() or weather.days.is_new()):
+                days = weather.days.read(touched).withColumnRenamed("hours", "weather_hours")
+                joined.overwrite(with_daily_weather(brand_city_days(figures.read(touched)), days), touched)
+
+    pulls = for_each_batch(feed, f"{root}/pulls", every, partial(apply, figures.merge), joined.read)
+    try:
+        hours = for_each_batch(readings, f"{root}/readings", every, partial(apply, weather.apply), joined.read)
+    except BaseException:
+        pulls.stop()
+        raise
+    return TwoStreamJob(pulls.query, joined.read, hours.query)
 
 
 def _weeks_in(figures: DataFrame, refresh_date: date) -> set[int]:

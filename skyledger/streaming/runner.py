@@ -30,6 +30,27 @@ class StreamJob:
         self.query.stop()
 
 
+@dataclass(frozen=True)
+class TwoStreamJob(StreamJob):
+    """A job whose table is maintained by ``query`` and ``other_query`` together."""
+
+    other_query: StreamingQuery
+
+    def wait(self) -> DataFrame:
+        """Block until both queries have ended and return the table. If either fails, stop both and raise."""
+        try:
+            while not (self.other_query.awaitTermination(1) or self.query.exception()):
+                pass
+            return super().wait()
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop both queries."""
+        super().stop()
+        self.other_query.stop()
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """Set how many state stores a query started inside gets. Each is committed in every batch, even if empty."""

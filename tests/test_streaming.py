@@ -180,6 +180,34 @@ def test_a_campaign_meets_its_weather_late_and_leaves_when_it_turns_national(lan
     assert after([], []) == []
 
 
+class TestCampaignsWithWeather:
+    @pytest.fixture
+    def start(self, landing):
+        def started(pulls, readings, **options):
+            streams = landing.add("channel_feed", pulls), landing.add("hourly_readings", readings)
+            return marketing.join_campaigns_with_weather(*streams, landing.root, **options)
+
+        return started
+
+    def test_passes_over_the_readings_do_not_read_the_pulls(self, start, rows_read):
+        pulls = [pull(1, day=3, city="Aldmoor", conversions=4)] * 1000
+        pulls += [pull(2, day=3, conversions=9), pull(3, day=3, city="")]
+        readings, joined = [reading(precipitation_mm=1.0)] * 2 + [reading(city="", precipitation_mm=None)], []
+        assert len(pulls) < rows_read(lambda: joined.append(start(pulls, readings).wait())) < 1.1 * len(pulls)
+        assert values(joined[0], "city", "conversions", "weather_hours", "rainy_hours") == [
+            ("", None, 1, 0),
+            ("Aldmoor", 4, 1, 1),
+        ]
+
+    @pytest.mark.parametrize(
+        ("pulls", "readings", "column"), [([pull(None)], [], "campaign_id"), ([], [reading(city=None)], "city")]
+    )
+    def test_a_null_key_on_either_side_stops_the_whole_job(self, spark, start, pulls, readings, column):
+        with pytest.raises(StreamingQueryException, match=f"required column {column}"):
+            start(pulls, readings, every="1 second").wait()
+        assert not spark.streams.active
+
+
 def test_rejects_are_quarantined_without_stopping_the_stream(spark, landing):
     # The broken body and the broken line are made up for the test.
     responses = landing.add("weather_responses", [response(1, "<html>")])
