@@ -53,6 +53,20 @@ def test_replacing_days_reads_the_kept_rows_once(spark, stored, refetch, rows_re
     assert spark.read.parquet(stored.path).count() == len(wanted(*DAYS))
 
 
+def test_an_upsert_does_not_read_back_the_hours_that_it_keeps(spark, tmp_path, refetch, rows_read):
+    hours = upkeep.CurrentHours(spark, str(tmp_path))
+    hours.seed(table(spark, "hourly_readings", [*KEPT, reading(f"{DAYS[0]}T23:00")]))
+    # One pass finds the cities that the batch brings, and one copies the others.
+    assert rows_read(lambda: hours.upsert(refetch, "wednesday")) < 2.1 * len(KEPT)
+    merged = hours.after("wednesday")
+    assert merged.count() == len(KEPT) + 1
+    assert values(merged.where("city IN ('', 'Aldmoor')"), "city", "action", "temperature_c") == [
+        ("", "untouched", None),
+        ("Aldmoor", "inserted", 2.0),
+        ("Aldmoor", "updated", None),
+    ]
+
+
 def test_an_empty_load_or_a_null_city_changes_no_file(spark, stored, tmp_path):
     files = set(tmp_path.glob("date=*/**/*.parquet"))
     upkeep.overwrite_days(stored, table(spark, "weather_responses", []))
